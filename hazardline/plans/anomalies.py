@@ -12,7 +12,7 @@ from hazardline.plans.reports import ANOMALIES, write_report
 from hazardline.schemas import MEASURES
 from hazardline.session import run_together
 from hazardline.sources import files
-from hazardline.sources.workspace import Workspace
+from hazardline.sources.workspace import Release, Workspace
 
 # The dataset columns that the anomaly report shows.
 REPORT_INPUTS = ("reading_id", "ping_id", "ts", "zone_id", "worker_name", "risk_label", *MEASURES)
@@ -53,8 +53,10 @@ def publish_anomaly_report(stored_dataset: DataFrame, workspace: Workspace) -> D
     return report
 
 
-def store_live_detector(history: DataFrame, workspace: Workspace) -> None:
+def store_live_detector(history: DataFrame, workspace: Workspace) -> Release:
     """Fit and save the forest for the live feed from raw readings, each counted once."""
     forest, _ = flag_anomalies(materialize(history.select("reading_id", *MEASURES).distinct().drop("reading_id")))
-    with workspace.release(LIVE_DETECTOR).publish() as folder:
+    release = workspace.release(LIVE_DETECTOR)
+    with release.publish() as folder:
         forest.save(folder)
+    return release

@@ -4,8 +4,14 @@ A query that stores something does so in a new workspace in the cluster's scratc
 call the job in ``hazardline.plans`` with a workspace of your own.
 """
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
 from datetime import datetime
 
+from pyspark.sql import DataFrame, SparkSession
+
 # The moments that the queries report on. They are parameters and never the clock, so results can be reproduced.
 AS_OF = datetime(2025, 6, 1)
 REPORT_TIME = datetime(2025, 6, 1, 6)
@@ -13,3 +19,14 @@ INCIDENT_CUT_OFF = datetime(2025, 5, 25)
 
 # A backlog of arriving rows is merged in this many batches.
 BACKLOG_BATCHES = 3
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries: the public functions of this package's modules."""
+    modules = [f"{__name__}.{found.name}" for found in pkgutil.iter_modules(__path__) if not found.ispkg]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(importlib.import_module(module), inspect.isfunction)
+        if function.__module__ == module and not name.startswith("_")
+    }

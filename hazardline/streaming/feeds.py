@@ -5,6 +5,8 @@ Jobs that wait for other rows (the join, the hourly counts, the notifications) e
 its clock moving with heartbeats: rows without an id, whose ``ts`` and ``received_at`` hold the current time.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,12 @@ def heartbeat_columns(table: str, time: Column) -> list[Column]:
     return [filled.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in TABLES[table].items()]
 
 
+def send_heartbeat(spark: SparkSession, folder: str, table: str, time: datetime) -> None:
+    """Tell a feed's readers that everything received before ``time`` has been delivered."""
+    beat = spark.range(0, 1, 1, 1).select(*heartbeat_columns(table, F.expr(f"TIMESTAMP_NTZ '{time}'")))
+    beat.write.mode("append").parquet(folder)
+
+
 def without_heartbeats(feed: DataFrame) -> DataFrame:
     return feed.where(f"{feed.columns[0]} IS NOT NULL")
 

@@ -16,6 +16,8 @@ from hazardline.sources.workspace import Release, Workspace
 from hazardline.streaming.feeds import ON_TIME, on_time_once, without_heartbeats
 from hazardline.streaming.jobs import StreamJob
 
+LIVE_MEDIANS = "live_zone_medians"
+
 
 def land_readings(readings: DataFrame, job: StreamJob) -> StreamJob:
     """Store each reading once, however late it or its copies arrive.
@@ -40,7 +42,7 @@ def land_readings(readings: DataFrame, job: StreamJob) -> StreamJob:
 
 def store_medians(history: DataFrame, workspace: Workspace) -> Release:
     """Store the zone medians of earlier readings for ``fill_gaps``."""
-    release = workspace.release("zone_medians")
+    release = workspace.release(LIVE_MEDIANS)
     with release.publish() as folder:
         zone_medians(history).hint("rebalance").write.parquet(folder)
     return release
