@@ -20,9 +20,7 @@ def daily_summaries(pings: DataFrame) -> DataFrame:
 
 def estimate_headcounts(summaries: DataFrame) -> DataFrame:
     """Pings and estimated workers per zone and day, per zone and for the plant. Filter by ``day`` for any period."""
-    scopes = "'zone_day', zone_id, string(day), 'zone', zone_id, 'All', 'plant', 'All', 'All'"
-    return (
-        summaries.selectExpr(f"stack(3, {scopes}) AS (scope, zone_id, period)", "pings", "sketch")
-        .groupBy("scope", "zone_id", "period")
-        .agg(F.expr("sum(pings) AS pings"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS workers"))
-    )
+    figures = ("coalesce(sum(pings), 0) AS pings", "hll_sketch_estimate(hll_union_agg(sketch)) AS workers")
+    scopes = "stack(2, 'zone_day', zone_id, string(day), 'zone', zone_id, 'All') AS (scope, zone_id, period)"
+    zones = summaries.selectExpr(scopes, "pings", "sketch").groupBy("scope", "zone_id", "period")
+    return zones.agg(*map(F.expr, figures)).union(summaries.selectExpr("'plant'", "'All'", "'All'", *figures))

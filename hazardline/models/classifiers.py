@@ -29,6 +29,7 @@ _FEWEST_TASK_ROWS = 30_000
 _MOST_TASK_ROWS = 1_000_000
 
 _SPLIT_CANDIDATES = 64
+_WIDEST_ONE_HOT = 8
 
 
 @dataclass(frozen=True)
@@ -104,7 +105,7 @@ class Classifier(ABC):
 
     @staticmethod
     def _with_features(encoding: FeatureEncoding, encoded: DataFrame) -> DataFrame:
-        return encoding.with_indexed_vector(encoded)
+        return encoding.with_vector(encoded, _wide_columns(encoding))
 
     @staticmethod
     @abstractmethod
@@ -123,7 +124,7 @@ class LogisticModel(Classifier):
 
     @staticmethod
     def _with_features(encoding: FeatureEncoding, encoded: DataFrame) -> DataFrame:
-        return encoding.with_one_hot_vector(encoded)
+        return encoding.with_vector(encoded)
 
     @staticmethod
     def _train(points: DataFrame, encoding: FeatureEncoding) -> list[Model]:
@@ -134,7 +135,6 @@ class LogisticModel(Classifier):
             regParam=1 / encoding.example_count,
             standardization=False,
             maxIter=800,
-            tol=1e-9,
         )
         return [learner.fit(points)]
 
@@ -163,7 +163,13 @@ class ForestModel(Classifier):
     @staticmethod
     def _train(points: DataFrame, encoding: FeatureEncoding) -> list[Model]:
         learner = RandomForestClassifier(
-            numTrees=120, maxDepth=8, minInstancesPerNode=5, maxBins=_bins(encoding), weightCol="weight", seed=SEED
+            numTrees=120,
+            maxDepth=8,
+            minInstancesPerNode=5,
+            maxBins=_bins(encoding),
+            cacheNodeIds=True,
+            weightCol="weight",
+            seed=SEED,
         )
         return [learner.fit(points)]
 
@@ -198,6 +204,15 @@ RISK_CLASSIFIERS = (LogisticModel, ForestModel, BoostedModel)
 _KINDS = {kind.name: kind for kind in (*RISK_CLASSIFIERS, IncidentModel)}
 
 
+def _wide_columns(encoding: FeatureEncoding) -> list[str]:
+    """Columns with many categories, such as the zone, that trees get as codes.
+
+    A split can then part the categories into any two groups instead of peeling off one, and a pass reads one
+    value instead of dozens. MLlib allows no more codes than there are examples.
+    """
+    return [name for name, values in encoding.categories.items() if _WIDEST_ONE_HOT < len(values) < encoding.example_count]
+
+
 def _bins(encoding: FeatureEncoding) -> int:
     """MLlib needs a bin for every code of a category column, the one for unknown values included."""
     return max(_SPLIT_CANDIDATES, *(len(values) + 1 for values in encoding.categories.values()))

@@ -1,5 +1,6 @@
 """The classifiers' view of a dataset row: ten scaled numbers and seven categories."""
 
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
 from itertools import accumulate
 
@@ -119,39 +120,24 @@ class FeatureEncoding:
         slots = ", ".join(f"codes[{place}] + {offset}" for place, offset in enumerate(offsets))
         return encoded.selectExpr("*", f"array_compact(array({slots})) AS slots", f"{slot_count} AS slot_count")
 
-    def with_one_hot_vector(self, encoded: DataFrame) -> DataFrame:
-        """Add ``features`` for linear models: the scaled numbers, then a 1 in each of the row's slots."""
-        codes = {
-            attribute["name"]: code.alias(attribute["name"], metadata={"ml_attr": {"type": "nominal", **attribute}})
-            for attribute, code in self._nominal_codes()
-        }
-        rows = encoded.select("*", *codes.values(), self._vector("_numbers", []))
-        # The encoder drops each column's last code, which is the one for unknown values.
-        hot = [f"{name}_hot" for name in codes]
-        rows = OneHotEncoder(inputCols=list(codes), outputCols=hot, dropLast=True).fit(rows).transform(rows)
-        assembled = VectorAssembler(inputCols=["_numbers", *hot], outputCol="features").transform(rows)
-        return assembled.drop("_numbers", *codes, *hot)
-
-    def with_indexed_vector(self, encoded: DataFrame) -> DataFrame:
-        """Add ``features`` for trees, which split on categories directly: a fifth of the one-hot width."""
-        return encoded.select("*", self._vector("features", self._nominal_codes()))
-
-    def _nominal_codes(self) -> list[tuple[dict, Column]]:
-        return [
-            ({"name": f"_{name}", "num_vals": len(values) + 1}, F.expr(f"double(coalesce(codes[{place}], {len(values)}))"))
+    def with_vector(self, encoded: DataFrame, as_codes: Collection[str] = ()) -> DataFrame:
+        """Add MLlib's ``features``: the scaled numbers, then a 1 in each of the row's slots.
+
+        A column in ``as_codes`` takes a single place instead, marked as categorical, with a code for unknown values.
+        """
+        numbers = array_to_vector(F.col("scaled")).alias("_numbers", metadata={"ml_attr": {"num_attrs": len(NUMERIC_FEATURES)}})
+        codes = [
+            F.expr(f"double(coalesce(codes[{place}], {len(values)}))").alias(
+                f"_code_{name}", metadata={"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}}
+            )
             for place, (name, values) in enumerate(self.categories.items())
         ]
-
-    def _vector(self, name: str, nominal: list[tuple[dict, Column]]) -> Column:
-        """The scaled numbers and any codes as a vector, with the metadata that tells MLlib which are which."""
-        width = len(NUMERIC_FEATURES)
-        attributes = {
-            "numeric": [{"idx": place, "name": feature} for place, feature in enumerate(NUMERIC_FEATURES)],
-            "nominal": [{"idx": place, **attribute} for place, (attribute, _) in enumerate(nominal, width)],
-        }
-        values = F.concat("scaled", F.array(*(code for _, code in nominal)))
-        layout = {"attrs": {kind: group for kind, group in attributes.items() if group}, "num_attrs": width + len(nominal)}
-        return array_to_vector(values).alias(name, metadata={"ml_attr": layout})
+        rows = encoded.select("*", numbers, *codes)
+        # The encoder drops each column's last code, which is the one for unknown values.
+        hot = {f"_code_{name}": f"_hot_{name}" for name in self.categories if name not in as_codes}
+        rows = OneHotEncoder(inputCols=list(hot), outputCols=list(hot.values()), dropLast=True).fit(rows).transform(rows)
+        parts = ["_numbers", *hot.values(), *(f"_code_{name}" for name in as_codes)]
+        return VectorAssembler(inputCols=parts, outputCol="features").transform(rows).select(*encoded.columns, "features")
 
 
 def _place_in(values: list[str | None], column: str) -> Column:

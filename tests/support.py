@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -93,6 +94,13 @@ def assert_matches_sql(actual: DataFrame, folder: str, statement: str) -> None:
         assert_same_rows(actual, result.fetchall())
 
 
+def weighted_f1(pairs: list[tuple[str, str]]) -> float:
+    """The F1 of true and predicted labels, averaged by how often each label is true."""
+    true, predicted = Counter(truth for truth, _ in pairs), Counter(guess for _, guess in pairs)
+    correct = Counter(truth for truth, guess in pairs if truth == guess)
+    return sum(count * 2 * correct[label] / (count + predicted[label]) for label, count in true.items()) / len(pairs)
+
+
 def _spark_type(name: str) -> str:
     return f"array<{_spark_type(name[:-2])}>" if name.endswith("[]") else _SPARK_TYPES.get(name, name.lower())
 
