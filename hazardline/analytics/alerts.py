@@ -15,9 +15,9 @@ from hazardline.functions.rules import (
     RULE_INPUTS,
     SINGLE_HAZARDS,
     hazard_bit,
-    hazard_mask,
     rule_alerts,
     with_explanation,
+    with_hazards,
     with_reasons,
     with_score,
 )
@@ -141,10 +141,11 @@ def hazard_patterns(dataset: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     bits = {number: hazard_bit(number) for number in SINGLE_HAZARDS}
     supports = (
-        dataset.groupBy(hazard_mask().alias("mask"))
+        with_hazards(dataset)
+        .groupBy("hazards")
         .agg(F.expr("count(*) AS size"), F.expr(f"count_if({LABELLED_ALERT}) AS labelled"))
-        .selectExpr("*", "explode(sequence(0, mask)) AS subset")
-        .where("subset & mask = subset")
+        .selectExpr("*", "explode(sequence(0, hazards)) AS subset")
+        .where("subset & hazards = subset")
         .groupBy("subset")
         .agg(F.expr("sum(size) AS support"), F.expr("sum(labelled) AS labelled_alerts"))
         .selectExpr(

@@ -11,7 +11,7 @@ from hazardline.analytics.permits import PERMIT_KEYS, newest_permits, with_permi
 from hazardline.analytics.readings import fill_measures, zone_medians
 from hazardline.functions.rules import FLAGS, with_flags, with_score
 from hazardline.functions.values import DEFAULTS, fill_defaults, nan_to_null
-from hazardline.operators.joins import left_join
+from hazardline.operators.joins import JoinKeys
 from hazardline.operators.lookups import compute_once, lookup_table
 from hazardline.operators.ordering import first_per_key
 from hazardline.schemas import MEASURES
@@ -133,12 +133,13 @@ class SafetyDataset:
 
 
 def _pair(readings: DataFrame, pings: DataFrame, permits: DataFrame, columns: Sequence[str], distinct: bool) -> DataFrame:
+    moments = JoinKeys.sample(readings, pings, MOMENT)
     # Permits meet the pings first: afterwards the many readings without a worker would share one null key.
     if _wants(columns, _PERMIT_COLUMNS):
         pings = with_permit(pings, newest_permits(permits))
     needed = {*MOMENT, *columns, "reading_id", "ping_id"}
     left, right = (side.selectExpr(*(name for name in side.columns if name in needed)) for side in (readings, pings))
-    return left_join(left, right, MOMENT, distinct)
+    return moments.left_join(left, right, distinct)
 
 
 def _wants(columns: Sequence[str], group: Sequence[str]) -> bool:

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazardline.functions.rules import above
 from hazardline.operators.lookups import lookup_table
 from hazardline.operators.ordering import first_per_key, number_rows
 
@@ -45,7 +44,7 @@ def statuses_as_of(logs: DataFrame, as_of: date) -> DataFrame:
 def repair_priority(logs: DataFrame, readings: DataFrame, as_of: date) -> DataFrame:
     """Machines that are overdue by their newest entry, ranked by their zone's vibration, their delay and faults."""
     shaking = (
-        readings.where(above("vibration", HIGH_VIBRATION))
+        readings.where(f"vibration > {HIGH_VIBRATION} AND NOT isnan(vibration)")
         .groupBy("zone_id")
         .agg(F.count_distinct("reading_id").alias("shaking"))
     )

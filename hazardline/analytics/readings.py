@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardline.functions.values import fill_defaults, nan_to_null
-from hazardline.operators.lookups import lookup_table
-from hazardline.operators.ranks import exact_quantile
+from hazardline.operators.ranks import exact_quantiles
 from hazardline.schemas import MEASURES
 
 # The lowest value that each sensor can really show.
@@ -19,14 +18,8 @@ _REPORTED_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 def zone_medians(readings: DataFrame) -> DataFrame:
     """A lookup table with each zone's exact ``median_<measure>``. Repeats count; null and NaN do not."""
-    values = (
-        readings.where("zone_id IS NOT NULL")
-        .selectExpr("zone_id", f"posexplode(array({', '.join(MEASURES)})) AS (measure, value)")
-        .where("value IS NOT NULL AND NOT isnan(value)")
-    )
-    medians = exact_quantile(values, ["zone_id", "measure"], 0.5, _USUAL_RANGE)
-    by_measure = [f"max(IF(measure = {place}, quantile, NULL)) AS median_{name}" for place, name in enumerate(MEASURES)]
-    return lookup_table(medians.groupBy("zone_id").agg(*map(F.expr, by_measure)))
+    medians = exact_quantiles(readings, ["zone_id"], MEASURES, 0.5, _USUAL_RANGE)
+    return medians.selectExpr("zone_id", *(f"{name} AS median_{name}" for name in MEASURES))
 
 
 def fill_measures(rows: DataFrame, medians: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ The rules are data. Scores, reasons and hazard masks are all generated from the
 expressions, so batch jobs and streams share them and no row leaves the JVM.
 """
 
+import json
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -34,34 +35,32 @@ INPUT_DEFAULTS = {
 RULE_INPUTS = tuple(INPUT_DEFAULTS)
 
 # A null status equals no text, so null equipment and permit statuses are violations.
-_OVERDUE = "maintenance_status <=> 'Overdue'"
-_UNPROTECTED = "NOT (ppe_status <=> 'OK')"
-_UNPERMITTED = "NOT (permit_status <=> 'Valid')"
-_RESTRICTED = "entry_status <=> 'Restricted'"
-
 FLAGS = {
-    "maintenance_overdue": _OVERDUE,
-    "ppe_violation": _UNPROTECTED,
-    "invalid_permit": _UNPERMITTED,
-    "restricted_entry": _RESTRICTED,
+    "maintenance_overdue": "maintenance_status <=> 'Overdue'",
+    "ppe_violation": "NOT (ppe_status <=> 'OK')",
+    "invalid_permit": "NOT (permit_status <=> 'Valid')",
+    "restricted_entry": "entry_status <=> 'Restricted'",
 }
 
-
-def above(measure: str, limit: float) -> str:
-    """The condition that a measure exceeds a limit. Null and NaN exceed nothing."""
-    return f"({measure} > {limit}D AND NOT isnan({measure}))"
-
+# What the rules know of a row. No fact is ever null, and a null or NaN measure exceeds nothing. Settling this once
+# per row also keeps Spark's generated methods below the size at which the JVM stops compiling them.
+_FACTS = {
+    **{f"_{name}": f"nanvl(coalesce({name}, 0D), 0D)" for name in MEASURES},
+    **{f"_{name}": condition for name, condition in FLAGS.items()},
+    "_high_risk_zone": "risk_zone <=> 'High-Risk'",
+    "_gas_critical_zone": "zone_id <=> 'Zone-A' OR zone_id <=> 'Chemical Storage'",
+}
 
 # Conditions that are tolerable alone and dangerous when four or more meet.
 _MEDIUM_ISSUES = (
-    above("gas_level", 55),
-    above("temperature", 45),
-    above("vibration", 5.5),
-    above("pressure", 7),
-    above("noise_level", 85),
-    _OVERDUE,
-    _UNPROTECTED,
-    _UNPERMITTED,
+    "_gas_level > 55",
+    "_temperature > 45",
+    "_vibration > 5.5",
+    "_pressure > 7",
+    "_noise_level > 85",
+    "_maintenance_overdue",
+    "_ppe_violation",
+    "_invalid_permit",
 )
 
 
@@ -77,32 +76,34 @@ class Band(NamedTuple):
 # The rules by number, in the order in which reasons are reported. Only a rule's first matching band counts.
 RULES = {
     1: [
-        Band(above("gas_level", 70), 25, "High gas level detected"),
-        Band(above("gas_level", 55), 12, "Gas level is above normal"),
+        Band("_gas_level > 70", 25, "High gas level detected"),
+        Band("_gas_level > 55", 12, "Gas level is above normal"),
     ],
     2: [
-        Band(above("temperature", 55), 18, "High temperature in work area"),
-        Band(above("temperature", 45), 9, "Temperature is slightly high"),
+        Band("_temperature > 55", 18, "High temperature in work area"),
+        Band("_temperature > 45", 9, "Temperature is slightly high"),
     ],
     3: [
-        Band(above("vibration", 7), 18, "High machine vibration"),
-        Band(above("vibration", 5.5), 8, "Machine vibration needs attention"),
-    ],
-    4: [Band(above("pressure", 8), 15, "Pressure level is high")],
-    5: [Band(above("noise_level", 90), 10, "Noise level may affect worker safety")],
-    6: [Band(_OVERDUE, 15, "Maintenance is overdue")],
-    7: [Band(_UNPROTECTED, 18, "PPE violation found")],
-    8: [Band("risk_zone <=> 'High-Risk'", 10, "Worker present in high-risk zone", names_zone=True)],
-    9: [Band(_RESTRICTED, 12, "Worker entered restricted zone")],
-    10: [Band(_UNPERMITTED, 14, "Invalid or expired work permit")],
-    11: [
-        Band(f"{above('gas_level', 70)} AND zone_id IN ('Zone-A', 'Chemical Storage')", 20, "Critical gas exposure risk")
+        Band("_vibration > 7", 18, "High machine vibration"),
+        Band("_vibration > 5.5", 8, "Machine vibration needs attention"),
     ],
+    4: [Band("_pressure > 8", 15, "Pressure level is high")],
+    5: [Band("_noise_level > 90", 10, "Noise level may affect worker safety")],
+    6: [Band("_maintenance_overdue", 15, "Maintenance is overdue")],
+    7: [Band("_ppe_violation", 18, "PPE violation found")],
+    8: [Band("_high_risk_zone", 10, "Worker present in high-risk zone", names_zone=True)],
+    9: [Band("_restricted_entry", 12, "Worker entered restricted zone")],
+    10: [Band("_invalid_permit", 14, "Invalid or expired work permit")],
+    11: [Band("_gas_level > 70 AND _gas_critical_zone", 20, "Critical gas exposure risk")],
     12: [
-        Band(f"{above('vibration', 7)} AND {_OVERDUE}", 18, "Machine failure risk due to vibration and overdue maintenance")
+        Band(
+            "_vibration > 7 AND _maintenance_overdue",
+            18,
+            "Machine failure risk due to vibration and overdue maintenance",
+        )
     ],
-    13: [Band(f"{above('temperature', 50)} AND {_UNPROTECTED}", 15, "Heat safety violation because PPE is missing")],
-    14: [Band(f"{_RESTRICTED} AND {_UNPERMITTED}", 18, "Unauthorized hazardous zone entry")],
+    13: [Band("_temperature > 50 AND _ppe_violation", 15, "Heat safety violation because PPE is missing")],
+    14: [Band("_restricted_entry AND _invalid_permit", 18, "Unauthorized hazardous zone entry")],
     15: [Band("medium_issues >= 4", 15, "Multiple medium risks are happening together")],
 }
 
@@ -155,16 +156,23 @@ def with_score(rows: DataFrame) -> DataFrame:
     issues = " + ".join(f"IF({condition}, 1, 0)" for condition in _MEDIUM_ISSUES)
     points = " + ".join(_first_match([(band.condition, band.points) for band in rule], 0) for rule in RULES.values())
     return (
-        rows.withColumn("medium_issues", F.expr(issues))
+        _with_facts(rows)
+        .withColumn("medium_issues", F.expr(issues))
         .withColumn("risk_score", F.expr(f"least({BASE_SCORE} + {points}, {MAX_SCORE})"))
         .withColumn("risk_level", risk_level("risk_score"))
+        .drop(*_FACTS)
     )
 
 
 def with_reasons(scored: DataFrame) -> DataFrame:
     """Add ``reasons``, the texts of the rules that hold, to rows that ``with_score`` has seen."""
-    texts = [_first_match([(band.condition, _reason_text(band)) for band in rule], "''") for rule in RULES.values()]
-    return scored.withColumn("reasons", _list_of([*texts, f"IF(risk_score = {BASE_SCORE}, '{NO_REASON}', '')"]))
+    texts = [_first_match([(band.condition, _reason_text(band)) for band in rule], "NULL") for rule in RULES.values()]
+    return (
+        _with_facts(scored)
+        .withColumn("reasons", F.expr(f"array_compact(array({', '.join(texts)}))"))
+        .withColumn("reasons", F.expr(f"IF(size(reasons) = 0, array('{NO_REASON}'), reasons)"))
+        .drop(*_FACTS)
+    )
 
 
 def with_actions(explained: DataFrame) -> DataFrame:
@@ -173,15 +181,17 @@ def with_actions(explained: DataFrame) -> DataFrame:
     Words are searched as plain substrings, so they also match inside longer words and zone names: the "ppe"
     in "happening" or "Copper" calls for the equipment check.
     """
-    calls = {
-        f"_calls_{words[0]}": " OR ".join(f"contains(_reason_text, '{word}')" for word in words) for words in ACTIONS
-    }
-    sentences = [f"IF({call}, '{sentence}', '')" for call, group in zip(calls, ACTIONS.values()) for sentence in group]
+    # There are only 32 possible lists. They are written out once, and each row picks one by the groups it calls for.
+    calls = [" OR ".join(f"contains(_reason_text, '{word}')" for word in words) for words in ACTIONS]
+    choice = " | ".join(f"IF({call}, {1 << place}, 0)" for place, call in enumerate(calls))
+    lists = [
+        [sentence for place, group in enumerate(ACTIONS.values()) if groups >> place & 1 for sentence in group] or [NO_ACTION]
+        for groups in range(1 << len(ACTIONS))
+    ]
     return (
         explained.withColumn("_reason_text", F.expr("lower(concat_ws(' ', reasons))"))
-        .selectExpr("*", *(f"{condition} AS {call}" for call, condition in calls.items()))
-        .withColumn("actions", _list_of([*sentences, f"IF({' OR '.join(calls)}, '', '{NO_ACTION}')"]))
-        .drop("_reason_text", *calls)
+        .withColumn("actions", F.get(F.from_json(F.lit(json.dumps(lists)), "array<array<string>>"), F.expr(choice)))
+        .drop("_reason_text")
     )
 
 
@@ -192,7 +202,8 @@ def with_explanation(scored: DataFrame) -> DataFrame:
 
 def rule_alerts(rows: DataFrame) -> DataFrame:
     """The rows that the rules rate High or Critical, with their scores."""
-    return with_score(rows).where(RULE_ALERT)
+    # Spark would push a plain filter below the scoring and so evaluate all rules twice. It leaves this one in place.
+    return with_score(rows).withColumn("_alert", F.expr(f"explode(IF({RULE_ALERT}, array(true), NULL))")).drop("_alert")
 
 
 def assess(records: DataFrame) -> DataFrame:
@@ -205,20 +216,20 @@ def hazard_bit(rule_number: int) -> int:
     return 1 << (rule_number - 1)
 
 
-def hazard_mask() -> Column:
-    """The single hazards of a row as one integer: the sum of their ``hazard_bit`` values."""
+def with_hazards(rows: DataFrame) -> DataFrame:
+    """Add ``hazards``, a row's single hazards as one integer: the sum of their ``hazard_bit`` values."""
     holds = {number: " OR ".join(band.condition for band in RULES[number]) for number in SINGLE_HAZARDS}
-    return F.expr(" + ".join(f"IF({condition}, {hazard_bit(number)}, 0)" for number, condition in holds.items()))
+    bits = " | ".join(f"IF({condition}, {hazard_bit(number)}, 0)" for number, condition in holds.items())
+    return _with_facts(rows).withColumn("hazards", F.expr(bits)).drop(*_FACTS)
+
+
+def _with_facts(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", *(f"{fact} AS {name}" for name, fact in _FACTS.items()))
 
 
 def _first_match(branches: list[tuple[str, object]], otherwise: object) -> str:
-    return "CASE " + " ".join(f"WHEN {test} THEN {value}" for test, value in branches) + f" ELSE {otherwise} END"
+    return "".join(f"IF({test}, {value}, " for test, value in branches) + f"{otherwise}" + ")" * len(branches)
 
 
 def _reason_text(band: Band) -> str:
     return f"concat('{band.reason} ', coalesce(zone_id, '{UNKNOWN_ZONE}'))" if band.names_zone else f"'{band.reason}'"
-
-
-def _list_of(items: list[str]) -> Column:
-    # Empty text marks an absent item, because array_remove compiles to JVM code and array_compact does not.
-    return F.expr(f"array_remove(array({', '.join(items)}), '')")

@@ -19,7 +19,7 @@ from hazardline.models.scaling import Scaling
 from hazardline.models.splits import SEED, random_draw
 from hazardline.operators.lookups import compute_once
 from hazardline.operators.ordering import number_copies, top_rows
-from hazardline.operators.ranks import exact_quantile
+from hazardline.operators.ranks import exact_quantiles
 from hazardline.schemas import MEASURES
 from hazardline.session import run_together
 from hazardline.sources import files
@@ -84,8 +84,8 @@ class IsolationForest:
 
     def calibrated(self, scored: DataFrame, contamination: float = CONTAMINATION) -> "IsolationForest":
         """This forest with its threshold at the exact ``contamination`` quantile of stored raw scores."""
-        cut = exact_quantile(scored.selectExpr("raw_score AS value"), [], contamination, expected=(-1.0, 0.0)).first()
-        return replace(self, threshold=cut.quantile if cut else None)
+        cut = exact_quantiles(scored, [], ["raw_score"], contamination, expected=(-1.0, 0.0))
+        return replace(self, threshold=cut.first().raw_score)
 
     def with_verdict(self, scored: DataFrame) -> DataFrame:
         """Turn ``raw_score`` into ``anomaly_score``, its distance from the threshold, and ``is_anomaly``."""

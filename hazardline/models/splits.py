@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardline.models.encoding import LABEL
-from hazardline.operators.lookups import lookup_table, materialize
+from hazardline.operators.lookups import materialize
 from hazardline.operators.ordering import number_copies
 from hazardline.operators.ranks import values_at_rank
 
@@ -25,14 +25,14 @@ def exact_split(examples: DataFrame, test_share: float = TEST_SHARE, seed: int =
     reads a stored copy of the examples and is cheap to use many times.
     """
     numbered = number_copies(examples)
-    drawn = materialize(numbered.withColumn("value", random_draw(["reading_id", "ping_id", "copy_no"], seed)))
+    drawn = materialize(numbered.withColumn("draw", random_draw(["reading_id", "ping_id", "copy_no"], seed)))
     wanted = f"floor(total * {test_share}D + 0.5D)"
-    cuts = values_at_rank(drawn.select(LABEL, "value"), [LABEL], wanted, expected=(0.0, 1.0))
-    placed = drawn.join(lookup_table(cuts.selectExpr(LABEL, "lower AS cut", "ties")), LABEL, "left")
+    cuts = values_at_rank(drawn, [LABEL], ["draw"], wanted, expected=(0.0, 1.0))
+    placed = drawn.join(cuts.selectExpr(LABEL, "draw_lower AS cut", "draw_rank AS ties"), LABEL, "left")
 
-    clear = placed.where("NOT (value <=> cut)").selectExpr(*examples.columns, "value < cut AS is_test")
-    tie_no = f"row_number() OVER (PARTITION BY {LABEL}, value ORDER BY reading_id, ping_id, copy_no)"
-    tied = placed.where("value = cut").selectExpr(*examples.columns, f"{tie_no} <= ties AS is_test")
+    clear = placed.where("NOT (draw <=> cut)").selectExpr(*examples.columns, "draw < cut AS is_test")
+    tie_no = f"row_number() OVER (PARTITION BY {LABEL}, draw ORDER BY reading_id, ping_id, copy_no)"
+    tied = placed.where("draw = cut").selectExpr(*examples.columns, f"{tie_no} <= ties AS is_test")
     return clear.union(tied).selectExpr(*examples.columns, "IF(is_test, 'test', 'train') AS split")
 
 

@@ -1,9 +1,9 @@
 """A left join of two large tables that holds up when a key is hot on either side."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hazardline.operators.lookups import lookup_table
 
@@ -14,34 +14,38 @@ HOT_KEY_ROWS = 500_000
 _SAMPLE_HITS = 25
 
 
-def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], distinct: bool = False) -> DataFrame:
-    """Left-join on equal keys. With ``distinct``, repeated rows count once and are dropped before they multiply.
+@dataclass(frozen=True, eq=False)
+class JoinKeys:
+    """The key columns of a join, and their values that are hot on the left or on the right."""
 
-    Adaptive execution splits a hot key on the left of a left join, but not on the right. Keys that are hot on
-    the right are certain to match, so they go through an inner join, which can be split on both sides. A
-    sample finds those keys; it chooses the route that rows take and has no effect on the result.
-    """
-    keys = list(keys)
-    sides = right.select(*keys, F.lit("right").alias("side"))
-    if distinct:
-        sides = sides.union(left.select(*keys, F.lit("left")))
-    hot = _frequent_rows(sides)
+    columns: list[str]
+    hot: DataFrame
+
+    @classmethod
+    def sample(cls, left: DataFrame, right: DataFrame, columns: Sequence[str]) -> "JoinKeys":
+        """Find the hot keys from a sample. They choose the route that rows take and have no effect on the result."""
+        keys = left.selectExpr(*columns, "false AS on_right").union(right.selectExpr(*columns, "true"))
+        hits = min(_SAMPLE_HITS, HOT_KEY_ROWS)
+        counted = keys.sample(fraction=hits / HOT_KEY_ROWS, seed=0).groupBy(*keys.columns).count()
+        return cls(list(columns), lookup_table(counted.where(f"count >= {hits}")))
+
+    def left_join(self, left: DataFrame, right: DataFrame, distinct: bool = False) -> DataFrame:
+        """Left-join on equal keys. With ``distinct``, repeated rows count once and are dropped before they multiply.
+
+        Adaptive execution splits a hot key on the left of a left join, but not on the right. Keys that are hot on
+        the right are certain to match, so they go through an inner join, which can be split on both sides.
+        ``right`` must therefore still have all the keys that were sampled.
+        """
+        keys = self.columns
+        if self.hot.isEmpty():
+            if distinct:
+                # Copies share their keys, so one shuffle of each side serves to drop them and to join.
+                left, right = left.repartition(*keys).distinct(), right.repartition(*keys).distinct()
+            return left.join(right, keys, "left")
 
-    if hot.isEmpty():
         if distinct:
-            # Copies share their keys, so one shuffle of each side serves to drop them and to join.
-            left, right = left.repartition(*keys).distinct(), right.repartition(*keys).distinct()
-        return left.join(right, keys, "left")
-
-    if distinct:
-        left, right = left.distinct(), right.distinct()
-    hot = hot.where("side = 'right'").select(*keys)
-    usual = left.join(hot, keys, "left_anti").join(right.join(hot, keys, "left_anti"), keys, "left")
-    crowded = left.join(hot, keys, "left_semi").join(right.join(hot, keys, "left_semi"), keys)
-    return usual.unionByName(crowded)
-
-
-def _frequent_rows(rows: DataFrame) -> DataFrame:
-    hits = min(_SAMPLE_HITS, HOT_KEY_ROWS)
-    counted = rows.sample(fraction=hits / HOT_KEY_ROWS, seed=0).groupBy(*rows.columns).count()
-    return lookup_table(counted.where(f"count >= {hits}"))
+            left, right = left.distinct(), right.distinct()
+        hot = self.hot.where("on_right").select(*keys)
+        usual = left.join(hot, keys, "left_anti").join(right.join(hot, keys, "left_anti"), keys, "left")
+        crowded = left.join(hot, keys, "left_semi").join(right.join(hot, keys, "left_semi"), keys)
+        return usual.unionByName(crowded)

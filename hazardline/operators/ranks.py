@@ -7,7 +7,6 @@ ones. Sensor values take two passes; a trillion distinct values take about four.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,69 +15,96 @@ from hazardline.operators.lookups import lookup_table
 
 BINS = 4096
 
+# The state of one search: the wanted ``rank`` counts among the values from ``lower`` to ``upper``.
+_STATE = ("found", "total", "rank", "lower", "upper")
 
-def values_at_rank(values: DataFrame, keys: Sequence[str], rank: str, expected: tuple[float, float]) -> DataFrame:
-    """For each group: its size ``total``, the value ``lower`` at a rank, and ``upper`` at the next rank, if any.
 
-    Of the values that equal ``lower``, the first ``ties`` (or all, if they are fewer) lie at or below the rank.
-    ``values`` has non-null keys and a double ``value`` that is neither null nor NaN; it is read once per pass.
-    ``rank`` is an SQL expression over ``total``, from 1. ``expected`` is the range in which the answer probably
-    lies: a wrong guess costs a pass and changes nothing else.
+def values_at_rank(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], rank: str, expected: tuple[float, float]
+) -> DataFrame:
+    """A lookup table with each group's value at a rank, for several double columns at once.
+
+    Null and NaN values and null keys are skipped. ``rows`` is read once per pass. ``rank`` is an SQL expression
+    over the number of values, ``total``, and counts from 1. ``expected`` is the range in which the answers
+    probably lie: a wrong guess costs a pass and changes nothing else.
+
+    Each column gives ``<column>_total``, ``<column>_lower`` (the value at the rank), ``<column>_upper`` (the
+    next one, if any) and ``<column>_rank``: of the values equal to the lower one, up to that many are at or
+    below the rank. All are null where no value has the rank.
     """
     keys = list(keys)
-    candidates = values.selectExpr(*keys, "value", f"{expected[0]}D AS lower", f"{expected[1]}D AS upper")
-    bins = _histogram(candidates, keys).selectExpr("*", "in_range AS total").selectExpr("*", f"{rank} AS rank")
-    answers = []
+    rows = rows.selectExpr(*keys, *columns).dropna(subset=keys) if keys else rows
+    start = {"found": "false", "lower": f"{expected[0]}D", "upper": f"{expected[1]}D"}
+    bins = _histograms(rows, keys, {name: start for name in columns})
+    bins = bins.selectExpr("*", "in_range AS total").selectExpr("*", f"{rank} AS rank")
+    states = {name: {part: f"{name}_{part}" for part in _STATE} for name in columns}
     while True:
-        searches = lookup_table(_narrow(bins, keys))
-        answers.append(searches.where("found").selectExpr(*keys, "total", "lower", "upper", "rank AS ties"))
-        unfinished = searches.where("NOT found")
+        searches = lookup_table(_narrowed(bins, keys, columns))
+        unfinished = searches.where(" OR ".join(f"NOT {name}_found" for name in columns))
         if unfinished.isEmpty():
-            return reduce(DataFrame.union, answers)
-        bins = _histogram(_still_in_range(values, unfinished, keys), [*keys, "total", "rank"])
-
-
-def exact_quantile(values: DataFrame, keys: Sequence[str], share: float, expected: tuple[float, float]) -> DataFrame:
-    """Each group's ``quantile``, interpolated linearly between the two nearest values."""
-    position = f"({share}D * (total - 1))"
-    weight = f"({position} - floor{position})"
-    neighbours = values_at_rank(values, keys, f"floor{position} + 1", expected)
-    between = f"lower * (1 - {weight}) + upper * {weight}"
-    return neighbours.selectExpr(*keys, f"IF({weight} = 0 OR lower = upper, lower, {between}) AS quantile")
-
-
-def _histogram(candidates: DataFrame, group: list[str]) -> DataFrame:
-    """Equal-width bins from ``lower`` to ``upper``, with running counts. Outliers and infinities get end bins."""
+            return searches
+        if keys:
+            searched = rows.join(unfinished, keys)
+        else:
+            searched = rows.withColumns({name: F.lit(value) for name, value in unfinished.first().asDict().items()})
+        bins = _histograms(searched, keys, states)
+
+
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], share: float, expected: tuple[float, float]
+) -> DataFrame:
+    """A lookup table with each group's quantile of each column, interpolated between the two nearest values."""
+    quantiles = []
+    for name in columns:
+        lower, upper, weight = f"{name}_lower", f"{name}_upper", f"(({share}D * ({name}_total - 1)) % 1)"
+        between = f"{lower} * (1 - {weight}) + {upper} * {weight}"
+        quantiles.append(f"IF({weight} = 0 OR {lower} = {upper}, {lower}, {between}) AS {name}")
+    return values_at_rank(rows, keys, columns, f"floor({share}D * (total - 1)) + 1", expected).selectExpr(*keys, *quantiles)
+
+
+def _histograms(rows: DataFrame, keys: list[str], states: dict[str, dict[str, str]]) -> DataFrame:
+    """Equal-width bins over each open search's range, with running counts.
+
+    The first range is only a guess, so there the values outside it count too: in end bins, infinities apart.
+    """
+    cells = [
+        f"struct({place} AS place, {name} AS value, {', '.join(f'{source} AS {part}' for part, source in state.items())})"
+        for place, (name, state) in enumerate(states.items())
+    ]
+    values = rows.selectExpr(*keys, f"inline(array({', '.join(cells)}))")
+    carried = [part for part in ("total", "rank") if part in values.columns]
+    counts = "NOT found AND value >= lower AND value <= upper" if carried else "value IS NOT NULL AND NOT isnan(value)"
     finite_bin = f"floor(least(greatest((value - lower) / (upper - lower) * {BINS}, -1D), {BINS}D))"
-    bin_number = F.expr(f"IF(abs(value) = double('inf'), bigint(signum(value)) * {2 * BINS}, {finite_bin}) AS bin")
-    ordered = (f"PARTITION BY {', '.join(group)} " if group else "") + "ORDER BY bin"
-    return (
-        candidates.groupBy(*group, bin_number)
+    bin_number = f"IF(abs(value) = double('inf'), bigint(signum(value)) * {2 * BINS}, {finite_bin}) AS bin"
+    bins = (
+        values.where(counts)
+        .groupBy(*keys, "place", *carried, F.expr(bin_number))
         .agg(F.expr("count(*) AS size"), F.expr("min(value) AS smallest"), F.expr("max(value) AS largest"))
-        .selectExpr(
-            "*",
-            f"sum(size) OVER ({ordered} ROWS UNBOUNDED PRECEDING) AS last_rank",
-            f"sum(size) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS in_range",
-            f"lead(smallest) OVER ({ordered}) AS next_value",
-        )
     )
-
-
-def _narrow(bins: DataFrame, keys: list[str]) -> DataFrame:
-    """The bin with the wanted rank. The search ends if the rank is the bin's last or all its values are equal."""
-    return bins.where("rank > last_rank - size AND rank <= last_rank").selectExpr(
-        *keys,
-        "total",
-        "rank = last_rank OR smallest = largest AS found",
-        "IF(rank = last_rank, largest, smallest) AS lower",
-        "IF(rank = last_rank, coalesce(next_value, largest), largest) AS upper",
-        "rank - (last_rank - size) AS rank",
+    ordered = f"PARTITION BY {', '.join(['place', *keys])} ORDER BY bin"
+    return (bins.repartition(*keys) if keys else bins.repartition(1)).selectExpr(
+        "*",
+        f"sum(size) OVER ({ordered} ROWS UNBOUNDED PRECEDING) AS last_rank",
+        f"sum(size) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS in_range",
+        f"lead(smallest) OVER ({ordered}) AS next_value",
     )
 
 
-def _still_in_range(values: DataFrame, searches: DataFrame, keys: list[str]) -> DataFrame:
-    if keys:
-        placed = values.join(searches, keys)
-    else:
-        placed = values.withColumns({name: F.lit(value) for name, value in searches.first().asDict().items()})
-    return placed.where("value >= lower AND value <= upper")
+def _narrowed(bins: DataFrame, keys: list[str], columns: Sequence[str]) -> DataFrame:
+    """Each search, moved to the bin with its rank. It ends if the rank is the bin's last or all values there are equal."""
+    state = {
+        "found": "rank = last_rank OR smallest = largest",
+        "total": "total",
+        "rank": "rank - (last_rank - size)",
+        "lower": "IF(rank = last_rank, largest, smallest)",
+        "upper": "IF(rank = last_rank, coalesce(next_value, largest), largest)",
+    }
+    side_by_side = [
+        f"max(IF(place = {place}, {part}, NULL)) AS {name}_{part}" for place, name in enumerate(columns) for part in _STATE
+    ]
+    return (
+        bins.where("rank > last_rank - size AND rank <= last_rank")
+        .selectExpr(*keys, "place", *(f"{state[part]} AS {part}" for part in _STATE))
+        .groupBy(*keys)
+        .agg(*map(F.expr, side_by_side))
+    )

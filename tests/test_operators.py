@@ -45,7 +45,7 @@ def test_exact_quantile_on_awkward_distributions(spark, draw, monkeypatch, share
         "infinite": [-math.inf, 1.0, 2.0, math.inf, math.inf],
     }
     values = frame(spark, {"key": "string", "value": "double"}, [(key, v) for key, group in groups.items() for v in group])
-    found = dict(tuples(ranks.exact_quantile(values, ["key"], share, expected=(0.0, 10.0))))
+    found = dict(tuples(ranks.exact_quantiles(values, ["key"], ["value"], share, expected=(0.0, 10.0))))
     for key, group in groups.items():
         position = share * (len(group) - 1)
         lower, upper = sorted(group)[math.floor(position)], sorted(group)[math.ceil(position)]
@@ -54,8 +54,8 @@ def test_exact_quantile_on_awkward_distributions(spark, draw, monkeypatch, share
 
 def test_exact_quantile_without_keys_or_rows(spark):
     values = spark.range(100_001).selectExpr("double(id) AS value")
-    assert tuples(ranks.exact_quantile(values, [], 0.25, expected=(0.0, 1.0))) == [(25_000.0,)]
-    assert tuples(ranks.exact_quantile(values.limit(0), [], 0.25, expected=(0.0, 1.0))) == []
+    assert tuples(ranks.exact_quantiles(values, [], ["value"], 0.25, expected=(0.0, 1.0))) == [(25_000.0,)]
+    assert tuples(ranks.exact_quantiles(values.limit(0), [], ["value"], 0.25, expected=(0.0, 1.0))) == [(None,)]
 
 
 @pytest.mark.parametrize("hot_rows", [5, joins.HOT_KEY_ROWS])
@@ -68,7 +68,7 @@ def test_left_join_is_the_same_with_and_without_hot_keys(spark, draw, monkeypatc
         (key, a, b) for key, a in left for b in [b for other, b in right if key is not None and key == other] or [None]
     ]
     sides = frame(spark, {"key": "int", "a": "int"}, left), frame(spark, {"key": "int", "b": "int"}, right)
-    assert_same_rows(joins.left_join(*sides, ["key"], distinct), set(expected) if distinct else expected)
+    assert_same_rows(joins.JoinKeys.sample(*sides, ["key"]).left_join(*sides, distinct), set(expected) if distinct else expected)
 
 
 @pytest.mark.parametrize("limit", ["BROADCAST_ROWS", "BROADCAST_BYTES"])
