@@ -102,7 +102,7 @@ def recommendations(dataset: DataFrame) -> DataFrame:
         .selectExpr(
             "row_no AS alert_no",
             f"concat_ws(' - ', coalesce(zone_id, '{UNKNOWN_ZONE}'), risk_label, worker_name) AS heading",
-            "stack(2, 'reason', reasons, 'action', actions) AS (kind, items)",
+            "explode(map('reason', reasons, 'action', actions)) AS (kind, items)",
         )
         .selectExpr("*", "posexplode(items) AS (place, item)")
         .selectExpr("alert_no", "heading", "kind", "place + 1 AS item_no", "item")
