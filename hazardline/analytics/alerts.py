@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 from hazardline.functions.clock import minute_text
 from hazardline.functions.rules import (
     LABELLED_ALERT,
-    RULE_INPUTS,
     SINGLE_HAZARDS,
     hazard_bit,
     rule_alerts,
     with_explanation,
     with_hazards,
     with_reasons,
-    with_score,
 )
 from hazardline.operators.ordering import top_rows
 from hazardline.schemas import UNKNOWN_ZONE
@@ -30,8 +28,9 @@ PRINTED_ALERTS = 10
 PRINTED_REASON_LENGTH = 90
 LISTED_ITEMS = 3
 
-# The dataset columns from which a fully explained alert is made.
-ALERT_INPUTS = ("reading_id", "ping_id", "ts", "worker_id", *RULE_INPUTS)
+# The dataset columns from which a fully explained alert is made, and those that the short lists read.
+ALERT_INPUTS = ("reading_id", "ping_id", "ts", "zone_id", "worker_id", "findings")
+LIST_INPUTS = ("reading_id", "ping_id", "ts", "zone_id", "worker_name", "risk_label", "findings")
 
 
 class AlertList(NamedTuple):
@@ -98,7 +97,7 @@ def latest_labelled(dataset: DataFrame) -> DataFrame:
 def recommendations(dataset: DataFrame) -> DataFrame:
     """Every reason and action of the newest labelled alerts, one per row, whatever level the rules give them."""
     return (
-        with_explanation(with_score(labelled_shortlist(dataset, RECOMMENDED_ALERTS)))
+        with_explanation(labelled_shortlist(dataset, RECOMMENDED_ALERTS))
         .selectExpr(
             "row_no AS alert_no",
             f"concat_ws(' - ', coalesce(zone_id, '{UNKNOWN_ZONE}'), risk_label, worker_name) AS heading",
@@ -157,7 +156,10 @@ def hazard_patterns(dataset: DataFrame, one_in: int = 1000) -> DataFrame:
     numbers = ", ".join(f"IF(subset & {bit} > 0, '{number}', NULL)" for number, bit in bits.items())
     by_chance = " * ".join(f"IF(subset & {bit} > 0, single_{number} / total, 1D)" for number, bit in bits.items())
     return supports.where(f"bit_count(subset) >= 2 AND support * {one_in} >= total").selectExpr(
-        f"concat_ws('+', {numbers}) AS pattern", "support", "labelled_alerts", f"support / total / ({by_chance}) AS lift"
+        f"concat_ws('+', {numbers}) AS pattern",
+        "support",
+        "labelled_alerts",
+        f"support / total / ({by_chance}) AS lift",
     )
 
 

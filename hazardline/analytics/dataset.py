@@ -1,16 +1,17 @@
 """The safety dataset: each reading with the workers present, the zone's maintenance state and their permits."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazardline.analytics.machines import zone_maintenance
 from hazardline.analytics.permits import PERMIT_KEYS, newest_permits, with_permit
-from hazardline.analytics.readings import fill_measures, zone_medians
-from hazardline.functions.rules import FLAGS, with_flags, with_score
-from hazardline.functions.values import DEFAULTS, fill_defaults, nan_to_null
+from hazardline.analytics.readings import HAS_GAP, fill_measures, zone_medians
+from hazardline.analytics.workers import BADGE_STATUSES, clean_pings
+from hazardline.functions.rules import FLAGS, INVALID_PERMIT, bits, findings_in, with_score
+from hazardline.functions.values import DEFAULTS, fill_defaults
 from hazardline.operators.joins import JoinKeys
 from hazardline.operators.lookups import compute_once, lookup_table
 from hazardline.operators.ordering import first_per_key
@@ -24,7 +25,7 @@ SOURCE_TABLES = ("sensor_data", "worker_location", "maintenance_logs", "work_per
 MOMENT = ["ts", "zone_id"]
 
 READING_COLUMNS = ("reading_id", *MOMENT, *MEASURES, "machine_status", "risk_label")
-_WORKER_COLUMNS = ("worker_id", "worker_name", "latitude", "longitude", "ppe_status", "risk_zone", "entry_status")
+_WORKER_COLUMNS = ("worker_id", "worker_name", "latitude", "longitude", *BADGE_STATUSES)
 _MAINTENANCE_COLUMNS = ("fault_history_count", "maintenance_status")
 _PERMIT_COLUMNS = ("allowed_task", "valid_from", "valid_to", "permit_status")
 
@@ -38,6 +39,16 @@ COLUMNS = (
     *FLAGS,
 )
 
+_READING_FINDINGS = f"{findings_in(MEASURES)} AS reading_findings"
+_PING_FINDINGS = f"{findings_in([*BADGE_STATUSES, 'permit_status'])} AS ping_findings"
+
+# Columns that are worked out after the join. All that the rules hold against an unknown worker is the missing permit.
+_DERIVED = {
+    **{name: f"int({condition})" for name, condition in FLAGS.items()},
+    "findings": f"""reading_findings | coalesce(ping_findings, {bits(INVALID_PERMIT)})
+                    | {findings_in(["zone_id", "maintenance_status"])}""",
+}
+
 
 @dataclass(frozen=True, eq=False)
 class SafetyDataset:
@@ -45,12 +56,18 @@ class SafetyDataset:
 
     There is a row for each reading and matching ping, and one with the worker Unknown for a reading without a
     ping. Null keys match nothing. A flag can be had only together with the status that it is made from.
+
+    Two more columns than ``COLUMNS`` can be asked for. ``findings`` is all that the rules need to know of a row,
+    and far cheaper to shuffle than their inputs. With ``copies``, one row may stand for several equal ones.
+
+    Gaps are filled from ``known_medians`` if they are given, else from the medians of ``readings``.
     """
 
     readings: DataFrame
     pings: DataFrame
     maintenance_logs: DataFrame
     permits: DataFrame
+    known_medians: DataFrame | None = None
 
     @classmethod
     def of(cls, sources: Sources) -> "SafetyDataset":
@@ -62,7 +79,7 @@ class SafetyDataset:
 
     @cached_property
     def medians(self) -> DataFrame:
-        return zone_medians(self.readings)
+        return zone_medians(self.readings) if self.known_medians is None else lookup_table(self.known_medians)
 
     @cached_property
     def maintenance(self) -> DataFrame:
@@ -76,44 +93,59 @@ class SafetyDataset:
         self, readings: DataFrame, pings: DataFrame, columns: Sequence[str] = COLUMNS, distinct: bool = False
     ) -> DataFrame:
         """The rows that some readings and pings make, filled from the whole plant's medians and registers."""
-        return self._build(lambda: _pair(readings, pings, self.permits, columns, distinct), columns)
-
-    def rows_of(self, readings: DataFrame, columns: Sequence[str] = COLUMNS, distinct: bool = False) -> DataFrame:
-        """The rows of a shortlist of readings. Pings and permits are filtered to it instead of being shuffled."""
+        carried = [*columns, "reading_id", "ping_id"] if distinct else columns
+        moments, left, right, _ = run_together(
+            readings.sparkSession,
+            lambda: JoinKeys.sample(readings, pings, MOMENT),
+            lambda: self.reading_side(readings, carried),
+            lambda: ping_side(pings, newest_permits(self.permits), carried),
+            lambda: self.maintenance if _wants(columns, _MAINTENANCE_COLUMNS) else None,
+        )
+        if "copies" in columns:
+            return self.complete(moments.counted_left_join(left, right), columns)
+        return self.complete(moments.left_join(left, right, distinct), columns)
 
-        def pair() -> DataFrame:
-            shortlist = compute_once(readings)
-            pings = compute_once(self.pings.join(shortlist, MOMENT, "left_semi"))
-            return _pair(shortlist, pings, self.permits.join(pings, PERMIT_KEYS, "left_semi"), columns, distinct)
+    def rows_of(self, readings: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
+        """The rows of a shortlist of readings.
 
-        return self._build(pair, columns)
+        Pings and permits are filtered to it instead of being shuffled, and only zones with a gap get medians.
+        """
+        shortlist = compute_once(readings)
+        pings = compute_once(self.pings.join(shortlist, MOMENT, "left_semi"))
+        concerned = replace(
+            self,
+            readings=self.readings.join(shortlist.where(HAS_GAP), "zone_id", "left_semi"),
+            permits=self.permits.join(pings, PERMIT_KEYS, "left_semi"),
+        )
+        return concerned.join(shortlist, pings, columns)
 
-    def complete(self, paired: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
-        """Fill the gaps of readings that have met their pings and permits. Works on streams as well."""
-        rows = nan_to_null(paired)
+    def reading_side(self, readings: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """What readings bring to the join, their gaps filled. Works on streams as well."""
         if _wants(columns, MEASURES):
-            rows = fill_measures(rows, self.medians)
+            readings = fill_measures(readings, self.medians)
+        return _narrow(readings, columns, _READING_FINDINGS)
+
+    def complete(self, paired: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Make dataset rows of a ``reading_side`` that has met a ``ping_side``. Works on streams as well."""
         if _wants(columns, _MAINTENANCE_COLUMNS):
-            rows = rows.join(self.maintenance, "zone_id", "left")
-        rows = fill_defaults(rows, *(name for name in columns if name in DEFAULTS))
-        return with_flags(rows, tuple(name for name in columns if name in FLAGS)).selectExpr(*columns)
+            paired = paired.join(self.maintenance, "zone_id", "left")
+        filled = fill_defaults(paired, *(name for name in paired.columns if name in DEFAULTS))
+        return filled.selectExpr(*(f"{_DERIVED[name]} AS {name}" if name in _DERIVED else name for name in columns))
 
     def rule_labels(self) -> DataFrame:
         """Score and level of each reading and ping on raw values, for training where no officer gave a label.
 
         Nothing is filled, and the permit is the worker's first for the zone by id, whatever its dates.
         """
-        first_permits = first_per_key(self.permits, PERMIT_KEYS, ["permit_id"])
-        visits = self.pings.join(first_permits, PERMIT_KEYS, "left").selectExpr(
-            "ping_id",
-            *MOMENT,
-            "ppe_status",
-            "risk_zone",
-            "entry_status",
-            f"IF(permit_id IS NULL, '{DEFAULTS['permit_status']}', permit_status) AS permit_status",
+        status = f"IF(permit_id IS NULL, '{DEFAULTS['permit_status']}', permit_status) AS permit_status"
+        visits = (
+            self.pings.join(first_per_key(self.permits, PERMIT_KEYS, ["permit_id"]), PERMIT_KEYS, "left")
+            .selectExpr("ping_id", *MOMENT, *BADGE_STATUSES, status)
+            .selectExpr("ping_id", *MOMENT, "permit_status", _PING_FINDINGS)
         )
-        raw = self.readings.join(visits, MOMENT).join(self.maintenance, "zone_id", "left")
-        return with_score(fill_defaults(raw, "maintenance_status")).selectExpr(
+        paired = self.readings.selectExpr("reading_id", *MOMENT, _READING_FINDINGS).join(visits, MOMENT)
+        raw = fill_defaults(paired.join(self.maintenance, "zone_id", "left"), "maintenance_status")
+        return with_score(raw.selectExpr("*", f"{_DERIVED['findings']} AS findings")).selectExpr(
             "reading_id",
             "ping_id",
             "maintenance_status",
@@ -122,25 +154,23 @@ class SafetyDataset:
             "risk_level AS derived_label",
         )
 
-    def _build(self, pair: Callable[[], DataFrame], columns: Sequence[str]) -> DataFrame:
-        preparations = [pair]
-        if _wants(columns, MEASURES):
-            preparations.append(lambda: self.medians)
-        if _wants(columns, _MAINTENANCE_COLUMNS):
-            preparations.append(lambda: self.maintenance)
-        paired, *_ = run_together(self.readings.sparkSession, *preparations)
-        return self.complete(paired, columns)
 
+def ping_side(pings: DataFrame, newest: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """What pings bring to the join, given the ``newest`` permits. Works on streams as well.
 
-def _pair(readings: DataFrame, pings: DataFrame, permits: DataFrame, columns: Sequence[str], distinct: bool) -> DataFrame:
-    moments = JoinKeys.sample(readings, pings, MOMENT)
-    # Permits meet the pings first: afterwards the many readings without a worker would share one null key.
+    Permits meet the pings first: after the join, the many readings without a worker would share one null key.
+    """
     if _wants(columns, _PERMIT_COLUMNS):
-        pings = with_permit(pings, newest_permits(permits))
-    needed = {*MOMENT, *columns, "reading_id", "ping_id"}
-    left, right = (side.selectExpr(*(name for name in side.columns if name in needed)) for side in (readings, pings))
-    return moments.left_join(left, right, distinct)
+        pings = with_permit(pings, newest)
+    return _narrow(clean_pings(pings), columns, _PING_FINDINGS)
+
+
+def _narrow(side: DataFrame, columns: Sequence[str], findings: str) -> DataFrame:
+    available = set(side.columns)
+    kept = [name for name in dict.fromkeys([*columns, *MOMENT]) if name in available]
+    return side.selectExpr(*kept, findings) if "findings" in columns else side.selectExpr(*kept)
 
 
 def _wants(columns: Sequence[str], group: Sequence[str]) -> bool:
-    return not set(columns).isdisjoint(group)
+    """Whether any of a group of columns is needed. The findings draw on every group."""
+    return not {*group, "findings"}.isdisjoint(columns)

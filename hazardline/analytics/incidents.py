@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hazardline.analytics.dataset import MOMENT, SafetyDataset
 from hazardline.analytics.summaries import AVERAGED_MEASURES
-from hazardline.functions.rules import BASE_SCORE, LABELLED_ALERT, MAX_SCORE, RULE_INPUTS, with_score
+from hazardline.functions.rules import BASE_SCORE, LABELLED_ALERT, MAX_SCORE, with_score
 from hazardline.functions.values import nan_to_null
 from hazardline.operators.lookups import materialize
 from hazardline.operators.ordering import hashed
@@ -30,7 +30,7 @@ def incident_context(incidents: DataFrame, dataset: SafetyDataset) -> DataFrame:
     found, _ = run_together(incidents.sparkSession, lambda: materialize(last_readings), lambda: dataset.medians)
     readings = dataset.readings.join(found, "reading_id", "left_semi")
     pings = dataset.pings.join(found.selectExpr("reading_ts AS ts", "zone_id"), MOMENT, "left_semi")
-    rows = dataset.join(readings, pings, ["reading_id", "worker_id", *RULE_INPUTS], distinct=True)
+    rows = dataset.join(readings, pings, ["reading_id", "worker_id", "findings"], distinct=True)
     scenes = (
         with_score(rows)
         .groupBy(*hashed(["reading_id"]))
@@ -95,7 +95,8 @@ def incident_rates(incidents: DataFrame, readings: DataFrame, zones: DataFrame)
 def threshold_sweep(dataset: DataFrame, incidents: DataFrame) -> DataFrame:
     """For every possible score threshold: the readings that it flags, and the incident readings among them."""
     per_reading = with_score(dataset).groupBy(*MOMENT, "reading_id").agg(F.expr("max(risk_score) AS threshold"))
-    scores = with_incident_flag(per_reading, incidents).selectExpr("threshold", "1 AS size", "int(had_incident) AS hits")
+    flagged = with_incident_flag(per_reading, incidents)
+    scores = flagged.selectExpr("threshold", "1 AS size", "int(had_incident) AS hits")
     every_threshold = dataset.sparkSession.range(BASE_SCORE, MAX_SCORE + 1, 1, 1).selectExpr("int(id)", "0", "0")
     return (
         scores.union(every_threshold)

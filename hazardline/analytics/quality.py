@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from hazardline.analytics.dataset import MOMENT
+from hazardline.analytics.readings import HAS_GAP
 from hazardline.operators.lookups import lookup_table
 from hazardline.operators.ordering import hashed
-from hazardline.schemas import MEASURES, ON_TIME_MINUTES
+from hazardline.schemas import ON_TIME_MINUTES
 
 _ZONE_CHECKS = {"missing_zone": "zone_id IS NULL", "unknown_zone": "zone_id IS NOT NULL AND is_listed IS NULL"}
 _MISSING_TIME = {"missing_time": "ts IS NULL"}
@@ -16,12 +17,7 @@ _LATE = {"late": f"received_at > ts + INTERVAL {ON_TIME_MINUTES} MINUTES"}
 
 # The condition under which a row fails each check. Every table is also checked for repeated rows.
 CHECKS = {
-    "sensor_data": {
-        **_ZONE_CHECKS,
-        **_MISSING_TIME,
-        **_LATE,
-        "missing_measure": " OR ".join(f"{name} IS NULL OR isnan({name})" for name in MEASURES),
-    },
+    "sensor_data": {**_ZONE_CHECKS, **_MISSING_TIME, **_LATE, "missing_measure": HAS_GAP},
     "worker_location": {**_ZONE_CHECKS, **_MISSING_TIME, **_LATE, "no_reading": "has_reading IS NULL"},
     "maintenance_logs": {**_ZONE_CHECKS, "reversed_dates": "last_maintenance_date > next_due_date"},
     "work_permits": {**_ZONE_CHECKS, "reversed_dates": "valid_from > valid_to"},

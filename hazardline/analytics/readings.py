@@ -10,6 +10,8 @@ from hazardline.schemas import MEASURES
 # The lowest value that each sensor can really show.
 SENSOR_FLOORS = {"temperature": 20, "gas_level": 5, "vibration": 0.5, "pressure": 1, "noise_level": 45}
 
+HAS_GAP = " OR ".join(f"{name} IS NULL OR isnan({name})" for name in MEASURES)
+
 # Where the search for a median starts. Values outside it are found too.
 _USUAL_RANGE = (-512.0, 512.0)
 

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardline.functions.rules import FLAGS, LABELLED_ALERT
+from hazardline.functions.tallies import tally, with_copies
 
 WORST_ZONES = 3
 AVERAGED_MEASURES = ("gas_level", "temperature", "vibration")
 
-# The dataset columns that the summary and the headline figures read.
-SUMMARY_INPUTS = ("zone_id", "risk_label", "ppe_status", "maintenance_status", "permit_status", *AVERAGED_MEASURES)
-HEADLINE_INPUTS = ("zone_id", "worker_id", "risk_label", "maintenance_status")
+# The dataset columns that the frequency tables, the summary and the headline figures read.
+LABEL_INPUTS = ("zone_id", "risk_label", "copies")
+SUMMARY_INPUTS = (*LABEL_INPUTS, "ppe_status", "maintenance_status", "permit_status", *AVERAGED_MEASURES)
+HEADLINE_INPUTS = (*LABEL_INPUTS, "worker_id", "maintenance_status")
 
 _CRITICAL = "risk_label = 'Critical'"
 _ALERT_COUNTS = {"total_records": "true", "total_alerts": LABELLED_ALERT, "critical_risks": _CRITICAL}
@@ -26,10 +28,12 @@ _VIOLATION_COUNTS = {
 
 def safety_summary(dataset: DataFrame) -> DataFrame:
     """One row of alerts, worst zones, violations and average conditions, from one pass that sums up each zone."""
-    per_zone = dataset.groupBy("zone_id").agg(
-        *(F.expr(f"count_if({test}) AS {name}") for name, test in (_ALERT_COUNTS | _VIOLATION_COUNTS).items()),
-        *(F.expr(f"{total}({name}) AS {total}_{name}") for name in AVERAGED_MEASURES for total in ("sum", "count")),
-    )
+    totals = [
+        *(f"{tally(test)} AS {name}" for name, test in (_ALERT_COUNTS | _VIOLATION_COUNTS).items()),
+        *(f"sum({name} * copies) AS sum_{name}" for name in AVERAGED_MEASURES),
+        *(f"{tally(f'{name} IS NOT NULL')} AS count_{name}" for name in AVERAGED_MEASURES),
+    ]
+    per_zone = with_copies(dataset).groupBy("zone_id").agg(*map(F.expr, totals))
     place = "row_number() OVER (ORDER BY zone_id IS NULL, total_alerts DESC, zone_id) AS place"
     is_worst = f"place <= {WORST_ZONES} AND total_alerts > 0 AND zone_id IS NOT NULL"
     worst = f"sort_array(collect_list(IF({is_worst}, struct(place, zone_id), NULL)))"
@@ -57,11 +61,12 @@ def metric_table(summary: DataFrame, generated_on: datetime) -> DataFrame:
 
 def headline_figures(dataset: DataFrame) -> DataFrame:
     """Zones, workers, labelled alerts, critical risks and overdue zones. Unknown counts as one worker."""
-    visits = dataset.groupBy("zone_id", "worker_id").agg(
-        F.expr(f"count_if({LABELLED_ALERT}) AS alerts"),
-        F.expr(f"count_if({_CRITICAL}) AS critical"),
-        F.expr(f"bool_or({FLAGS['maintenance_overdue']}) AS overdue"),
-    )
+    totals = [
+        f"{tally(LABELLED_ALERT)} AS alerts",
+        f"{tally(_CRITICAL)} AS critical",
+        f"bool_or({FLAGS['maintenance_overdue']}) AS overdue",
+    ]
+    visits = with_copies(dataset).groupBy("zone_id", "worker_id").agg(*map(F.expr, totals))
     return visits.selectExpr(
         "count(DISTINCT zone_id) AS total_zones",
         "count(DISTINCT worker_id) AS total_workers",
@@ -91,9 +96,9 @@ def _frequencies(rows: DataFrame, column: str, count_name: str, within: Sequence
     """Counts of a column's non-null values, numbered from the most frequent. Only the counts are ranked."""
     ranking = Window.partitionBy(*within).orderBy(F.desc(count_name), column)
     return (
-        rows.where(f"{column} IS NOT NULL")
+        with_copies(rows.where(f"{column} IS NOT NULL"))
         .groupBy(*within, column)
-        .agg(F.expr(f"count(*) AS {count_name}"))
+        .agg(F.expr(f"sum(copies) AS {count_name}"))
         .withColumn("row_no", F.row_number().over(ranking))
     )
 

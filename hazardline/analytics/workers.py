@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from hazardline.functions.clock import slice_number
 from hazardline.functions.geo import distance_m, space_coordinates
-from hazardline.functions.rules import FLAGS, RULE_ALERT, RULE_INPUTS, rule_alerts, with_score
+from hazardline.functions.rules import (
+    INVALID_PERMIT,
+    PPE_VIOLATION,
+    RESTRICTED_ENTRY,
+    RULE_ALERT,
+    found,
+    rule_alerts,
+    with_score,
+)
+from hazardline.functions.values import fill_defaults, nan_to_null
 from hazardline.operators.lookups import lookup_table
 from hazardline.operators.ordering import first_per_key
 from hazardline.schemas import HIGH_RISK_ZONES, UNKNOWN_WORKER
@@ -13,25 +22,21 @@ from hazardline.schemas import HIGH_RISK_ZONES, UNKNOWN_WORKER
 # Two reading steps without an alert end an episode.
 EPISODE_GAP_MINUTES = 10
 
-POSITION_COLUMNS = (
-    "worker_id",
-    "worker_name",
-    "ts",
-    "zone_id",
-    "latitude",
-    "longitude",
-    "ppe_status",
-    "risk_zone",
-    "entry_status",
-)
+BADGE_STATUSES = ("ppe_status", "risk_zone", "entry_status")
+POSITION_COLUMNS = ("worker_id", "worker_name", "ts", "zone_id", "latitude", "longitude", *BADGE_STATUSES)
 
 # The dataset columns that the last positions, and the profiles and episodes, read.
 POSITION_INPUTS = ("reading_id", "ping_id", *POSITION_COLUMNS)
-EXPOSURE_INPUTS = ("ts", "worker_id", *RULE_INPUTS)
+EXPOSURE_INPUTS = ("ts", "zone_id", "worker_id", "findings")
 
 _KNOWN_WORKER = f"worker_id != '{UNKNOWN_WORKER}'"
 
 
+def clean_pings(pings: DataFrame) -> DataFrame:
+    """Pings with NaN coordinates as null and unreported statuses taken as harmless."""
+    return fill_defaults(nan_to_null(pings), *BADGE_STATUSES)
+
+
 def last_positions(dataset: DataFrame) -> DataFrame:
     """Each worker's newest dataset row. All unknown workers count as one."""
     newest_first = [F.desc("ts"), F.desc("reading_id"), F.desc("ping_id")]
@@ -41,9 +46,9 @@ def last_positions(dataset: DataFrame) -> DataFrame:
 def compliance_profiles(dataset: DataFrame) -> DataFrame:
     """Each known worker's violations and the risk that they were exposed to, summed up zone by zone first."""
     counts = {
-        "ppe_violations": FLAGS["ppe_violation"],
-        "permit_violations": FLAGS["invalid_permit"],
-        "unauthorized_entries": f"{FLAGS['restricted_entry']} AND {FLAGS['invalid_permit']}",
+        "ppe_violations": found(PPE_VIOLATION),
+        "permit_violations": found(INVALID_PERMIT),
+        "unauthorized_entries": found(RESTRICTED_ENTRY, INVALID_PERMIT),
         "alerts": RULE_ALERT,
     }
     per_zone = [

@@ -4,9 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardline.analytics.dataset import SafetyDataset
+from hazardline.analytics.readings import HAS_GAP, fill_measures
 from hazardline.analytics.summaries import AVERAGED_MEASURES
-from hazardline.functions.rules import FLAGS, LABELLED_ALERT, RULE_ALERT, RULE_INPUTS, with_score
-from hazardline.functions.values import nan_to_null
+from hazardline.functions.rules import (
+    INVALID_PERMIT,
+    LABELLED_ALERT,
+    PPE_VIOLATION,
+    RESTRICTED_ENTRY,
+    RULE_ALERT,
+    findings_in,
+    found,
+    with_score,
+)
+from hazardline.functions.tallies import mean, tally, with_copies
 from hazardline.operators.ordering import top_per_key
 from hazardline.schemas import HIGH_RISK_ZONES, MEASURES, UNKNOWN_WORKER
 
@@ -15,12 +25,13 @@ RECENT_LENGTH = 20
 
 # The dataset columns that the trend and the scorecard read.
 TREND_INPUTS = ("zone_id", "reading_id", "ping_id", "ts", *MEASURES, "risk_label")
-SCORECARD_INPUTS = ("ts", "worker_id", "risk_label", *RULE_INPUTS)
+SCORECARD_INPUTS = ("ts", "zone_id", "worker_id", "risk_label", *AVERAGED_MEASURES, "findings", "copies")
 
 
 def zone_list(dataset: DataFrame) -> DataFrame:
     """The zones that have readings, numbered by name."""
-    return dataset.select("zone_id").dropna().distinct().selectExpr("*", "row_number() OVER (ORDER BY zone_id) AS row_no")
+    zones = dataset.select("zone_id").dropna().distinct()
+    return zones.selectExpr("*", "row_number() OVER (ORDER BY zone_id) AS row_no")
 
 
 def trend_shortlist(rows: DataFrame) -> DataFrame:
@@ -46,17 +57,17 @@ def sensor_trend(dataset: DataFrame) -> DataFrame:
 def daily_scorecard(dataset: DataFrame) -> DataFrame:
     """The safety summary of every zone and day, with labelled alerts and rule alerts side by side."""
     figures = [
-        "count(*) AS total_records",
-        f"count_if({LABELLED_ALERT}) AS labelled_alerts",
-        f"count_if({RULE_ALERT}) AS rule_alerts",
+        f"{tally()} AS total_records",
+        f"{tally(LABELLED_ALERT)} AS labelled_alerts",
+        f"{tally(RULE_ALERT)} AS rule_alerts",
         "max(risk_score) AS peak_score",
         f"count(DISTINCT nullif(worker_id, '{UNKNOWN_WORKER}')) AS workers",
-        f"count_if({FLAGS['ppe_violation']}) AS worker_violations",
-        f"count_if({FLAGS['invalid_permit']}) AS permit_violations",
-        f"count_if({FLAGS['restricted_entry']}) AS restricted_entries",
-        *(f"avg({name}) AS average_{name}" for name in AVERAGED_MEASURES),
+        f"{tally(found(PPE_VIOLATION))} AS worker_violations",
+        f"{tally(found(INVALID_PERMIT))} AS permit_violations",
+        f"{tally(found(RESTRICTED_ENTRY))} AS restricted_entries",
+        *(f"{mean(name)} AS average_{name}" for name in AVERAGED_MEASURES),
     ]
-    scored = with_score(dataset.where("zone_id IS NOT NULL AND ts IS NOT NULL"))
+    scored = with_score(with_copies(dataset.where("zone_id IS NOT NULL AND ts IS NOT NULL")))
     return scored.groupBy(F.expr("date(ts) AS report_date"), "zone_id").agg(*map(F.expr, figures))
 
 
@@ -78,22 +89,20 @@ def risk_classes(pings: DataFrame) -> DataFrame:
 
 def imputation_impact(dataset: SafetyDataset) -> DataFrame:
     """For the rows that received a median: their level with and without it, and the points that it added."""
-    raw_names = {name: f"raw_{name}" for name in MEASURES}
-    with_gaps = (
-        nan_to_null(dataset.readings)
-        .where(" OR ".join(f"{name} IS NULL" for name in MEASURES))
-        .selectExpr("*", *(f"{name} AS {raw}" for name, raw in raw_names.items()))
-    )
-    filled = dataset.join(with_gaps, dataset.pings, [*RULE_INPUTS, *raw_names.values()]).where(
-        " OR ".join(f"({raw} IS NULL AND {name} IS NOT NULL)" for name, raw in raw_names.items())
+    measured = findings_in(MEASURES)
+    with_gaps = dataset.readings.where(HAS_GAP).selectExpr("*", f"{measured} AS raw_findings")
+    changed = (
+        fill_measures(with_gaps, dataset.medians)
+        .where("filled_count > 0")
+        .selectExpr("* EXCEPT (filled_count)", f"{measured} & ~raw_findings AS added_findings")
     )
     unfilled = (
-        with_score(filled)
+        with_score(dataset.join(changed, dataset.pings, ["zone_id", "findings", "added_findings", "copies"]))
         .withColumnsRenamed({"risk_score": "filled_score", "risk_level": "filled_level"})
-        .withColumns({name: F.col(raw) for name, raw in raw_names.items()})
+        .selectExpr("zone_id", "filled_score", "filled_level", "copies", "findings & ~added_findings AS findings")
     )
     return (
         with_score(unfilled)
         .groupBy("zone_id", F.expr("risk_level AS raw_level"), "filled_level")
-        .agg(F.expr("count(*) AS row_count"), F.expr("sum(filled_score - risk_score) AS added_points"))
+        .agg(F.expr("sum(copies) AS row_count"), F.expr("sum(copies * (filled_score - risk_score)) AS added_points"))
     )

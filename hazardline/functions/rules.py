@@ -1,10 +1,15 @@
 """The compound-risk rules: a score, a level, ordered reasons and recommended actions for each row.
 
-The rules are data. Scores, reasons and hazard masks are all generated from the one table below as plain Spark
-expressions, so batch jobs and streams share them and no row leaves the JVM.
+The rules are data. Everything is generated from the one table below as plain Spark expressions, so batch jobs
+and streams share it and no row leaves the JVM.
+
+A row's inputs are first reduced to its ``findings``, an integer with a bit for each limit exceeded or status seen.
+Each finding looks at one column, so the two sides of a join can settle theirs beforehand and shuffle four bytes
+in place of the measures and statuses.
 """
 
 import json
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -42,69 +47,77 @@ FLAGS = {
     "restricted_entry": "entry_status <=> 'Restricted'",
 }
 
-# What the rules know of a row. No fact is ever null, and a null or NaN measure exceeds nothing. Settling this once
-# per row also keeps Spark's generated methods below the size at which the JVM stops compiling them.
-_FACTS = {
-    **{f"_{name}": f"nanvl(coalesce({name}, 0D), 0D)" for name in MEASURES},
-    **{f"_{name}": condition for name, condition in FLAGS.items()},
-    "_high_risk_zone": "risk_zone <=> 'High-Risk'",
-    "_gas_critical_zone": "zone_id <=> 'Zone-A' OR zone_id <=> 'Chemical Storage'",
-}
 
-# Conditions that are tolerable alone and dangerous when four or more meet.
-_MEDIUM_ISSUES = (
-    "_gas_level > 55",
-    "_temperature > 45",
-    "_vibration > 5.5",
-    "_pressure > 7",
-    "_noise_level > 85",
-    "_maintenance_overdue",
-    "_ppe_violation",
-    "_invalid_permit",
-)
+class Finding(NamedTuple):
+    """Something that the rules can notice in one input column."""
+
+    column: str
+    condition: str
 
 
 class Band(NamedTuple):
-    """One way in which a rule can hold. If ``names_zone`` is set, the zone's name follows the reason."""
+    """One way in which a rule can hold: with all of its findings, or with ``at_least`` so many of them.
 
-    condition: str
+    If ``names_zone`` is set, the zone's name follows the reason.
+    """
+
+    findings: Sequence[Finding]
     points: int
     reason: str
+    at_least: int | None = None
     names_zone: bool = False
 
 
+def _over(measure: str, limit: float) -> Finding:
+    """A null or NaN measure exceeds nothing."""
+    return Finding(measure, f"nanvl({measure}, NULL) > {limit}")
+
+
+OVERDUE = Finding("maintenance_status", FLAGS["maintenance_overdue"])
+PPE_VIOLATION = Finding("ppe_status", FLAGS["ppe_violation"])
+INVALID_PERMIT = Finding("permit_status", FLAGS["invalid_permit"])
+RESTRICTED_ENTRY = Finding("entry_status", FLAGS["restricted_entry"])
+HIGH_RISK_ZONE = Finding("risk_zone", "risk_zone = 'High-Risk'")
+GAS_CRITICAL_ZONE = Finding("zone_id", "zone_id IN ('Zone-A', 'Chemical Storage')")
+
+# Conditions that are tolerable alone and dangerous when several meet.
+_MEDIUM_ISSUES = (
+    _over("gas_level", 55),
+    _over("temperature", 45),
+    _over("vibration", 5.5),
+    _over("pressure", 7),
+    _over("noise_level", 85),
+    OVERDUE,
+    PPE_VIOLATION,
+    INVALID_PERMIT,
+)
+
 # The rules by number, in the order in which reasons are reported. Only a rule's first matching band counts.
 RULES = {
     1: [
-        Band("_gas_level > 70", 25, "High gas level detected"),
-        Band("_gas_level > 55", 12, "Gas level is above normal"),
+        Band([_over("gas_level", 70)], 25, "High gas level detected"),
+        Band([_over("gas_level", 55)], 12, "Gas level is above normal"),
     ],
     2: [
-        Band("_temperature > 55", 18, "High temperature in work area"),
-        Band("_temperature > 45", 9, "Temperature is slightly high"),
+        Band([_over("temperature", 55)], 18, "High temperature in work area"),
+        Band([_over("temperature", 45)], 9, "Temperature is slightly high"),
     ],
     3: [
-        Band("_vibration > 7", 18, "High machine vibration"),
-        Band("_vibration > 5.5", 8, "Machine vibration needs attention"),
+        Band([_over("vibration", 7)], 18, "High machine vibration"),
+        Band([_over("vibration", 5.5)], 8, "Machine vibration needs attention"),
     ],
-    4: [Band("_pressure > 8", 15, "Pressure level is high")],
-    5: [Band("_noise_level > 90", 10, "Noise level may affect worker safety")],
-    6: [Band("_maintenance_overdue", 15, "Maintenance is overdue")],
-    7: [Band("_ppe_violation", 18, "PPE violation found")],
-    8: [Band("_high_risk_zone", 10, "Worker present in high-risk zone", names_zone=True)],
-    9: [Band("_restricted_entry", 12, "Worker entered restricted zone")],
-    10: [Band("_invalid_permit", 14, "Invalid or expired work permit")],
-    11: [Band("_gas_level > 70 AND _gas_critical_zone", 20, "Critical gas exposure risk")],
-    12: [
-        Band(
-            "_vibration > 7 AND _maintenance_overdue",
-            18,
-            "Machine failure risk due to vibration and overdue maintenance",
-        )
-    ],
-    13: [Band("_temperature > 50 AND _ppe_violation", 15, "Heat safety violation because PPE is missing")],
-    14: [Band("_restricted_entry AND _invalid_permit", 18, "Unauthorized hazardous zone entry")],
-    15: [Band("medium_issues >= 4", 15, "Multiple medium risks are happening together")],
+    4: [Band([_over("pressure", 8)], 15, "Pressure level is high")],
+    5: [Band([_over("noise_level", 90)], 10, "Noise level may affect worker safety")],
+    6: [Band([OVERDUE], 15, "Maintenance is overdue")],
+    7: [Band([PPE_VIOLATION], 18, "PPE violation found")],
+    8: [Band([HIGH_RISK_ZONE], 10, "Worker present in high-risk zone", names_zone=True)],
+    9: [Band([RESTRICTED_ENTRY], 12, "Worker entered restricted zone")],
+    10: [Band([INVALID_PERMIT], 14, "Invalid or expired work permit")],
+    11: [Band([_over("gas_level", 70), GAS_CRITICAL_ZONE], 20, "Critical gas exposure risk")],
+    12: [Band([_over("vibration", 7), OVERDUE], 18, "Machine failure risk due to vibration and overdue maintenance")],
+    13: [Band([_over("temperature", 50), PPE_VIOLATION], 15, "Heat safety violation because PPE is missing")],
+    14: [Band([RESTRICTED_ENTRY, INVALID_PERMIT], 18, "Unauthorized hazardous zone entry")],
+    15: [Band(_MEDIUM_ISSUES, 15, "Multiple medium risks are happening together", at_least=4)],
 }
 
 # The rules that look at one hazard each; the later ones combine them.
@@ -139,10 +152,28 @@ ACTIONS = {
 
 NO_ACTION = "Continue monitoring and follow standard safety checklist."
 
+_FINDINGS = dict.fromkeys(finding for rule in RULES.values() for band in rule for finding in band.findings)
+_BITS = {finding: 1 << place for place, finding in enumerate(_FINDINGS)}
+
+
+def bits(*findings: Finding) -> int:
+    return sum(_BITS[finding] for finding in findings)
+
+
+def found(*findings: Finding) -> str:
+    """The SQL test of whether a row's ``findings`` include all the given ones."""
+    return f"findings & {bits(*findings)} = {bits(*findings)}"
+
+
+def findings_in(columns: Collection[str]) -> str:
+    """The SQL expression for the findings in some of the ``RULE_INPUTS``. Parts combine by bitwise OR."""
+    tests = [f"IF({finding.condition}, {bit}, 0)" for finding, bit in _BITS.items() if finding.column in columns]
+    return f"({' | '.join(tests)})"
+
 
-def with_flags(rows: DataFrame, flags: tuple[str, ...] = tuple(FLAGS)) -> DataFrame:
+def with_flags(rows: DataFrame) -> DataFrame:
     """Add the violation flags, each 1 or 0."""
-    return rows.selectExpr("*", *(f"CAST({FLAGS[name]} AS INT) AS {name}" for name in flags))
+    return rows.selectExpr("*", *(f"int({condition}) AS {name}" for name, condition in FLAGS.items()))
 
 
 def risk_level(score: str) -> Column:
@@ -152,26 +183,26 @@ def risk_level(score: str) -> Column:
 
 
 def with_score(rows: DataFrame) -> DataFrame:
-    """Add ``medium_issues``, ``risk_score`` and ``risk_level`` to rows that hold all ``RULE_INPUTS``."""
-    issues = " + ".join(f"IF({condition}, 1, 0)" for condition in _MEDIUM_ISSUES)
-    points = " + ".join(_first_match([(band.condition, band.points) for band in rule], 0) for rule in RULES.values())
+    """Add ``medium_issues``, ``risk_score`` and ``risk_level`` to rows with ``findings`` or all ``RULE_INPUTS``."""
+    points = " + ".join(_first_match([(band, band.points) for band in rule], 0) for rule in RULES.values())
     return (
-        _with_facts(rows)
-        .withColumn("medium_issues", F.expr(issues))
-        .withColumn("risk_score", F.expr(f"least({BASE_SCORE} + {points}, {MAX_SCORE})"))
+        _with_findings(rows)
+        .selectExpr(
+            "*",
+            f"{_count(_MEDIUM_ISSUES)} AS medium_issues",
+            f"least({BASE_SCORE} + {points}, {MAX_SCORE}) AS risk_score",
+        )
         .withColumn("risk_level", risk_level("risk_score"))
-        .drop(*_FACTS)
     )
 
 
-def with_reasons(scored: DataFrame) -> DataFrame:
-    """Add ``reasons``, the texts of the rules that hold, to rows that ``with_score`` has seen."""
-    texts = [_first_match([(band.condition, _reason_text(band)) for band in rule], "NULL") for rule in RULES.values()]
+def with_reasons(rows: DataFrame) -> DataFrame:
+    """Add ``reasons``, the texts of the rules that hold."""
+    texts = [_first_match([(band, _reason_text(band)) for band in rule], "''") for rule in RULES.values()]
     return (
-        _with_facts(scored)
-        .withColumn("reasons", F.expr(f"array_compact(array({', '.join(texts)}))"))
+        _with_findings(rows)
+        .withColumn("reasons", F.expr(f"array_remove(array({', '.join(texts)}), '')"))
         .withColumn("reasons", F.expr(f"IF(size(reasons) = 0, array('{NO_REASON}'), reasons)"))
-        .drop(*_FACTS)
     )
 
 
@@ -184,32 +215,30 @@ def with_actions(explained: DataFrame) -> DataFrame:
     # There are only 32 possible lists. They are written out once, and each row picks one by the groups it calls for.
     calls = [" OR ".join(f"contains(_reason_text, '{word}')" for word in words) for words in ACTIONS]
     choice = " | ".join(f"IF({call}, {1 << place}, 0)" for place, call in enumerate(calls))
-    lists = [
-        [sentence for place, group in enumerate(ACTIONS.values()) if groups >> place & 1 for sentence in group] or [NO_ACTION]
-        for groups in range(1 << len(ACTIONS))
-    ]
+    lists = json.dumps([_action_list(groups) for groups in range(1 << len(ACTIONS))])
     return (
         explained.withColumn("_reason_text", F.expr("lower(concat_ws(' ', reasons))"))
-        .withColumn("actions", F.get(F.from_json(F.lit(json.dumps(lists)), "array<array<string>>"), F.expr(choice)))
+        .withColumn("actions", F.get(F.from_json(F.lit(lists), "array<array<string>>"), F.expr(choice)))
         .drop("_reason_text")
     )
 
 
-def with_explanation(scored: DataFrame) -> DataFrame:
-    """Add ``reasons`` and ``actions`` to scored rows."""
-    return with_actions(with_reasons(scored))
+def with_explanation(rows: DataFrame) -> DataFrame:
+    """Add ``reasons`` and ``actions``."""
+    return with_actions(with_reasons(rows))
 
 
 def rule_alerts(rows: DataFrame) -> DataFrame:
     """The rows that the rules rate High or Critical, with their scores."""
-    # Spark would push a plain filter below the scoring and so evaluate all rules twice. It leaves this one in place.
-    return with_score(rows).withColumn("_alert", F.expr(f"explode(IF({RULE_ALERT}, array(true), NULL))")).drop("_alert")
+    # Spark would push a plain filter down and work out the findings anew for each rule. It leaves this one in place.
+    once_if_alert = F.expr(f"explode(IF({RULE_ALERT}, array(true), NULL))")
+    return with_score(rows).withColumn("_alert", once_if_alert).drop("_alert")
 
 
 def assess(records: DataFrame) -> DataFrame:
     """Score and explain any records. An input that they lack as a column takes its harmless default."""
     absent = {name: F.lit(value) for name, value in INPUT_DEFAULTS.items() if name not in records.columns}
-    return with_explanation(with_score(records.withColumns(absent)))
+    return with_explanation(with_score(records.withColumns(absent))).drop("findings")
 
 
 def hazard_bit(rule_number: int) -> int:
@@ -218,18 +247,30 @@ def hazard_bit(rule_number: int) -> int:
 
 def with_hazards(rows: DataFrame) -> DataFrame:
     """Add ``hazards``, a row's single hazards as one integer: the sum of their ``hazard_bit`` values."""
-    holds = {number: " OR ".join(band.condition for band in RULES[number]) for number in SINGLE_HAZARDS}
-    bits = " | ".join(f"IF({condition}, {hazard_bit(number)}, 0)" for number, condition in holds.items())
-    return _with_facts(rows).withColumn("hazards", F.expr(bits)).drop(*_FACTS)
+    hazards = [_first_match([(band, hazard_bit(number)) for band in RULES[number]], 0) for number in SINGLE_HAZARDS]
+    return _with_findings(rows).withColumn("hazards", F.expr(" | ".join(hazards)))
+
+
+def _with_findings(rows: DataFrame) -> DataFrame:
+    return rows if "findings" in rows.columns else rows.withColumn("findings", F.expr(findings_in(RULE_INPUTS)))
+
 
+def _count(findings: Sequence[Finding]) -> str:
+    return f"bit_count(findings & {bits(*findings)})"
 
-def _with_facts(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", *(f"{fact} AS {name}" for name, fact in _FACTS.items()))
 
+def _holds(band: Band) -> str:
+    return f"{_count(band.findings)} >= {band.at_least}" if band.at_least else found(*band.findings)
 
-def _first_match(branches: list[tuple[str, object]], otherwise: object) -> str:
-    return "".join(f"IF({test}, {value}, " for test, value in branches) + f"{otherwise}" + ")" * len(branches)
+
+def _first_match(values: list[tuple[Band, object]], otherwise: object) -> str:
+    return "".join(f"IF({_holds(band)}, {value}, " for band, value in values) + f"{otherwise}" + ")" * len(values)
 
 
 def _reason_text(band: Band) -> str:
     return f"concat('{band.reason} ', coalesce(zone_id, '{UNKNOWN_ZONE}'))" if band.names_zone else f"'{band.reason}'"
+
+
+def _action_list(groups: int) -> list[str]:
+    called = [group for place, group in enumerate(ACTIONS.values()) if groups >> place & 1]
+    return [sentence for group in called for sentence in group] or [NO_ACTION]

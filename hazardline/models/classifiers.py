@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from hazardline.models.encoding import FEATURES, LABEL, NUMERIC_FEATURES, FeatureEncoding
 from hazardline.models.splits import SEED
-from hazardline.session import run_together, scratch_root
+from hazardline.operators.lookups import checkpointed
+from hazardline.schemas import LEVELS
+from hazardline.session import run_together
 from hazardline.sources import files
 
 # Training makes hundreds of short passes, so a task needs enough rows to be worth starting, and few enough to cache.
@@ -29,15 +31,19 @@ _FEWEST_TASK_ROWS = 30_000
 _MOST_TASK_ROWS = 1_000_000
 
 _SPLIT_CANDIDATES = 64
-_WIDEST_ONE_HOT = 8
 
 
 @dataclass(frozen=True)
 class Classifier(ABC):
-    """A trained classifier. With a single training label there is nothing to learn, and ``models`` is empty."""
+    """A trained classifier. With a single training label there is nothing to learn, and ``models`` is empty.
+
+    Trees get a column with more categories than ``widest_one_hot`` as one code. A split can then part the
+    categories into any two groups instead of peeling off one, and a pass reads one value instead of dozens.
+    """
 
     name: ClassVar[str]
     model_type: ClassVar[type]
+    widest_one_hot: ClassVar[float] = math.inf
 
     encoding: FeatureEncoding
     models: list[Model]
@@ -58,11 +64,8 @@ class Classifier(ABC):
             encoding.label_index(label).cast("double").alias("label"),
             encoding.balanced_weight(label).alias("weight"),
         )
-        points.persist()
-        try:
-            return cls(encoding, cls._train(points, encoding))
-        finally:
-            points.unpersist()
+        # Without the checkpoint, every task of every pass would carry the whole plan.
+        return cls(encoding, cls._train(checkpointed(points), encoding))
 
     @staticmethod
     def load(spark: SparkSession, folder: str) -> "Classifier":
@@ -74,7 +77,8 @@ class Classifier(ABC):
     def save(self, spark: SparkSession, folder: str, **notes: object) -> None:
         """Save the models with their encoding, feature list, name and any notes into a new folder."""
         parts = {f"model_{place}": model for place, model in enumerate(self.models)}
-        run_together(spark, *(partial(model.write().session(spark).save, f"{folder}/{part}") for part, model in parts.items()))
+        writes = [partial(model.write().session(spark).save, f"{folder}/{part}") for part, model in parts.items()]
+        run_together(spark, *writes)
         self.encoding.save(spark, folder)
         description = {"name": self.name, "features": FEATURES, "parts": list(parts), **notes}
         files.write_json(spark, f"{folder}/classifier.json", description)
@@ -103,9 +107,12 @@ class Classifier(ABC):
     def _task_count(cls, rows: int, cores: int) -> int:
         return max(min(cores, math.ceil(rows / _FEWEST_TASK_ROWS)), math.ceil(rows / _MOST_TASK_ROWS))
 
-    @staticmethod
-    def _with_features(encoding: FeatureEncoding, encoded: DataFrame) -> DataFrame:
-        return encoding.with_vector(encoded, _wide_columns(encoding))
+    @classmethod
+    def _with_features(cls, encoding: FeatureEncoding, encoded: DataFrame) -> DataFrame:
+        # MLlib allows no more codes than there are examples.
+        sizes = {name: len(values) for name, values in encoding.categories.items()}
+        as_codes = [name for name, size in sizes.items() if cls.widest_one_hot < size < encoding.example_count]
+        return encoding.with_vector(encoded, as_codes)
 
     @staticmethod
     @abstractmethod
@@ -122,10 +129,6 @@ class LogisticModel(Classifier):
     name = "Logistic Regression"
     model_type = LogisticRegressionModel
 
-    @staticmethod
-    def _with_features(encoding: FeatureEncoding, encoded: DataFrame) -> DataFrame:
-        return encoding.with_vector(encoded)
-
     @staticmethod
     def _train(points: DataFrame, encoding: FeatureEncoding) -> list[Model]:
         # MLlib averages the loss over the weights, which add up to the number of examples.
@@ -154,6 +157,7 @@ class ForestModel(Classifier):
 
     name = "Random Forest"
     model_type = RandomForestClassificationModel
+    widest_one_hot = 8
 
     @classmethod
     def _task_count(cls, rows: int, cores: int) -> int:
@@ -179,6 +183,12 @@ class BoostedModel(Classifier):
 
     name = "Gradient Boosting"
     model_type = GBTClassificationModel
+    widest_one_hot = 0
+
+    @classmethod
+    def _task_count(cls, rows: int, cores: int) -> int:
+        # The labels are learned side by side and share the cores.
+        return super()._task_count(rows, math.ceil(cores / len(LEVELS)))
 
     @staticmethod
     def _train(points: DataFrame, encoding: FeatureEncoding) -> list[Model]:
@@ -186,9 +196,8 @@ class BoostedModel(Classifier):
             learner = GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, maxBins=_bins(encoding), seed=SEED)
             return learner.fit(points.selectExpr("features", f"double(label = {index}) AS label"))
 
-        # Boosting cuts its growing lineage with checkpoints, which need the shared folder.
-        scratch_root(points.sparkSession)
-        return run_together(points.sparkSession, *(partial(against_rest, index) for index in range(len(encoding.labels))))
+        fits = [partial(against_rest, index) for index in range(len(encoding.labels))]
+        return run_together(points.sparkSession, *fits)
 
     def _with_probabilities(self, rows: DataFrame) -> DataFrame:
         chances = [f"_chance_{index}" for index in range(len(self.models))]
@@ -204,15 +213,6 @@ RISK_CLASSIFIERS = (LogisticModel, ForestModel, BoostedModel)
 _KINDS = {kind.name: kind for kind in (*RISK_CLASSIFIERS, IncidentModel)}
 
 
-def _wide_columns(encoding: FeatureEncoding) -> list[str]:
-    """Columns with many categories, such as the zone, that trees get as codes.
-
-    A split can then part the categories into any two groups instead of peeling off one, and a pass reads one
-    value instead of dozens. MLlib allows no more codes than there are examples.
-    """
-    return [name for name, values in encoding.categories.items() if _WIDEST_ONE_HOT < len(values) < encoding.example_count]
-
-
 def _bins(encoding: FeatureEncoding) -> int:
     """MLlib needs a bin for every code of a category column, the one for unknown values included."""
     return max(_SPLIT_CANDIDATES, *(len(values) + 1 for values in encoding.categories.values()))

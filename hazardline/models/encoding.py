@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardline.functions.rules import FLAGS
+from hazardline.functions.tallies import with_copies
 from hazardline.functions.values import having_numbers
 from hazardline.models.scaling import Scaling
 from hazardline.schemas import MEASURES
@@ -44,8 +45,9 @@ def labelled_examples(dataset: DataFrame) -> DataFrame:
 def class_weights(examples: DataFrame) -> DataFrame:
     """Each label's number, and the weight with which its examples count as much as those of any other label."""
     return (
-        examples.groupBy(LABEL)
-        .agg(F.expr("count(*) AS examples"))
+        with_copies(examples)
+        .groupBy(LABEL)
+        .agg(F.expr("sum(copies) AS examples"))
         .selectExpr(
             LABEL,
             f"row_number() OVER (ORDER BY {LABEL}) - 1 AS label_index",

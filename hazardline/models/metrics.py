@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazardline.functions.tallies import with_copies
 from hazardline.operators.lookups import compute_once
 from hazardline.schemas import LEVELS
 
@@ -22,8 +23,8 @@ class Outcomes:
     @classmethod
     def count(cls, rows: DataFrame, actual: str, predicted: str, labels: Sequence[str] = LEVELS) -> "Outcomes":
         """Count the rows in one pass. The given labels are reported even if no row has them."""
-        pairs = rows.selectExpr(f"{actual} AS actual", f"{predicted} AS predicted").groupBy("actual", "predicted")
-        return cls(compute_once(pairs.agg(F.expr("count(*) AS size"))), labels)
+        pairs = with_copies(rows).selectExpr(f"{actual} AS actual", f"{predicted} AS predicted", "copies")
+        return cls(compute_once(pairs.groupBy("actual", "predicted").agg(F.expr("sum(copies) AS size"))), labels)
 
     def by_label(self) -> DataFrame:
         """Each ``risk_label`` with its support, its rows by predicted level, and its metrics."""

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazardline.operators.lookups import lookup_table
 
 # A key counts as hot from about this many rows.
-HOT_KEY_ROWS = 500_000
+HOT_KEY_ROWS = 100_000
 
 # How often such a key is expected in the sample that looks for it.
 _SAMPLE_HITS = 25
@@ -29,6 +31,10 @@ class JoinKeys:
         counted = keys.sample(fraction=hits / HOT_KEY_ROWS, seed=0).groupBy(*keys.columns).count()
         return cls(list(columns), lookup_table(counted.where(f"count >= {hits}")))
 
+    @cached_property
+    def is_skewed(self) -> bool:
+        return not self.hot.isEmpty()
+
     def left_join(self, left: DataFrame, right: DataFrame, distinct: bool = False) -> DataFrame:
         """Left-join on equal keys. With ``distinct``, repeated rows count once and are dropped before they multiply.
 
@@ -37,7 +43,7 @@ class JoinKeys:
         ``right`` must therefore still have all the keys that were sampled.
         """
         keys = self.columns
-        if self.hot.isEmpty():
+        if not self.is_skewed:
             if distinct:
                 # Copies share their keys, so one shuffle of each side serves to drop them and to join.
                 left, right = left.repartition(*keys).distinct(), right.repartition(*keys).distinct()
@@ -45,7 +51,19 @@ class JoinKeys:
 
         if distinct:
             left, right = left.distinct(), right.distinct()
-        hot = self.hot.where("on_right").select(*keys)
+        hot = self.hot.where("on_right").select(*keys).dropna()
         usual = left.join(hot, keys, "left_anti").join(right.join(hot, keys, "left_anti"), keys, "left")
         crowded = left.join(hot, keys, "left_semi").join(right.join(hot, keys, "left_semi"), keys)
         return usual.unionByName(crowded)
+
+    def counted_left_join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """The left join for totals: a row stands for ``copies`` equal rows.
+
+        If any key is hot, each side's equal rows are counted first, so that the counts multiply and not the rows.
+        """
+        if not self.is_skewed:
+            return self.left_join(left, right).selectExpr("*", "1L AS copies")
+        left = left.groupBy(*left.columns).agg(F.expr("count(*) AS _left"))
+        right = right.groupBy(*right.columns).agg(F.expr("count(*) AS _right"))
+        joined = self.left_join(left, right)
+        return joined.selectExpr("* EXCEPT (_left, _right)", "_left * coalesce(_right, 1) AS copies")

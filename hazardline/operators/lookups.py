@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazardline.session import scratch_folder
+from hazardline.session import scratch_folder, scratch_root
 
 BROADCAST_ROWS = 50_000
 BROADCAST_BYTES = 16 * 1024 * 1024
@@ -16,6 +16,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows whose partitions and order must stay exactly as they are."""
+    scratch_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def compute_once(rows: DataFrame) -> DataFrame:
     """Compute rows that are probably few: into memory within the broadcast limits, else into scratch storage."""
     head = rows.limit(BROADCAST_ROWS + 1).toArrow()

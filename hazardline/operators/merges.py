@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +25,8 @@ def append_new(table: Table, rows: DataFrame, id_column: str) -> None:
         table.replace(rows.distinct())
         return
     part = [table.partition_by] if table.partition_by else []
-    ranges = rows.groupBy(*part).agg(F.min(id_column).alias("low"), F.max(id_column).alias("high")).dropna(subset="low")
-    touched = ranges.collect()
+    ranges = rows.groupBy(*part).agg(F.min(id_column).alias("low"), F.max(id_column).alias("high"))
+    touched = ranges.dropna(subset="low").collect()
     if touched:
         stored = table.read([row[0] for row in touched] if part else None)
         nearby = F.col(id_column).between(min(row.low for row in touched), max(row.high for row in touched))
@@ -48,7 +48,7 @@ class Register:
     order: Sequence[Column]
     buckets: int = REGISTER_BUCKETS
 
-    @property
+    @cached_property
     def table(self) -> Table:
         return self.workspace.table(self.name, partition_by="bucket")
 

@@ -15,8 +15,9 @@ from hazardline.operators.lookups import lookup_table
 
 BINS = 4096
 
-# The state of one search: the wanted ``rank`` counts among the values from ``lower`` to ``upper``.
-_STATE = ("found", "total", "rank", "lower", "upper")
+# The state of one search. Of the group's ``total`` values, ``size`` lie from ``low`` to ``high``. The wanted one
+# has the given ``rank`` among these, and ``beyond`` is the smallest value above them.
+_STATE = ("total", "size", "low", "high", "rank", "beyond")
 
 
 def values_at_rank(
@@ -28,26 +29,26 @@ def values_at_rank(
     over the number of values, ``total``, and counts from 1. ``expected`` is the range in which the answers
     probably lie: a wrong guess costs a pass and changes nothing else.
 
-    Each column gives ``<column>_total``, ``<column>_lower`` (the value at the rank), ``<column>_upper`` (the
-    next one, if any) and ``<column>_rank``: of the values equal to the lower one, up to that many are at or
-    below the rank. All are null where no value has the rank.
+    Each column gives ``<column>_total``, ``<column>_value``, ``<column>_next`` (the value one rank on, if any)
+    and ``<column>_ties``: of the values equal to the one found, up to that many are at or below the rank. All
+    are null where no value has the rank.
     """
     keys = list(keys)
     rows = rows.selectExpr(*keys, *columns).dropna(subset=keys) if keys else rows
-    start = {"found": "false", "lower": f"{expected[0]}D", "upper": f"{expected[1]}D"}
-    bins = _histograms(rows, keys, {name: start for name in columns})
-    bins = bins.selectExpr("*", "in_range AS total").selectExpr("*", f"{rank} AS rank")
-    states = {name: {part: f"{name}_{part}" for part in _STATE} for name in columns}
-    while True:
-        searches = lookup_table(_narrowed(bins, keys, columns))
-        unfinished = searches.where(" OR ".join(f"NOT {name}_found" for name in columns))
-        if unfinished.isEmpty():
-            return searches
-        if keys:
-            searched = rows.join(unfinished, keys)
-        else:
-            searched = rows.withColumns({name: F.lit(value) for name, value in unfinished.first().asDict().items()})
-        bins = _histograms(searched, keys, states)
+    searches = _first_pass(rows, keys, columns, rank, expected)
+    is_open = " OR ".join(f"({name}_rank < {name}_size AND {name}_low < {name}_high)" for name in columns)
+    while not searches.where(is_open).isEmpty():
+        searches = _next_pass(rows, keys, columns, searches)
+    answers = [
+        (
+            f"{name}_total",
+            f"{name}_high AS {name}_value",
+            f"IF({name}_rank < {name}_size, {name}_high, {name}_beyond) AS {name}_next",
+            f"{name}_rank AS {name}_ties",
+        )
+        for name in columns
+    ]
+    return searches.selectExpr(*keys, *(part for answer in answers for part in answer))
 
 
 def exact_quantiles(
@@ -56,55 +57,62 @@ def exact_quantiles(
     """A lookup table with each group's quantile of each column, interpolated between the two nearest values."""
     quantiles = []
     for name in columns:
-        lower, upper, weight = f"{name}_lower", f"{name}_upper", f"(({share}D * ({name}_total - 1)) % 1)"
+        lower, upper, weight = f"{name}_value", f"{name}_next", f"(({share}D * ({name}_total - 1)) % 1)"
         between = f"{lower} * (1 - {weight}) + {upper} * {weight}"
         quantiles.append(f"IF({weight} = 0 OR {lower} = {upper}, {lower}, {between}) AS {name}")
-    return values_at_rank(rows, keys, columns, f"floor({share}D * (total - 1)) + 1", expected).selectExpr(*keys, *quantiles)
-
+    ranked = values_at_rank(rows, keys, columns, f"floor({share}D * (total - 1)) + 1", expected)
+    return ranked.selectExpr(*keys, *quantiles)
 
-def _histograms(rows: DataFrame, keys: list[str], states: dict[str, dict[str, str]]) -> DataFrame:
-    """Equal-width bins over each open search's range, with running counts.
 
-    The first range is only a guess, so there the values outside it count too: in end bins, infinities apart.
-    """
+def _first_pass(
+    rows: DataFrame, keys: list[str], columns: Sequence[str], rank: str, expected: tuple[float, float]
+) -> DataFrame:
+    """Count all values. Those outside the expected range fall into a bin at either end."""
+    values = rows.unpivot(keys, list(columns), "name", "value").where("value IS NOT NULL AND NOT isnan(value)")
+    bins = _histograms(values, keys, f"{expected[0]}D", f"{expected[1]}D")
+    started = bins.selectExpr("*", "counted AS total", "double(NULL) AS beyond").selectExpr("*", f"{rank} AS rank")
+    return _narrow(started, keys, columns)
+
+
+def _next_pass(rows: DataFrame, keys: list[str], columns: Sequence[str], searches: DataFrame) -> DataFrame:
+    """Count the values in each search's range. A search that has ended only confirms its answer."""
+    if keys:
+        rows = rows.join(searches, keys)
+    else:
+        rows = rows.withColumns({name: F.lit(value) for name, value in searches.first().asDict().items()})
     cells = [
-        f"struct({place} AS place, {name} AS value, {', '.join(f'{source} AS {part}' for part, source in state.items())})"
-        for place, (name, state) in enumerate(states.items())
+        f"struct('{name}' AS name, {name} AS value, {', '.join(f'{name}_{part} AS {part}' for part in _STATE)})"
+        for name in columns
     ]
-    values = rows.selectExpr(*keys, f"inline(array({', '.join(cells)}))")
-    carried = [part for part in ("total", "rank") if part in values.columns]
-    counts = "NOT found AND value >= lower AND value <= upper" if carried else "value IS NOT NULL AND NOT isnan(value)"
-    finite_bin = f"floor(least(greatest((value - lower) / (upper - lower) * {BINS}, -1D), {BINS}D))"
+    values = (
+        rows.where(" OR ".join(f"({name} >= {name}_low AND {name} <= {name}_high)" for name in columns))
+        .selectExpr(*keys, f"inline(array({', '.join(cells)}))")
+        .where("value >= low AND value <= high")
+    )
+    return _narrow(_histograms(values, keys, "low", "high", carried=["total", "rank", "beyond"]), keys, columns)
+
+
+def _histograms(values: DataFrame, keys: list[str], low: str, high: str, carried: Sequence[str] = ()) -> DataFrame:
+    """Equal-width bins from ``low`` to ``high``, with running counts. Infinities get bins of their own."""
+    finite_bin = f"floor(least(greatest(try_divide(value - ({low}), {high} - ({low})) * {BINS}, -1D), {BINS}D))"
     bin_number = f"IF(abs(value) = double('inf'), bigint(signum(value)) * {2 * BINS}, {finite_bin}) AS bin"
-    bins = (
-        values.where(counts)
-        .groupBy(*keys, "place", *carried, F.expr(bin_number))
-        .agg(F.expr("count(*) AS size"), F.expr("min(value) AS smallest"), F.expr("max(value) AS largest"))
+    bins = values.groupBy(*keys, "name", *carried, F.expr(bin_number)).agg(
+        F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
     )
-    ordered = f"PARTITION BY {', '.join(['place', *keys])} ORDER BY bin"
-    return (bins.repartition(*keys) if keys else bins.repartition(1)).selectExpr(
+    ordered = f"PARTITION BY {', '.join([*keys, 'name'])} ORDER BY bin"
+    return (bins.repartition(*keys) if keys else bins).selectExpr(
         "*",
-        f"sum(size) OVER ({ordered} ROWS UNBOUNDED PRECEDING) AS last_rank",
-        f"sum(size) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS in_range",
-        f"lead(smallest) OVER ({ordered}) AS next_value",
+        f"sum(size) OVER ({ordered} ROWS UNBOUNDED PRECEDING) - size AS below",
+        f"sum(size) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS counted",
+        f"lead(low) OVER ({ordered}) AS next_low",
     )
 
 
-def _narrowed(bins: DataFrame, keys: list[str], columns: Sequence[str]) -> DataFrame:
-    """Each search, moved to the bin with its rank. It ends if the rank is the bin's last or all values there are equal."""
-    state = {
-        "found": "rank = last_rank OR smallest = largest",
-        "total": "total",
-        "rank": "rank - (last_rank - size)",
-        "lower": "IF(rank = last_rank, largest, smallest)",
-        "upper": "IF(rank = last_rank, coalesce(next_value, largest), largest)",
-    }
-    side_by_side = [
-        f"max(IF(place = {place}, {part}, NULL)) AS {name}_{part}" for place, name in enumerate(columns) for part in _STATE
-    ]
-    return (
-        bins.where("rank > last_rank - size AND rank <= last_rank")
-        .selectExpr(*keys, "place", *(f"{state[part]} AS {part}" for part in _STATE))
-        .groupBy(*keys)
-        .agg(*map(F.expr, side_by_side))
+def _narrow(bins: DataFrame, keys: list[str], columns: Sequence[str]) -> DataFrame:
+    """Move each search to the bin with its rank, and put a group's searches side by side in one row."""
+    chosen = bins.where("rank > below AND rank <= below + size").selectExpr(
+        *keys, "name", "total", "size", "low", "high", "rank - below AS rank", "coalesce(next_low, beyond) AS beyond"
     )
+    states = [f"max(IF(name = '{name}', {part}, NULL)) AS {name}_{part}" for name in columns for part in _STATE]
+    side_by_side = chosen.groupBy(*keys).agg(F.expr(f"struct({', '.join(states)}) AS states"))
+    return lookup_table(side_by_side.selectExpr(*keys, "states.*"))

@@ -1,6 +1,7 @@
 """Storing the safety dataset: built anew from the raw tables, or kept current batch by batch."""
 
-from dataclasses import dataclass
+from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +11,9 @@ from hazardline.session import run_together
 from hazardline.sources.tables import Sources
 from hazardline.sources.workspace import Table, Workspace
 
+_DAY = "coalesce(string(date(ts)), 'undated')"
+_WAITING = "-waiting"
+
 
 def dataset_table(workspace: Workspace) -> Table:
     return workspace.table("safety_dataset")
@@ -26,56 +30,55 @@ def stored_dataset(sources: Sources, workspace: Workspace) -> DataFrame:
     return table.read() if table.exists() else build_dataset(sources, workspace)
 
 
-@dataclass(frozen=True)
 class CurrentDataset:
-    """The distinct dataset rows of all readings and pings merged so far, stored by day.
+    """The distinct dataset rows of all readings and pings merged so far.
 
-    ``plant`` supplies the medians and registers. Every ping is kept, since its reading may still be on its way.
-    """
+    A row with a ping never changes, so such rows are only ever appended. The rows of readings that still wait for
+    a ping are kept in a part of their own for each day, and only those parts are rewritten. Every ping is kept,
+    since its reading may still be on its way.
 
-    plant: SafetyDataset
-    workspace: Workspace
+    ``plant`` supplies the registers, and the medians that the first merge stores for all later ones.
+    """
 
-    @property
-    def table(self) -> Table:
-        return self.workspace.table("current_dataset", partition_by="day")
+    def __init__(self, plant: SafetyDataset, workspace: Workspace):
+        self.table = workspace.table("current_dataset", partition_by="part")
+        self._pings = workspace.table("current_pings", partition_by="day")
+        self._medians = workspace.table("current_medians")
+        self._sources = plant
 
     def applied_batches(self) -> list[str]:
         return self.table.latest().get("batches", [])
 
     def merge(self, batch: str, readings: DataFrame, pings: DataFrame) -> None:
-        """Merge one named batch, unless it has been applied. Only the days that it touches are read and replaced.
-
-        The rows of each reading that is new, or that a new ping belongs to, are made afresh from all known pings.
-        That also retires the Unknown row of a reading whose ping was late.
-        """
+        """Merge one named batch, unless it has been applied. Only the days that it touches are read."""
         applied = self.applied_batches()
         if batch in applied:
             return
-        known_pings = self.workspace.table("current_pings", partition_by="day")
-        times = readings.select("ts").union(pings.select("ts").dropna())
-        day_rows, _ = run_together(
-            self.workspace.spark,
-            _with_day(times).select("day").distinct().collect,
-            lambda: append_new(known_pings, _with_day(pings.dropna(subset=MOMENT)), "ping_id"),
+        readings, pings = readings.select(*READING_COLUMNS), pings.dropna(subset=MOMENT)
+        touched = readings.select("ts").union(pings.select("ts")).selectExpr("date(ts) AS ts").distinct()
+        plant, days, _ = run_together(
+            readings.sparkSession,
+            lambda: self._plant,
+            lambda: [day for (day,) in touched.selectExpr(_DAY).collect()],
+            lambda: append_new(self._pings, pings.selectExpr("*", "date(ts) AS day"), "ping_id"),
         )
-        days = [row.day for row in day_rows]
-
-        def rows_of(affected: DataFrame) -> DataFrame:
-            return _with_day(self.plant.join(affected, known_pings.read(days), distinct=True))
-
+        waiting_parts = [day + _WAITING for day in days]
         if applied:
-            stored = self.table.read(days)
-            new = readings.join(stored, "reading_id", "left_anti").select(*READING_COLUMNS)
-            visited = stored.join(pings, MOMENT, "left_semi").select(*READING_COLUMNS)
-            rows = rows_of(new.union(visited)).unionByName(stored.join(pings, MOMENT, "left_anti"))
+            matched, waiting = self.table.read(days), self.table.read(waiting_parts)
+            revisited = waiting.unionByName(matched.join(pings, MOMENT, "left_semi")).select(*READING_COLUMNS)
+            rows = plant.join(readings.union(revisited), self._pings.read(days), distinct=True)
+            rows = rows.join(matched, ["reading_id", "ping_id"], "left_anti")
         else:
-            rows = rows_of(readings)
-        self.table.replace(rows, days, batches=[*applied, batch])
+            rows = plant.join(readings, self._pings.read(days), distinct=True)
+        part = f"concat({_DAY}, IF(ping_id IS NULL, '{_WAITING}', '')) AS part"
+        self.table.replace(rows.selectExpr("*", part), waiting_parts, batches=[*applied, batch])
 
     def read(self) -> DataFrame:
         return self.table.read().select(*COLUMNS)
 
-
-def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "date(ts) AS day")
+    @cached_property
+    def _plant(self) -> SafetyDataset:
+        if self._medians.exists():
+            return replace(self._sources, known_medians=self._medians.read())
+        self._medians.replace(self._sources.medians.hint("rebalance"))
+        return self._sources

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazardline.analytics.dataset import SafetyDataset
-from hazardline.functions.rules import RULE_INPUTS, with_score
+from hazardline.functions.rules import with_score
 from hazardline.models.anomalies import estimate_thresholds, overlap_with_rules
 from hazardline.operators.lookups import materialize
 from hazardline.plans import anomalies
@@ -25,9 +25,9 @@ def anomaly_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def anomaly_rule_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Anomaly flags against rule levels per zone, to find strange readings that the rules rate as harmless."""
-    rated = with_score(SafetyDataset.read(spark, folder).rows(RULE_INPUTS)).select("zone_id", "risk_level", *MEASURES)
-    _, flagged = anomalies.flag_anomalies(materialize(rated))
-    return overlap_with_rules(flagged)
+    rows = SafetyDataset.read(spark, folder).rows(["zone_id", "findings", *MEASURES])
+    _, flagged = anomalies.flag_anomalies(materialize(rows))
+    return overlap_with_rules(with_score(flagged))
 
 
 def approx_anomaly_threshold(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,12 +21,12 @@ def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Dataset rows per risk label."""
-    return summaries.label_distribution(SafetyDataset.read(spark, folder).rows(["risk_label"]))
+    return summaries.label_distribution(SafetyDataset.read(spark, folder).rows(summaries.LABEL_INPUTS))
 
 
 def alerts_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Zones ranked by their labelled alerts."""
-    return summaries.alerts_by_zone(SafetyDataset.read(spark, folder).rows(["zone_id", "risk_label"]))
+    return summaries.alerts_by_zone(SafetyDataset.read(spark, folder).rows(summaries.LABEL_INPUTS))
 
 
 def latest_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,13 +38,14 @@ def latest_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def alert_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Every reason and action for the eight newest labelled alerts."""
     dataset = SafetyDataset.read(spark, folder)
-    return alerts.recommendations(dataset.rows_of(alerts.labelled_shortlist(dataset.readings)))
+    return alerts.recommendations(dataset.rows_of(alerts.labelled_shortlist(dataset.readings), alerts.LIST_INPUTS))
 
 
 def compound_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The live alert list: up to 40 rule alerts among the 200 newest rows."""
     dataset = SafetyDataset.read(spark, folder)
-    return alerts.DASHBOARD_ALERTS.of(dataset.rows_of(alerts.DASHBOARD_ALERTS.shortlist(dataset.readings)))
+    newest = alerts.DASHBOARD_ALERTS.shortlist(dataset.readings)
+    return alerts.DASHBOARD_ALERTS.of(dataset.rows_of(newest, alerts.LIST_INPUTS))
 
 
 def zone_sensor_trend(spark: SparkSession, folder: str) -> DataFrame:

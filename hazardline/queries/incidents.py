@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazardline.analytics import incidents
 from hazardline.analytics.dataset import SafetyDataset
-from hazardline.functions.rules import RULE_INPUTS
 from hazardline.sources.tables import Sources
 
 
@@ -29,5 +28,5 @@ def incident_rate_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def alert_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How many alerts each score threshold would raise, and how many incidents it would catch."""
     sources = Sources(spark, folder)
-    rows = SafetyDataset.of(sources).rows(["reading_id", "ts", *RULE_INPUTS], distinct=True)
+    rows = SafetyDataset.of(sources).rows(["reading_id", "ts", "zone_id", "findings"], distinct=True)
     return incidents.threshold_sweep(rows, sources.read("incident_logs"))

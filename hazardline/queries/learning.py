@@ -24,7 +24,8 @@ def model_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The labels' numbers, and the weights that make rare levels count as much as common ones."""
-    return encoding.class_weights(encoding.labelled_examples(SafetyDataset.read(spark, folder).rows([LABEL, *MEASURES])))
+    rows = SafetyDataset.read(spark, folder).rows([LABEL, *MEASURES, "copies"])
+    return encoding.class_weights(encoding.labelled_examples(rows))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:

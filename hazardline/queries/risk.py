@@ -5,30 +5,34 @@ from pyspark.sql import DataFrame, SparkSession
 from hazardline.analytics import alerts, zones
 from hazardline.analytics.alerts import ALERT_INPUTS
 from hazardline.analytics.dataset import SafetyDataset
-from hazardline.functions.rules import RULE_INPUTS, with_explanation, with_reasons, with_score
+from hazardline.functions.rules import with_explanation, with_reasons, with_score
+from hazardline.models.metrics import Outcomes
 from hazardline.plans import ingest, reports
 from hazardline.plans.backfill import AlertHistory
 from hazardline.sources.tables import Sources
 from hazardline.sources.workspace import Workspace
 
-_RULES_AND_LABEL = (*RULE_INPUTS, "risk_label")
+_EXPLAINED = ("reading_id", "ping_id", "zone_id", "findings")
+_RULES_AND_LABEL = ("findings", "risk_label")
 
 
 def risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The rule score and risk level of every dataset row."""
-    return _scored(spark, folder).select(
+    return with_score(SafetyDataset.read(spark, folder).rows(ALERT_INPUTS)).select(
         "reading_id", "ping_id", "ts", "zone_id", "worker_id", "medium_issues", "risk_score", "risk_level"
     )
 
 
 def risk_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """The ordered reasons for every dataset row's score."""
-    return with_reasons(_scored(spark, folder)).select("reading_id", "ping_id", "reasons")
+    rows = SafetyDataset.read(spark, folder).rows(_EXPLAINED)
+    return with_reasons(rows).select("reading_id", "ping_id", "reasons")
 
 
 def risk_actions(spark: SparkSession, folder: str) -> DataFrame:
     """The recommended actions for every dataset row."""
-    return with_explanation(_scored(spark, folder)).select("reading_id", "ping_id", "actions")
+    rows = SafetyDataset.read(spark, folder).rows(_EXPLAINED)
+    return with_explanation(rows).select("reading_id", "ping_id", "actions")
 
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +52,7 @@ def alert_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def reason_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """The reasons that drive each zone's alerts."""
-    return alerts.reason_frequency(SafetyDataset.read(spark, folder).rows(RULE_INPUTS, distinct=True))
+    return alerts.reason_frequency(SafetyDataset.read(spark, folder).rows(["zone_id", "findings"], distinct=True))
 
 
 def compound_risk_patterns(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,15 +67,13 @@ def imputation_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The officers' labels crossed with the rules' levels."""
-    outcomes = reports.label_outcomes(SafetyDataset.read(spark, folder).rows(_RULES_AND_LABEL))
-    return reports.publish_label_matrix(outcomes, Workspace.scratch(spark))
+    return reports.publish_label_matrix(_label_outcomes(spark, folder), Workspace.scratch(spark))
 
 
 def label_classification_report(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall and F1 of the rules' levels against the officers' labels."""
-    outcomes = reports.label_outcomes(SafetyDataset.read(spark, folder).rows(_RULES_AND_LABEL))
-    return reports.publish_label_report(outcomes, Workspace.scratch(spark))
+    return reports.publish_label_report(_label_outcomes(spark, folder), Workspace.scratch(spark))
 
 
-def _scored(spark: SparkSession, folder: str) -> DataFrame:
-    return with_score(SafetyDataset.read(spark, folder).rows(ALERT_INPUTS))
+def _label_outcomes(spark: SparkSession, folder: str) -> Outcomes:
+    return reports.label_outcomes(SafetyDataset.read(spark, folder).rows([*_RULES_AND_LABEL, "copies"]))

@@ -7,6 +7,7 @@ time.
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,9 @@ from hazardline.sources import files
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+APPENDS_TO_GATHER = 50
+_GATHERED = "-gathered"
+
 
 class Journal:
     """Numbered JSON entries in a folder, of which the newest counts."""
@@ -29,11 +33,18 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._newest_seen = 0
 
     def latest(self) -> dict[str, Any]:
-        """The newest entry with its ``version``; empty before the first."""
-        name = files.last_matching_name(self.spark, f"{self.path}/versions/*.json")
-        return files.read_json(self.spark, f"{self.path}/versions/{name}") if name else {}
+        """The newest entry with its ``version``; empty before the first. Only the first call lists the entries."""
+        if not self._newest_seen:
+            name = files.last_matching_name(self.spark, f"{self.path}/versions/*.json")
+            if name is None:
+                return {}
+            self._newest_seen = int(name.removesuffix(".json"))
+        while files.exists(self.spark, self._entry_path(self._newest_seen + 1)):
+            self._newest_seen += 1
+        return files.read_json(self.spark, self._entry_path(self._newest_seen))
 
     def exists(self) -> bool:
         return bool(self.latest())
@@ -41,9 +52,21 @@ class Journal:
     def record(self, previous: dict[str, Any], **changes: Any) -> dict[str, Any]:
         """Add the entry that follows ``previous``. Fails if another writer has added one since."""
         entry = {**previous, **changes, "version": previous.get("version", 0) + 1}
-        files.write_json(self.spark, f"{self.path}/versions/{entry['version']:010d}.json", entry)
+        files.write_json(self.spark, self._entry_path(entry["version"]), entry)
         return entry
 
+    def superseded(self) -> list[str]:
+        """The data folders that the newest entry no longer names. They can go once their last reader is done."""
+        entry = self._published()
+        current = {folder.partition("/")[0] for folder in entry["folders"]}
+        written = files.matching_names(self.spark, f"{self.path}/write=*")
+        # A folder for a later version may be a write that is still under way.
+        finished = [name for name in written if _version_of(name) <= entry["version"]]
+        return [f"{self.path}/{name}" for name in finished if name not in current]
+
+    def _entry_path(self, version: int) -> str:
+        return f"{self.path}/versions/{version:010d}.json"
+
     def _published(self) -> dict[str, Any]:
         entry = self.latest()
         if not entry:
@@ -56,7 +79,7 @@ class Release(Journal):
 
     def folder(self) -> str:
         """The folder that holds the current files."""
-        return f"{self.path}/{self._published()['folder']}"
+        return f"{self.path}/{self._published()['folders'][0]}"
 
     @contextmanager
     def publish(self) -> Iterator[str]:
@@ -64,11 +87,11 @@ class Release(Journal):
         previous = self.latest()
         name = _new_folder_name(previous)
         yield f"{self.path}/{name}"
-        self.record(previous, folder=name)
+        self.record(previous, folders=[name])
 
 
 class Table(Journal):
-    """A Parquet table, whole or divided by a date or integer column.
+    """A Parquet table, whole or divided by a column of dates, integers or plain words.
 
     Keyword ``notes`` are stored in the same step as the rows, so a job's progress and its data cannot drift
     apart. They are read back through ``latest()``.
@@ -81,15 +104,13 @@ class Table(Journal):
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows; only those of the given partition values, if any are given."""
         entry = self._published()
-        columns = entry["columns"]
-        folders = _folders_of(entry["folders"], partitions)
-        if not folders:
-            return self.spark.range(0).select([F.lit(None).cast(kind).alias(name) for name, kind in columns.items()]).limit(0)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*columns)
+        return self._read(entry, _folders_of(entry["folders"], partitions))
 
     def replace(self, rows: DataFrame, partitions: Iterable | None = None, **notes: Any) -> "Table":
-        """Put ``rows`` in the place of the whole table, or of the given partitions, even if that empties them."""
+        """Put ``rows`` in the place of the whole table, or of the given partitions, even if that empties them.
+
+        Rows that belong to other partitions are added to these.
+        """
         previous = self.latest()
         current = previous.get("folders", [])
         replaced = set(_folders_of(current, partitions))
@@ -99,7 +120,28 @@ class Table(Journal):
         return self
 
     def append(self, rows: DataFrame, **notes: Any) -> "Table":
-        return self.replace(rows, partitions=(), **notes)
+        """Add rows. A stream appends all day long, so a partition's appends are gathered from time to time."""
+        self.replace(rows, partitions=(), **notes)
+        self._gather_appends()
+        return self
+
+    def _gather_appends(self) -> None:
+        """Rewrite many appended folders as one. No row is gathered twice."""
+        entry = self.latest()
+        loose = [folder for folder in entry["folders"] if _GATHERED not in folder]
+        counts = Counter(map(_partition_of, loose))
+        crowded = {folder for folder in loose if counts[_partition_of(folder)] >= APPENDS_TO_GATHER}
+        if crowded:
+            written = self._write(self._read(entry, sorted(crowded)), _new_folder_name(entry) + _GATHERED)
+            self.record(entry, folders=[folder for folder in entry["folders"] if folder not in crowded] + written)
+
+    def _read(self, entry: dict[str, Any], folders: list[str]) -> DataFrame:
+        columns = entry["columns"]
+        if not folders:
+            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in columns.items()]
+            return self.spark.range(0).select(nulls).limit(0)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*columns)
 
     def _write(self, rows: DataFrame, name: str) -> list[str]:
         target = f"{self.path}/{name}"
@@ -140,8 +182,17 @@ def _new_folder_name(previous: dict[str, Any]) -> str:
     return f"write=v{previous.get('version', 0) + 1}-{uuid.uuid4().hex[:12]}"
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.removeprefix("write=v").partition("-")[0])
+
+
+def _partition_of(folder: str) -> str:
+    """The value in ``write=<name>/<column>=<value>``; empty for a table that is not divided."""
+    return folder.partition("/")[2].partition("=")[2]
+
+
 def _folders_of(folders: list[str], partitions: Iterable | None) -> list[str]:
     if partitions is None:
         return folders
     wanted = {NULL_PARTITION if value is None else str(value) for value in partitions}
-    return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
+    return [folder for folder in folders if _partition_of(folder) in wanted]

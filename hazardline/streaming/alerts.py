@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 
 from hazardline.analytics.alerts import ALERT_INPUTS, explained_alerts
-from hazardline.analytics.dataset import SafetyDataset
-from hazardline.analytics.permits import newest_permits, with_permit
+from hazardline.analytics.dataset import MOMENT, SafetyDataset, ping_side
+from hazardline.analytics.permits import newest_permits
+from hazardline.analytics.workers import BADGE_STATUSES
 from hazardline.functions.messages import parse_messages
 from hazardline.functions.rules import rule_alerts, with_explanation
 from hazardline.functions.values import nan_to_null
 from hazardline.models.classifiers import Classifier
-from hazardline.operators.lookups import lookup_table
+from hazardline.operators.lookups import materialize
 from hazardline.operators.merges import append_new
 from hazardline.plans.training import assess_requests
 from hazardline.schemas import MEASURES
@@ -18,8 +19,6 @@ from hazardline.sources.workspace import Release
 from hazardline.streaming.feeds import not_on_time, on_time_once
 from hazardline.streaming.jobs import StreamJob
 
-_PING_COLUMNS = ("worker_id", "ppe_status", "risk_zone", "entry_status")
-
 
 def alert_on_messages(messages: DataFrame, job: StreamJob) -> StreamJob:
     """Append each high-risk message once to table ``alerts``, and each rejected one to table ``quarantine``."""
@@ -41,7 +40,11 @@ def alert_on_messages(messages: DataFrame, job: StreamJob) -> StreamJob:
 
 def match_feeds(readings: DataFrame, pings: DataFrame, job: StreamJob) -> StreamJob:
     """Append each on-time reading with its on-time pings, or alone if none came, to table ``matches``."""
-    job.append(_matches(readings, pings), "matches")
+    paired = _pair(
+        nan_to_null(readings.select("reading_id", *MOMENT, *MEASURES, "received_at")),
+        pings.select("ping_id", *MOMENT, "worker_id", *BADGE_STATUSES, "received_at"),
+    )
+    job.append(paired.select("reading_id", "ping_id", *MOMENT, *MEASURES, "worker_id", *BADGE_STATUSES), "matches")
     _set_aside(readings, pings, job)
     return job
 
@@ -49,16 +52,16 @@ def match_feeds(readings: DataFrame, pings: DataFrame, job: StreamJob) -> Stream
 def alert_on_feeds(readings: DataFrame, pings: DataFrame, plant: SafetyDataset, job: StreamJob) -> StreamJob:
     """Join both feeds, complete the rows from the plant's medians and registers, and append the rule alerts.
 
-    The alerts go to table ``alerts``.
+    The alerts go to table ``alerts``. Each feed is reduced to its findings first, which keeps the state small.
     """
-    permits, *_ = run_together(
+    columns = [*ALERT_INPUTS, "received_at"]
+    left, right, _ = run_together(
         readings.sparkSession,
-        lambda: lookup_table(newest_permits(plant.permits).drop("permit_id", "allowed_task")),
-        lambda: plant.medians,
+        lambda: plant.reading_side(readings, columns),
+        lambda: ping_side(pings, materialize(newest_permits(plant.permits)), columns),
         lambda: plant.maintenance,
     )
-    rows = plant.complete(with_permit(_matches(readings, pings), permits), ALERT_INPUTS)
-    job.append(explained_alerts(rows), "alerts")
+    job.append(explained_alerts(plant.complete(_pair(left, right), ALERT_INPUTS)), "alerts")
     _set_aside(readings, pings, job)
     return job
 
@@ -73,12 +76,10 @@ def predict_requests(requests: DataFrame, model: Release, job: StreamJob) -> Str
     return job
 
 
-def _matches(readings: DataFrame, pings: DataFrame) -> DataFrame:
+def _pair(readings: DataFrame, pings: DataFrame) -> DataFrame:
     """The left join of the two feeds. Its state holds only the rows that the watermark has not passed."""
-    left = on_time_once(nan_to_null(readings.select("reading_id", "ts", "zone_id", *MEASURES, "received_at")))
-    right = on_time_once(pings.select("ping_id", "ts", "zone_id", *_PING_COLUMNS, "received_at"))
-    joined = left.drop("received_at").join(right.drop("ts", "received_at"), ["event_time", "zone_id"], "left")
-    return joined.select("reading_id", "ping_id", "ts", "zone_id", *MEASURES, *_PING_COLUMNS)
+    left, right = on_time_once(readings).drop("received_at"), on_time_once(pings).drop("ts", "received_at")
+    return left.join(right, ["event_time", "zone_id"], "left")
 
 
 def _set_aside(readings: DataFrame, pings: DataFrame, job: StreamJob) -> None:

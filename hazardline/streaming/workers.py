@@ -9,10 +9,11 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hazardline.analytics.machines import zone_maintenance
 from hazardline.analytics.permits import newest_permits, with_permit
+from hazardline.analytics.workers import clean_pings
 from hazardline.functions.clock import as_instant, from_unix_micros
 from hazardline.functions.rules import FLAGS
-from hazardline.functions.values import fill_defaults, nan_to_null
-from hazardline.operators.lookups import lookup_table
+from hazardline.functions.values import fill_defaults
+from hazardline.operators.lookups import lookup_table, materialize
 from hazardline.operators.merges import Register, append_new
 from hazardline.schemas import ON_TIME_MINUTES
 from hazardline.streaming import throttle
@@ -30,7 +31,7 @@ _MICROS_PER_MINUTE = 60_000_000
 def check_permits(pings: DataFrame, permits: DataFrame, maintenance_logs: DataFrame, job: StreamJob) -> StreamJob:
     """Append each ping without a valid permit once to table ``violations``, however late it arrives."""
     violations = job.table("violations", "ping_date")
-    newest = lookup_table(newest_permits(permits).drop("allowed_task"))
+    newest = materialize(newest_permits(permits))
     maintenance = lookup_table(zone_maintenance(maintenance_logs))
 
     def check(batch: DataFrame) -> None:
@@ -61,8 +62,7 @@ def track_positions(pings: DataFrame, job: StreamJob) -> StreamJob:
     placed = pings.dropna(subset=["ts", "worker_id"]).selectExpr(
         "worker_id", "ping_id", "worker_name", "* EXCEPT (worker_id, ping_id, worker_name, received_at)"
     )
-    positions = fill_defaults(nan_to_null(placed), "ppe_status", "risk_zone", "entry_status")
-    job.for_each_batch(positions, position_register(job).merge)
+    job.for_each_batch(clean_pings(placed), position_register(job).merge)
     return job
 
 
