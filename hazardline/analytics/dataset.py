@@ -12,8 +12,8 @@ from hazardline.analytics.readings import HAS_GAP, fill_measures, zone_medians
 from hazardline.analytics.workers import BADGE_STATUSES, clean_pings
 from hazardline.functions.rules import FLAGS, INVALID_PERMIT, bits, findings_in, with_score
 from hazardline.functions.values import DEFAULTS, fill_defaults
-from hazardline.operators.joins import JoinKeys
-from hazardline.operators.lookups import compute_once, lookup_table
+from hazardline.operators.joins import SaltedJoin, join_unique
+from hazardline.operators.lookups import compute_once, lookup_table, materialize, prefilter
 from hazardline.operators.ordering import first_per_key
 from hazardline.schemas import MEASURES
 from hazardline.session import run_together
@@ -58,7 +58,8 @@ class SafetyDataset:
     ping. Null keys match nothing. A flag can be had only together with the status that it is made from.
 
     Two more columns than ``COLUMNS`` can be asked for. ``findings`` is all that the rules need to know of a row,
-    and far cheaper to shuffle than their inputs. With ``copies``, one row may stand for several equal ones.
+    and far cheaper to shuffle than their inputs. With ``copies``, one row may stand for several equal ones;
+    that is for totals over all rows, and does not go with ``distinct``.
 
     Gaps are filled from ``known_medians`` if they are given, else from the medians of ``readings``.
     """
@@ -96,14 +97,13 @@ class SafetyDataset:
         carried = [*columns, "reading_id", "ping_id"] if distinct else columns
         moments, left, right, _ = run_together(
             readings.sparkSession,
-            lambda: JoinKeys.sample(readings, pings, MOMENT),
+            lambda: SaltedJoin.sample(MOMENT, readings, pings),
             lambda: self.reading_side(readings, carried),
-            lambda: ping_side(pings, newest_permits(self.permits), carried),
+            lambda: self.ping_side(pings, carried),
             lambda: self.maintenance if _wants(columns, _MAINTENANCE_COLUMNS) else None,
         )
-        if "copies" in columns:
-            return self.complete(moments.counted_left_join(left, right), columns)
-        return self.complete(moments.left_join(left, right, distinct), columns)
+        pair = moments.distinct_join if distinct else moments.counted_join if "copies" in columns else moments.join
+        return self.complete(pair(left, right), columns)
 
     def rows_of(self, readings: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
         """The rows of a shortlist of readings.
@@ -114,7 +114,7 @@ class SafetyDataset:
         pings = compute_once(self.pings.join(shortlist, MOMENT, "left_semi"))
         concerned = replace(
             self,
-            readings=self.readings.join(shortlist.where(HAS_GAP), "zone_id", "left_semi"),
+            readings=prefilter(self.readings, shortlist.where(HAS_GAP), ["zone_id"]),
             permits=self.permits.join(pings, PERMIT_KEYS, "left_semi"),
         )
         return concerned.join(shortlist, pings, columns)
@@ -123,7 +123,18 @@ class SafetyDataset:
         """What readings bring to the join, their gaps filled. Works on streams as well."""
         if _wants(columns, MEASURES):
             readings = fill_measures(readings, self.medians)
-        return _narrow(readings, columns, _READING_FINDINGS)
+        return _narrow(fill_defaults(readings, "machine_status"), columns, _READING_FINDINGS)
+
+    def ping_side(self, pings: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """What pings bring to the join. Works on streams as well, whose hot workers are taken from the past.
+
+        Permits meet the pings first: after the join, the many readings without a worker would share one null key.
+        """
+        if _wants(columns, _PERMIT_COLUMNS):
+            newest = newest_permits(self.permits)
+            salting = SaltedJoin.sample(PERMIT_KEYS, self.pings if pings.isStreaming else pings)
+            pings = with_permit(pings, materialize(newest) if pings.isStreaming else newest, salting)
+        return _narrow(clean_pings(pings), columns, _PING_FINDINGS)
 
     def complete(self, paired: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Make dataset rows of a ``reading_side`` that has met a ``ping_side``. Works on streams as well."""
@@ -139,11 +150,12 @@ class SafetyDataset:
         """
         status = f"IF(permit_id IS NULL, '{DEFAULTS['permit_status']}', permit_status) AS permit_status"
         visits = (
-            self.pings.join(first_per_key(self.permits, PERMIT_KEYS, ["permit_id"]), PERMIT_KEYS, "left")
+            join_unique(self.pings, first_per_key(self.permits, PERMIT_KEYS, ["permit_id"]), PERMIT_KEYS)
             .selectExpr("ping_id", *MOMENT, *BADGE_STATUSES, status)
             .selectExpr("ping_id", *MOMENT, "permit_status", _PING_FINDINGS)
         )
-        paired = self.readings.selectExpr("reading_id", *MOMENT, _READING_FINDINGS).join(visits, MOMENT)
+        readings = self.readings.selectExpr("reading_id", *MOMENT, _READING_FINDINGS)
+        paired = SaltedJoin.sample(MOMENT, self.readings, self.pings).join(readings, visits, "inner")
         raw = fill_defaults(paired.join(self.maintenance, "zone_id", "left"), "maintenance_status")
         return with_score(raw.selectExpr("*", f"{_DERIVED['findings']} AS findings")).selectExpr(
             "reading_id",
@@ -155,16 +167,6 @@ class SafetyDataset:
         )
 
 
-def ping_side(pings: DataFrame, newest: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """What pings bring to the join, given the ``newest`` permits. Works on streams as well.
-
-    Permits meet the pings first: after the join, the many readings without a worker would share one null key.
-    """
-    if _wants(columns, _PERMIT_COLUMNS):
-        pings = with_permit(pings, newest)
-    return _narrow(clean_pings(pings), columns, _PING_FINDINGS)
-
-
 def _narrow(side: DataFrame, columns: Sequence[str], findings: str) -> DataFrame:
     available = set(side.columns)
     kept = [name for name in dict.fromkeys([*columns, *MOMENT]) if name in available]

@@ -7,7 +7,8 @@ from hazardline.analytics.dataset import MOMENT, SafetyDataset
 from hazardline.analytics.summaries import AVERAGED_MEASURES
 from hazardline.functions.rules import BASE_SCORE, LABELLED_ALERT, MAX_SCORE, with_score
 from hazardline.functions.values import nan_to_null
-from hazardline.operators.lookups import materialize
+from hazardline.operators.joins import SaltedJoin
+from hazardline.operators.lookups import materialize, prefilter
 from hazardline.operators.ordering import hashed
 from hazardline.operators.timeline import latest_event, trailing_sums
 from hazardline.schemas import UNKNOWN_WORKER
@@ -27,9 +28,14 @@ def incident_context(incidents: DataFrame, dataset: SafetyDataset) -> DataFrame:
     last_readings = latest_event(dataset.readings, incidents, "zone_id", "reading_id").selectExpr(
         *MOMENT, "event.reading_id", "event.ts AS reading_ts"
     )
-    found, _ = run_together(incidents.sparkSession, lambda: materialize(last_readings), lambda: dataset.medians)
-    readings = dataset.readings.join(found, "reading_id", "left_semi")
-    pings = dataset.pings.join(found.selectExpr("reading_ts AS ts", "zone_id"), MOMENT, "left_semi")
+    found, by_id, _ = run_together(
+        incidents.sparkSession,
+        lambda: materialize(last_readings),
+        lambda: SaltedJoin.sample(["reading_id"], dataset.readings),
+        lambda: dataset.medians,
+    )
+    readings = materialize(by_id.join(dataset.readings, found.select("reading_id").distinct(), "inner").distinct())
+    pings = prefilter(dataset.pings, readings, MOMENT)
     rows = dataset.join(readings, pings, ["reading_id", "worker_id", "findings"], distinct=True)
     scenes = (
         with_score(rows)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardline.operators.lookups import lookup_table
@@ -66,8 +66,11 @@ def repair_priority(logs: DataFrame, readings: DataFrame, as_of: date) -> DataFr
 
 def machine_codes(logs: DataFrame, zones: DataFrame) -> DataFrame:
     """The readable code of every machine in a listed zone: the zone's number, then the machine's within it."""
-    zone_numbers = lookup_table(zones.select("zone_id", F.row_number().over(Window.orderBy("zone_id")).alias("zone_no")))
+    zone_numbers = lookup_table(zones.selectExpr("zone_id", "row_number() OVER (ORDER BY zone_id) AS zone_no"))
     machines = logs.select("machine_id", "zone_id").dropna().distinct().join(zone_numbers, "zone_id")
     return number_rows(machines, ["machine_id"], "machine_no", keys=["zone_no"]).selectExpr(
-        "'machine' AS kind", "machine_id AS source_id", "zone_id", "format_string('M-%d%02d', zone_no, machine_no) AS code"
+        "'machine' AS kind",
+        "machine_id AS source_id",
+        "zone_id",
+        "format_string('M-%d%02d', zone_no, machine_no) AS code",
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazardline.functions.clock import micros
 from hazardline.functions.values import fill_defaults
 from hazardline.operators.intervals import LAST_POSITION, least_covering
+from hazardline.operators.joins import SaltedJoin
 from hazardline.operators.ordering import first_per_key
 from hazardline.operators.timeline import periods
 
@@ -27,18 +28,18 @@ def newest_permits(permits: DataFrame) -> DataFrame:
     return first_per_key(permits, PERMIT_KEYS, [F.desc_nulls_last("valid_to"), "permit_id"])
 
 
-def with_permit(visits: DataFrame, newest: DataFrame) -> DataFrame:
+def with_permit(visits: DataFrame, newest: DataFrame, salting: SaltedJoin | None = None) -> DataFrame:
     """Add the worker's permit for the zone. Its status is Expired outside its period and Invalid if there is none."""
     status = f"IF({_BOUNDED} AND (ts < valid_from OR ts > valid_to), 'Expired', permit_status)"
-    joined = visits.join(newest, PERMIT_KEYS, "left").withColumn("permit_status", F.expr(status))
-    return fill_defaults(joined, "permit_status")
+    joined = (salting or SaltedJoin(PERMIT_KEYS)).join(visits, newest)
+    return fill_defaults(joined.withColumn("permit_status", F.expr(status)), "permit_status")
 
 
 def statuses_as_of(permits: DataFrame, as_of: datetime) -> DataFrame:
     """Each permit's status by its end time alone, and whether the register wrongly still lists it as valid."""
-    running = f"coalesce(valid_to > TIMESTAMP_NTZ '{as_of}', false)"
+    status = f"IF(valid_to > TIMESTAMP_NTZ '{as_of}', 'Valid', 'Expired')"
     return (
-        permits.selectExpr("permit_id", *PERMIT_KEYS, "permit_status", f"IF({running}, 'Valid', 'Expired') AS status_asof")
+        permits.selectExpr("permit_id", *PERMIT_KEYS, "permit_status", f"{status} AS status_asof")
         .distinct()
         .selectExpr("*", "permit_status <=> 'Valid' AND status_asof = 'Expired' AS is_stale")
     )
@@ -52,17 +53,17 @@ def audit_pings(pings: DataFrame, permits: DataFrame) -> DataFrame:
     """
     points = pings.select("ping_id", "ts", *PERMIT_KEYS).dropna().distinct().withColumn("position", micros("ts"))
     # Each permit offers a good verdict during its period and the worst one at all times; the best offer wins.
-    offers = permits.withColumns({"opens": micros("valid_from"), "closes": micros("valid_to")}).selectExpr(
-        *PERMIT_KEYS,
-        f"""stack(2,
-                  IF({_BOUNDED}, opens, 0L), IF({_BOUNDED}, closes, {LAST_POSITION}L), IF(permit_status = 'Valid', 0, 1),
-                  0L, {LAST_POSITION}L, 2) AS (first, last, grade)""",
-        "permit_id",
-    )
+    is_bounded = F.expr(_BOUNDED)
+    period = {
+        "opens": F.when(is_bounded, micros("valid_from")).otherwise(0),
+        "closes": F.when(is_bounded, micros("valid_to")).otherwise(LAST_POSITION),
+    }
+    during, always = "opens, closes, IF(permit_status = 'Valid', 0, 1)", f"0L, {LAST_POSITION}L, 2"
+    offers = permits.withColumns(period).selectExpr("*", f"stack(2, {during}, {always}) AS (first, last, grade)")
     intervals = offers.selectExpr(
         *PERMIT_KEYS, "first", "last", "struct(grade, IF(grade = 0, permit_id, NULL) AS permit_id) AS value"
     )
-    return least_covering(points, intervals, PERMIT_KEYS).selectExpr(
+    return least_covering(points, intervals, SaltedJoin.sample(PERMIT_KEYS, pings)).selectExpr(
         "ping_id",
         "ts",
         *PERMIT_KEYS,

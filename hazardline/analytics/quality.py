@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from hazardline.analytics.dataset import MOMENT
 from hazardline.analytics.readings import HAS_GAP
+from hazardline.operators.joins import join_unique
 from hazardline.operators.lookups import lookup_table
-from hazardline.operators.ordering import hashed
 from hazardline.schemas import ON_TIME_MINUTES
 
 _ZONE_CHECKS = {"missing_zone": "zone_id IS NULL", "unknown_zone": "zone_id IS NOT NULL AND is_listed IS NULL"}
@@ -28,14 +28,14 @@ CHECKS = {
 def quality_report(tables: Mapping[str, DataFrame], zones: DataFrame) -> DataFrame:
     """How many rows of each table in ``CHECKS`` fail each of its checks. One pass counts all checks of a table."""
     listed = lookup_table(zones.selectExpr("zone_id", "true AS is_listed"))
-    moments = tables["sensor_data"].groupBy(*hashed(MOMENT)).count().selectExpr(*MOMENT, "true AS has_reading")
+    moments = tables["sensor_data"].select(*MOMENT).distinct().selectExpr("*", "true AS has_reading")
     reports = []
     for name, checks in CHECKS.items():
         rows = tables[name]
         failing = {"repeated_row": f"count(*) - count(DISTINCT {rows.columns[0]})"}
         failing |= {check: f"count_if({condition})" for check, condition in checks.items()}
         if "no_reading" in checks:
-            rows = rows.join(moments, MOMENT, "left")
+            rows = join_unique(rows, moments, MOMENT)
         pairs = ", ".join(f"'{check}', {count}" for check, count in failing.items())
         reports.append(
             rows.join(listed, "zone_id", "left")

@@ -109,6 +109,12 @@ def _heartbeat(spark: SparkSession, options: argparse.Namespace) -> None:
         send_heartbeat(spark, f"{options.feeds}/{table}", table, options.time)
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders of an output's earlier versions, which may be deleted."""
+    for folder in Workspace(spark, options.workspace).journal(options.output).superseded():
+        print(folder)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Run a ready-made query and show or store its result."""
     result = queries.by_name()[options.name](spark, options.sources)
@@ -154,6 +160,9 @@ def _parser() -> argparse.ArgumentParser:
     heartbeat = command("heartbeat", _heartbeat, "feeds")
     heartbeat.add_argument("time", type=datetime.fromisoformat, help="all rows received before it are in the feeds")
 
+    superseded = command("superseded", _superseded, "workspace")
+    superseded.add_argument("output", help="a table, report or model of the workspace, such as safety_dataset")
+
     query = command("query", _query, "sources")
     query.add_argument("name", choices=sorted(queries.by_name()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="a new folder for the result, as Parquet")

@@ -18,7 +18,7 @@ from hazardline.models.isolation_trees import expected_path_length, grow_tree, m
 from hazardline.models.scaling import Scaling
 from hazardline.models.splits import SEED, random_draw
 from hazardline.operators.lookups import compute_once
-from hazardline.operators.ordering import number_copies, top_rows
+from hazardline.operators.ordering import count_copies, number_copies, top_rows
 from hazardline.operators.ranks import exact_quantiles
 from hazardline.schemas import MEASURES
 from hazardline.session import run_together
@@ -66,8 +66,13 @@ class IsolationForest:
 
     def save(self, folder: str) -> None:
         self.trees.coalesce(1).write.parquet(f"{folder}/trees")
-        settings = {"columns": MEASURES, "tree_rows": self.tree_rows, "threshold": self.threshold}
-        files.write_json(self.trees.sparkSession, f"{folder}/forest.json", {**settings, "scaling": asdict(self.scaling)})
+        settings = {
+            "columns": MEASURES,
+            "scaling": asdict(self.scaling),
+            "tree_rows": self.tree_rows,
+            "threshold": self.threshold,
+        }
+        files.write_json(self.trees.sparkSession, f"{folder}/forest.json", settings)
 
     def with_raw_score(self, rows: DataFrame) -> DataFrame:
         """Add ``raw_score``, from -1 for the strangest rows towards 0, to rows with all measures. Works on streams."""
@@ -93,7 +98,9 @@ class IsolationForest:
         return shifted.selectExpr("* EXCEPT (raw_score)", "anomaly_score < 0 AS is_anomaly")
 
 
-def estimate_thresholds(scored: DataFrame, percents: Sequence[int] = range(1, 11), rank_error: float = 0.0002) -> DataFrame:
+def estimate_thresholds(
+    scored: DataFrame, percents: Sequence[int] = range(1, 11), rank_error: float = 0.0002
+) -> DataFrame:
     """A raw-score cut-off for each contamination rate from one sketch, with the exact rows below and at each."""
     shares = [percent / 100 for percent in percents]
     estimates = scored.agg(F.percentile_approx("raw_score", shares, round(1 / rank_error))).first()[0]
@@ -125,7 +132,7 @@ def _draw_samples(measures: DataFrame, total: int, tree_rows: int, seed: int) ->
     """
     seats = TREES * tree_rows
     pool_size = max(1, min(seats, total))
-    numbered = number_copies(measures)
+    numbered = number_copies(count_copies(measures))
     likely = numbered.withColumn("draw", random_draw(numbered.columns, seed)).where(f"draw * {total} < {2 * seats}")
     return (
         top_rows(likely, ["draw", *numbered.columns], pool_size, "place")

@@ -127,19 +127,22 @@ class FeatureEncoding:
 
         A column in ``as_codes`` takes a single place instead, marked as categorical, with a code for unknown values.
         """
-        numbers = array_to_vector(F.col("scaled")).alias("_numbers", metadata={"ml_attr": {"num_attrs": len(NUMERIC_FEATURES)}})
+        width = {"ml_attr": {"num_attrs": len(NUMERIC_FEATURES)}}
         codes = [
             F.expr(f"double(coalesce(codes[{place}], {len(values)}))").alias(
                 f"_code_{name}", metadata={"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}}
             )
             for place, (name, values) in enumerate(self.categories.items())
         ]
-        rows = encoded.select("*", numbers, *codes)
-        # The encoder drops each column's last code, which is the one for unknown values.
-        hot = {f"_code_{name}": f"_hot_{name}" for name in self.categories if name not in as_codes}
-        rows = OneHotEncoder(inputCols=list(hot), outputCols=list(hot.values()), dropLast=True).fit(rows).transform(rows)
-        parts = ["_numbers", *hot.values(), *(f"_code_{name}" for name in as_codes)]
-        return VectorAssembler(inputCols=parts, outputCol="features").transform(rows).select(*encoded.columns, "features")
+        rows = encoded.select("*", array_to_vector(F.col("scaled")).alias("_numbers", metadata=width), *codes)
+        one_hot = {f"_code_{name}": f"_hot_{name}" for name in self.categories if name not in as_codes}
+        if one_hot:
+            # The encoder drops each column's last code, which is the one for unknown values.
+            encoder = OneHotEncoder(inputCols=list(one_hot), outputCols=list(one_hot.values()), dropLast=True)
+            rows = encoder.fit(rows).transform(rows)
+        parts = ["_numbers", *one_hot.values(), *(f"_code_{name}" for name in as_codes)]
+        assembler = VectorAssembler(inputCols=parts, outputCol="features")
+        return assembler.transform(rows).select(*encoded.columns, "features")
 
 
 def _place_in(values: list[str | None], column: str) -> Column:

@@ -28,7 +28,8 @@ class Outcomes:
 
     def by_label(self) -> DataFrame:
         """Each ``risk_label`` with its support, its rows by predicted level, and its metrics."""
-        listed = self.counts.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(self.labels))).alias("risk_label"))
+        one_row = self.counts.sparkSession.range(1, numPartitions=1)
+        listed = one_row.select(F.explode(F.lit(list(self.labels))).alias("risk_label"))
         sides = self.counts.selectExpr("*", "explode(array_distinct(array(actual, predicted))) AS risk_label")
         totals = {
             "support": "actual = risk_label",

@@ -27,8 +27,8 @@ class Scaling:
     def expressions(self) -> dict[str, str]:
         """The SQL expression that scales each column."""
         return {
-            name: f"({name} - double('{mean!r}')) / double('{self.deviations[name]!r}')" if self.deviations[name] else "0D"
-            for name, mean in self.means.items()
+            name: f"({name} - double('{self.means[name]!r}')) / double('{deviation!r}')" if deviation else "0D"
+            for name, deviation in self.deviations.items()
         }
 
     def apply(self, rows: DataFrame) -> DataFrame:

@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardline.models.encoding import LABEL
-from hazardline.operators.lookups import materialize
-from hazardline.operators.ordering import number_copies
+from hazardline.operators.lookups import lookup_table, materialize
+from hazardline.operators.ordering import count_copies, number_copies
 from hazardline.operators.ranks import values_at_rank
 
 SEED = 42
 TEST_SHARE = 0.25
 
+_IDENTITY = ["reading_id", "ping_id", "copy_no"]
+
 
 def random_draw(columns: list[str], seed: int = SEED) -> Column:
     """A pseudo-random number from 0 up to 1 that depends only on the seed and the row's values."""
@@ -21,19 +23,23 @@ def exact_split(examples: DataFrame, test_share: float = TEST_SHARE, seed: int =
     """Add ``split``, train or test, with exactly ``test_share`` of each label in test, rounded half up.
 
     A label is never sorted. Every example gets a draw, a search finds each label's draw at the wanted rank, and
-    the examples below it are the test rows. Only examples that tie with that draw are put in order. The result
-    reads a stored copy of the examples and is cheap to use many times.
+    the examples up to it are the test rows. Only examples that tie with that draw are put in order, by their ids.
+    The result reads a stored copy of the examples and is cheap to use many times.
     """
-    numbered = number_copies(examples)
-    drawn = materialize(numbered.withColumn("draw", random_draw(["reading_id", "ping_id", "copy_no"], seed)))
+    drawn = number_copies(materialize(count_copies(examples))).withColumn("draw", random_draw(_IDENTITY, seed))
     wanted = f"floor(total * {test_share}D + 0.5D)"
-    cuts = values_at_rank(drawn, [LABEL], ["draw"], wanted, expected=(0.0, 1.0))
-    placed = drawn.join(cuts.selectExpr(LABEL, "draw_lower AS cut", "draw_rank AS ties"), LABEL, "left")
-
-    clear = placed.where("NOT (draw <=> cut)").selectExpr(*examples.columns, "draw < cut AS is_test")
-    tie_no = f"row_number() OVER (PARTITION BY {LABEL}, draw ORDER BY reading_id, ping_id, copy_no)"
-    tied = placed.where("draw = cut").selectExpr(*examples.columns, f"{tie_no} <= ties AS is_test")
-    return clear.union(tied).selectExpr(*examples.columns, "IF(is_test, 'test', 'train') AS split")
+    place = f"struct(draw, {', '.join(_IDENTITY)})"
+    last_test_rows = (
+        drawn.join(values_at_rank(drawn, [LABEL], ["draw"], wanted, expected=(0.0, 1.0)), LABEL)
+        .where("draw = draw_value")
+        .selectExpr("*", f"row_number() OVER (PARTITION BY {LABEL} ORDER BY {place}) AS tie_no")
+        .where("tie_no <= draw_ties")
+        .groupBy(LABEL)
+        .agg(F.expr(f"max({place}) AS last_test_row"))
+    )
+    return drawn.join(lookup_table(last_test_rows), LABEL, "left").selectExpr(
+        *examples.columns, f"IF({place} <= last_test_row, 'test', 'train') AS split"
+    )
 
 
 def stable_split(readings: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:

@@ -1,10 +1,9 @@
 """Finding the best interval that covers a point, without pairing every point with every interval of its key."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazardline.operators.joins import SaltedJoin
 from hazardline.operators.lookups import lookup_table
 from hazardline.operators.ordering import hashed
 
@@ -19,26 +18,27 @@ LAST_POSITION = (1 << (_TOP_LEVEL + _LEVEL_BITS)) - 1
 _LEVELS = f"explode(sequence(0, {_TOP_LEVEL}, {_LEVEL_BITS})) AS level"
 
 
-def least_covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def least_covering(points: DataFrame, intervals: DataFrame, by_key: SaltedJoin) -> DataFrame:
     """Add ``value`` to each point: the least among its key's intervals that cover it, or null.
 
-    ``points`` are distinct rows with a ``position``. ``intervals`` have ``first`` and ``last``, both inside,
-    and an orderable ``value``. Positions are whole numbers from 0 to ``LAST_POSITION``.
+    ``points`` are distinct rows with a ``position``, and ``by_key`` knows their hot keys. ``intervals`` have
+    ``first`` and ``last``, both inside, and an orderable ``value``. Positions are whole numbers from 0 to
+    ``LAST_POSITION``.
     """
-    keys = list(keys)
+    keys = by_key.keys
     intervals = intervals.dropna(subset=keys).where("first <= last")
     crowded = lookup_table(intervals.groupBy(*keys).count().where(f"count > {LIST_LENGTH}").select(*keys))
     if crowded.isEmpty():
-        return _search_lists(points, intervals, keys)
-    usual = _search_lists(points.join(crowded, keys, "left_anti"), intervals.join(crowded, keys, "left_anti"), keys)
+        return _search_lists(points, intervals, by_key)
+    usual = _search_lists(points.join(crowded, keys, "left_anti"), intervals.join(crowded, keys, "left_anti"), by_key)
     rest = _search_blocks(points.join(crowded, keys, "left_semi"), intervals.join(crowded, keys, "left_semi"), keys)
     return usual.unionByName(rest)
 
 
-def _search_lists(points: DataFrame, intervals: DataFrame, keys: list[str]) -> DataFrame:
-    lists = intervals.groupBy(*hashed(keys)).agg(F.expr("collect_list(struct(first, last, value)) AS spans"))
-    least = "array_min(transform(spans, span -> IF(position >= span.first AND position <= span.last, span.value, NULL)))"
-    return points.join(lists, keys, "left").selectExpr(*points.columns, f"{least} AS value")
+def _search_lists(points: DataFrame, intervals: DataFrame, by_key: SaltedJoin) -> DataFrame:
+    lists = intervals.groupBy(*by_key.keys).agg(F.expr("collect_list(struct(first, last, value)) AS spans"))
+    covering = "transform(spans, span -> IF(position >= span.first AND position <= span.last, span.value, NULL))"
+    return by_key.join(points, lists).selectExpr(*points.columns, f"array_min({covering}) AS value")
 
 
 def _search_blocks(points: DataFrame, intervals: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,69 +1,101 @@
-"""A left join of two large tables that holds up when a key is hot on either side."""
+"""Joins of two large tables that stay spread out when a key is hot on either side, or on both.
+
+Adaptive execution is not enough for this. It cannot split the right side of a left join, it is off in stateful
+streams, and it goes by compressed size, by which a million copies of one row look small. So hot keys are found
+from a sample and salted: a side's rows are dealt out over several salts, and the other side's go to each of them.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardline.operators.lookups import lookup_table
+from hazardline.operators.ordering import count_copies
+
+# A key gets one salt for about this many of its rows.
+ROWS_PER_SALT = 20_000
+MOST_SALTS = 4096
 
-# A key counts as hot from about this many rows.
-HOT_KEY_ROWS = 100_000
+# Only the hottest keys are salted. Each of the others holds too small a share to matter, and joins as it is.
+MOST_HOT_KEYS = 10_000
 
-# How often such a key is expected in the sample that looks for it.
-_SAMPLE_HITS = 25
+# How many of one salt's rows are expected in the sample.
+_SAMPLE_HITS = 20
 
 
 @dataclass(frozen=True, eq=False)
-class JoinKeys:
-    """The key columns of a join, and their values that are hot on the left or on the right."""
+class SaltedJoin:
+    """An equi-join with the number of salts for each hot key, if there are any. Salts do not affect the result."""
 
-    columns: list[str]
-    hot: DataFrame
+    keys: list[str]
+    hot: DataFrame | None = None
 
     @classmethod
-    def sample(cls, left: DataFrame, right: DataFrame, columns: Sequence[str]) -> "JoinKeys":
-        """Find the hot keys from a sample. They choose the route that rows take and have no effect on the result."""
-        keys = left.selectExpr(*columns, "false AS on_right").union(right.selectExpr(*columns, "true"))
-        hits = min(_SAMPLE_HITS, HOT_KEY_ROWS)
-        counted = keys.sample(fraction=hits / HOT_KEY_ROWS, seed=0).groupBy(*keys.columns).count()
-        return cls(list(columns), lookup_table(counted.where(f"count >= {hits}")))
-
-    @cached_property
-    def is_skewed(self) -> bool:
-        return not self.hot.isEmpty()
-
-    def left_join(self, left: DataFrame, right: DataFrame, distinct: bool = False) -> DataFrame:
-        """Left-join on equal keys. With ``distinct``, repeated rows count once and are dropped before they multiply.
-
-        Adaptive execution splits a hot key on the left of a left join, but not on the right. Keys that are hot on
-        the right are certain to match, so they go through an inner join, which can be split on both sides.
-        ``right`` must therefore still have all the keys that were sampled.
+    def sample(cls, keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> "SaltedJoin":
+        """Find the hot keys. A right side with one row per key need not be given.
+
+        The sides that are joined later may have other columns, but the right must still have all its keys.
         """
-        keys = self.columns
-        if not self.is_skewed:
-            if distinct:
-                # Copies share their keys, so one shuffle of each side serves to drop them and to join.
-                left, right = left.repartition(*keys).distinct(), right.repartition(*keys).distinct()
-            return left.join(right, keys, "left")
-
-        if distinct:
-            left, right = left.distinct(), right.distinct()
-        hot = self.hot.where("on_right").select(*keys).dropna()
-        usual = left.join(hot, keys, "left_anti").join(right.join(hot, keys, "left_anti"), keys, "left")
-        crowded = left.join(hot, keys, "left_semi").join(right.join(hot, keys, "left_semi"), keys)
-        return usual.unionByName(crowded)
-
-    def counted_left_join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        key = f"struct({', '.join(keys)}) AS _key"
+        sides = left.selectExpr(key, "true AS on_left")
+        if right is not None:
+            sides = sides.union(right.dropna(subset=keys).selectExpr(key, "false"))
+        hits = min(_SAMPLE_HITS, ROWS_PER_SALT)
+        salts = [
+            f"int(least(greatest(ceil(count_if({test}) / {hits}), 1), {MOST_SALTS})) AS _{side}_salts"
+            for side, test in {"left": "on_left", "right": "NOT on_left"}.items()
+        ]
+        hot = lookup_table(
+            sides.sample(fraction=hits / ROWS_PER_SALT, seed=0)
+            .groupBy("_key")
+            .agg(*map(F.expr, salts))
+            .where("_left_salts * _right_salts > 1")
+            .orderBy(F.expr("_left_salts * _right_salts").desc())
+            .limit(MOST_HOT_KEYS)
+        )
+        return cls(list(keys), None if hot.isEmpty() else hot)
+
+    def join(self, left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
+        """A left or an inner join. Null keys match nothing. The left side may be a stream."""
+        if self.hot is None:
+            return left.join(right, self.keys, how)
+        salts = ["_left_salt", "_right_salt"]
+        left = self._salted(left, "left", "right").selectExpr(*left.columns, *salts, "_right_salts")
+        right = self._salted(right, "right", "left").selectExpr(*right.columns, *salts, "true AS _matched")
+        # A left row that went to several salts is certain to match at one of them, so its misses do not count.
+        joined = left.join(right, [*self.keys, *salts], how).where("_matched OR _right_salts = 1")
+        return joined.drop(*salts, "_right_salts", "_matched")
+
+    def distinct_join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """The left join of each side's distinct rows. Repeats are dropped before they can multiply."""
+        if self.hot is None:
+            # Copies share their keys, so one shuffle of each side serves to drop them and to join.
+            left, right = left.repartition(*self.keys), right.repartition(*self.keys)
+        return self.join(left.distinct(), right.distinct())
+
+    def counted_join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """The left join for totals: a row stands for ``copies`` equal rows.
 
         If any key is hot, each side's equal rows are counted first, so that the counts multiply and not the rows.
         """
-        if not self.is_skewed:
-            return self.left_join(left, right).selectExpr("*", "1L AS copies")
-        left = left.groupBy(*left.columns).agg(F.expr("count(*) AS _left"))
-        right = right.groupBy(*right.columns).agg(F.expr("count(*) AS _right"))
-        joined = self.left_join(left, right)
-        return joined.selectExpr("* EXCEPT (_left, _right)", "_left * coalesce(_right, 1) AS copies")
+        if self.hot is None:
+            return self.join(left, right).selectExpr("*", "1L AS copies")
+        joined = self.join(count_copies(left), count_copies(right).withColumnRenamed("copies", "_partners"))
+        return joined.withColumn("copies", F.expr("copies * coalesce(_partners, 1)")).drop("_partners")
+
+    def _salted(self, rows: DataFrame, own: str, other: str) -> DataFrame:
+        # The partition tells identical copies apart. Unlike a row's place in it, it is the same if a task is rerun.
+        draw = f"xxhash64(spark_partition_id(), {', '.join(rows.columns)})"
+        return (
+            rows.join(self.hot, F.expr(f"struct({', '.join(self.keys)}) = _key"), "left")
+            .fillna(1, ["_left_salts", "_right_salts"])
+            .selectExpr("*", f"pmod({draw}, _{own}_salts) AS _{own}_salt")
+            .selectExpr("*", f"explode(sequence(0L, _{other}_salts - 1)) AS _{other}_salt")
+        )
+
+
+def join_unique(rows: DataFrame, unique: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join stored rows, whose keys may be hot, to a table of any size that has one row per key."""
+    return SaltedJoin.sample(keys, rows).join(rows, unique, how)

@@ -24,12 +24,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def compute_once(rows: DataFrame) -> DataFrame:
     """Compute rows that are probably few: into memory within the broadcast limits, else into scratch storage."""
-    head = rows.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows == 0:
-        return rows.limit(0)
-    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-        return materialize(rows)
-    return rows.sparkSession.createDataFrame(head, rows.schema)
+    few = _in_memory_if_few(rows)
+    return materialize(rows) if few is None else few
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -40,3 +36,16 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     """
     computed = compute_once(rows)
     return F.broadcast(computed) if computed.isLocal() else computed
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop the rows whose keys are not wanted, if these are few enough to broadcast. Otherwise keep all rows."""
+    few = _in_memory_if_few(wanted.select(*keys).distinct())
+    return rows if few is None else rows.join(F.broadcast(few), keys, "left_semi")
+
+
+def _in_memory_if_few(rows: DataFrame) -> DataFrame | None:
+    head = rows.limit(BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
+        return None
+    return rows.sparkSession.createDataFrame(head, rows.schema) if head.num_rows else rows.limit(0)

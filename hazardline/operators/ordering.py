@@ -57,20 +57,26 @@ def number_rows(rows: DataFrame, order: Order, name: str, keys: Sequence[str] =
         .agg(F.expr("count(*) AS size"), F.expr("max(_place) AS last_place"))
         .select(*keys, "_range", (F.sum("size").over(so_far) - F.col("last_place")).alias("_offset"))
     )
-    return placed.join(lookup_table(offsets), [*keys, "_range"]).selectExpr(*rows.columns, f"_place + _offset AS {name}")
+    shifted = placed.join(lookup_table(offsets), [*keys, "_range"])
+    return shifted.selectExpr(*rows.columns, f"_place + _offset AS {name}")
 
 
-def number_copies(rows: DataFrame, name: str = "copy_no") -> DataFrame:
-    """Number the copies of each row from 1, so that all rows differ, whatever order they came in.
+def count_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each with the number of its ``copies``."""
+    return rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
 
-    Copies are counted and written out again; those of a much repeated row in portions, by many tasks.
+
+def number_copies(counted: DataFrame) -> DataFrame:
+    """Write counted rows out again with a ``copy_no`` from 1, so that all differ, whatever order they came in.
+
+    The copies of a much repeated row are written in portions, by many tasks. ``counted`` is read twice.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
-    few = counted.where(f"_copies <= {COPIES_PER_TASK}").selectExpr("*", "1L AS _from")
+    columns = [name for name in counted.columns if name != "copies"]
+    few = counted.where(f"copies <= {COPIES_PER_TASK}").selectExpr("*", "1L AS _from")
     many = (
-        counted.where(f"_copies > {COPIES_PER_TASK}")
-        .selectExpr("*", f"explode(sequence(1L, _copies, {COPIES_PER_TASK}L)) AS _from")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_from", *rows.columns)
+        counted.where(f"copies > {COPIES_PER_TASK}")
+        .selectExpr("*", f"explode(sequence(1L, copies, {COPIES_PER_TASK}L)) AS _from")
+        .repartition(counted.sparkSession.sparkContext.defaultParallelism, "_from", *columns)
     )
-    portion = f"sequence(_from, least(_from + {COPIES_PER_TASK - 1}, _copies))"
-    return few.union(many).selectExpr(*rows.columns, f"explode({portion}) AS {name}")
+    portion = f"sequence(_from, least(_from + {COPIES_PER_TASK - 1}, copies))"
+    return few.union(many).selectExpr(*columns, f"explode({portion}) AS copy_no")

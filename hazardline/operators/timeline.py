@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardline.functions.clock import slice_number
+from hazardline.operators.lookups import prefilter
 from hazardline.operators.ordering import hashed
 
+SLICE_MINUTES = 10
+
 
 def latest_event(events: DataFrame, moments: DataFrame, key: str, event_id: str) -> DataFrame:
     """For each distinct key and ``ts`` of ``moments``, the key's last event at or before it, however old.
@@ -26,7 +29,7 @@ def latest_event(events: DataFrame, moments: DataFrame, key: str, event_id: str)
     event = f"IF({event_id} IS NULL, NULL, struct(ts, {event_id}))"
 
     in_own_slice = (
-        events.join(moments.select(key, "slice"), [key, "slice"], "left_semi")
+        prefilter(events, moments, [key, "slice"])
         .unionByName(moments)
         .groupBy(key, "slice", "ts")
         .agg(F.expr(f"max({event_id}) AS {event_id}"), F.expr(f"bool_or({event_id} IS NULL) AS asked"))
@@ -50,8 +53,8 @@ def trailing_sums(events: DataFrame, moments: DataFrame, key: str, amounts: Sequ
     Both ends count. A sum without values is null. A window is the tail of its first slice, the whole slices in
     between and the head of its last, so events are never paired with moments and nothing is subtracted.
     """
-    events = _sliced(events.select(key, "ts", *amounts), key)
-    moments = _sliced(moments.select(key, "ts"), key).distinct()
+    events = _sliced(events.select(key, "ts", *amounts), key, minutes=1)
+    moments = _sliced(moments.select(key, "ts"), key, minutes=1).distinct()
     sums = [F.expr(f"sum({name}) AS {name}") for name in amounts]
     length = f"INTERVAL {minutes} MINUTES"
 
@@ -62,7 +65,7 @@ def trailing_sums(events: DataFrame, moments: DataFrame, key: str, amounts: Sequ
     )
     in_slice = f"PARTITION BY {key}, slice ORDER BY ts"
     partial_slices = (
-        events.join(ends.select(key, "slice"), [key, "slice"], "left_semi")
+        prefilter(events, ends, [key, "slice"])
         .unionByName(ends, allowMissingColumns=True)
         .groupBy(key, "slice", "ts")
         .agg(*sums, F.expr("bool_or(opens) AS opens"), F.expr("bool_or(closes) AS closes"))
@@ -100,8 +103,8 @@ def periods(states: DataFrame, key: str, state: str) -> DataFrame:
     """
     in_slice = f"PARTITION BY {key}, slice ORDER BY ts"
     runs = (
-        _sliced(states.select(key, "ts", state), key, minutes=10)
-        .selectExpr("*", f"row_number() OVER ({in_slice}) = 1 OR NOT (lag({state}) OVER ({in_slice}) <=> {state}) AS opens")
+        _sliced(states.select(key, "ts", state), key)
+        .selectExpr("*", f"NOT {_follows(state, state, in_slice)} AS opens")
         .where("opens")
         .selectExpr("*", f"row_number() OVER ({in_slice}) AS run_no", f"lead(ts) OVER ({in_slice}) AS next_run")
     )
@@ -113,10 +116,7 @@ def periods(states: DataFrame, key: str, state: str) -> DataFrame:
             F.expr(f"min(struct(ts, {state}, next_run)) AS opening"),
             F.expr(f"max_by({state}, ts) AS closing_state"),
         )
-        .selectExpr(
-            "*",
-            f"row_number() OVER ({by_slice}) > 1 AND lag(closing_state) OVER ({by_slice}) <=> opening.{state} AS continues",
-        )
+        .withColumn("continues", F.expr(_follows(f"opening.{state}", "closing_state", by_slice)))
         .selectExpr(
             key,
             "slice",
@@ -139,5 +139,10 @@ def periods(states: DataFrame, key: str, state: str) -> DataFrame:
     )
 
 
-def _sliced(rows: DataFrame, key: str, minutes: int = 1) -> DataFrame:
+def _follows(state: str, earlier_state: str, window: str) -> str:
+    """Whether there is a previous row, and its ``earlier_state`` equals this row's ``state``."""
+    return f"(row_number() OVER ({window}) > 1 AND lag({earlier_state}) OVER ({window}) <=> {state})"
+
+
+def _sliced(rows: DataFrame, key: str, minutes: int = SLICE_MINUTES) -> DataFrame:
     return rows.where(f"{key} IS NOT NULL AND ts IS NOT NULL").withColumn("slice", slice_number("ts", minutes))

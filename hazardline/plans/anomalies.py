@@ -46,10 +46,13 @@ def flag_anomalies(stored_rows: DataFrame) -> tuple[IsolationForest, DataFrame]:
 def publish_anomaly_report(stored_dataset: DataFrame, workspace: Workspace) -> DataFrame:
     """Replace the saved forest and the anomaly report, which lists the strangest rows first. Returns its rows."""
     forest, report = flag_anomalies(stored_dataset.select(*REPORT_INPUTS))
-    # Flagged rows are those with the lowest scores, so this order puts them first.
-    ordered = report.orderBy("anomaly_score", "reading_id", "ping_id")
+    # Flagged rows have the lowest scores, so they come first. The partition spreads identical copies over tasks.
+    placed = report.selectExpr("*", "spark_partition_id() AS origin")
+    ordered = placed.orderBy("anomaly_score", "reading_id", "ping_id", "origin").drop("origin")
     with workspace.release(ANOMALIES).publish() as folder:
-        run_together(workspace.spark, lambda: forest.save(folder), lambda: write_report(ordered, folder, "anomaly_report"))
+        run_together(
+            workspace.spark, lambda: forest.save(folder), lambda: write_report(ordered, folder, "anomaly_report")
+        )
     return report
 
 

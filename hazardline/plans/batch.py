@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from hazardline.analytics.dataset import SOURCE_TABLES
 from hazardline.plans.anomalies import publish_anomaly_report
 from hazardline.plans.dataset import build_dataset, dataset_table
-from hazardline.plans.reports import publish_safety_report, published_report
+from hazardline.plans.reports import CSV_REPORTS, publish_safety_report, published_report
 from hazardline.plans.training import Experiment, train_and_compare
 from hazardline.sources.tables import Sources
 from hazardline.sources.workspace import Workspace
@@ -69,4 +69,6 @@ class BatchRun:
         return reduce(DataFrame.union, counts)
 
     def _read(self, name: str) -> DataFrame:
-        return dataset_table(self.workspace).read() if name == "safety_dataset" else published_report(self.workspace, name)
+        if name in CSV_REPORTS:
+            return published_report(self.workspace, name)
+        return self.workspace.table(name).read()

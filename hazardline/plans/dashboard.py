@@ -34,13 +34,16 @@ def refresh_dashboard(sources: Sources, workspace: Workspace) -> DataFrame:
     Readers keep getting the previous views until the last new one is written.
     """
     spark = workspace.spark
-    views = dashboard_views(stored_dataset(sources, workspace), sources.read("maintenance_logs"), sources.read("work_permits"))
+    dataset = stored_dataset(sources, workspace)
+    views = dashboard_views(dataset, sources.read("maintenance_logs"), sources.read("work_permits"))
     with workspace.release(DASHBOARD).publish() as folder:
-        run_together(spark, *(partial(rows.write.parquet, f"{folder}/{name}") for name, rows in views.items()))
-    counts = [
-        spark.read.schema(rows.schema).parquet(f"{folder}/{name}").selectExpr(f"'{name}' AS view_name", "count(*) AS row_count")
-        for name, rows in views.items()
-    ]
+
+        def store(name: str) -> DataFrame:
+            views[name].write.parquet(f"{folder}/{name}")
+            stored = spark.read.schema(views[name].schema).parquet(f"{folder}/{name}")
+            return stored.selectExpr(f"'{name}' AS view_name", "count(*) AS row_count")
+
+        counts = run_together(spark, *(partial(store, name) for name in views))
     return reduce(DataFrame.union, counts)
 
 

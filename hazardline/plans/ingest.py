@@ -45,7 +45,8 @@ def ingest_sensor_lines(lines: DataFrame, workspace: Workspace) -> DataFrame:
 
     Returns the outcome of every line, read back from the two tables.
     """
-    stored = _store_by_outcome(parse_sensor_lines(lines), "status = 'accepted'", "line_text", workspace.release("logger_lines"))
+    parsed = parse_sensor_lines(lines)
+    stored = _store_by_outcome(parsed, "status = 'accepted'", "line_text", workspace.release("logger_lines"))
     return stored.select("line_id", "file_name", "status", *LINE_FIELDS)
 
 
@@ -63,7 +64,7 @@ def check_sources(sources: Sources, workspace: Workspace) -> DataFrame:
 
 
 def _store_by_outcome(parsed: DataFrame, is_accepted: str, raw_text: str, release: Release) -> DataFrame:
-    """Fill the tables ``outcome=accepted`` and ``outcome=quarantine`` in one pass. Only the latter keeps the raw text."""
+    """Fill the tables ``outcome=accepted`` and, with the raw text, ``outcome=quarantine`` in one pass."""
     routed = parsed.withColumns(
         {
             raw_text: F.expr(f"IF({is_accepted}, NULL, {raw_text})"),

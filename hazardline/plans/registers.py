@@ -40,7 +40,8 @@ class PermitRegister:
         )
 
     def read(self) -> DataFrame:
-        return self._register.read().where("NOT revoked").selectExpr(*TABLES["work_permits"], "update_id AS last_update_id")
+        permits = self._register.read().where("NOT revoked")
+        return permits.selectExpr(*TABLES["work_permits"], "update_id AS last_update_id")
 
 
 class MachineRegister:

@@ -21,6 +21,7 @@ from hazardline.sources.csv_files import TIME_FORMAT, read_csv, write_csv
 from hazardline.sources.workspace import Workspace
 
 PREVIEW_ROWS = 30
+_PREVIEW_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": TIME_FORMAT}
 
 SAFETY_REPORT = "safety_report"
 RISK_MODEL = "risk_model"
@@ -127,7 +128,7 @@ def preview_reports(workspace: Workspace, length: int = PREVIEW_ROWS) -> DataFra
         folder, shown = release.folder(), 0
         for part in files.matching_names(spark, f"{folder}/{name}.csv/part-*"):
             lines = read_report(spark, folder, name, part).select(
-                F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timestampNTZFormat": TIME_FORMAT}).alias("content"),
+                F.to_json(F.struct("*"), _PREVIEW_JSON).alias("content"),
                 F.monotonically_increasing_id().alias("line"),
             )
             head = compute_once(top_rows(lines.limit(length - shown), ["line"], length - shown))

@@ -102,8 +102,8 @@ def train_and_compare(
         )
         for name, (_, outcomes) in trials.items()
     ]
-    ranked = reduce(DataFrame.union, scores).selectExpr("*", "row_number() OVER (ORDER BY f1_score DESC, model) = 1 AS is_best")
-    comparison = compute_once(ranked)
+    is_best = "row_number() OVER (ORDER BY f1_score DESC, model) = 1 AS is_best"
+    comparison = compute_once(reduce(DataFrame.union, scores).selectExpr("*", is_best))
     records = [row.asDict() for row in comparison.take(len(trials))]
     best, outcomes = trials[next(record["model"] for record in records if record["is_best"])]
 
@@ -140,7 +140,9 @@ def review_best_model(experiment: Experiment, workspace: Workspace) -> DataFrame
     outcomes = experiment.evaluate(classifier)
     with workspace.release("best_model_report").publish() as folder:
         run_together(
-            workspace.spark, lambda: write_class_report(outcomes, folder), lambda: write_confusion_matrix(outcomes, folder)
+            workspace.spark,
+            lambda: write_class_report(outcomes, folder),
+            lambda: write_confusion_matrix(outcomes, folder),
         )
     return outcomes.by_label().selectExpr(LABEL, f"'{classifier.name}' AS model", f"* EXCEPT ({LABEL}, correct)")
 
@@ -161,7 +163,8 @@ def store_predictions(requests: DataFrame, classifier: Classifier, workspace: Wo
 def train_on_incidents(dataset: DataFrame, incidents: DataFrame, cut_off: datetime, workspace: Workspace) -> DataFrame:
     """Learn from the rows before the cut-off which had an incident, and give the later rows their probability."""
     usable = having_numbers(dataset.where("ts IS NOT NULL"), *MEASURES).select(*INCIDENT_MODEL_INPUTS)
-    rows = materialize(with_incident_flag(usable, incidents)).selectExpr("*", "IF(had_incident, 'incident', 'none') AS outcome")
+    flagged = materialize(with_incident_flag(usable, incidents))
+    rows = flagged.selectExpr("*", "IF(had_incident, 'incident', 'none') AS outcome")
     is_earlier = f"ts < TIMESTAMP_NTZ '{cut_off}'"
     classifier = IncidentModel.fit(rows.where(is_earlier), label="outcome")
     with workspace.release("incident_model").publish() as folder:

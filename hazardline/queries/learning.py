@@ -86,4 +86,5 @@ def _experiment(spark: SparkSession, folder: str) -> Experiment:
 def _predictions(spark: SparkSession, folder: str, kind: type[Classifier], certainty: str) -> DataFrame:
     experiment = _experiment(spark, folder)
     classifier = training.train_one(experiment, kind, Workspace.scratch(spark))
-    return classifier.predict(experiment.examples).select("reading_id", "ping_id", LABEL, "split", "predicted_label", certainty)
+    predictions = classifier.predict(experiment.examples)
+    return predictions.select("reading_id", "ping_id", LABEL, "split", "predicted_label", certainty)

@@ -58,5 +58,6 @@ WITH facts AS (
 SELECT *,
        CASE WHEN risk_score < 40 THEN 'Low' WHEN risk_score < 65 THEN 'Medium'
             WHEN risk_score < 85 THEN 'High' ELSE 'Critical' END AS risk_level,
-       CASE WHEN len(advice) = 0 THEN ['Continue monitoring and follow standard safety checklist.'] ELSE advice END AS actions
+       CASE WHEN len(advice) = 0 THEN ['Continue monitoring and follow standard safety checklist.']
+            ELSE advice END AS actions
 FROM advised

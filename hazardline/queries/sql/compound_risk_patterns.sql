@@ -4,7 +4,8 @@ WITH observed AS (
     FROM @assessed_distinct_rows
     GROUP BY hazards
 ), combinations AS (
-    SELECT list_filter(range(1, 11), lambda number: (choice >> (number - 1)) & 1 = 1) AS members FROM range(1024) t(choice)
+    SELECT list_filter(range(1, 11), lambda number: (choice >> (number - 1)) & 1 = 1) AS members
+    FROM range(1024) t(choice)
 ), supports AS (
     SELECT members, sum(size)::BIGINT AS support, sum(labelled)::BIGINT AS labelled_alerts,
            sum(size) / (SELECT sum(size) FROM observed) AS share

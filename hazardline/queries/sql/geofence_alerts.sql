@@ -1,7 +1,8 @@
 WITH inside AS (
     SELECT DISTINCT w.ping_id, w.ts, w.worker_id, w.zone_id, z.zone_id AS located_zone,
            2 * 6371000 * asin(least(1, sqrt(sin(radians(w.latitude - z.latitude) / 2) ** 2
-               + cos(radians(w.latitude)) * cos(radians(z.latitude)) * sin(radians(w.longitude - z.longitude) / 2) ** 2)))
+               + cos(radians(w.latitude)) * cos(radians(z.latitude))
+                 * sin(radians(w.longitude - z.longitude) / 2) ** 2)))
                AS distance_m
     FROM (FROM worker_location WHERE abs(latitude) <= 90 AND abs(longitude) <= 180) w, plant_zones z
     WHERE distance_m <= z.radius_m

@@ -18,7 +18,8 @@ FROM (
            coalesce(m.maintenance_status, 'OK') AS maintenance_status,
            coalesce(p.allowed_task, 'No active permit') AS allowed_task,
            p.valid_from, p.valid_to,
-           CASE WHEN p.valid_from IS NOT NULL AND p.valid_to IS NOT NULL AND r.ts NOT BETWEEN p.valid_from AND p.valid_to
+           CASE WHEN p.valid_from IS NOT NULL AND p.valid_to IS NOT NULL
+                     AND r.ts NOT BETWEEN p.valid_from AND p.valid_to
                 THEN 'Expired' ELSE coalesce(p.permit_status, 'Invalid') END AS permit_status
     FROM readings r
     LEFT JOIN pings w ON r.ts = w.ts AND r.zone_id = w.zone_id

@@ -13,9 +13,11 @@ WITH rated AS (
 )
 SELECT entry, p AS precision, r AS recall, f AS f1_score, support FROM shares
 UNION ALL
-SELECT 'accuracy', sum(correct / total), sum(correct / total), sum(correct / total), sum(support)::BIGINT FROM shares
+SELECT 'accuracy', sum(correct / total), sum(correct / total), sum(correct / total),
+       sum(support)::BIGINT FROM shares
 UNION ALL
 SELECT 'macro avg', avg(p), avg(r), avg(f), sum(support)::BIGINT FROM shares
 UNION ALL
-SELECT 'weighted avg', sum(p * support / total), sum(r * support / total), sum(f * support / total), sum(support)::BIGINT
+SELECT 'weighted avg', sum(p * support / total), sum(r * support / total), sum(f * support / total),
+       sum(support)::BIGINT
 FROM shares

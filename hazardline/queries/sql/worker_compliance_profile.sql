@@ -1,4 +1,6 @@
-WITH seen AS (SELECT *, risk_level IN ('High', 'Critical') AS is_alert FROM @assessed_distinct_rows WHERE worker_id <> 'Unknown')
+WITH seen AS (
+    SELECT *, risk_level IN ('High', 'Critical') AS is_alert FROM @assessed_distinct_rows WHERE worker_id <> 'Unknown'
+)
 SELECT worker_id,
        count(*) AS observations,
        count(DISTINCT zone_id) AS zones_visited,

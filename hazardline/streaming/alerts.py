@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame
 
 from hazardline.analytics.alerts import ALERT_INPUTS, explained_alerts
-from hazardline.analytics.dataset import MOMENT, SafetyDataset, ping_side
-from hazardline.analytics.permits import newest_permits
+from hazardline.analytics.dataset import MOMENT, SafetyDataset
 from hazardline.analytics.workers import BADGE_STATUSES
 from hazardline.functions.messages import parse_messages
 from hazardline.functions.rules import rule_alerts, with_explanation
 from hazardline.functions.values import nan_to_null
 from hazardline.models.classifiers import Classifier
-from hazardline.operators.lookups import materialize
 from hazardline.operators.merges import append_new
 from hazardline.plans.training import assess_requests
 from hazardline.schemas import MEASURES
@@ -58,7 +56,7 @@ def alert_on_feeds(readings: DataFrame, pings: DataFrame, plant: SafetyDataset,
     left, right, _ = run_together(
         readings.sparkSession,
         lambda: plant.reading_side(readings, columns),
-        lambda: ping_side(pings, materialize(newest_permits(plant.permits)), columns),
+        lambda: plant.ping_side(pings, columns),
         lambda: plant.maintenance,
     )
     job.append(explained_alerts(plant.complete(_pair(left, right), ALERT_INPUTS)), "alerts")

@@ -39,7 +39,7 @@ def heartbeat_columns(table: str, time: Column) -> list[Column]:
 
 def send_heartbeat(spark: SparkSession, folder: str, table: str, time: datetime) -> None:
     """Tell a feed's readers that everything received before ``time`` has been delivered."""
-    beat = spark.range(0, 1, 1, 1).select(*heartbeat_columns(table, F.expr(f"TIMESTAMP_NTZ '{time}'")))
+    beat = spark.range(1, numPartitions=1).select(*heartbeat_columns(table, F.expr(f"TIMESTAMP_NTZ '{time}'")))
     beat.write.mode("append").parquet(folder)
 
 
@@ -53,7 +53,8 @@ def not_on_time(feed: DataFrame) -> DataFrame:
 
 def on_time(feed: DataFrame, wanted: str = "true") -> DataFrame:
     """The on-time rows that meet ``wanted``, with a watermark on ``event_time`` that all on-time rows move."""
-    clocked = feed.where(ON_TIME).withColumn("event_time", as_instant("ts")).withWatermark("event_time", _WATERMARK_DELAY)
+    timed = feed.where(ON_TIME).withColumn("event_time", as_instant("ts"))
+    clocked = timed.withWatermark("event_time", _WATERMARK_DELAY)
     # The event time is never null here. Naming it keeps Spark from moving the filter ahead of the watermark,
     # where it would hide the heartbeats from the clock.
     return clocked.where(f"({feed.columns[0]} IS NOT NULL AND ({wanted})) OR event_time IS NULL")

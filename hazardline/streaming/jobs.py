@@ -70,6 +70,6 @@ class StreamJob:
             query.stop()
 
     def _start(self, writer: DataStreamWriter, name: str) -> None:
-        writer = writer.trigger(**self._trigger).option("checkpointLocation", self.workspace.path(f"checkpoints/{name}"))
+        checkpoint = self.workspace.path(f"checkpoints/{name}")
         with session_settings(self.workspace.spark, {"spark.sql.shuffle.partitions": str(self._partitions)}):
-            self.queries.append(writer.start())
+            self.queries.append(writer.trigger(**self._trigger).start(checkpointLocation=checkpoint))

@@ -33,23 +33,19 @@ def check_permits(pings: DataFrame, permits: DataFrame, maintenance_logs: DataFr
     violations = job.table("violations", "ping_date")
     newest = materialize(newest_permits(permits))
     maintenance = lookup_table(zone_maintenance(maintenance_logs))
-
-    def check(batch: DataFrame) -> None:
-        unpermitted = with_permit(batch, newest).where(FLAGS["invalid_permit"]).join(maintenance, "zone_id", "left")
-        found = fill_defaults(unpermitted, "maintenance_status").selectExpr(
-            "ping_id",
-            "ts",
-            "worker_id",
-            "zone_id",
-            "permit_id",
-            "permit_status",
-            f"{FLAGS['restricted_entry']} AS unauthorized_entry",
-            "maintenance_status",
-            "date(ts) AS ping_date",
-        )
-        append_new(violations, found, "ping_id")
-
-    job.for_each_batch(without_heartbeats(pings).select("ping_id", "ts", "worker_id", "zone_id", "entry_status"), check)
+    unpermitted = with_permit(without_heartbeats(pings), newest).where(FLAGS["invalid_permit"])
+    found = fill_defaults(unpermitted.join(maintenance, "zone_id", "left"), "maintenance_status").selectExpr(
+        "ping_id",
+        "ts",
+        "worker_id",
+        "zone_id",
+        "permit_id",
+        "permit_status",
+        f"{FLAGS['restricted_entry']} AS unauthorized_entry",
+        "maintenance_status",
+        "date(ts) AS ping_date",
+    )
+    job.for_each_batch(found, lambda batch: append_new(violations, batch, "ping_id"))
     return job
 
 
@@ -72,7 +68,8 @@ def notify_workers(pings: DataFrame, job: StreamJob) -> StreamJob:
     Pings that are not on time go to table ``set_aside``.
     """
     cause = f"CASE WHEN {FLAGS['restricted_entry']} THEN 'restricted_entry' WHEN ppe_status != 'OK' THEN 'ppe' END"
-    violations = on_time(pings.selectExpr("*", f"{cause} AS cause"), "worker_id IS NOT NULL AND cause IS NOT NULL").select(
+    is_violation = "worker_id IS NOT NULL AND cause IS NOT NULL"
+    violations = on_time(pings.selectExpr("*", f"{cause} AS cause"), is_violation).select(
         "worker_id",
         "event_time",
         F.unix_micros("event_time").alias("time"),
@@ -88,6 +85,7 @@ def notify_workers(pings: DataFrame, job: StreamJob) -> StreamJob:
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
-    job.append(notified.select("ping_id", "worker_id", from_unix_micros("time").alias("ts"), "zone_id", "cause"), "outbox")
+    outbox = notified.select("ping_id", "worker_id", from_unix_micros("time").alias("ts"), "zone_id", "cause")
+    job.append(outbox, "outbox")
     job.append(not_on_time(pings), "set_aside")
     return job

@@ -70,7 +70,12 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         },
     )
     position = {"latitude": [41.3, 41.3005, 41.301, 41.31, 95.0, NAN, None], "longitude": [-29.8, -29.8005, NAN, None]}
-    message = {"zone_id": _ZONE_VALUES, **_BADGE, "permit_status": _PERMIT_STATUSES, "gas_level": [70, "70.5", "x", None]}
+    message = {
+        "zone_id": _ZONE_VALUES,
+        **_BADGE,
+        "permit_status": _PERMIT_STATUSES,
+        "gas_level": [70, "70.5", "x", None],
+    }
     payloads = [
         json.dumps({name: draw.choice(values) for name, values in message.items() if draw.random() < 0.7})
         for _ in range(80)
@@ -80,7 +85,14 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "worker_location": rows(
             "ping_id",
             450,
-            {**moment, "worker_id": _WORKERS, "worker_name": ['Jo "J", Å', None], **position, **_BADGE, "received_at": _TIMES},
+            {
+                **moment,
+                "worker_id": _WORKERS,
+                "worker_name": ['Jo "J", Å', None],
+                **position,
+                **_BADGE,
+                "received_at": _TIMES,
+            },
         ),
         "maintenance_logs": rows(
             "log_id",
@@ -110,7 +122,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             "incident_id",
             120,
             {
-                "ts": [None, *_TIMES, *(time + timedelta(seconds=90) for time in _TIMES), _MIDNIGHT - timedelta(days=9)],
+                "ts": [
+                    None, *_TIMES, *(time + timedelta(seconds=90) for time in _TIMES), _MIDNIGHT - timedelta(days=9)
+                ],
                 "zone_id": _ZONE_VALUES,
                 "severity": ["Low", "High", "Critical", None],
                 "action_taken": ['Said "stop",\r\nthen left', None],

@@ -68,7 +68,9 @@ def test_report_keeps_every_complete_row_and_flags_the_strangest_six_percent(pub
 def test_report_files_list_the_strangest_rows_first(spark, published):
     folder, report = published
     parts = files.matching_names(spark, f"{folder}/anomaly_report.csv/part-*")
-    scores = [row["anomaly_score"] for part in parts for row in records(read_report(spark, folder, "anomaly_report", part))]
+    scores = [
+        row["anomaly_score"] for part in parts for row in records(read_report(spark, folder, "anomaly_report", part))
+    ]
     assert scores == sorted(row["anomaly_score"] for row in records(report))
 
 
@@ -112,7 +114,8 @@ def test_estimated_thresholds_are_within_their_rank_error(dataset):
 def test_critical_rows_are_flagged_more_often_than_low_ones(spark, medium):
     overlap = anomaly_queries.anomaly_rule_overlap(spark, medium.folder)
     counts = """WITH records AS @complete_rows
-                SELECT zone_id, risk_level, count(*) AS row_count FROM @assessed_records WHERE zone_id IS NOT NULL GROUP BY ALL"""
+                SELECT zone_id, risk_level, count(*) AS row_count
+                FROM @assessed_records WHERE zone_id IS NOT NULL GROUP BY ALL"""
     assert_matches_sql(overlap.select("zone_id", "risk_level", "row_count"), medium.folder, sql.expand(counts))
     rows, flagged = Counter(), Counter()
     for row in records(overlap):
@@ -143,7 +146,8 @@ def test_estimated_zone_quantiles_are_within_their_rank_error(spark, request, pl
 def test_estimated_headcounts_are_close_to_the_exact_ones(spark, request, plant):
     folder = request.getfixturevalue(plant).folder
     statement = """
-        SELECT ['zone_day', 'zone', NULL, 'plant'][grouping(zone_id, day) + 1], coalesce(zone_id, 'All'), coalesce(day, 'All'),
+        SELECT ['zone_day', 'zone', NULL, 'plant'][grouping(zone_id, day) + 1],
+               coalesce(zone_id, 'All'), coalesce(day, 'All'),
                count(*), count(DISTINCT worker_id)
         FROM (SELECT *, ts::DATE::VARCHAR AS day FROM worker_location)
         WHERE day IS NOT NULL AND zone_id IS NOT NULL AND worker_id IS NOT NULL

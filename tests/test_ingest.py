@@ -42,7 +42,9 @@ LINES = {
         *(line(time=text) for text in (f" {TIME}", f"{TIME}.", f"{TIME}.1234567", f"{TIME}Z", f"{TIME}\n")),
         line(time="soon", number="ERR"),
     ],
-    "bad_number": [line(number=text) for text in (" 1", "1 ", "nan", "Infinity", "1d", "0x10", "3.2.1", "1e", ".", "١")],
+    "bad_number": [
+        line(number=text) for text in (" 1", "1 ", "nan", "Infinity", "1d", "0x10", "3.2.1", "1e", ".", "١")
+    ],
 }
 
 ACCEPTED_PAYLOADS = {
@@ -64,7 +66,9 @@ REJECTED_PAYLOADS = [
 
 
 def logger_lines(spark, texts):
-    return frame(spark, "sensor_file_lines", [(place, "logger.csv", place + 1, text) for place, text in enumerate(texts)])
+    return frame(
+        spark, "sensor_file_lines", [(place, "logger.csv", place + 1, text) for place, text in enumerate(texts)]
+    )
 
 
 @pytest.mark.parametrize("status", LINES)
@@ -139,7 +143,8 @@ def test_empty_tables_survive_the_round_trip(empty, workspace, tmp_path):
 
 
 def test_plain_export_gets_ids_only_on_request(spark, tmp_path):
-    text = "zone_id,timestamp,incident_type,severity,action_taken\r\n" + "Zone-A,2025-05-10 08:00:00,Leak,High,Vented\r\n" * 2
+    header = "zone_id,timestamp,incident_type,severity,action_taken\r\n"
+    text = header + "Zone-A,2025-05-10 08:00:00,Leak,High,Vented\r\n" * 2
     (tmp_path / "incident_logs.csv").write_bytes(text.encode())
     with pytest.raises(SchemaError, match="incident_id"):
         read_source_csv(spark, str(tmp_path), "incident_logs")
@@ -170,7 +175,10 @@ def test_quality_report_equals_a_count_row_by_row(odd, workspace):
     def after(first, second, margin=timedelta(0)):
         return lambda row: None not in (row[first], row[second]) and row[first] - row[second] > margin
 
-    zone = {"missing_zone": lambda row: row["zone_id"] is None, "unknown_zone": lambda row: row["zone_id"] not in {*listed, None}}
+    zone = {
+        "missing_zone": lambda row: row["zone_id"] is None,
+        "unknown_zone": lambda row: row["zone_id"] not in {*listed, None},
+    }
     time = {"missing_time": lambda row: row["ts"] is None}
     feed = zone | time | {"late": after("received_at", "ts", timedelta(minutes=10))}
     checks = {

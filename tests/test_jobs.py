@@ -68,17 +68,20 @@ def test_stopped_batch_run_resumes_without_redoing_finished_stages(odd, workspac
         ("daily_safety_alerts", 4, size("daily_safety_alerts")),
     ]
     assert_same_rows(run.run(), expected)
-    assert dataset_table(workspace).latest()["version"] == workspace.release(reports.RISK_MODEL).latest()["version"] == 1
+    early_outputs = dataset_table(workspace), workspace.release(reports.RISK_MODEL)
+    assert [output.latest()["version"] for output in early_outputs] == [1, 1]
 
     assert_same_rows(run.run(), expected)
-    assert dataset_table(workspace).latest()["version"] == workspace.release(reports.RISK_MODEL).latest()["version"] == 2
+    assert [output.latest()["version"] for output in early_outputs] == [2, 2]
 
 
 def test_report_files_hold_the_summary_and_the_alerts(odd, workspace):
     reports.publish_safety_report(build_dataset(odd, workspace), workspace, MORNING)
     for name in ("daily_summary", "daily_safety_alerts"):
         # CSV has one way to write nothing, so empty text comes back as null.
-        expected = [tuple(None if cell == "" else cell for cell in row) for row in sql_rows(odd.folder, sql.statement(name))]
+        expected = [
+            tuple(None if cell == "" else cell for cell in row) for row in sql_rows(odd.folder, sql.statement(name))
+        ]
         assert tuples(reports.published_report(workspace, name)) == sorted(expected)
     printed = odd.spark.read.parquet(f"{workspace.release(reports.SAFETY_REPORT).folder()}/printed_alerts")
     assert_matches_sql(printed, odd.folder, sql.statement("alert_print_lines"))
@@ -93,7 +96,9 @@ def test_alert_file_keeps_its_header_when_empty(empty, workspace):
 def test_preview_reads_on_through_a_reports_files_in_order(spark, workspace):
     with workspace.release(reports.ANOMALIES).publish() as folder:
         reports.write_report(spark.range(0, 80, 1, 10), folder, "anomaly_report")
-    preview = [(report, place, json.loads(row)["id"]) for report, place, row in tuples(reports.preview_reports(workspace))]
+    preview = [
+        (report, place, json.loads(row)["id"]) for report, place, row in tuples(reports.preview_reports(workspace))
+    ]
     assert_same_rows(preview, [("anomaly_report", number + 1, number) for number in range(30)])
 
 
@@ -105,7 +110,9 @@ def test_previous_views_stay_readable_when_a_refresh_fails(odd, workspace, monke
     for name in set(views) - {"zone_list"}:
         assert_matches_sql(dashboard.read_view(workspace, name), odd.folder, sql.statement(name))
     zones = sorted({row["zone_id"] for row in odd_tables()["sensor_data"]} - {None})
-    assert_same_rows(dashboard.read_view(workspace, "zone_list"), [(zone, place + 1) for place, zone in enumerate(zones)])
+    assert_same_rows(
+        dashboard.read_view(workspace, "zone_list"), [(zone, place + 1) for place, zone in enumerate(zones)]
+    )
 
 
 def test_backfill_resumes_and_redoes_a_single_day(odd, workspace, monkeypatch):
@@ -131,7 +138,11 @@ def test_late_ping_replaces_the_unknown_row_and_early_ping_waits(spark, empty, w
         current.merge(
             name,
             frame(spark, "sensor_data", [{"reading_id": reading_id, "ts": at(reading_id * 2000), "zone_id": "A"}]),
-            frame(spark, "worker_location", [{"ping_id": ping_id, "ts": at(ping_id * 2000), "zone_id": "A", "worker_id": "W"}]),
+            frame(
+                spark,
+                "worker_location",
+                [{"ping_id": ping_id, "ts": at(ping_id * 2000), "zone_id": "A", "worker_id": "W"}],
+            ),
         )
         return current.read().select("reading_id", "ping_id", "worker_id")
 
@@ -173,7 +184,9 @@ def test_machine_register_is_the_same_in_any_order(spark, odd, workspace):
     for entries in [*batches, batches[0]]:
         register.merge(entries)
     assert_matches_sql(register.read(), odd.folder, sql.statement("machine_register_upsert"))
-    assert_matches_sql(register.quarantine.read(), odd.folder, "SELECT DISTINCT * FROM maintenance_logs WHERE machine_id IS NULL")
+    assert_matches_sql(
+        register.quarantine.read(), odd.folder, "SELECT DISTINCT * FROM maintenance_logs WHERE machine_id IS NULL"
+    )
 
 
 def test_geofence_holds_at_the_pole_and_across_the_date_line(spark, tmp_path):

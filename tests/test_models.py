@@ -103,7 +103,9 @@ def test_saved_encoding_gives_an_unseen_category_no_slot(spark, odd_experiment,
     for zone, null_is_unknown, slots in [("Zone-A", True, 7), ("New", False, 6), (None, False, 7), (None, True, 6)]:
         rows = odd_experiment.examples.where("split = 'train'").withColumn("zone_id", F.lit(zone).cast("string"))
         encoded = encoding.with_vector(encoding.with_slots(encoding.encode(rows, null_is_unknown)))
-        for row in records(encoded.select("scaled", "slots", "slot_count", vector_to_array("features").alias("vector"))):
+        for row in records(
+            encoded.select("scaled", "slots", "slot_count", vector_to_array("features").alias("vector"))
+        ):
             assert len(row["slots"]) == slots
             assert row["vector"] == row["scaled"] + [float(slot in row["slots"]) for slot in range(row["slot_count"])]
 
@@ -111,13 +113,17 @@ def test_saved_encoding_gives_an_unseen_category_no_slot(spark, odd_experiment,
 def test_encoding_is_learned_from_training_rows_only(odd_experiment):
     train = records(odd_experiment.examples.where("split = 'train'"))
     assert odd_experiment.encoding.label_counts == Counter(row["risk_label"] for row in train)
-    assert odd_experiment.encoding.scaling.means["gas_level"] == pytest.approx(np.mean([row["gas_level"] for row in train]))
+    assert odd_experiment.encoding.scaling.means["gas_level"] == pytest.approx(
+        np.mean([row["gas_level"] for row in train])
+    )
 
 
 def test_logistic_model_reaches_the_minimum_that_newtons_method_finds(odd_experiment):
     encoding, train = odd_experiment.encoding, odd_experiment.examples.where("split = 'train'")
     model = odd_experiment.train(LogisticModel).models[0]
-    rows = tuples(encoding.with_vector(encoding.encode(train)).select(vector_to_array("features"), encoding.label_index()))
+    rows = tuples(
+        encoding.with_vector(encoding.encode(train)).select(vector_to_array("features"), encoding.label_index())
+    )
     inputs = np.array([[*vector, 1.0] for vector, _ in rows])
     truth = np.eye(len(encoding.labels))[[label for _, label in rows]]
     weights = truth @ (len(rows) / (truth.shape[1] * truth.sum(axis=0)))
@@ -210,7 +216,9 @@ def test_incident_model_ranks_later_incidents_high_and_never_sees_them(spark, me
     pairs = tuples(scored.select("had_incident", "incident_probability"))
     with_incident, without = (np.array([chance for had, chance in pairs if had == wanted]) for wanted in (True, False))
     assert (with_incident[:, None] > without).mean() >= 0.68
-    assert files.read_json(spark, f"{workspace.release('incident_model').folder()}/classifier.json")["cut_off"] == str(cut_off)
+    assert files.read_json(spark, f"{workspace.release('incident_model').folder()}/classifier.json")["cut_off"] == str(
+        cut_off
+    )
 
     blind = training.train_on_incidents(dataset, incidents.where(f"ts < TIMESTAMP_NTZ '{cut_off}'"), cut_off, workspace)
     assert_same_rows(blind.drop("had_incident"), scored.drop("had_incident"))

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from datetime import timedelta
 from itertools import groupby
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,7 +45,9 @@ def test_exact_quantile_on_awkward_distributions(spark, draw, monkeypatch, share
         "extremes": [-1.7e308, 0.0, 5e-324, 1.0, 1.7e308],
         "infinite": [-math.inf, 1.0, 2.0, math.inf, math.inf],
     }
-    values = frame(spark, {"key": "string", "value": "double"}, [(key, v) for key, group in groups.items() for v in group])
+    values = frame(
+        spark, {"key": "string", "value": "double"}, [(key, v) for key, group in groups.items() for v in group]
+    )
     found = dict(tuples(ranks.exact_quantiles(values, ["key"], ["value"], share, expected=(0.0, 10.0))))
     for key, group in groups.items():
         position = share * (len(group) - 1)
@@ -52,23 +55,60 @@ def test_exact_quantile_on_awkward_distributions(spark, draw, monkeypatch, share
         assert found[key] == (lower if lower == upper else lower * (1 - position % 1) + upper * (position % 1))
 
 
+def test_searches_that_end_in_different_passes_all_keep_their_answers(spark, draw):
+    rows = [(key, 5.0, draw.random() * spread, None) for key, spread in enumerate([0, 1e-9, 1e9]) for _ in range(30)]
+    values = frame(spark, {"key": "int", "fixed": "double", "varied": "double", "absent": "double"}, rows)
+    found = ranks.exact_quantiles(values, ["key"], ["fixed", "varied", "absent"], 0.5, expected=(0.0, 10.0))
+    expected = [(key, 5.0, median(row[2] for row in rows if row[0] == key), None) for key in range(3)]
+    assert sorted(tuples(found)) == expected
+
+
 def test_exact_quantile_without_keys_or_rows(spark):
     values = spark.range(100_001).selectExpr("double(id) AS value")
     assert tuples(ranks.exact_quantiles(values, [], ["value"], 0.25, expected=(0.0, 1.0))) == [(25_000.0,)]
     assert tuples(ranks.exact_quantiles(values.limit(0), [], ["value"], 0.25, expected=(0.0, 1.0))) == [(None,)]
 
 
-@pytest.mark.parametrize("hot_rows", [5, joins.HOT_KEY_ROWS])
-@pytest.mark.parametrize("distinct", [False, True])
-def test_left_join_is_the_same_with_and_without_hot_keys(spark, draw, monkeypatch, hot_rows, distinct):
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_rows)
+@pytest.mark.parametrize("rows_per_salt, hot_keys", [(4, 100), (4, 1), (joins.ROWS_PER_SALT, 100)])
+def test_joins_are_the_same_with_and_without_salts(spark, draw, monkeypatch, rows_per_salt, hot_keys):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", rows_per_salt)
+    monkeypatch.setattr(joins, "MOST_HOT_KEYS", hot_keys)
     left = [(draw.choice([1, 2, 2, 2, None, draw.randrange(40)]), draw.randrange(9)) for _ in range(90)]
     right = [(draw.choice([1, 1, 1, 99, None, draw.randrange(40)]), draw.randrange(9)) for _ in range(90)]
-    expected = [
-        (key, a, b) for key, a in left for b in [b for other, b in right if key is not None and key == other] or [None]
-    ]
+    partners = {key: [b for other, b in right if other == key] for key, _ in right if key is not None}
+    expected = [(key, a, b) for key, a in left for b in partners.get(key, [None])]
+
     sides = frame(spark, {"key": "int", "a": "int"}, left), frame(spark, {"key": "int", "b": "int"}, right)
-    assert_same_rows(joins.JoinKeys.sample(*sides, ["key"]).left_join(*sides, distinct), set(expected) if distinct else expected)
+    salted = joins.SaltedJoin.sample(["key"], *sides)
+    assert_same_rows(salted.join(*sides), expected)
+    assert_same_rows(salted.join(*sides, "inner"), [row for row in expected if row[2] is not None])
+    assert_same_rows(salted.distinct_join(*sides), set(expected))
+    counted = tuples(salted.counted_join(*sides))
+    assert_same_rows([row[:3] for row in counted for _ in range(row[3])], expected)
+
+
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+def test_identical_copies_are_spread_over_many_tasks(spark, hot_side):
+    repeated = spark.range(0, 1_200_000, 1, 24).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    unique = spark.range(1_200_000).selectExpr("id AS key")
+    sides = (repeated, unique) if hot_side == "left" else (unique, repeated)
+    plain_shuffle = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, plain_shuffle | {"spark.sql.shuffle.partitions": "40"}):
+        joined = joins.SaltedJoin.sample(["key"], *sides).join(*sides)
+        sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) < 400_000 / 3
+
+
+def test_totals_of_a_key_that_is_hot_on_both_sides_need_no_pairs(spark):
+    side = spark.range(1_000_000).selectExpr("0 AS key")
+    joined = joins.SaltedJoin.sample(["key"], side, side).counted_join(side, side)
+    assert tuples(joined) == [(0, 10**12)]
+
+
+@pytest.mark.parametrize("limit, kept", [(10, 10), (9, 100)])
+def test_prefilter_applies_only_if_the_keys_can_be_broadcast(spark, monkeypatch, limit, kept):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", limit)
+    assert lookups.prefilter(spark.range(100), spark.range(10), ["id"]).count() == kept
 
 
 @pytest.mark.parametrize("limit", ["BROADCAST_ROWS", "BROADCAST_BYTES"])
@@ -91,7 +131,9 @@ def test_top_per_key_cuts_groups_before_the_shuffle(spark, capsys):
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_number_rows_across_many_tasks(spark, draw, many_tasks, keys):
     rows = [(draw.choice("aaaabc"), value) for value in draw.sample(range(5000), 800)]
-    numbered = ordering.number_rows(frame(spark, {"key": "string", "value": "int"}, rows), [F.desc("value")], "no", keys)
+    numbered = ordering.number_rows(
+        frame(spark, {"key": "string", "value": "int"}, rows), [F.desc("value")], "no", keys
+    )
     expected = [
         (key, value, sum(other >= value and (not keys or other_key == key) for other_key, other in rows))
         for key, value in rows
@@ -102,13 +144,17 @@ def test_number_rows_across_many_tasks(spark, draw, many_tasks, keys):
 def test_number_copies_spreads_a_much_repeated_row(spark, monkeypatch):
     monkeypatch.setattr(ordering, "COPIES_PER_TASK", 10)
     copies = Counter({"once": 1, None: 10, "eleven": 11, "hot": 300})
-    numbered = ordering.number_copies(frame(spark, {"text": "string"}, [(text,) for text in copies.elements()]))
+    rows = frame(spark, {"text": "string"}, [(text,) for text in copies.elements()])
+    numbered = ordering.number_copies(ordering.count_copies(rows))
     assert_same_rows(numbered, [(text, number + 1) for text, count in copies.items() for number in range(count)])
 
 
 def random_moments(draw, count):
     return [
-        (draw.choice(["a", "a", "b", None]), draw.choice([None, *[at(draw.randrange(400) / 4, draw.randrange(-1, 2))] * 9]))
+        (
+            draw.choice(["a", "a", "b", None]),
+            draw.choice([None, *[at(draw.randrange(400) / 4, draw.randrange(-1, 2))] * 9]),
+        )
         for _ in range(count)
     ]
 
@@ -120,9 +166,17 @@ MOMENT = {"key": "string", "ts": "timestamp_ntz"}
 def test_latest_event(spark, draw, many_tasks, event_count):
     events = [(*moment, draw.randrange(10_000)) for moment in random_moments(draw, event_count)]
     moments = [*random_moments(draw, 200), ("a", at(100_000)), ("a", at(-5)), ("c", at(0))]
-    found = timeline.latest_event(frame(spark, MOMENT | {"id": "bigint"}, events), frame(spark, MOMENT, moments), "key", "id")
+    found = timeline.latest_event(
+        frame(spark, MOMENT | {"id": "bigint"}, events), frame(spark, MOMENT, moments), "key", "id"
+    )
     expected = [
-        (key, ts, *max(((time, n) for other, time, n in events if other == key and time and time <= ts), default=(None, None)))
+        (
+            key,
+            ts,
+            *max(
+                ((time, n) for other, time, n in events if other == key and time and time <= ts), default=(None, None)
+            ),
+        )
         for key, ts in set(moments)
         if key and ts
     ]
@@ -161,16 +215,24 @@ def test_least_covering(spark, draw, monkeypatch, list_length):
     monkeypatch.setattr(intervals, "LIST_LENGTH", list_length)
     edges = [0, intervals.LAST_POSITION, *(16**power + shift for power in range(1, 15) for shift in (-1, 0, 1))]
     positions = [*edges, *draw.sample(range(5000), 60)]
-    spans = [(draw.choice(["a", "a", "a", "b", None]), *draw.choices(positions, k=2), draw.randrange(500)) for _ in range(90)]
+    spans = [
+        (draw.choice(["a", "a", "a", "b", None]), *draw.choices(positions, k=2), draw.randrange(500)) for _ in range(90)
+    ]
     spans += [("whole", 0, intervals.LAST_POSITION, 1), *(("dots", edge, edge, edge % 97) for edge in edges)]
     points = [(key, position) for key in ("a", "b", "c", "whole", "dots", None) for position in set(positions)]
     found = intervals.least_covering(
         frame(spark, {"key": "string", "position": "bigint"}, points),
         frame(spark, {"key": "string", "first": "bigint", "last": "bigint", "value": "int"}, spans),
-        ["key"],
+        joins.SaltedJoin(["key"]),
     )
     expected = [
-        (key, place, min((v for other, first, last, v in spans if key and other == key and first <= place <= last), default=None))
+        (
+            key,
+            place,
+            min(
+                (v for other, first, last, v in spans if key and other == key and first <= place <= last), default=None
+            ),
+        )
         for key, place in points
     ]
     assert_same_rows(found, expected)

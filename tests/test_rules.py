@@ -69,7 +69,9 @@ def test_score_and_reasons(spark, changes, score, reasons):
 def test_worst_case_is_capped_and_gives_every_reason_and_action(spark):
     statuses = {"ppe_status": "No Mask", "risk_zone": "High-Risk", "entry_status": "Restricted"}
     measures = {name: 200.0 for name, kind in COLUMNS.items() if kind == "double"}
-    result = assess_one(spark, zone_id="Zone-A", permit_status=None, maintenance_status="Overdue", **statuses, **measures)
+    result = assess_one(
+        spark, zone_id="Zone-A", permit_status=None, maintenance_status="Overdue", **statuses, **measures
+    )
     assert (result["risk_score"], result["medium_issues"]) == (100, 8)
     assert (len(result["reasons"]), len(set(result["actions"]))) == (15, 11)
 

@@ -87,9 +87,12 @@ def test_each_reading_lands_once_even_if_a_batch_is_replayed(plant, monkeypatch)
     job = run_in_parts(plant, "land-readings", close=True, sensor_data=rows[100:])
 
     placed = "ts IS NOT NULL AND zone_id IS NOT NULL"
-    landed = f"SELECT DISTINCT reading_id, ts::DATE AS reading_date, * EXCLUDE (reading_id) FROM @readings_without_nan WHERE {placed}"
+    landed = f"""SELECT DISTINCT reading_id, ts::DATE AS reading_date, * EXCLUDE (reading_id)
+                 FROM @readings_without_nan WHERE {placed}"""
     assert_matches_sql(job.read("readings"), plant.sources.folder, sql.expand(landed))
-    assert_matches_sql(job.read("quarantine"), plant.sources.folder, f"SELECT DISTINCT * FROM sensor_data WHERE NOT ({placed})")
+    assert_matches_sql(
+        job.read("quarantine"), plant.sources.folder, f"SELECT DISTINCT * FROM sensor_data WHERE NOT ({placed})"
+    )
 
 
 def test_gaps_are_filled_from_the_medians_that_the_job_started_with(plant):
@@ -123,14 +126,17 @@ def test_live_anomaly_scores_equal_the_saved_forests(spark, plant):
     forest = IsolationForest.load(spark, plant.workspace.release(LIVE_DETECTOR).folder())
     complete = having_numbers(plant.sources.read("sensor_data"), *MEASURES).distinct()
     columns = ("reading_id", "anomaly_score", "is_anomaly")
-    assert_same_rows(job.read("scores").select(*columns), forest.with_verdict(forest.with_raw_score(complete)).select(*columns))
+    assert_same_rows(
+        job.read("scores").select(*columns), forest.with_verdict(forest.with_raw_score(complete)).select(*columns)
+    )
 
 
 def test_redelivered_messages_raise_no_second_alert(plant):
     job = run_in_parts(plant, "message-alerts", gateway_messages=odd_tables()["gateway_messages"] * 2)
     alerts = """SELECT message_id, received_at, zone_id, risk_score, risk_level, reasons, actions
                 FROM @assessed_messages WHERE accepted AND risk_level IN ('High', 'Critical')"""
-    rejected = "SELECT DISTINCT * FROM gateway_messages WHERE message_id IN (SELECT message_id FROM @assessed_messages WHERE NOT accepted)"
+    rejected = """SELECT DISTINCT * FROM gateway_messages
+                  WHERE message_id IN (SELECT message_id FROM @assessed_messages WHERE NOT accepted)"""
     assert_matches_sql(job.read("alerts"), plant.sources.folder, sql.expand(alerts))
     assert_matches_sql(job.read("quarantine"), plant.sources.folder, sql.expand(rejected))
 
@@ -148,7 +154,9 @@ def test_feeds_are_matched_by_time_and_zone(plant):
         for ping in present[row["ts"], row["zone_id"]] or [(None, None)]
     }
     assert_same_rows(job.read("matches").select("reading_id", "ts", "ping_id", "ppe_status"), expected)
-    assert_same_rows(job.read("readings_set_aside").select("reading_id"), ids(row for row in readings if not is_on_time(row)))
+    assert_same_rows(
+        job.read("readings_set_aside").select("reading_id"), ids(row for row in readings if not is_on_time(row))
+    )
     assert_same_rows(job.read("pings_set_aside").select("ping_id"), ids(row for row in pings if not is_on_time(row)))
 
 
@@ -156,7 +164,9 @@ def test_live_alerts_equal_the_batch_alerts_of_the_on_time_rows(spark, plant):
     feeds = {table: in_arrival_order(odd_tables()[table]) for table in ("sensor_data", "worker_location")}
     job = run_in_parts(plant, "compound-alerts", close=True, **feeds)
     on_time = [frame(spark, table, filter(is_on_time, rows)) for table, rows in feeds.items()]
-    assert_same_rows(job.read("alerts"), explained_alerts(SafetyDataset.of(plant.sources).join(*on_time, distinct=True)))
+    assert_same_rows(
+        job.read("alerts"), explained_alerts(SafetyDataset.of(plant.sources).join(*on_time, distinct=True))
+    )
 
 
 def test_live_predictions_equal_the_batch_predictions(plant):
@@ -170,15 +180,23 @@ def test_live_predictions_equal_the_batch_predictions(plant):
 
 def test_each_permit_violation_is_reported_once(plant):
     job = run_in_parts(plant, "permit-check", close=True, worker_location=odd_tables()["worker_location"])
-    checked = with_permit(plant.sources.read("worker_location").distinct(), newest_permits(plant.sources.read("work_permits")))
+    checked = with_permit(
+        plant.sources.read("worker_location").distinct(), newest_permits(plant.sources.read("work_permits"))
+    )
     columns = ("ping_id", "permit_id", "permit_status")
-    assert_same_rows(job.read("violations").select(*columns), checked.where("permit_status != 'Valid'").select(*columns))
+    assert_same_rows(
+        job.read("violations").select(*columns), checked.where("permit_status != 'Valid'").select(*columns)
+    )
 
 
 def test_older_pings_overwrite_no_position(plant):
     pings = odd_tables()["worker_location"]
     job = run_in_parts(plant, "positions", close=True, worker_location=pings)
-    placed = sorted((ping["ts"], ping["ping_id"], ping["worker_id"]) for ping in pings if ping["ts"] and ping["worker_id"] is not None)
+    placed = sorted(
+        (ping["ts"], ping["ping_id"], ping["worker_id"])
+        for ping in pings
+        if ping["ts"] and ping["worker_id"] is not None
+    )
     newest = {worker: ping_id for _, ping_id, worker in placed}
     assert_same_rows(position_register(job).read().select("worker_id", "ping_id"), newest.items())
 
@@ -206,14 +224,22 @@ def test_notifications_keep_their_pause_however_the_feed_is_cut(plant, parts):
         is_due = ping["ts"] - last.get(worker, datetime.min) >= timedelta(minutes=30)
         if worker and is_due and (restricted or ping["ppe_status"] not in ("OK", None)):
             last[worker] = ping["ts"]
-            expected.append((ping["ping_id"], worker, ping["ts"], ping["zone_id"], "restricted_entry" if restricted else "ppe"))
+            expected.append(
+                (ping["ping_id"], worker, ping["ts"], ping["zone_id"], "restricted_entry" if restricted else "ppe")
+            )
     assert_same_rows(job.read("outbox"), expected)
     assert_same_rows(job.read("set_aside").select("ping_id"), ids(ping for ping in pings if not is_on_time(ping)))
 
 
 def test_running_job_releases_a_notification_on_a_heartbeat_and_carries_on(spark, plant):
     def violation(minute):
-        return {"ping_id": minute, "ts": at(minute), "worker_id": "W", "ppe_status": "No Mask", "received_at": at(minute)}
+        return {
+            "ping_id": minute,
+            "ts": at(minute),
+            "worker_id": "W",
+            "ppe_status": "No Mask",
+            "received_at": at(minute),
+        }
 
     def outbox_at(minute):
         send_heartbeat(spark, f"{plant.feeds}/worker_location", "worker_location", at(minute))

@@ -24,6 +24,28 @@ def test_replacing_partitions_leaves_the_others_and_can_empty_one(spark, workspa
     assert_same_rows(before, [(1, MONDAY), (2, TUESDAY), (3, None)])
 
 
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_many_appends_are_gathered_without_changing_the_rows(spark, workspace, monkeypatch, partition_by):
+    monkeypatch.setattr("hazardline.sources.workspace.APPENDS_TO_GATHER", 3)
+    table = workspace.table("dated", partition_by)
+    rows = [(number, MONDAY if number else None) for number in range(7)]
+    for row in rows:
+        table.append(frame(spark, DATED, [row]))
+    assert_same_rows(table.read(), rows)
+    assert len(table.latest()["folders"]) == 3
+
+
+def test_superseded_folders_are_listed_but_not_those_in_use_or_being_written(spark, workspace):
+    release = workspace.release("report")
+    folders = []
+    for _ in range(3):
+        with release.publish() as folder:
+            spark.range(1).write.parquet(folder)
+            assert not folders or release.superseded() == folders[:-1]
+        folders.append(folder)
+    assert release.superseded() == folders[:2]
+
+
 def test_failed_write_changes_nothing(spark, workspace):
     table = workspace.table("numbers").replace(spark.range(2), note="first")
     with pytest.raises(PySparkException):
@@ -47,7 +69,13 @@ def test_reading_an_unpublished_output_fails_clearly(workspace):
 @pytest.mark.parametrize("partition_by", [None, "day"])
 def test_append_new_stores_each_id_once(spark, workspace, partition_by):
     table = workspace.table("dated", partition_by)
-    first, second = [(1, MONDAY), (1, MONDAY), (5, None)], [(1, MONDAY), (2, TUESDAY), (2, TUESDAY), (5, None), (0, None)]
+    first, second = [(1, MONDAY), (1, MONDAY), (5, None)], [
+        (1, MONDAY),
+        (2, TUESDAY),
+        (2, TUESDAY),
+        (5, None),
+        (0, None),
+    ]
     for batch in ([], first, second, second, []):
         append_new(table, frame(spark, DATED, batch), "id")
     assert_same_rows(table.read(), {*first, *second})
@@ -57,7 +85,9 @@ def test_register_rewrites_only_the_buckets_that_a_batch_touches(spark, workspac
     register = Register(workspace, "register", "id", [F.desc("version")], buckets=8)
     register.merge(spark.range(100).selectExpr("id", "1 AS version"))
     before = set(register.table.read().inputFiles())
-    Register(workspace, "register", "id", [F.desc("version")], buckets=3).merge(spark.sql("SELECT 7L AS id, 2 AS version"))
+    Register(workspace, "register", "id", [F.desc("version")], buckets=3).merge(
+        spark.sql("SELECT 7L AS id, 2 AS version")
+    )
     assert len(before - set(register.table.read().inputFiles())) == 1
     assert_same_rows(register.read(), [(key, 2 if key == 7 else 1) for key in range(100)])
 
