@@ -15,6 +15,7 @@ from hazardline.plans.dashboard import refresh_dashboard
 from hazardline.plans.dataset import CurrentDataset
 from hazardline.plans.registers import MachineRegister, PermitRegister
 from hazardline.session import open_session
+from hazardline.sources.csv_files import write_csv
 from hazardline.sources.tables import Sources
 from hazardline.sources.workspace import Workspace
 from hazardline.streaming.feeds import send_heartbeat
@@ -118,7 +119,13 @@ def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Run a ready-made query and show or store its result."""
     result = queries.by_name()[options.name](spark, options.sources)
-    return result.write.parquet(options.output) if options.output else result
+    if not options.output:
+        return result
+    if options.csv:
+        write_csv(result, options.output)
+    else:
+        result.write.parquet(options.output)
+    return None
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -166,4 +173,5 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "sources")
     query.add_argument("name", choices=sorted(queries.by_name()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="a new folder for the result, as Parquet")
+    query.add_argument("--csv", action="store_true", help="write CSV instead; lists are joined by semicolons")
     return parser

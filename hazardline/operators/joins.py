@@ -83,7 +83,7 @@ class SaltedJoin:
         if self.hot is None:
             return self.join(left, right).selectExpr("*", "1L AS copies")
         joined = self.join(count_copies(left), count_copies(right).withColumnRenamed("copies", "_partners"))
-        return joined.withColumn("copies", F.expr("copies * coalesce(_partners, 1)")).drop("_partners")
+        return joined.selectExpr("* EXCEPT (copies, _partners)", "copies * coalesce(_partners, 1) AS copies")
 
     def _salted(self, rows: DataFrame, own: str, other: str) -> DataFrame:
         # The partition tells identical copies apart. Unlike a row's place in it, it is the same if a task is rerun.

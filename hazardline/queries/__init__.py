@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 # The moments that the queries report on. They are parameters and never the clock, so results can be reproduced.
 AS_OF = datetime(2025, 6, 1)
 REPORT_TIME = datetime(2025, 6, 1, 6)
-INCIDENT_CUT_OFF = datetime(2025, 5, 25)
+LAST_WEEK_START = datetime(2025, 5, 25)
 
 # A backlog of arriving rows is merged in this many batches.
 BACKLOG_BATCHES = 3

@@ -48,6 +48,11 @@ def compound_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.DASHBOARD_ALERTS.of(dataset.rows_of(newest, alerts.LIST_INPUTS))
 
 
+def zone_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The zones that can be chosen on the trend and prediction pages, by name."""
+    return zones.zone_list(Sources(spark, folder).read("sensor_data"))
+
+
 def zone_sensor_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The last 120 rows of every zone, for the trend charts."""
     dataset = SafetyDataset.read(spark, folder)

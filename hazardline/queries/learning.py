@@ -11,7 +11,7 @@ from hazardline.models.encoding import EXAMPLE_COLUMNS, LABEL
 from hazardline.models.splits import stable_split
 from hazardline.plans import training
 from hazardline.plans.training import Experiment
-from hazardline.queries import INCIDENT_CUT_OFF
+from hazardline.queries import LAST_WEEK_START
 from hazardline.schemas import MEASURES
 from hazardline.sources.tables import Sources
 from hazardline.sources.workspace import Workspace
@@ -72,7 +72,7 @@ def risk_prediction_batch(spark: SparkSession, folder: str) -> DataFrame:
     return training.store_predictions(sources.read("risk_requests"), classifier, workspace)
 
 
-def incident_feedback_model(spark: SparkSession, folder: str, cut_off: datetime = INCIDENT_CUT_OFF) -> DataFrame:
+def incident_feedback_model(spark: SparkSession, folder: str, cut_off: datetime = LAST_WEEK_START) -> DataFrame:
     """The chance of an incident for each row from the cut-off on, learned from the incidents before it."""
     sources = Sources(spark, folder)
     rows = SafetyDataset.of(sources).rows(training.INCIDENT_MODEL_INPUTS, distinct=True)

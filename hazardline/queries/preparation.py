@@ -1,13 +1,15 @@
 """Queries that check, clean and join the raw data."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardline.analytics import readings
+from hazardline.analytics import readings, sensors, workers
 from hazardline.analytics.dataset import SafetyDataset
 from hazardline.operators.merges import arrival_batches
 from hazardline.plans import ingest
 from hazardline.plans.dataset import CurrentDataset, build_dataset
-from hazardline.queries import BACKLOG_BATCHES
+from hazardline.queries import BACKLOG_BATCHES, LAST_WEEK_START
 from hazardline.sources.tables import Sources
 from hazardline.sources.workspace import Workspace
 
@@ -22,6 +24,21 @@ def sensor_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_sensor_lines(Sources(spark, folder).read("sensor_file_lines"), Workspace.scratch(spark))
 
 
+def sensor_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of more than an hour in which a zone sent no reading."""
+    return sensors.outages(Sources(spark, folder).read("sensor_data"))
+
+
+def sensor_drift(spark: SparkSession, folder: str, cut_off: datetime = LAST_WEEK_START) -> DataFrame:
+    """How far each zone's measures have moved in the last week, as a sign that models need retraining."""
+    return sensors.drift(Sources(spark, folder).read("sensor_data"), cut_off)
+
+
+def zone_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's exact median of every measure: the values that fill its gaps."""
+    return readings.zone_medians(Sources(spark, folder).read("sensor_data"))
+
+
 def sensor_median_impute(spark: SparkSession, folder: str) -> DataFrame:
     """All readings, with missing measures filled by their zone's exact median."""
     raw = Sources(spark, folder).read("sensor_data")
@@ -33,6 +50,11 @@ def clamp_readings(spark: SparkSession, folder: str) -> DataFrame:
     return readings.clamp_measures(Sources(spark, folder).read("sensor_data"))
 
 
+def clean_worker_pings(spark: SparkSession, folder: str) -> DataFrame:
+    """All pings, with unreported statuses filled by their defaults."""
+    return workers.clean_pings(Sources(spark, folder).read("worker_location"))
+
+
 def approx_zone_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of each zone's median and upper percentiles, for setting limits."""
     return readings.estimate_zone_quantiles(Sources(spark, folder).read("sensor_data"))

@@ -24,8 +24,13 @@ _ALIASES = {"timestamp": "ts"}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write a new folder of CSV files, each with a header, even if there are no rows. File order is row order."""
-    rows.write.options(**_WRITING).csv(folder)
+    """Write a new folder of CSV files, each with a header, even if there are no rows.
+
+    File order is row order. A list becomes one cell, its items joined by semicolons.
+    """
+    lists = {name: F.col(name).cast("array<string>") for name, kind in rows.dtypes if kind.startswith("array")}
+    flat = rows.withColumns({name: F.array_join(items, "; ") for name, items in lists.items()})
+    flat.write.options(**_WRITING).csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
