@@ -31,19 +31,15 @@ _FEWEST_TASK_ROWS = 30_000
 _MOST_TASK_ROWS = 1_000_000
 
 _SPLIT_CANDIDATES = 64
+_WIDEST_ONE_HOT = 8
 
 
 @dataclass(frozen=True)
 class Classifier(ABC):
-    """A trained classifier. With a single training label there is nothing to learn, and ``models`` is empty.
-
-    Trees get a column with more categories than ``widest_one_hot`` as one code. A split can then part the
-    categories into any two groups instead of peeling off one, and a pass reads one value instead of dozens.
-    """
+    """A trained classifier. With a single training label there is nothing to learn, and ``models`` is empty."""
 
     name: ClassVar[str]
     model_type: ClassVar[type]
-    widest_one_hot: ClassVar[float] = math.inf
 
     encoding: FeatureEncoding
     models: list[Model]
@@ -59,7 +55,7 @@ class Classifier(ABC):
         # MLlib samples by position, so a fixed order of the rows makes training repeatable.
         tasks = cls._task_count(encoding.example_count, examples.sparkSession.sparkContext.defaultParallelism)
         arranged = examples.repartition(tasks, *examples.columns).sortWithinPartitions(*examples.columns)
-        points = cls._with_features(encoding, encoding.encode(arranged)).select(
+        points = encoding.with_vector(encoding.encode(arranged), cls._coded_columns(encoding)).select(
             "features",
             encoding.label_index(label).cast("double").alias("label"),
             encoding.balanced_weight(label).alias("weight"),
@@ -93,7 +89,7 @@ class Classifier(ABC):
             "scaled", F.expr(f"IF({complete}, scaled, array_repeat(0D, {len(NUMERIC_FEATURES)}))")
         )
         if self.models:
-            scored = self._with_probabilities(self._with_features(self.encoding, encoded))
+            scored = self._with_probabilities(self.encoding.with_vector(encoded, self._coded_columns(self.encoding)))
         else:
             scored = encoded.withColumn("probabilities", F.lit([1.0]))
         best = F.expr("int(array_position(probabilities, confidence)) - 1")
@@ -108,15 +104,17 @@ class Classifier(ABC):
         return max(min(cores, math.ceil(rows / _FEWEST_TASK_ROWS)), math.ceil(rows / _MOST_TASK_ROWS))
 
     @classmethod
-    def _with_features(cls, encoding: FeatureEncoding, encoded: DataFrame) -> DataFrame:
-        # MLlib allows no more codes than there are examples.
-        sizes = {name: len(values) for name, values in encoding.categories.items()}
-        as_codes = [name for name, size in sizes.items() if cls.widest_one_hot < size < encoding.example_count]
-        return encoding.with_vector(encoded, as_codes)
+    def _coded_columns(cls, encoding: FeatureEncoding) -> list[str]:
+        """The category columns that the models get as one code each instead of one-hot.
 
-    @staticmethod
+        A tree can then part the categories into any two groups instead of peeling off one, and a pass reads one
+        value instead of dozens. MLlib allows no more codes than there are rows to learn from.
+        """
+        return []
+
+    @classmethod
     @abstractmethod
-    def _train(points: DataFrame, encoding: FeatureEncoding) -> list[Model]:
+    def _train(cls, points: DataFrame, encoding: FeatureEncoding) -> list[Model]:
         """Fit the MLlib models to rows of ``features``, ``label`` and a class-balancing ``weight``."""
 
     def _with_probabilities(self, rows: DataFrame) -> DataFrame:
@@ -129,8 +127,8 @@ class LogisticModel(Classifier):
     name = "Logistic Regression"
     model_type = LogisticRegressionModel
 
-    @staticmethod
-    def _train(points: DataFrame, encoding: FeatureEncoding) -> list[Model]:
+    @classmethod
+    def _train(cls, points: DataFrame, encoding: FeatureEncoding) -> list[Model]:
         # MLlib averages the loss over the weights, which add up to the number of examples.
         learner = LogisticRegression(
             family="multinomial",
@@ -147,9 +145,9 @@ class IncidentModel(LogisticModel):
 
     name = "Incident Regression"
 
-    @staticmethod
-    def _train(points: DataFrame, encoding: FeatureEncoding) -> list[Model]:
-        return LogisticModel._train(points.withColumn("weight", F.lit(1.0)), encoding)
+    @classmethod
+    def _train(cls, points: DataFrame, encoding: FeatureEncoding) -> list[Model]:
+        return super()._train(points.withColumn("weight", F.lit(1.0)), encoding)
 
 
 class ForestModel(Classifier):
@@ -157,15 +155,20 @@ class ForestModel(Classifier):
 
     name = "Random Forest"
     model_type = RandomForestClassificationModel
-    widest_one_hot = 8
+
+    @classmethod
+    def _coded_columns(cls, encoding: FeatureEncoding) -> list[str]:
+        # With several classes and few codes, MLlib would try every subset of the codes.
+        sizes = {name: len(values) for name, values in encoding.categories.items()}
+        return [name for name, size in sizes.items() if _WIDEST_ONE_HOT < size < encoding.example_count]
 
     @classmethod
     def _task_count(cls, rows: int, cores: int) -> int:
         # A pass takes each row through all trees, so far fewer rows keep a task busy.
         return max(super()._task_count(rows, cores), min(cores, math.ceil(rows / 1_000)))
 
-    @staticmethod
-    def _train(points: DataFrame, encoding: FeatureEncoding) -> list[Model]:
+    @classmethod
+    def _train(cls, points: DataFrame, encoding: FeatureEncoding) -> list[Model]:
         learner = RandomForestClassifier(
             numTrees=120,
             maxDepth=8,
@@ -179,33 +182,50 @@ class ForestModel(Classifier):
 
 
 class BoostedModel(Classifier):
-    """Gradient-boosted trees. MLlib boosts two classes only, so each label is learned against the rest."""
+    """Gradient-boosted trees.
+
+    MLlib boosts two classes only, so the labels form a chain from the most frequent to the rarest. Each model
+    tells its label from those after it and learns from their rows alone. That takes far less work than setting
+    every label against all others, and the probabilities add up to 1 by themselves.
+    """
 
     name = "Gradient Boosting"
     model_type = GBTClassificationModel
-    widest_one_hot = 0
 
     @classmethod
-    def _task_count(cls, rows: int, cores: int) -> int:
-        # The labels are learned side by side and share the cores.
-        return super()._task_count(rows, math.ceil(cores / len(LEVELS)))
+    def _coded_columns(cls, encoding: FeatureEncoding) -> list[str]:
+        last_models_rows = sum(sorted(encoding.label_counts.values())[:2])
+        return [name for name, values in encoding.categories.items() if len(values) < last_models_rows]
 
-    @staticmethod
-    def _train(points: DataFrame, encoding: FeatureEncoding) -> list[Model]:
-        def against_rest(index: int) -> Model:
+    @classmethod
+    def _train(cls, points: DataFrame, encoding: FeatureEncoding) -> list[Model]:
+        chain, counts = cls._chain(encoding), list(encoding.label_counts.values())
+        cores = points.sparkSession.sparkContext.defaultParallelism
+
+        def first_against_rest(labels: list[int]) -> Model:
+            rows = points.where(F.col("label").isin(labels))
+            tasks = cls._task_count(sum(counts[label] for label in labels), cores)
             learner = GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, maxBins=_bins(encoding), seed=SEED)
-            return learner.fit(points.selectExpr("features", f"double(label = {index}) AS label"))
+            return learner.fit(rows.selectExpr("features", f"double(label = {labels[0]}) AS label").coalesce(tasks))
 
-        fits = [partial(against_rest, index) for index in range(len(encoding.labels))]
+        fits = [partial(first_against_rest, chain[place:]) for place in range(len(chain) - 1)]
         return run_together(points.sparkSession, *fits)
 
     def _with_probabilities(self, rows: DataFrame) -> DataFrame:
-        chances = [f"_chance_{index}" for index in range(len(self.models))]
-        for chance, model in zip(chances, self.models):
-            rows = model.transform(rows).withColumn(chance, vector_to_array(F.col("probability"))[1])
-            rows = rows.drop("rawPrediction", "probability", "prediction")
-        shares = ", ".join(f"{chance} / ({' + '.join(chances)})" for chance in chances)
-        return rows.withColumn("probabilities", F.expr(f"array({shares})"))
+        *links, rarest = self._chain(self.encoding)
+        shares, remainder = {}, "1D"
+        for label, model in zip(links, self.models):
+            chance = vector_to_array(F.col("probability"))[1].alias(f"_chance_{label}")
+            rows = model.transform(rows).select(*rows.columns, chance)
+            shares[label] = f"{remainder} * _chance_{label}"
+            remainder = f"{remainder} * (1 - _chance_{label})"
+        shares[rarest] = remainder
+        return rows.selectExpr("*", f"array({', '.join(shares[label] for label in sorted(shares))}) AS probabilities")
+
+    @staticmethod
+    def _chain(encoding: FeatureEncoding) -> list[int]:
+        counts = list(encoding.label_counts.values())
+        return sorted(range(len(counts)), key=lambda label: -counts[label])
 
 
 RISK_CLASSIFIERS = (LogisticModel, ForestModel, BoostedModel)

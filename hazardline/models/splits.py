@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from hazardline.models.encoding import LABEL
 from hazardline.operators.lookups import lookup_table, materialize
 from hazardline.operators.ordering import count_copies, number_copies
-from hazardline.operators.ranks import values_at_rank
+from hazardline.operators.ranks import locate_rank
 
 SEED = 42
 TEST_SHARE = 0.25
 
 _IDENTITY = ["reading_id", "ping_id", "copy_no"]
+_BORDER_ROWS = 100_000
 
 
 def random_draw(columns: list[str], seed: int = SEED) -> Column:
@@ -22,20 +23,20 @@ def random_draw(columns: list[str], seed: int = SEED) -> Column:
 def exact_split(examples: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``, train or test, with exactly ``test_share`` of each label in test, rounded half up.
 
-    A label is never sorted. Every example gets a draw, a search finds each label's draw at the wanted rank, and
-    the examples up to it are the test rows. Only examples that tie with that draw are put in order, by their ids.
-    The result reads a stored copy of the examples and is cheap to use many times.
+    A label is never sorted. Every example gets a draw, and those with the lowest draws are the test rows. A search
+    finds the few draws around each label's last test row, and only these are put in order. The result reads a
+    stored copy of the examples and is cheap to use many times.
     """
     drawn = number_copies(materialize(count_copies(examples))).withColumn("draw", random_draw(_IDENTITY, seed))
-    wanted = f"floor(total * {test_share}D + 0.5D)"
+    test_rows = f"floor(total * {test_share}D + 0.5D)"
+    borders = locate_rank(drawn, [LABEL], ["draw"], test_rows, expected=(0.0, 1.0), within=_BORDER_ROWS)
     place = f"struct(draw, {', '.join(_IDENTITY)})"
     last_test_rows = (
-        drawn.join(values_at_rank(drawn, [LABEL], ["draw"], wanted, expected=(0.0, 1.0)), LABEL)
-        .where("draw = draw_value")
-        .selectExpr("*", f"row_number() OVER (PARTITION BY {LABEL} ORDER BY {place}) AS tie_no")
-        .where("tie_no <= draw_ties")
-        .groupBy(LABEL)
-        .agg(F.expr(f"max({place}) AS last_test_row"))
+        drawn.join(borders, LABEL)
+        .where("draw >= draw_low AND draw <= draw_high")
+        .selectExpr("*", f"row_number() OVER (PARTITION BY {LABEL} ORDER BY {place}) AS border_no")
+        .where("border_no = draw_rank")
+        .selectExpr(LABEL, f"{place} AS last_test_row")
     )
     return drawn.join(lookup_table(last_test_rows), LABEL, "left").selectExpr(
         *examples.columns, f"IF({place} <= last_test_row, 'test', 'train') AS split"

@@ -1,7 +1,7 @@
 """Exact order statistics of groups of any size.
 
-Spark's exact percentile keeps a group's distinct values in one task's memory. Here a group is only ever seen
-as a histogram: each pass counts the values in at most ``BINS`` bins, finds the bin that holds the wanted rank
+Spark's exact percentile keeps a group's distinct values in one task's memory. Here a large group is only ever
+seen as a histogram: each pass counts the values in at most ``BINS`` bins, finds the bin that holds the wanted rank
 and narrows the search to it. Counts combine before the shuffle, so a huge group costs no more than many small
 ones. Sensor values take two passes; a trillion distinct values take about four.
 """
@@ -15,53 +15,55 @@ from hazardline.operators.lookups import lookup_table
 
 BINS = 4096
 
-# The state of one search. Of the group's ``total`` values, ``size`` lie from ``low`` to ``high``. The wanted one
-# has the given ``rank`` among these, and ``beyond`` is the smallest value above them.
+# Up to this many rows in all, Spark's own percentile is safe and saves the passes.
+IN_MEMORY_ROWS = 1_000_000
+
 _STATE = ("total", "size", "low", "high", "rank", "beyond")
 
 
-def values_at_rank(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], rank: str, expected: tuple[float, float]
+def locate_rank(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    rank: str,
+    expected: tuple[float, float],
+    within: int = 1,
 ) -> DataFrame:
-    """A lookup table with each group's value at a rank, for several double columns at once.
+    """A lookup table with a narrow range around each group's value at a rank, for several double columns at once.
 
     Null and NaN values and null keys are skipped. ``rows`` is read once per pass. ``rank`` is an SQL expression
     over the number of values, ``total``, and counts from 1. ``expected`` is the range in which the answers
     probably lie: a wrong guess costs a pass and changes nothing else.
 
-    Each column gives ``<column>_total``, ``<column>_value``, ``<column>_next`` (the value one rank on, if any)
-    and ``<column>_ties``: of the values equal to the one found, up to that many are at or below the rank. All
-    are null where no value has the rank.
+    Each column gives ``<column>_total`` and so on. Of the group's ``total`` values, ``size`` lie from ``low`` to
+    ``high``: at most ``within``, unless all are equal. The wanted one has the ``rank`` among these, and ``beyond``
+    is the smallest value above them. All are null where no value has the rank.
     """
     keys = list(keys)
-    rows = rows.selectExpr(*keys, *columns).dropna(subset=keys) if keys else rows
+    rows = rows.dropna(subset=keys).selectExpr(*keys, *columns)
     searches = _first_pass(rows, keys, columns, rank, expected)
-    is_open = " OR ".join(f"({name}_rank < {name}_size AND {name}_low < {name}_high)" for name in columns)
+    is_open = " OR ".join(f"({name}_size > {within} AND {name}_low < {name}_high)" for name in columns)
     while not searches.where(is_open).isEmpty():
         searches = _next_pass(rows, keys, columns, searches)
-    answers = [
-        (
-            f"{name}_total",
-            f"{name}_high AS {name}_value",
-            f"IF({name}_rank < {name}_size, {name}_high, {name}_beyond) AS {name}_next",
-            f"{name}_rank AS {name}_ties",
-        )
-        for name in columns
-    ]
-    return searches.selectExpr(*keys, *(part for answer in answers for part in answer))
+    return searches
 
 
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], share: float, expected: tuple[float, float]
 ) -> DataFrame:
     """A lookup table with each group's quantile of each column, interpolated between the two nearest values."""
-    quantiles = []
-    for name in columns:
-        lower, upper, weight = f"{name}_value", f"{name}_next", f"(({share}D * ({name}_total - 1)) % 1)"
-        between = f"{lower} * (1 - {weight}) + {upper} * {weight}"
-        quantiles.append(f"IF({weight} = 0 OR {lower} = {upper}, {lower}, {between}) AS {name}")
-    ranked = values_at_rank(rows, keys, columns, f"floor({share}D * (total - 1)) + 1", expected)
-    return ranked.selectExpr(*keys, *quantiles)
+    if rows.count() <= IN_MEMORY_ROWS:
+        usable = rows.dropna(subset=list(keys)).dropna(how="all", subset=list(columns))
+        quantiles = [F.expr(f"percentile(nanvl({name}, NULL), {share}D) AS {name}") for name in columns]
+        return lookup_table(usable.groupBy(*keys).agg(*quantiles))
+    found = locate_rank(rows, keys, columns, f"floor({share}D * (total - 1)) + 1", expected)
+    return found.selectExpr(*keys, *(f"{_interpolated(name, share)} AS {name}" for name in columns))
+
+
+def _interpolated(name: str, share: float) -> str:
+    lower, upper = f"{name}_high", f"IF({name}_rank < {name}_size, {name}_high, {name}_beyond)"
+    weight = f"(({share}D * ({name}_total - 1)) % 1)"
+    return f"IF({weight} = 0 OR {lower} = {upper}, {lower}, {lower} * (1 - {weight}) + {upper} * {weight})"
 
 
 def _first_pass(

@@ -48,8 +48,10 @@ def test_constant_column_scales_to_zero(spark):
     assert_same_rows(scaled.distinct(), [(0.0, step * 1.5**0.5) for step in (-1, 0, 1)])
 
 
+@pytest.mark.parametrize("border_rows", [1, 100_000])
 @pytest.mark.parametrize("draws_collide", [False, True])
-def test_split_has_exact_shares_whatever_the_row_order(spark, monkeypatch, draws_collide):
+def test_split_has_exact_shares_whatever_the_row_order(spark, monkeypatch, draws_collide, border_rows):
+    monkeypatch.setattr(splits, "_BORDER_ROWS", border_rows)
     if draws_collide:
         monkeypatch.setattr(splits, "random_draw", lambda columns, seed: F.expr("reading_id % 3 / 3"))
     sizes = {"one": 1, "two": 2, "five": 5, "six": 6, "many": 9001}

@@ -26,13 +26,18 @@ def many_tasks(spark):
         yield
 
 
+@pytest.fixture(params=[-1, ranks.IN_MEMORY_ROWS], ids=["histograms", "in memory"])
+def quantile_routes(request, monkeypatch):
+    monkeypatch.setattr(ranks, "IN_MEMORY_ROWS", request.param)
+
+
 def plan_of(rows, capsys):
     rows.explain()
     return capsys.readouterr().out
 
 
 @pytest.mark.parametrize("share", [0.0, 0.06, 0.5, 1.0])
-def test_exact_quantile_on_awkward_distributions(spark, draw, monkeypatch, share):
+def test_exact_quantile_on_awkward_distributions(spark, draw, monkeypatch, quantile_routes, share):
     monkeypatch.setattr(ranks, "BINS", 16)
     groups = {
         "single": [3.5],
@@ -55,7 +60,7 @@ def test_exact_quantile_on_awkward_distributions(spark, draw, monkeypatch, share
         assert found[key] == (lower if lower == upper else lower * (1 - position % 1) + upper * (position % 1))
 
 
-def test_searches_that_end_in_different_passes_all_keep_their_answers(spark, draw):
+def test_searches_that_end_in_different_passes_all_keep_their_answers(spark, draw, quantile_routes):
     rows = [(key, 5.0, draw.random() * spread, None) for key, spread in enumerate([0, 1e-9, 1e9]) for _ in range(30)]
     values = frame(spark, {"key": "int", "fixed": "double", "varied": "double", "absent": "double"}, rows)
     found = ranks.exact_quantiles(values, ["key"], ["fixed", "varied", "absent"], 0.5, expected=(0.0, 10.0))
@@ -63,7 +68,7 @@ def test_searches_that_end_in_different_passes_all_keep_their_answers(spark, dra
     assert sorted(tuples(found)) == expected
 
 
-def test_exact_quantile_without_keys_or_rows(spark):
+def test_exact_quantile_without_keys_or_rows(spark, quantile_routes):
     values = spark.range(100_001).selectExpr("double(id) AS value")
     assert tuples(ranks.exact_quantiles(values, [], ["value"], 0.25, expected=(0.0, 1.0))) == [(25_000.0,)]
     assert tuples(ranks.exact_quantiles(values.limit(0), [], ["value"], 0.25, expected=(0.0, 1.0))) == [(None,)]
