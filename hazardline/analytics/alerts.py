@@ -1,6 +1,6 @@
 """Alert lists for the report and the dashboard, and what drives the alerts.
 
-The lists work on dataset rows. Their ``shortlist`` functions apply the same cut to raw readings: every reading
+The lists work on dataset rows. The ``candidates`` functions apply a list's cut to the raw readings: every reading
 makes at least one row, so only the readings that pass need to be joined at all.
 """
 
@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazardline.analytics.dataset import SafetyDataset
 from hazardline.functions.clock import minute_text
 from hazardline.functions.rules import (
     LABELLED_ALERT,
@@ -19,6 +20,7 @@ from hazardline.functions.rules import (
     with_hazards,
     with_reasons,
 )
+from hazardline.functions.tallies import tally, with_copies
 from hazardline.operators.ordering import top_rows
 from hazardline.schemas import UNKNOWN_ZONE
 
@@ -30,7 +32,7 @@ LISTED_ITEMS = 3
 
 # The dataset columns from which a fully explained alert is made, and those that the short lists read.
 ALERT_INPUTS = ("reading_id", "ping_id", "ts", "zone_id", "worker_id", "findings")
-LIST_INPUTS = ("reading_id", "ping_id", "ts", "zone_id", "worker_name", "risk_label", "findings")
+_LIST_INPUTS = ("reading_id", "ping_id", "ts", "zone_id", "worker_name", "findings")
 
 
 class AlertList(NamedTuple):
@@ -40,11 +42,11 @@ class AlertList(NamedTuple):
     length: int
     actions_column: str
 
-    def shortlist(self, readings: DataFrame) -> DataFrame:
-        return readings.orderBy(*_newest_first(readings)).limit(self.look_back)
+    def candidates(self, plant: SafetyDataset) -> DataFrame:
+        return plant.rows_for_list(_newest(plant.readings, self.look_back), self.look_back, _LIST_INPUTS)
 
     def of(self, dataset: DataFrame) -> DataFrame:
-        alerts = top_rows(rule_alerts(self.shortlist(dataset)), _newest_first(dataset), self.length)
+        alerts = top_rows(rule_alerts(_newest(dataset, self.look_back)), _newest_first(dataset), self.length)
         return with_explanation(alerts).selectExpr(
             "row_no",
             "ts",
@@ -73,13 +75,13 @@ def print_lines(report_alerts: DataFrame) -> DataFrame:
     )
 
 
-def labelled_shortlist(rows: DataFrame, length: int = LATEST_ALERTS) -> DataFrame:
-    """The newest readings or dataset rows that an officer labelled High or Critical, numbered in ``row_no``."""
-    return top_rows(rows.where(LABELLED_ALERT), _newest_first(rows), length)
+def labelled_candidates(plant: SafetyDataset) -> DataFrame:
+    return plant.rows_for_list(_newest(plant.readings.where(LABELLED_ALERT), LATEST_ALERTS), LATEST_ALERTS)
 
 
 def latest_labelled(dataset: DataFrame) -> DataFrame:
-    return labelled_shortlist(dataset).select(
+    """The newest rows that an officer labelled High or Critical."""
+    return _newest_labelled(dataset, LATEST_ALERTS).select(
         "row_no",
         "reading_id",
         "ping_id",
@@ -97,7 +99,7 @@ def latest_labelled(dataset: DataFrame) -> DataFrame:
 def recommendations(dataset: DataFrame) -> DataFrame:
     """Every reason and action of the newest labelled alerts, one per row, whatever level the rules give them."""
     return (
-        with_explanation(labelled_shortlist(dataset, RECOMMENDED_ALERTS))
+        with_explanation(_newest_labelled(dataset, RECOMMENDED_ALERTS))
         .selectExpr(
             "row_no AS alert_no",
             f"concat_ws(' - ', coalesce(zone_id, '{UNKNOWN_ZONE}'), risk_label, worker_name) AS heading",
@@ -118,10 +120,10 @@ def explained_alerts(dataset: DataFrame) -> DataFrame:
 def reason_frequency(dataset: DataFrame) -> DataFrame:
     """How many of each zone's rule alerts give each reason, most frequent first."""
     return (
-        with_reasons(rule_alerts(dataset.where("zone_id IS NOT NULL")))
-        .selectExpr("zone_id", "posexplode_outer(reasons) AS (place, reason)")
+        with_reasons(rule_alerts(with_copies(dataset.where("zone_id IS NOT NULL"))))
+        .selectExpr("zone_id", "copies", "posexplode_outer(reasons) AS (place, reason)")
         .groupBy("zone_id", "reason")
-        .agg(F.expr("count(*) AS alerts"), F.expr("count_if(place = 0) AS alerts_led"))
+        .agg(F.expr(f"{tally()} AS alerts"), F.expr(f"{tally('place = 0')} AS alerts_led"))
         .selectExpr(
             "zone_id",
             "reason",
@@ -140,9 +142,9 @@ def hazard_patterns(dataset: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     bits = {number: hazard_bit(number) for number in SINGLE_HAZARDS}
     supports = (
-        with_hazards(dataset)
+        with_hazards(with_copies(dataset))
         .groupBy("hazards")
-        .agg(F.expr("count(*) AS size"), F.expr(f"count_if({LABELLED_ALERT}) AS labelled"))
+        .agg(F.expr(f"{tally()} AS size"), F.expr(f"{tally(LABELLED_ALERT)} AS labelled"))
         .selectExpr("*", "explode(sequence(0, hazards)) AS subset")
         .where("subset & hazards = subset")
         .groupBy("subset")
@@ -163,5 +165,13 @@ def hazard_patterns(dataset: DataFrame, one_in: int = 1000) -> DataFrame:
     )
 
 
+def _newest(rows: DataFrame, length: int) -> DataFrame:
+    return rows.orderBy(*_newest_first(rows)).limit(length)
+
+
+def _newest_labelled(dataset: DataFrame, length: int) -> DataFrame:
+    return top_rows(dataset.where(LABELLED_ALERT), _newest_first(dataset), length)
+
+
 def _newest_first(rows: DataFrame) -> list[Column | str]:
     return [F.desc_nulls_last("ts"), *(name for name in ("reading_id", "ping_id") if name in rows.columns)]

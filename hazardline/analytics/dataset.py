@@ -4,7 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazardline.analytics.machines import zone_maintenance
 from hazardline.analytics.permits import PERMIT_KEYS, newest_permits, with_permit
@@ -14,7 +15,7 @@ from hazardline.functions.rules import FLAGS, INVALID_PERMIT, bits, findings_in,
 from hazardline.functions.values import DEFAULTS, fill_defaults
 from hazardline.operators.joins import SaltedJoin, join_unique
 from hazardline.operators.lookups import compute_once, lookup_table, materialize, prefilter
-from hazardline.operators.ordering import first_per_key
+from hazardline.operators.ordering import first_per_key, top_per_key
 from hazardline.schemas import MEASURES
 from hazardline.session import run_together
 from hazardline.sources.tables import Sources
@@ -58,8 +59,7 @@ class SafetyDataset:
     ping. Null keys match nothing. A flag can be had only together with the status that it is made from.
 
     Two more columns than ``COLUMNS`` can be asked for. ``findings`` is all that the rules need to know of a row,
-    and far cheaper to shuffle than their inputs. With ``copies``, one row may stand for several equal ones;
-    that is for totals over all rows, and does not go with ``distinct``.
+    and far cheaper to shuffle than their inputs. With ``copies``, one row may stand for several equal ones.
 
     Gaps are filled from ``known_medians`` if they are given, else from the medians of ``readings``.
     """
@@ -94,24 +94,37 @@ class SafetyDataset:
         self, readings: DataFrame, pings: DataFrame, columns: Sequence[str] = COLUMNS, distinct: bool = False
     ) -> DataFrame:
         """The rows that some readings and pings make, filled from the whole plant's medians and registers."""
-        carried = [*columns, "reading_id", "ping_id"] if distinct else columns
+        ids = [name for name in ("reading_id", "ping_id") if distinct and name not in columns]
         moments, left, right, _ = run_together(
             readings.sparkSession,
             lambda: SaltedJoin.sample(MOMENT, readings, pings),
-            lambda: self.reading_side(readings, carried),
-            lambda: self.ping_side(pings, carried),
+            lambda: self.reading_side(readings, [*columns, *ids]),
+            lambda: self.ping_side(pings, [*columns, *ids]),
             lambda: self.maintenance if _wants(columns, _MAINTENANCE_COLUMNS) else None,
         )
-        pair = moments.distinct_join if distinct else moments.counted_join if "copies" in columns else moments.join
-        return self.complete(pair(left, right), columns)
-
-    def rows_of(self, readings: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
-        """The rows of a shortlist of readings.
+        if distinct:
+            left, right = (moments.distinct(side).drop(*ids) for side in (left, right))
+        if "copies" in columns:
+            return self.complete(moments.counted_join(left, right), columns)
+        return self.complete(moments.reduced_join(left, right) if distinct else moments.join(left, right), columns)
+
+    def rows_of_last_readings(self, columns: Sequence[str]) -> DataFrame:
+        """The rows of each moment's reading with the greatest id. Of a reading, only id, time and zone can be had."""
+        last = self.readings.groupBy(*MOMENT).agg(F.max("reading_id").alias("reading_id"))
+        moments = SaltedJoin.sample(MOMENT, self.readings, self.pings)
+        return self.complete(moments.reduced_join(last, self.ping_side(self.pings, columns)), columns)
+
+    def rows_for_list(
+        self, readings: DataFrame, length: int, columns: Sequence[str] = COLUMNS, ping_order: Column | str = "ping_id"
+    ) -> DataFrame:
+        """The rows of a shortlist of readings that can make a list of the given length.
 
-        Pings and permits are filtered to it instead of being shuffled, and only zones with a gap get medians.
+        The list takes a reading's rows in ``ping_order``, so later pings cannot be on it. Pings and permits are
+        filtered to the shortlist instead of being shuffled, and only zones with a gap get medians.
         """
         shortlist = compute_once(readings)
-        pings = compute_once(self.pings.join(shortlist, MOMENT, "left_semi"))
+        present = self.pings.join(shortlist, MOMENT, "left_semi")
+        pings = compute_once(top_per_key(present, MOMENT, [ping_order], length))
         concerned = replace(
             self,
             readings=prefilter(self.readings, shortlist.where(HAS_GAP), ["zone_id"]),

@@ -14,6 +14,7 @@ from hazardline.functions.rules import (
     rule_alerts,
     with_score,
 )
+from hazardline.functions.tallies import tally, with_copies
 from hazardline.functions.values import fill_defaults, nan_to_null
 from hazardline.operators.lookups import lookup_table
 from hazardline.operators.ordering import first_per_key
@@ -27,7 +28,7 @@ POSITION_COLUMNS = ("worker_id", "worker_name", "ts", "zone_id", "latitude", "lo
 
 # The dataset columns that the last positions, and the profiles and episodes, read.
 POSITION_INPUTS = ("reading_id", "ping_id", *POSITION_COLUMNS)
-EXPOSURE_INPUTS = ("ts", "zone_id", "worker_id", "findings")
+EXPOSURE_INPUTS = ("ts", "zone_id", "worker_id", "findings", "copies")
 
 _KNOWN_WORKER = f"worker_id != '{UNKNOWN_WORKER}'"
 
@@ -52,9 +53,9 @@ def compliance_profiles(dataset: DataFrame) -> DataFrame:
         "alerts": RULE_ALERT,
     }
     per_zone = [
-        "count(*) AS observations",
-        *(f"count_if({test}) AS {name}" for name, test in counts.items()),
-        "sum(risk_score) AS points",
+        f"{tally()} AS observations",
+        *(f"{tally(test)} AS {name}" for name, test in counts.items()),
+        "sum(risk_score * copies) AS points",
         f"max(IF({RULE_ALERT}, ts, NULL)) AS last_alert_at",
     ]
     per_worker = [
@@ -66,7 +67,7 @@ def compliance_profiles(dataset: DataFrame) -> DataFrame:
         "max(last_alert_at) AS last_alert_at",
     ]
     return (
-        with_score(dataset.where(_KNOWN_WORKER))
+        with_score(with_copies(dataset.where(_KNOWN_WORKER)))
         .groupBy("worker_id", "zone_id")
         .agg(*map(F.expr, per_zone))
         .groupBy("worker_id")
@@ -80,10 +81,11 @@ def exposure_episodes(dataset: DataFrame, gap_minutes: int = EPISODE_GAP_MINUTES
     No gap that long fits inside a slice of that length, so alerts are first summed up per slice and zone. The
     window over a worker then grows with the calendar, not with the number of their alerts.
     """
+    per_stay = ["min(ts) AS since", "max(ts) AS until", f"{tally()} AS alerts", "max(risk_score) AS peak"]
     stays = (
-        rule_alerts(dataset.where(_KNOWN_WORKER))
+        rule_alerts(with_copies(dataset.where(_KNOWN_WORKER)))
         .groupBy("worker_id", slice_number("ts", gap_minutes), "zone_id")
-        .agg(*map(F.expr, ["min(ts) AS since", "max(ts) AS until", "count(*) AS alerts", "max(risk_score) AS peak"]))
+        .agg(*map(F.expr, per_stay))
     )
     in_order = "PARTITION BY worker_id ORDER BY since, zone_id"
     previous_alert = f"max(until) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

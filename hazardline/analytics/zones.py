@@ -24,7 +24,7 @@ TREND_LENGTH = 120
 RECENT_LENGTH = 20
 
 # The dataset columns that the trend and the scorecard read.
-TREND_INPUTS = ("zone_id", "reading_id", "ping_id", "ts", *MEASURES, "risk_label")
+_TREND_INPUTS = ("zone_id", "reading_id", "ping_id", "ts", *MEASURES, "risk_label")
 SCORECARD_INPUTS = ("ts", "zone_id", "worker_id", "risk_label", *AVERAGED_MEASURES, "findings", "copies")
 
 
@@ -34,16 +34,14 @@ def zone_list(dataset: DataFrame) -> DataFrame:
     return zones.selectExpr("*", "row_number() OVER (ORDER BY zone_id) AS row_no")
 
 
-def trend_shortlist(rows: DataFrame) -> DataFrame:
-    """The last readings or dataset rows of every zone, with their ``age``: 1 for the newest."""
-    newest_first = [F.desc(name) for name in ("ts", "reading_id", "ping_id") if name in rows.columns]
-    placed = rows.where("zone_id IS NOT NULL AND ts IS NOT NULL")
-    return top_per_key(placed, ["zone_id"], newest_first, TREND_LENGTH, "age")
+def trend_candidates(plant: SafetyDataset) -> DataFrame:
+    """The few dataset rows that ``sensor_trend`` can choose from, made without building the others."""
+    return plant.rows_for_list(_last_per_zone(plant.readings), TREND_LENGTH, _TREND_INPUTS, F.desc("ping_id"))
 
 
 def sensor_trend(dataset: DataFrame) -> DataFrame:
     """The last rows of every zone, oldest first, with the most recent ones marked."""
-    return trend_shortlist(dataset).selectExpr(
+    return _last_per_zone(dataset).selectExpr(
         "zone_id",
         "row_number() OVER (PARTITION BY zone_id ORDER BY age DESC) AS row_no",
         "reading_id",
@@ -106,3 +104,10 @@ def imputation_impact(dataset: SafetyDataset) -> DataFrame:
         .groupBy("zone_id", F.expr("risk_level AS raw_level"), "filled_level")
         .agg(F.expr("sum(copies) AS row_count"), F.expr("sum(copies * (filled_score - risk_score)) AS added_points"))
     )
+
+
+def _last_per_zone(rows: DataFrame) -> DataFrame:
+    """The last readings or dataset rows of every zone, with their ``age``: 1 for the newest."""
+    newest_first = [F.desc(name) for name in ("ts", "reading_id", "ping_id") if name in rows.columns]
+    placed = rows.where("zone_id IS NOT NULL AND ts IS NOT NULL")
+    return top_per_key(placed, ["zone_id"], newest_first, TREND_LENGTH, "age")

@@ -18,7 +18,7 @@ from hazardline.session import open_session
 from hazardline.sources.csv_files import write_csv
 from hazardline.sources.tables import Sources
 from hazardline.sources.workspace import Workspace
-from hazardline.streaming.feeds import send_heartbeat
+from hazardline.streaming.feeds import FILES_PER_BATCH, send_heartbeat
 from hazardline.streaming.live import LIVE_JOBS, LivePlant
 
 _FOLDERS = {
@@ -32,9 +32,10 @@ _FOLDERS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    result = options.run(open_session(), options)
-    if result is not None:
-        result.show(options.show, truncate=False)
+    with open_session() as spark:
+        result = options.run(spark, options)
+        if result is not None:
+            result.show(options.show, truncate=False)
 
 
 def _batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
@@ -162,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "sources", "feeds", "workspace")
     stream.add_argument("job", choices=LIVE_JOBS)
     stream.add_argument("--every", help='keep running at this interval, such as "30 seconds"; else catch up and end')
-    stream.add_argument("--files-per-batch", type=int, default=1000, help="the most files of a feed in one batch")
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="the most files of a feed at once")
 
     heartbeat = command("heartbeat", _heartbeat, "feeds")
     heartbeat.add_argument("time", type=datetime.fromisoformat, help="all rows received before it are in the feeds")

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from hazardline.models.encoding import FEATURES, LABEL, NUMERIC_FEATURES, FeatureEncoding
 from hazardline.models.splits import SEED
 from hazardline.operators.lookups import checkpointed
-from hazardline.schemas import LEVELS
 from hazardline.session import run_together
 from hazardline.sources import files
 
@@ -46,7 +45,10 @@ class Classifier(ABC):
 
     @classmethod
     def fit(cls, examples: DataFrame, encoding: FeatureEncoding | None = None, label: str = LABEL) -> "Classifier":
-        """Learn the text column ``label``. A given encoding must have been fitted on the same examples."""
+        """Learn the text column ``label``. A given encoding must have been fitted on the same examples.
+
+        Examples are spread over the tasks by all their columns, so copies should differ in one, such as a number.
+        """
         encoding = encoding or FeatureEncoding.fit(examples, label)
         if not encoding.labels:
             raise ValueError("There are no labelled examples to learn from")

@@ -24,8 +24,8 @@ def exact_split(examples: DataFrame, test_share: float = TEST_SHARE, seed: int =
     """Add ``split``, train or test, with exactly ``test_share`` of each label in test, rounded half up.
 
     A label is never sorted. Every example gets a draw, and those with the lowest draws are the test rows. A search
-    finds the few draws around each label's last test row, and only these are put in order. The result reads a
-    stored copy of the examples and is cheap to use many times.
+    finds the few draws around each label's last test row, and only these are put in order. Repeats are told
+    apart by a ``copy_no``. The result reads a stored copy of the examples and is cheap to use many times.
     """
     drawn = number_copies(materialize(count_copies(examples))).withColumn("draw", random_draw(_IDENTITY, seed))
     test_rows = f"floor(total * {test_share}D + 0.5D)"
@@ -39,7 +39,7 @@ def exact_split(examples: DataFrame, test_share: float = TEST_SHARE, seed: int =
         .selectExpr(LABEL, f"{place} AS last_test_row")
     )
     return drawn.join(lookup_table(last_test_rows), LABEL, "left").selectExpr(
-        *examples.columns, f"IF({place} <= last_test_row, 'test', 'train') AS split"
+        *examples.columns, "copy_no", f"IF({place} <= last_test_row, 'test', 'train') AS split"
     )
 
 

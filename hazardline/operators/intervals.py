@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazardline.operators.joins import SaltedJoin
+from hazardline.operators.joins import SaltedJoin, join_unique
 from hazardline.operators.lookups import lookup_table
-from hazardline.operators.ordering import hashed
 
 # Up to this many intervals of one key travel as a list; keys with more are searched by blocks.
 LIST_LENGTH = 64
@@ -57,13 +56,9 @@ def _search_blocks(points: DataFrame, intervals: DataFrame, keys: list[str]) ->
         .selectExpr("*", f"explode({edges}) AS block")
         .where("block >= low AND block < high")
         .where(f"level = {_TOP_LEVEL} OR {siblings_start} < low OR {siblings_start} + {fan_out} > high")
-        .groupBy(*hashed([*keys, "level", "block"]))
-        .agg(F.expr("min(value) AS value"))
-    )
-    return (
-        points.selectExpr("*", _LEVELS)
-        .selectExpr("*", "shiftright(position, level) AS block")
-        .join(blocks, [*keys, "level", "block"], "left")
-        .groupBy(*points.columns)
+        .groupBy(*keys, "level", "block")
         .agg(F.expr("min(value) AS value"))
     )
+    placed = points.selectExpr("*", _LEVELS).selectExpr("*", "shiftright(position, level) AS block")
+    offers = join_unique(placed, blocks, [*keys, "level", "block"])
+    return offers.groupBy(*points.columns).agg(F.expr("min(value) AS value"))

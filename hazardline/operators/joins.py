@@ -68,23 +68,29 @@ class SaltedJoin:
         joined = left.join(right, [*self.keys, *salts], how).where("_matched OR _right_salts = 1")
         return joined.drop(*salts, "_right_salts", "_matched")
 
-    def distinct_join(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """The left join of each side's distinct rows. Repeats are dropped before they can multiply."""
-        if self.hot is None:
-            # Copies share their keys, so one shuffle of each side serves to drop them and to join.
-            left, right = left.repartition(*self.keys), right.repartition(*self.keys)
-        return self.join(left.distinct(), right.distinct())
+    def distinct(self, side: DataFrame) -> DataFrame:
+        """One side without its repeats. Copies share their keys, so without hot keys the join's shuffle serves."""
+        return (side.repartition(*self.keys) if self.hot is None else side).distinct()
+
+    def reduced_join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """The left join of sides that may have lost most rows of their hot keys since they were sampled."""
+        # A side that is still large would be copied to all the salts that the other no longer needs.
+        is_stale = self._has_hot_key("_left_salts > 1 AND _right_salts > 1")
+        return (self.sample(self.keys, left, right) if is_stale else self).join(left, right)
 
     def counted_join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """The left join for totals: a row stands for ``copies`` equal rows.
 
-        If any key is hot, each side's equal rows are counted first, so that the counts multiply and not the rows.
+        If a hot key can match, each side's equal rows are counted first, so that counts multiply and not rows.
         """
-        if self.hot is None:
+        if not self._has_hot_key(" AND ".join(f"_key.{name} IS NOT NULL" for name in self.keys)):
             return self.join(left, right).selectExpr("*", "1L AS copies")
-        joined = self.join(count_copies(left), count_copies(right).withColumnRenamed("copies", "_partners"))
+        joined = self.reduced_join(count_copies(left), count_copies(right).withColumnRenamed("copies", "_partners"))
         return joined.selectExpr("* EXCEPT (copies, _partners)", "copies * coalesce(_partners, 1) AS copies")
 
+    def _has_hot_key(self, condition: str) -> bool:
+        return self.hot is not None and not self.hot.where(condition).isEmpty()
+
     def _salted(self, rows: DataFrame, own: str, other: str) -> DataFrame:
         # The partition tells identical copies apart. Unlike a row's place in it, it is the same if a task is rerun.
         draw = f"xxhash64(spark_partition_id(), {', '.join(rows.columns)})"
@@ -97,5 +103,5 @@ class SaltedJoin:
 
 
 def join_unique(rows: DataFrame, unique: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join stored rows, whose keys may be hot, to a table of any size that has one row per key."""
+    """Join rows whose keys may be hot to a table of any size with one row per key. ``rows`` is read twice."""
     return SaltedJoin.sample(keys, rows).join(rows, unique, how)

@@ -10,7 +10,7 @@ BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared scratch folder and read them back. The copy outlives any executor."""
+    """Write rows to a new folder in the shared scratch space and read them back. The copy outlives any executor."""
     folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -30,8 +30,8 @@ def append_new(table: Table, rows: DataFrame, id_column: str) -> None:
     if touched:
         stored = table.read([row[0] for row in touched] if part else None)
         nearby = F.col(id_column).between(min(row.low for row in touched), max(row.high for row in touched))
-        fresh = rows.join(stored.where(nearby).select(id_column), id_column, "left_anti")
-        table.append(fresh.select(*rows.columns).distinct())
+        fresh = rows.dropDuplicates([id_column]).join(stored.where(nearby), id_column, "left_anti")
+        table.append(fresh.select(*rows.columns))
 
 
 @dataclass(frozen=True, eq=False)

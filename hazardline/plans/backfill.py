@@ -32,22 +32,16 @@ class AlertHistory:
         pending = self.table.latest().get("pending_days") or self._all_days()
         while True:
             step, pending = pending[:days_per_step], pending[days_per_step:]
-            self.table.replace(self._alerts_of(step), step, pending_days=pending)
+            self.table.replace(self.alerts_of(step), step, pending_days=pending)
             if not pending:
                 return self.table.read()
 
     def redo(self, day: str | None) -> None:
         """Rescore one day and leave all others as they are."""
-        self.table.replace(self._alerts_of([day]), [day])
+        self.table.replace(self.alerts_of([day]), [day])
 
-    def _all_days(self) -> list[str | None]:
-        times = self.dataset.readings.select("ts")
-        if self.table.exists():
-            times = times.union(self.table.read().select("ts"))
-        days = times.selectExpr("date(ts) AS day").distinct().selectExpr("string(day)").collect()
-        return sorted((day for (day,) in days), key=lambda day: day or "")
-
-    def _alerts_of(self, days: Sequence[str | None]) -> DataFrame:
+    def alerts_of(self, days: Sequence[str | None]) -> DataFrame:
+        """The alerts of some days, worked out from the raw tables."""
         # Plain ranges on ts reach the Parquet reader, which skips the other days' row groups.
         spans = [
             f"ts >= TIMESTAMP_NTZ '{day}' AND ts < TIMESTAMP_NTZ '{day}' + INTERVAL 1 DAY" if day else "ts IS NULL"
@@ -57,3 +51,10 @@ class AlertHistory:
         readings, pings = self.dataset.readings.where(chosen), self.dataset.pings.where(chosen)
         alerts = explained_alerts(self.dataset.join(readings, pings, ALERT_INPUTS, distinct=True))
         return alerts.selectExpr("reading_id", "ping_id", "date(ts) AS alert_date", "* EXCEPT (reading_id, ping_id)")
+
+    def _all_days(self) -> list[str | None]:
+        times = self.dataset.readings.select("ts")
+        if self.table.exists():
+            times = times.union(self.table.read().select("ts"))
+        days = times.selectExpr("date(ts) AS day").distinct().selectExpr("string(day)").collect()
+        return sorted((day for (day,) in days), key=lambda day: day or "")

@@ -65,7 +65,8 @@ class CurrentDataset:
         waiting_parts = [day + _WAITING for day in days]
         if applied:
             matched, waiting = self.table.read(days), self.table.read(waiting_parts)
-            revisited = waiting.unionByName(matched.join(pings, MOMENT, "left_semi")).select(*READING_COLUMNS)
+            visited = matched.join(pings.select(*MOMENT).distinct(), MOMENT, "left_semi")
+            revisited = waiting.unionByName(visited).select(*READING_COLUMNS)
             rows = plant.join(readings.union(revisited), self._pings.read(days), distinct=True)
             rows = rows.join(matched, ["reading_id", "ping_id"], "left_anti")
         else:

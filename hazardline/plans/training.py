@@ -61,7 +61,8 @@ def encode_examples(dataset: DataFrame, workspace: Workspace) -> DataFrame:
 
 def store_split(dataset: DataFrame, workspace: Workspace) -> DataFrame:
     """Store which examples are for training and which for testing, a table each, and return both."""
-    examples = exact_split(labelled_examples(dataset).select("reading_id", "ping_id", "ts", "zone_id", LABEL))
+    labelled = labelled_examples(dataset).select("reading_id", "ping_id", "ts", "zone_id", LABEL)
+    examples = exact_split(labelled).drop("copy_no")
     with workspace.release("example_split").publish() as folder:
         examples.write.partitionBy("split").parquet(folder)
     return workspace.spark.read.schema(examples.schema).parquet(folder)

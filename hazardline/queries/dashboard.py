@@ -31,21 +31,17 @@ def alerts_by_zone(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 newest rows labelled High or Critical."""
-    dataset = SafetyDataset.read(spark, folder)
-    return alerts.latest_labelled(dataset.rows_of(alerts.labelled_shortlist(dataset.readings)))
+    return alerts.latest_labelled(alerts.labelled_candidates(SafetyDataset.read(spark, folder)))
 
 
 def alert_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Every reason and action for the eight newest labelled alerts."""
-    dataset = SafetyDataset.read(spark, folder)
-    return alerts.recommendations(dataset.rows_of(alerts.labelled_shortlist(dataset.readings), alerts.LIST_INPUTS))
+    return alerts.recommendations(alerts.labelled_candidates(SafetyDataset.read(spark, folder)))
 
 
 def compound_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The live alert list: up to 40 rule alerts among the 200 newest rows."""
-    dataset = SafetyDataset.read(spark, folder)
-    newest = alerts.DASHBOARD_ALERTS.shortlist(dataset.readings)
-    return alerts.DASHBOARD_ALERTS.of(dataset.rows_of(newest, alerts.LIST_INPUTS))
+    return alerts.DASHBOARD_ALERTS.of(alerts.DASHBOARD_ALERTS.candidates(SafetyDataset.read(spark, folder)))
 
 
 def zone_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,13 +51,12 @@ def zone_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_sensor_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The last 120 rows of every zone, for the trend charts."""
-    dataset = SafetyDataset.read(spark, folder)
-    return zones.sensor_trend(dataset.rows_of(zones.trend_shortlist(dataset.readings), zones.TREND_INPUTS))
+    return zones.sensor_trend(zones.trend_candidates(SafetyDataset.read(spark, folder)))
 
 
 def worker_last_position(spark: SparkSession, folder: str) -> DataFrame:
     """Each worker's last known position and status, for the map."""
-    return workers.last_positions(SafetyDataset.read(spark, folder).rows(workers.POSITION_INPUTS))
+    return workers.last_positions(SafetyDataset.read(spark, folder).rows_of_last_readings(workers.POSITION_INPUTS))
 
 
 def register_status_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardline.analytics.alerts import LIST_INPUTS, REPORT_ALERTS, print_lines
+from hazardline.analytics.alerts import REPORT_ALERTS, print_lines
 from hazardline.analytics.dataset import SafetyDataset
 from hazardline.analytics.summaries import SUMMARY_INPUTS, safety_summary
 from hazardline.analytics.zones import SCORECARD_INPUTS
@@ -41,8 +41,7 @@ def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_safety_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The report's alert list: up to 25 rule alerts among the 300 newest rows."""
-    dataset = SafetyDataset.read(spark, folder)
-    return REPORT_ALERTS.of(dataset.rows_of(REPORT_ALERTS.shortlist(dataset.readings), LIST_INPUTS))
+    return REPORT_ALERTS.of(REPORT_ALERTS.candidates(SafetyDataset.read(spark, folder)))
 
 
 def alert_print_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from hazardline.sources.tables import Sources
 from hazardline.sources.workspace import Workspace
 
 _EXPLAINED = ("reading_id", "ping_id", "zone_id", "findings")
-_RULES_AND_LABEL = ("findings", "risk_label")
+_RULES_AND_LABEL = ("findings", "risk_label", "copies")
 
 
 def risk_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +52,8 @@ def alert_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def reason_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """The reasons that drive each zone's alerts."""
-    return alerts.reason_frequency(SafetyDataset.read(spark, folder).rows(["zone_id", "findings"], distinct=True))
+    rows = SafetyDataset.read(spark, folder).rows(["zone_id", "findings", "copies"], distinct=True)
+    return alerts.reason_frequency(rows)
 
 
 def compound_risk_patterns(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,4 +77,4 @@ def label_classification_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _label_outcomes(spark: SparkSession, folder: str) -> Outcomes:
-    return reports.label_outcomes(SafetyDataset.read(spark, folder).rows([*_RULES_AND_LABEL, "copies"]))
+    return reports.label_outcomes(SafetyDataset.read(spark, folder).rows(_RULES_AND_LABEL))

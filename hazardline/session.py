@@ -12,16 +12,23 @@ from pyspark.sql import SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+# What the jobs run best with at scale. Stream state goes to disk, so that a backlog cannot fill the heap.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def open_session(app_name: str = "hazardline") -> SparkSession:
-    """Open a session for the command line. Master, memory and partitions are left to spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
+
+@contextmanager
+def open_session(app_name: str = "hazardline") -> Iterator[SparkSession]:
+    """A session for the command line. Whatever spark-submit sets takes precedence over the recommended settings."""
+    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    unset = {name: value for name, value in RECOMMENDED_SETTINGS.items() if spark.conf.get(name, None) is None}
+    with session_settings(spark, unset):
+        yield spark
 
 
 def scratch_root(spark: SparkSession) -> str:

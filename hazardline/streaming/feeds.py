@@ -22,13 +22,13 @@ _WATERMARK_DELAY = f"{2 * ON_TIME_MINUTES} minutes 1 second"
 # A heartbeat this long after the last arrival releases everything, including the count of the last hour.
 CLOSING_DELAY = "INTERVAL 2 HOURS"
 
+# A backlog is worked off in batches of this size, which also bounds what one hot key can bring to a task.
+FILES_PER_BATCH = 200
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+
+def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files arriving in a folder, oldest first, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(ddl(TABLES[table]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def heartbeat_columns(table: str, time: Column) -> list[Column]:

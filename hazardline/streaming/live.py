@@ -11,7 +11,7 @@ from hazardline.plans.reports import RISK_MODEL
 from hazardline.sources.tables import Sources
 from hazardline.sources.workspace import Release, Workspace
 from hazardline.streaming import alerts, readings, workers
-from hazardline.streaming.feeds import read_feed
+from hazardline.streaming.feeds import FILES_PER_BATCH, read_feed
 from hazardline.streaming.jobs import StreamJob
 
 
@@ -22,7 +22,7 @@ class LivePlant:
     sources: Sources
     feeds: str
     workspace: Workspace
-    files_per_batch: int | None = None
+    files_per_batch: int = FILES_PER_BATCH
 
     def start(self, name: str, every: str | None = None) -> StreamJob:
         """Start one of the ``LIVE_JOBS``, or resume it where it stopped."""

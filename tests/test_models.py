@@ -59,7 +59,8 @@ def test_split_has_exact_shares_whatever_the_row_order(spark, monkeypatch, draws
     rows += [(7, 7, "copies")] * 402
     split = tuples(splits.exact_split(frame(spark, IDS, rows)))
     assert Counter(row[:3] for row in split) == Counter(rows)
-    held_out = Counter(label for _, _, label, side in split if side == "test")
+    assert len({row[:4] for row in split}) == len(rows)
+    held_out = Counter(label for _, _, label, _, side in split if side == "test")
     assert held_out == {"two": 1, "five": 1, "six": 2, "many": 2250, "copies": 101}
     assert_same_rows(splits.exact_split(frame(spark, IDS, rows[::-1]).repartition(5)), split)
 

@@ -87,7 +87,7 @@ def test_joins_are_the_same_with_and_without_salts(spark, draw, monkeypatch, row
     salted = joins.SaltedJoin.sample(["key"], *sides)
     assert_same_rows(salted.join(*sides), expected)
     assert_same_rows(salted.join(*sides, "inner"), [row for row in expected if row[2] is not None])
-    assert_same_rows(salted.distinct_join(*sides), set(expected))
+    assert_same_rows(salted.reduced_join(*map(salted.distinct, sides)), set(expected))
     counted = tuples(salted.counted_join(*sides))
     assert_same_rows([row[:3] for row in counted for _ in range(row[3])], expected)
 
