@@ -1,6 +1,7 @@
 """Industrial safety analytics on Spark."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -14,10 +15,10 @@ from hazardline.plans.batch import STAGES, BatchRun
 from hazardline.plans.dashboard import refresh_dashboard
 from hazardline.plans.dataset import CurrentDataset
 from hazardline.plans.registers import MachineRegister, PermitRegister
-from hazardline.session import open_session
+from hazardline.session import open_session, session_settings
 from hazardline.sources.csv_files import write_csv
 from hazardline.sources.tables import Sources
-from hazardline.sources.workspace import Workspace
+from hazardline.sources.workspace import WORKSPACE_SETTING, Workspace
 from hazardline.streaming.feeds import FILES_PER_BATCH, send_heartbeat
 from hazardline.streaming.live import LIVE_JOBS, LivePlant
 
@@ -32,6 +33,8 @@ _FOLDERS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("hazardline").setLevel(logging.INFO)
     with open_session() as spark:
         result = options.run(spark, options)
         if result is not None:
@@ -119,7 +122,8 @@ def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Run a ready-made query and show or store its result."""
-    result = queries.by_name()[options.name](spark, options.sources)
+    with session_settings(spark, {WORKSPACE_SETTING: options.workspace} if options.workspace else {}):
+        result = queries.by_name()[options.name](spark, options.sources)
     if not options.output:
         return result
     if options.csv:
@@ -173,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "sources")
     query.add_argument("name", choices=sorted(queries.by_name()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("--workspace", help="keep what the query stores here instead of in the scratch folder")
     query.add_argument("--output", help="a new folder for the result, as Parquet")
     query.add_argument("--csv", action="store_true", help="write CSV instead; lists are joined by semicolons")
     return parser

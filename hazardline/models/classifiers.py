@@ -6,15 +6,15 @@ from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
 
-from pyspark.ml import Model
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
-    LogisticRegressionModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import PCA, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,9 @@ from hazardline.sources import files
 _FEWEST_TASK_ROWS = 30_000
 _MOST_TASK_ROWS = 1_000_000
 
+_WIDEST_DENSE = 500
+_MOST_DENSE_ROWS = 2_000_000
+
 _SPLIT_CANDIDATES = 64
 _WIDEST_ONE_HOT = 8
 
@@ -124,10 +127,15 @@ class Classifier(ABC):
 
 
 class LogisticModel(Classifier):
-    """Class-balanced multinomial regression: summed cross-entropy plus half the summed squared coefficients."""
+    """Class-balanced multinomial regression: summed cross-entropy plus half the summed squared coefficients.
+
+    One-hot slots and flags repeat one another, which costs the optimiser hundreds of passes. So the features are
+    first turned onto their principal axes, and the constant axes dropped. That changes neither the loss nor the
+    penalty. It is skipped where the dense rows that it makes would be too large.
+    """
 
     name = "Logistic Regression"
-    model_type = LogisticRegressionModel
+    model_type = PipelineModel
 
     @classmethod
     def _train(cls, points: DataFrame, encoding: FeatureEncoding) -> list[Model]:
@@ -139,7 +147,14 @@ class LogisticModel(Classifier):
             standardization=False,
             maxIter=800,
         )
-        return [learner.fit(points)]
+        stages = [learner]
+        if encoding.has_variation and encoding.width <= _WIDEST_DENSE and encoding.example_count <= _MOST_DENSE_ROWS:
+            stages = [
+                PCA(k=encoding.width, inputCol="features", outputCol="_axes"),
+                VarianceThresholdSelector(featuresCol="_axes", outputCol="_varying_axes", varianceThreshold=1e-15),
+                learner.setFeaturesCol("_varying_axes"),
+            ]
+        return [Pipeline(stages=stages).fit(points)]
 
 
 class IncidentModel(LogisticModel):

@@ -100,6 +100,16 @@ class FeatureEncoding:
     def example_count(self) -> int:
         return sum(self.label_counts.values())
 
+    @property
+    def width(self) -> int:
+        """The length of a one-hot feature vector."""
+        return len(NUMERIC_FEATURES) + sum(map(len, self.categories.values()))
+
+    @property
+    def has_variation(self) -> bool:
+        """Whether the examples differ in any number."""
+        return any(self.scaling.deviations.values())
+
     def label_index(self, label: str = LABEL) -> Column:
         return _place_in(self.labels, label)
 

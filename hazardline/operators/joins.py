@@ -38,10 +38,9 @@ class SaltedJoin:
 
         The sides that are joined later may have other columns, but the right must still have all its keys.
         """
-        key = f"struct({', '.join(keys)}) AS _key"
-        sides = left.selectExpr(key, "true AS on_left")
+        sides = left.selectExpr(*keys, "true AS on_left")
         if right is not None:
-            sides = sides.union(right.dropna(subset=keys).selectExpr(key, "false"))
+            sides = sides.union(right.dropna(subset=keys).selectExpr(*keys, "false"))
         hits = min(_SAMPLE_HITS, ROWS_PER_SALT)
         salts = [
             f"int(least(greatest(ceil(count_if({test}) / {hits}), 1), {MOST_SALTS})) AS _{side}_salts"
@@ -49,7 +48,7 @@ class SaltedJoin:
         ]
         hot = lookup_table(
             sides.sample(fraction=hits / ROWS_PER_SALT, seed=0)
-            .groupBy("_key")
+            .groupBy(F.struct(*keys).alias("_key"))
             .agg(*map(F.expr, salts))
             .where("_left_salts * _right_salts > 1")
             .orderBy(F.expr("_left_salts * _right_salts").desc())

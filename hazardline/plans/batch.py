@@ -1,5 +1,6 @@
 """The whole batch, from raw tables to dataset, risk model, anomaly report and daily report."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -14,6 +15,8 @@ from hazardline.plans.training import Experiment, train_and_compare
 from hazardline.sources.tables import Sources
 from hazardline.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 # The stages in order, with the tables that each one stores.
 STAGES = {
     "dataset": ("safety_dataset",),
@@ -46,6 +49,7 @@ class BatchRun:
 
     def run_stage(self, stage: str) -> None:
         """Run one stage alone. All but the first need the stored dataset."""
+        log.info("Running stage %s", stage)
         dataset = dataset_table(self.workspace)
         match stage:
             case "dataset":

@@ -6,7 +6,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from hazardline.analytics.dataset import COLUMNS, MOMENT, READING_COLUMNS, SafetyDataset
-from hazardline.operators.merges import append_new
 from hazardline.session import run_together
 from hazardline.sources.tables import Sources
 from hazardline.sources.workspace import Table, Workspace
@@ -35,7 +34,7 @@ class CurrentDataset:
 
     A row with a ping never changes, so such rows are only ever appended. The rows of readings that still wait for
     a ping are kept in a part of their own for each day, and only those parts are rewritten. Every ping is kept,
-    since its reading may still be on its way.
+    since its reading may still be on its way; one that is kept twice counts once.
 
     ``plant`` supplies the registers, and the medians that the first merge stores for all later ones.
     """
@@ -60,7 +59,7 @@ class CurrentDataset:
             readings.sparkSession,
             lambda: self._plant,
             lambda: [day for (day,) in touched.selectExpr(_DAY).collect()],
-            lambda: append_new(self._pings, pings.selectExpr("*", "date(ts) AS day"), "ping_id"),
+            lambda: self._pings.append(pings.selectExpr("*", "date(ts) AS day")),
         )
         waiting_parts = [day + _WAITING for day in days]
         if applied:

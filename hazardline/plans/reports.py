@@ -1,7 +1,6 @@
 """Publishing reports as CSV and JSON files, and looking into the published ones."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from hazardline.analytics.zones import daily_scorecard
 from hazardline.functions.rules import with_score
 from hazardline.models.metrics import Outcomes
 from hazardline.operators.lookups import compute_once
-from hazardline.operators.ordering import top_rows
 from hazardline.schemas import LEVELS
 from hazardline.session import run_together
 from hazardline.sources import files
@@ -114,26 +112,27 @@ def write_class_report(outcomes: Outcomes, folder: str) -> DataFrame:
     return report.sparkSession.read.schema(report.schema).json(path)
 
 
-def preview_reports(workspace: Workspace, length: int = PREVIEW_ROWS) -> DataFrame:
-    """The first rows of each published report, as JSON objects in file order. Absent reports are skipped.
+def published_previews(workspace: Workspace) -> list[str]:
+    """Those of the ``PREVIEWED_REPORTS`` that have been published."""
+    return [name for name in PREVIEWED_REPORTS if workspace.release(CSV_REPORTS[name]).exists()]
 
-    A report's files are opened one by one until there are enough rows, so its size does not matter.
-    """
-    spark = workspace.spark
-    previews = [spark.sql("SELECT '' AS report, 0 AS row_no, '' AS content LIMIT 0")]
-    for name in PREVIEWED_REPORTS:
-        release = workspace.release(CSV_REPORTS[name])
-        if not release.exists():
-            continue
-        folder, shown = release.folder(), 0
-        for part in files.matching_names(spark, f"{folder}/{name}.csv/part-*"):
-            lines = read_report(spark, folder, name, part).select(
-                F.to_json(F.struct("*"), _PREVIEW_JSON).alias("content"),
-                F.monotonically_increasing_id().alias("line"),
-            )
-            head = compute_once(top_rows(lines.limit(length - shown), ["line"], length - shown))
-            previews.append(head.selectExpr(f"'{name}'", f"row_no + {shown}", "content"))
-            shown += len(head.take(length))
-            if shown == length:
-                break
-    return reduce(DataFrame.union, previews)
+
+def preview_reports(workspace: Workspace, length: int = PREVIEW_ROWS) -> DataFrame:
+    """The first rows of each published report, as JSON objects in file order. Absent reports are skipped."""
+    previews = [
+        {"report": name, "row_no": row_no, "content": content}
+        for name in published_previews(workspace)
+        for row_no, content in enumerate(_first_rows(workspace, name, length), start=1)
+    ]
+    return workspace.spark.createDataFrame(previews, "report string, row_no int, content string")
+
+
+def _first_rows(workspace: Workspace, name: str, length: int) -> list[str]:
+    """Open a report's files one by one until there are enough rows, so that its size does not matter."""
+    folder, rows = workspace.release(CSV_REPORTS[name]).folder(), []
+    for part in files.matching_names(workspace.spark, f"{folder}/{name}.csv/part-*"):
+        as_json = read_report(workspace.spark, folder, name, part).select(F.to_json(F.struct("*"), _PREVIEW_JSON))
+        rows += [content for (content,) in as_json.take(length - len(rows))]
+        if len(rows) == length:
+            break
+    return rows

@@ -1,5 +1,6 @@
 """Training, comparing, saving and applying the risk classifiers."""
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
@@ -23,6 +24,8 @@ from hazardline.session import run_together
 from hazardline.sources.tables import Sources
 from hazardline.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 # The dataset columns that the stored split and the incident model read.
 SPLIT_INPUTS = ("reading_id", "ping_id", "ts", "zone_id", LABEL, *MEASURES)
 INCIDENT_MODEL_INPUTS = ("reading_id", "ping_id", "ts", *FEATURES)
@@ -41,6 +44,7 @@ class Experiment:
         return cls(examples, FeatureEncoding.fit(examples.where("split = 'train'")))
 
     def train(self, kind: type[Classifier]) -> Classifier:
+        log.info("Training %s on %d examples", kind.name, self.encoding.example_count)
         return kind.fit(self.examples.where("split = 'train'"), self.encoding)
 
     def evaluate(self, classifier: Classifier) -> Outcomes:
@@ -135,7 +139,7 @@ def stored_classifier(sources: Sources, workspace: Workspace) -> Classifier:
     return load_classifier(workspace)
 
 
-def review_best_model(experiment: Experiment, workspace: Workspace) -> DataFrame:
+def report_on_best_model(experiment: Experiment, workspace: Workspace) -> DataFrame:
     """Test the stored best classifier again, publish the reports, and return its results for each label."""
     classifier = load_classifier(workspace)
     outcomes = experiment.evaluate(classifier)

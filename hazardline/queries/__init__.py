@@ -1,7 +1,7 @@
 """Ready-made queries. Each takes a session and a folder of raw tables, and returns a DataFrame.
 
-A query that stores something does so in a new workspace in the cluster's scratch folder. To keep the outputs,
-call the job in ``hazardline.plans`` with a workspace of your own.
+A query that stores something does so in the workspace that ``spark.hazardline.workspace`` names, where it also
+finds what earlier runs stored. Without that setting, each call gets a new workspace in the scratch folder.
 """
 
 import importlib

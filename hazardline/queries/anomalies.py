@@ -14,13 +14,13 @@ from hazardline.sources.workspace import Workspace
 def standardised_sensors(spark: SparkSession, folder: str) -> DataFrame:
     """The five measures on one scale of zero mean and unit spread."""
     rows = SafetyDataset.read(spark, folder).rows(["reading_id", "ping_id", *MEASURES])
-    return anomalies.standardise_measures(rows, Workspace.scratch(spark))
+    return anomalies.standardise_measures(rows, Workspace.default(spark))
 
 
 def anomaly_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every complete dataset row with its isolation-forest score; the strangest 6 % are flagged."""
     rows = materialize(SafetyDataset.read(spark, folder).rows(anomalies.REPORT_INPUTS))
-    return anomalies.publish_anomaly_report(rows, Workspace.scratch(spark))
+    return anomalies.publish_anomaly_report(rows, Workspace.default(spark))
 
 
 def anomaly_rule_overlap(spark: SparkSession, folder: str) -> DataFrame:

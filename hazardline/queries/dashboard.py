@@ -11,7 +11,7 @@ from hazardline.sources.workspace import Workspace
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store all of the dashboard's views from one dataset and count their rows."""
-    return refresh_dashboard(Sources(spark, folder), Workspace.scratch(spark))
+    return refresh_dashboard(Sources(spark, folder), Workspace.default(spark))
 
 
 def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:

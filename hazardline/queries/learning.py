@@ -10,6 +10,8 @@ from hazardline.models.classifiers import BoostedModel, Classifier, ForestModel,
 from hazardline.models.encoding import EXAMPLE_COLUMNS, LABEL
 from hazardline.models.splits import stable_split
 from hazardline.plans import training
+from hazardline.plans.dataset import stored_dataset
+from hazardline.plans.reports import RISK_MODEL
 from hazardline.plans.training import Experiment
 from hazardline.queries import LAST_WEEK_START
 from hazardline.schemas import MEASURES
@@ -19,7 +21,7 @@ from hazardline.sources.workspace import Workspace
 
 def model_features(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled dataset rows as scaled numbers and one-hot slots."""
-    return training.encode_examples(SafetyDataset.read(spark, folder).rows(EXAMPLE_COLUMNS), Workspace.scratch(spark))
+    return training.encode_examples(SafetyDataset.read(spark, folder).rows(EXAMPLE_COLUMNS), Workspace.default(spark))
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +32,7 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """The examples split 75 to 25 into training and test rows, with exact shares per label."""
-    return training.store_split(SafetyDataset.read(spark, folder).rows(training.SPLIT_INPUTS), Workspace.scratch(spark))
+    return training.store_split(SafetyDataset.read(spark, folder).rows(training.SPLIT_INPUTS), Workspace.default(spark))
 
 
 def approx_stratified_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,19 +57,21 @@ def boosted_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_model_training(spark: SparkSession, folder: str) -> DataFrame:
     """The three classifiers compared on held-out rows. The best is saved with its reports."""
-    return training.train_and_compare(_experiment(spark, folder), Workspace.scratch(spark))
+    return training.train_and_compare(_experiment(spark, folder), Workspace.default(spark))
 
 
 def best_model_report(spark: SparkSession, folder: str) -> DataFrame:
     """For each label, where the best classifier is right and what it confuses."""
-    experiment, workspace = _experiment(spark, folder), Workspace.scratch(spark)
-    training.train_and_compare(experiment, workspace)
-    return training.review_best_model(experiment, workspace)
+    workspace = Workspace.default(spark)
+    experiment = Experiment.prepare(stored_dataset(Sources(spark, folder), workspace))
+    if not workspace.release(RISK_MODEL).exists():
+        training.train_and_compare(experiment, workspace)
+    return training.report_on_best_model(experiment, workspace)
 
 
 def risk_prediction_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Entered situations scored by the best classifier, beside the rules' score, reasons and actions."""
-    sources, workspace = Sources(spark, folder), Workspace.scratch(spark)
+    sources, workspace = Sources(spark, folder), Workspace.default(spark)
     classifier = training.stored_classifier(sources, workspace)
     return training.store_predictions(sources.read("risk_requests"), classifier, workspace)
 
@@ -76,7 +80,7 @@ def incident_feedback_model(spark: SparkSession, folder: str, cut_off: datetime
     """The chance of an incident for each row from the cut-off on, learned from the incidents before it."""
     sources = Sources(spark, folder)
     rows = SafetyDataset.of(sources).rows(training.INCIDENT_MODEL_INPUTS, distinct=True)
-    return training.train_on_incidents(rows, sources.read("incident_logs"), cut_off, Workspace.scratch(spark))
+    return training.train_on_incidents(rows, sources.read("incident_logs"), cut_off, Workspace.default(spark))
 
 
 def _experiment(spark: SparkSession, folder: str) -> Experiment:
@@ -85,6 +89,6 @@ def _experiment(spark: SparkSession, folder: str) -> Experiment:
 
 def _predictions(spark: SparkSession, folder: str, kind: type[Classifier], certainty: str) -> DataFrame:
     experiment = _experiment(spark, folder)
-    classifier = training.train_one(experiment, kind, Workspace.scratch(spark))
+    classifier = training.train_one(experiment, kind, Workspace.default(spark))
     predictions = classifier.predict(experiment.examples)
     return predictions.select("reading_id", "ping_id", LABEL, "split", "predicted_label", certainty)

@@ -16,12 +16,12 @@ from hazardline.sources.workspace import Workspace
 
 def source_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Repeats, missing keys, unknown zones, late rows and reversed dates in the raw tables."""
-    return ingest.check_sources(Sources(spark, folder), Workspace.scratch(spark))
+    return ingest.check_sources(Sources(spark, folder), Workspace.default(spark))
 
 
 def sensor_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The offline loggers' lines as typed readings, or with the reason why they were quarantined."""
-    return ingest.ingest_sensor_lines(Sources(spark, folder).read("sensor_file_lines"), Workspace.scratch(spark))
+    return ingest.ingest_sensor_lines(Sources(spark, folder).read("sensor_file_lines"), Workspace.default(spark))
 
 
 def sensor_outages(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,13 +62,13 @@ def approx_zone_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def safety_dataset_build(spark: SparkSession, folder: str) -> DataFrame:
     """The wide safety dataset that the later jobs read, as stored."""
-    return build_dataset(Sources(spark, folder), Workspace.scratch(spark))
+    return build_dataset(Sources(spark, folder), Workspace.default(spark))
 
 
 def safety_dataset_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct dataset rows, built up by merging readings and pings in the order of their arrival."""
     plant = SafetyDataset.read(spark, folder)
-    current = CurrentDataset(plant, Workspace.scratch(spark))
-    for number, (arrived, pings) in enumerate(arrival_batches([plant.readings, plant.pings], BACKLOG_BATCHES)):
-        current.merge(f"backlog-{number}", arrived, pings)
+    current = CurrentDataset(plant, Workspace.default(spark))
+    for batch, (arrived, pings) in arrival_batches([plant.readings, plant.pings], BACKLOG_BATCHES):
+        current.merge(batch, arrived, pings)
     return current.read()

@@ -30,22 +30,22 @@ def permit_point_in_time_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def permit_status_history(spark: SparkSession, folder: str) -> DataFrame:
     """The audit trail of each permit's status periods, as stored."""
-    return store_permit_history(Sources(spark, folder).read("permit_updates"), Workspace.scratch(spark))
+    return store_permit_history(Sources(spark, folder).read("permit_updates"), Workspace.default(spark))
 
 
 def permit_register_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The permit register after all pending updates, merged in the order of their arrival."""
     sources = Sources(spark, folder)
-    register = PermitRegister(Workspace.scratch(spark))
+    register = PermitRegister(Workspace.default(spark))
     register.start(sources.read("work_permits"))
-    for (updates,) in arrival_batches([sources.read("permit_updates")], BACKLOG_BATCHES):
+    for _, (updates,) in arrival_batches([sources.read("permit_updates")], BACKLOG_BATCHES):
         register.merge(updates)
     return register.read()
 
 
 def machine_register_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per machine, merged from the maintenance log in the order of its entries."""
-    register = MachineRegister(Workspace.scratch(spark))
+    register = MachineRegister(Workspace.default(spark))
     for entries in id_batches(Sources(spark, folder).read("maintenance_logs"), "log_id", BACKLOG_BATCHES):
         register.merge(entries)
     return register.read()

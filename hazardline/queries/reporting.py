@@ -18,19 +18,20 @@ from hazardline.sources.workspace import Workspace
 
 def safety_batch_run(spark: SparkSession, folder: str, generated_on: datetime = REPORT_TIME) -> DataFrame:
     """Run the whole batch and count the rows of its six tables."""
-    return BatchRun(Sources(spark, folder), Workspace.scratch(spark), generated_on).run()
+    return BatchRun(Sources(spark, folder), Workspace.default(spark), generated_on).run()
 
 
 def report_preview(spark: SparkSession, folder: str, generated_on: datetime = REPORT_TIME) -> DataFrame:
-    """Run the whole batch and show the first rows of each report that it published."""
-    workspace = Workspace.scratch(spark)
-    BatchRun(Sources(spark, folder), workspace, generated_on).run()
+    """The first rows of each published report. If there is none yet, the batch is run first."""
+    workspace = Workspace.default(spark)
+    if not reports.published_previews(workspace):
+        BatchRun(Sources(spark, folder), workspace, generated_on).run()
     return reports.preview_reports(workspace)
 
 
 def safety_report_publish(spark: SparkSession, folder: str, generated_on: datetime = REPORT_TIME) -> DataFrame:
     """Publish the daily report and return its table of metrics."""
-    workspace = Workspace.scratch(spark)
+    workspace = Workspace.default(spark)
     return reports.publish_safety_report(stored_dataset(Sources(spark, folder), workspace), workspace, generated_on)
 
 
@@ -51,4 +52,4 @@ def alert_print_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_daily_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """The safety summary of every zone and day, as stored."""
-    return reports.store_scorecard(SafetyDataset.read(spark, folder).rows(SCORECARD_INPUTS), Workspace.scratch(spark))
+    return reports.store_scorecard(SafetyDataset.read(spark, folder).rows(SCORECARD_INPUTS), Workspace.default(spark))

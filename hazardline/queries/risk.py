@@ -42,12 +42,12 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The rules' verdict on each gateway message; rejected payloads are quarantined."""
-    return ingest.ingest_messages(Sources(spark, folder).read("gateway_messages"), Workspace.scratch(spark))
+    return ingest.ingest_messages(Sources(spark, folder).read("gateway_messages"), Workspace.default(spark))
 
 
 def alert_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Every rule alert of the whole history with its full explanation, as stored by day."""
-    return AlertHistory(SafetyDataset.read(spark, folder), Workspace.scratch(spark)).backfill()
+    return AlertHistory(SafetyDataset.read(spark, folder), Workspace.default(spark)).backfill()
 
 
 def reason_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,12 +68,12 @@ def imputation_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The officers' labels crossed with the rules' levels."""
-    return reports.publish_label_matrix(_label_outcomes(spark, folder), Workspace.scratch(spark))
+    return reports.publish_label_matrix(_label_outcomes(spark, folder), Workspace.default(spark))
 
 
 def label_classification_report(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall and F1 of the rules' levels against the officers' labels."""
-    return reports.publish_label_report(_label_outcomes(spark, folder), Workspace.scratch(spark))
+    return reports.publish_label_report(_label_outcomes(spark, folder), Workspace.default(spark))
 
 
 def _label_outcomes(spark: SparkSession, folder: str) -> Outcomes:

@@ -32,5 +32,5 @@ def zone_risk_class(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_worker_headcount(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct workers per zone and day, per zone and plant-wide, from stored daily summaries."""
-    summaries = store_headcount_summaries(Sources(spark, folder).read("worker_location"), Workspace.scratch(spark))
+    summaries = store_headcount_summaries(Sources(spark, folder).read("worker_location"), Workspace.default(spark))
     return headcount.estimate_headcounts(summaries)

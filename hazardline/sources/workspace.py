@@ -6,6 +6,7 @@ output before or after a change, never in between, and no job removes a file. An
 time.
 """
 
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -20,6 +21,10 @@ from hazardline.schemas import ddl
 from hazardline.session import scratch_folder
 from hazardline.sources import files
 
+log = logging.getLogger(__name__)
+
+WORKSPACE_SETTING = "spark.hazardline.workspace"
+
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -53,6 +58,7 @@ class Journal:
         """Add the entry that follows ``previous``. Fails if another writer has added one since."""
         entry = {**previous, **changes, "version": previous.get("version", 0) + 1}
         files.write_json(self.spark, self._entry_path(entry["version"]), entry)
+        log.info("Stored version %d of %s", entry["version"], self.path)
         return entry
 
     def superseded(self) -> list[str]:
@@ -165,6 +171,12 @@ class Workspace:
         """A new, empty workspace in the cluster's shared scratch folder, for a one-off run."""
         return cls(spark, scratch_folder(spark, "workspace"))
 
+    @classmethod
+    def default(cls, spark: SparkSession) -> "Workspace":
+        """The workspace that the session's settings name, or else a new scratch one."""
+        folder = spark.conf.get(WORKSPACE_SETTING, None)
+        return cls(spark, folder) if folder else cls.scratch(spark)
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 

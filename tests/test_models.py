@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from hazardline.analytics.dataset import SafetyDataset
-from hazardline.models import splits
+from hazardline.models import classifiers, splits
 from hazardline.models.classifiers import RISK_CLASSIFIERS, Classifier, LogisticModel
 from hazardline.models.encoding import FeatureEncoding, labelled_examples
 from hazardline.models.metrics import Outcomes
@@ -121,9 +121,13 @@ def test_encoding_is_learned_from_training_rows_only(odd_experiment):
     )
 
 
-def test_logistic_model_reaches_the_minimum_that_newtons_method_finds(odd_experiment):
+@pytest.mark.parametrize("rotated", [True, False])
+def test_logistic_model_reaches_the_minimum_that_newtons_method_finds(odd_experiment, monkeypatch, rotated):
+    if not rotated:
+        monkeypatch.setattr(classifiers, "_MOST_DENSE_ROWS", 0)
     encoding, train = odd_experiment.encoding, odd_experiment.examples.where("split = 'train'")
-    model = odd_experiment.train(LogisticModel).models[0]
+    *rotation, model = odd_experiment.train(LogisticModel).models[0].stages
+    axes = rotation[0].pc.toArray()[:, rotation[1].selectedFeatures] if rotated else np.eye(encoding.width)
     rows = tuples(
         encoding.with_vector(encoding.encode(train)).select(vector_to_array("features"), encoding.label_index())
     )
@@ -147,7 +151,7 @@ def test_logistic_model_reaches_the_minimum_that_newtons_method_finds(odd_experi
         hessian += np.diag(np.tile(penalised + 1e-9, truth.shape[1]))
         best -= np.linalg.solve(hessian, gradient.ravel()).reshape(best.shape) / 2
 
-    fitted = np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
+    fitted = np.column_stack([model.coefficientMatrix.toArray() @ axes.T, model.interceptVector.toArray()])
     assert loss(fitted) == pytest.approx(loss(best), rel=1e-4)
     assert np.abs(chances(fitted) - chances(best)).max() < 0.01
 
@@ -171,6 +175,14 @@ def test_single_label_is_always_predicted_and_none_is_an_error(odd):
         LogisticModel.fit(examples.limit(0))
 
 
+@pytest.mark.parametrize("kind", RISK_CLASSIFIERS)
+def test_examples_that_differ_only_in_their_label_give_the_commoner_one_at_least_half(odd_experiment, kind):
+    one = odd_experiment.examples.orderBy("reading_id", "ping_id").limit(1)
+    examples = one.withColumn("risk_label", F.explode(F.lit(["Low", "Low", "Low", "High"])))
+    for (probabilities,) in tuples(kind.fit(examples).predict(examples).select("probabilities")):
+        assert probabilities[1] > 0.45
+
+
 def test_all_classifiers_do_well_on_held_out_rows(trained, experiment):
     _, comparison = trained
     floors = {"Logistic Regression": 0.68, "Random Forest": 0.72, "Gradient Boosting": 0.75}
@@ -191,8 +203,8 @@ def test_best_classifier_is_published_with_its_reports(spark, trained, experimen
     assert (best.name, round(weighted_f1(pairs), 3)) == (ranked[0]["model"], ranked[0]["f1_score"])
     matrix = [(truth, *(pairs.count((truth, guess)) for guess in LEVELS)) for truth in LEVELS]
     assert tuples(published_report(workspace, "confusion_matrix")) == matrix
-    review = training.review_best_model(experiment, workspace)
-    assert_same_rows(review.select("risk_label", *(level.lower() for level in LEVELS)), matrix)
+    per_label = training.report_on_best_model(experiment, workspace)
+    assert_same_rows(per_label.select("risk_label", *(level.lower() for level in LEVELS)), matrix)
 
 
 def test_requests_get_the_stored_classifiers_prediction(trained, medium, monkeypatch):

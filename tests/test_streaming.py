@@ -17,6 +17,7 @@ from hazardline.analytics.permits import newest_permits, with_permit
 from hazardline.functions.values import having_numbers
 from hazardline.models.anomalies import IsolationForest
 from hazardline.models.classifiers import LogisticModel
+from hazardline.operators import joins
 from hazardline.plans import training
 from hazardline.plans.anomalies import LIVE_DETECTOR
 from hazardline.queries import sql
@@ -160,7 +161,9 @@ def test_feeds_are_matched_by_time_and_zone(plant):
     assert_same_rows(job.read("pings_set_aside").select("ping_id"), ids(row for row in pings if not is_on_time(row)))
 
 
-def test_live_alerts_equal_the_batch_alerts_of_the_on_time_rows(spark, plant):
+@pytest.mark.parametrize("rows_per_salt", [2, joins.ROWS_PER_SALT])
+def test_live_alerts_equal_the_batch_alerts_of_the_on_time_rows(spark, plant, monkeypatch, rows_per_salt):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", rows_per_salt)
     feeds = {table: in_arrival_order(odd_tables()[table]) for table in ("sensor_data", "worker_location")}
     job = run_in_parts(plant, "compound-alerts", close=True, **feeds)
     on_time = [frame(spark, table, filter(is_on_time, rows)) for table, rows in feeds.items()]

@@ -95,7 +95,7 @@ def test_register_rewrites_only_the_buckets_that_a_batch_touches(spark, workspac
 def test_backlog_batches_hold_every_row_once_in_order(spark):
     rows = [(-(2**63), at(0)), (0, at(0, 1)), (1, at(5)), (2**63 - 1, at(9))]
     backlog = frame(spark, {"id": "bigint", "received_at": "timestamp_ntz"}, rows)
-    assert [tuples(batch) for (batch,) in arrival_batches([backlog], 3)] == [rows[:2], rows[2:3], rows[3:]]
+    assert [tuples(batch) for _, (batch,) in arrival_batches([backlog], 3)] == [rows[:2], rows[2:3], rows[3:]]
     assert [tuples(batch) for batch in id_batches(backlog, "id", 3)] == [rows[:1], rows[1:3], rows[3:]]
 
 
