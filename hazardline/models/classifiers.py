@@ -47,18 +47,22 @@ class Classifier(ABC):
     models: list[Model]
 
     @classmethod
-    def fit(cls, examples: DataFrame, encoding: FeatureEncoding | None = None, label: str = LABEL) -> "Classifier":
+    def fit(
+        cls, examples: DataFrame, encoding: FeatureEncoding | None = None, label: str = LABEL, core_share: float = 1
+    ) -> "Classifier":
         """Learn the text column ``label``. A given encoding must have been fitted on the same examples.
 
         Examples are spread over the tasks by all their columns, so copies should differ in one, such as a number.
+        While they are few, they take no more than ``core_share`` of the cores.
         """
         encoding = encoding or FeatureEncoding.fit(examples, label)
         if not encoding.labels:
             raise ValueError("There are no labelled examples to learn from")
         if len(encoding.labels) == 1:
             return cls(encoding, [])
+        cores = math.ceil(core_share * examples.sparkSession.sparkContext.defaultParallelism)
+        tasks = cls._task_count(encoding.example_count, cores)
         # MLlib samples by position, so a fixed order of the rows makes training repeatable.
-        tasks = cls._task_count(encoding.example_count, examples.sparkSession.sparkContext.defaultParallelism)
         arranged = examples.repartition(tasks, *examples.columns).sortWithinPartitions(*examples.columns)
         points = encoding.with_vector(encoding.encode(arranged), cls._coded_columns(encoding)).select(
             "features",
@@ -168,7 +172,7 @@ class IncidentModel(LogisticModel):
 
 
 class ForestModel(Classifier):
-    """A class-balanced random forest of 120 trees."""
+    """A class-balanced random forest of 120 trees. Their depth is limited, so the model does not grow with the data."""
 
     name = "Random Forest"
     model_type = RandomForestClassificationModel
@@ -188,7 +192,7 @@ class ForestModel(Classifier):
     def _train(cls, points: DataFrame, encoding: FeatureEncoding) -> list[Model]:
         learner = RandomForestClassifier(
             numTrees=120,
-            maxDepth=8,
+            maxDepth=10,
             minInstancesPerNode=5,
             maxBins=_bins(encoding),
             cacheNodeIds=True,

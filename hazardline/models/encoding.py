@@ -30,8 +30,8 @@ CATEGORY_FEATURES = (
 FEATURES = (*NUMERIC_FEATURES, *CATEGORY_FEATURES)
 LABEL = "risk_label"
 
-# The dataset columns that make an example.
-EXAMPLE_COLUMNS = ("reading_id", "ping_id", LABEL, *FEATURES)
+# The dataset columns that make an example. With the time, its copies can be counted where the join left them.
+EXAMPLE_COLUMNS = ("reading_id", "ping_id", "ts", LABEL, *FEATURES)
 
 # Categories become part of the model and travel to every task. More than this points to ids in a status column.
 MAX_CATEGORIES = 50_000

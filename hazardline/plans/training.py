@@ -1,7 +1,7 @@
 """Training, comparing, saving and applying the risk classifiers."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
@@ -43,9 +43,9 @@ class Experiment:
         examples = exact_split(labelled_examples(dataset).select(*EXAMPLE_COLUMNS))
         return cls(examples, FeatureEncoding.fit(examples.where("split = 'train'")))
 
-    def train(self, kind: type[Classifier]) -> Classifier:
+    def train(self, kind: type[Classifier], core_share: float = 1) -> Classifier:
         log.info("Training %s on %d examples", kind.name, self.encoding.example_count)
-        return kind.fit(self.examples.where("split = 'train'"), self.encoding)
+        return kind.fit(self.examples.where("split = 'train'"), self.encoding, core_share=core_share)
 
     def evaluate(self, classifier: Classifier) -> Outcomes:
         predictions = classifier.predict(self.examples.where("split = 'test'"))
@@ -81,7 +81,7 @@ def train_one(experiment: Experiment, kind: type[Classifier], workspace: Workspa
 
 
 def train_and_compare(
-    experiment: Experiment, workspace: Workspace, kinds: Iterable[type[Classifier]] = RISK_CLASSIFIERS
+    experiment: Experiment, workspace: Workspace, kinds: Sequence[type[Classifier]] = RISK_CLASSIFIERS
 ) -> DataFrame:
     """Train the classifiers side by side and publish the best by weighted F1, with its reports.
 
@@ -90,7 +90,8 @@ def train_and_compare(
     spark = workspace.spark
 
     def trial(kind: type[Classifier]) -> tuple[Classifier, Outcomes]:
-        classifier = experiment.train(kind)
+        # Left to itself, the forest would fill every core with long tasks and hold up the others' short passes.
+        classifier = experiment.train(kind, core_share=0.5)
         return classifier, experiment.evaluate(classifier)
 
     trials = {result[0].name: result for result in run_together(spark, *(partial(trial, kind) for kind in kinds))}

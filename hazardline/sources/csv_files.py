@@ -1,6 +1,6 @@
 """CSV files that carry every value there and back: microseconds, outer spaces, quotes and line breaks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardline.functions.values import nan_to_null
@@ -51,7 +51,9 @@ def read_source_csv(spark: SparkSession, folder: str, table: str, add_ids: bool
     header = spark.read.options(**_READING).csv(path).columns
     renamed = {name: _ALIASES[name] for name in header if name in _ALIASES and _ALIASES[name] not in header}
     types = {name: declared.get(renamed.get(name, name), "string") for name in header}
-    rows = nan_to_null(read_csv(spark, path, types).withColumnsRenamed(renamed))
+    numbers = {name: _number(name, kind) for name, kind in types.items() if kind in ("double", "int")}
+    typed = read_csv(spark, path, types | dict.fromkeys(numbers, "string")).withColumns(numbers)
+    rows = nan_to_null(typed.withColumnsRenamed(renamed))
     if add_ids:
         rows = _with_ids(rows, next(iter(declared)), declared)
     missing = [name for name in declared if name not in rows.columns]
@@ -60,6 +62,13 @@ def read_source_csv(spark: SparkSession, folder: str, table: str, add_ids: bool
     return rows.select(*declared)
 
 
+def _number(name: str, kind: str) -> Column:
+    """Parse a number as other tools write it. Spark's CSV reader refuses "nan", and "3.0" for a whole number."""
+    text = name if kind == "double" else rf"regexp_replace({name}, r'\.0+$', '')"
+    refusal = f"raise_error(concat('Column {name} holds no {kind}: ', {name}))"
+    return F.expr(f"IF({name} IS NULL, NULL, coalesce(try_cast({text} AS {kind}), {refusal}))")
+
+
 def _with_ids(rows: DataFrame, id_column: str, declared: dict[str, str]) -> DataFrame:
     if id_column not in rows.columns:
         # Ids go by place in the files, so a task that is run again hands out the same ones.

@@ -153,6 +153,18 @@ def test_plain_export_gets_ids_only_on_request(spark, tmp_path):
     assert rows[0][0] != rows[1][0]
 
 
+def test_numbers_are_read_as_other_tools_write_them_and_others_fail(spark, tmp_path):
+    def read(table, column, texts):
+        lines = [",".join(text if name == column else "" for name in TABLES[table]) for text in texts]
+        (tmp_path / f"{table}.csv").write_text("\n".join([",".join(TABLES[table]), *lines]))
+        return [row[column] for row in records(read_source_csv(spark, str(tmp_path), table))]
+
+    assert read("sensor_data", "gas_level", ["nan", "NaN", "", "inf", "1e1"]) == [None, None, None, math.inf, 10.0]
+    assert read("maintenance_logs", "fault_history_count", ["3.0", "-1", "100", ""]) == [3, -1, 100, None]
+    with pytest.raises(Exception, match="fault_history_count holds no int: 3.5"):
+        read("maintenance_logs", "fault_history_count", ["3.5"])
+
+
 def test_missing_csv_file_fails_the_load_and_publishes_nothing(workspace, tmp_path):
     with pytest.raises(FileNotFoundError, match="sensor_data"):
         ingest.load_csv(str(tmp_path), workspace)
