@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from hazardline.functions.clock import from_micros, micros
 from hazardline.operators.ordering import first_per_key
-from hazardline.sources.workspace import Table, Workspace
+from hazardline.session import run_together
+from hazardline.sources.workspace import Table
 
-REGISTER_BUCKETS = 16
+# A register is rewritten once its pending rows exceed this share of it.
+MOST_PENDING_SHARE = 0.1
 
 
 def append_new(table: Table, rows: DataFrame, id_column: str) -> None:
@@ -36,36 +38,37 @@ def append_new(table: Table, rows: DataFrame, id_column: str) -> None:
 
 @dataclass(frozen=True, eq=False)
 class Register:
-    """A stored table with one row per non-null key: the first, by ``order``, of all rows ever merged into it.
+    """A stored table with one row per key: the first, by ``order``, of all rows ever merged into it.
 
-    Keys are hashed into buckets and a merge rewrites only the buckets that it touches. The number of buckets is
-    fixed by the first merge; choose it so that a bucket holds about a gigabyte.
+    Rewriting a large register for every small batch would cost far more than the batch itself. So small batches
+    are appended as pending rows, which ``read`` takes into account, until there are enough to be worth a rewrite.
     """
 
-    workspace: Workspace
-    name: str
+    table: Table
     key: str
     order: Sequence[Column]
-    buckets: int = REGISTER_BUCKETS
-
-    @cached_property
-    def table(self) -> Table:
-        return self.workspace.table(self.name, partition_by="bucket")
 
     def merge(self, rows: DataFrame) -> None:
+        """Upsert a batch. Merging it again changes nothing that ``read`` shows."""
         entry = self.table.latest()
-        buckets = entry.get("buckets", self.buckets)
-        rows = rows.selectExpr("*", f"int(pmod(xxhash64({self.key}), {buckets})) AS bucket")
-        touched = None
-        if entry:
-            touched = [row.bucket for row in rows.select("bucket").distinct().collect()]
-            if not touched:
-                return
-            rows = self.table.read(touched).unionByName(rows)
-        self.table.replace(first_per_key(rows, [self.key], self.order), touched, buckets=buckets)
+        if not entry:
+            self.table.replace(self._winners(rows), pending_rows=0)
+            return
+        stored = self.table.read()
+        arrived, size = run_together(rows.sparkSession, rows.count, stored.count)
+        pending = entry["pending_rows"] + arrived
+        if pending > MOST_PENDING_SHARE * size:
+            self.table.replace(self._winners(stored.unionByName(rows)), pending_rows=0)
+        elif arrived:
+            self.table.append(self._winners(rows), pending_rows=pending)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        entry = self.table.latest()
+        stored = self.table.read(entry=entry)
+        return self._winners(stored) if entry["pending_rows"] else stored
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, [self.key], self.order)
 
 
 def arrival_batches(tables: Sequence[DataFrame], count: int) -> Iterator[tuple[str, list[DataFrame]]]:

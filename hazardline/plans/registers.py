@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hazardline.analytics.machines import newest_entry_first
 from hazardline.analytics.permits import USABLE_UPDATE, status_history
-from hazardline.operators.merges import REGISTER_BUCKETS, Register, append_new
+from hazardline.operators.merges import Register, append_new
 from hazardline.schemas import TABLES
 from hazardline.session import run_together
 from hazardline.sources.workspace import Workspace
@@ -17,9 +17,9 @@ class PermitRegister:
     A revoked permit stays stored as a hidden row, so that an older change cannot bring it back.
     """
 
-    def __init__(self, workspace: Workspace, buckets: int = REGISTER_BUCKETS):
+    def __init__(self, workspace: Workspace):
         latest_first = [F.desc_nulls_last("changed_at"), F.desc("update_id")]
-        self._register = Register(workspace, "permit_register", "permit_id", latest_first, buckets)
+        self._register = Register(workspace.table("permit_register"), "permit_id", latest_first)
         self.quarantine = workspace.table("permit_updates_quarantine")
 
     def start(self, permits: DataFrame) -> None:
@@ -47,8 +47,8 @@ class PermitRegister:
 class MachineRegister:
     """Each machine's newest maintenance log entry."""
 
-    def __init__(self, workspace: Workspace, buckets: int = REGISTER_BUCKETS):
-        self._register = Register(workspace, "machine_register", "machine_id", newest_entry_first(), buckets)
+    def __init__(self, workspace: Workspace):
+        self._register = Register(workspace.table("machine_register"), "machine_id", newest_entry_first())
         self.quarantine = workspace.table("maintenance_logs_quarantine")
 
     def merge(self, entries: DataFrame) -> None:

@@ -107,9 +107,9 @@ class Table(Journal):
         super().__init__(spark, path)
         self.partition_by = partition_by
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The current rows; only those of the given partition values, if any are given."""
-        entry = self._published()
+    def read(self, partitions: Iterable | None = None, entry: dict[str, Any] | None = None) -> DataFrame:
+        """The current rows, or those of a journal entry; only of the given partition values, if any are given."""
+        entry = entry or self._published()
         return self._read(entry, _folders_of(entry["folders"], partitions))
 
     def replace(self, rows: DataFrame, partitions: Iterable | None = None, **notes: Any) -> "Table":

@@ -50,7 +50,7 @@ def check_permits(pings: DataFrame, permits: DataFrame, maintenance_logs: DataFr
 
 
 def position_register(job: StreamJob) -> Register:
-    return Register(job.workspace, "positions", "worker_id", [F.desc("ts"), F.desc("ping_id")])
+    return Register(job.table("positions"), "worker_id", [F.desc("ts"), F.desc("ping_id")])
 
 
 def track_positions(pings: DataFrame, job: StreamJob) -> StreamJob:

@@ -81,15 +81,19 @@ def test_append_new_stores_each_id_once(spark, workspace, partition_by):
     assert_same_rows(table.read(), {*first, *second})
 
 
-def test_register_rewrites_only_the_buckets_that_a_batch_touches(spark, workspace):
-    register = Register(workspace, "register", "id", [F.desc("version")], buckets=8)
+def test_register_is_rewritten_only_when_small_batches_have_added_up(spark, workspace):
+    register = Register(workspace.table("register"), "id", [F.desc("version")])
     register.merge(spark.range(100).selectExpr("id", "1 AS version"))
-    before = set(register.table.read().inputFiles())
-    Register(workspace, "register", "id", [F.desc("version")], buckets=3).merge(
-        spark.sql("SELECT 7L AS id, 2 AS version")
-    )
-    assert len(before - set(register.table.read().inputFiles())) == 1
-    assert_same_rows(register.read(), [(key, 2 if key == 7 else 1) for key in range(100)])
+    first_files = set(register.table.read().inputFiles())
+
+    register.merge(spark.range(98, 102).selectExpr("id", "2 AS version"))
+    register.merge(spark.range(97, 100).selectExpr("id", "0 AS version"))
+    assert first_files < set(register.table.read().inputFiles())
+    assert_same_rows(register.read(), [(key, 2 if key >= 98 else 1) for key in range(102)])
+
+    register.merge(spark.range(5).selectExpr("id", "2 AS version"))
+    assert_same_rows(register.table.read(), [(key, 1 if 5 <= key < 98 else 2) for key in range(102)])
+    assert_same_rows(register.read(), register.table.read())
 
 
 def test_backlog_batches_hold_every_row_once_in_order(spark):
