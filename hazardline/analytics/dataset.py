@@ -145,8 +145,7 @@ class SafetyDataset:
         """
         if _wants(columns, _PERMIT_COLUMNS):
             newest = newest_permits(self.permits)
-            salting = SaltedJoin.sample(PERMIT_KEYS, self.pings if pings.isStreaming else pings)
-            pings = with_permit(pings, materialize(newest) if pings.isStreaming else newest, salting)
+            pings = with_permit(pings, materialize(newest) if pings.isStreaming else newest, self.pings)
         return _narrow(clean_pings(pings), columns, _PING_FINDINGS)
 
     def complete(self, paired: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from hazardline.analytics.dataset import MOMENT, SafetyDataset
 from hazardline.analytics.summaries import AVERAGED_MEASURES
 from hazardline.functions.rules import BASE_SCORE, LABELLED_ALERT, MAX_SCORE, with_score
 from hazardline.functions.values import nan_to_null
-from hazardline.operators.joins import SaltedJoin
+from hazardline.operators.joins import SaltedJoin, join_unique
 from hazardline.operators.lookups import materialize, prefilter
 from hazardline.operators.ordering import hashed
 from hazardline.operators.timeline import latest_event, trailing_sums
@@ -17,10 +17,14 @@ from hazardline.session import run_together
 LEAD_UP_MINUTES = 30
 
 
-def with_incident_flag(rows: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Add ``had_incident``: whether an incident was logged for exactly the row's time and zone."""
-    moments = incidents.groupBy(*hashed(MOMENT)).count().selectExpr(*MOMENT, "true AS had_incident")
-    return rows.join(moments, MOMENT, "left").fillna({"had_incident": False})
+def with_incident_flag(rows: DataFrame, incidents: DataFrame, readings: DataFrame | None = None) -> DataFrame:
+    """Add ``had_incident``: whether an incident was logged for exactly the row's time and zone.
+
+    If the ``readings`` that the rows were made from are given, hot moments are looked for there, which is cheaper.
+    """
+    moments = incidents.select(*MOMENT).distinct().selectExpr("*", "true AS had_incident")
+    salting = SaltedJoin.sample(MOMENT, rows if readings is None else readings)
+    return salting.join(rows, moments).fillna({"had_incident": False})
 
 
 def incident_context(incidents: DataFrame, dataset: SafetyDataset) -> DataFrame:
@@ -45,11 +49,9 @@ def incident_context(incidents: DataFrame, dataset: SafetyDataset) -> DataFrame:
             F.expr(f"sort_array(collect_set(nullif(worker_id, '{UNKNOWN_WORKER}'))) AS workers"),
         )
     )
-    return (
-        incidents.select("incident_id", *MOMENT, "severity")
-        .distinct()
-        .join(found.join(scenes, "reading_id"), MOMENT, "left")
-        .select("incident_id", "zone_id", "severity", "reading_id", "reading_ts", "risk_score", "workers")
+    cases = incidents.select("incident_id", *MOMENT, "severity").distinct()
+    return join_unique(cases, found.join(scenes, "reading_id"), MOMENT).select(
+        "incident_id", "zone_id", "severity", "reading_id", "reading_ts", "risk_score", "workers"
     )
 
 
@@ -66,16 +68,12 @@ def lead_up(incidents: DataFrame, readings: DataFrame, minutes: int = LEAD_UP_MI
         .distinct()
         .selectExpr(*MOMENT, *(f"{amount} AS {name}" for name, amount in amounts.items()))
     )
-    return (
-        incidents.select("incident_id", *MOMENT)
-        .distinct()
-        .join(trailing_sums(events, incidents, "zone_id", list(amounts), minutes), MOMENT, "left")
-        .selectExpr(
-            "incident_id",
-            "coalesce(readings, 0) AS readings",
-            "coalesce(labelled_alerts, 0) AS labelled_alerts",
-            *(f"try_divide(sum_{name}, count_{name}) AS mean_{name}" for name in AVERAGED_MEASURES),
-        )
+    sums = trailing_sums(events, incidents, "zone_id", list(amounts), minutes)
+    return join_unique(incidents.select("incident_id", *MOMENT).distinct(), sums, MOMENT).selectExpr(
+        "incident_id",
+        "coalesce(readings, 0) AS readings",
+        "coalesce(labelled_alerts, 0) AS labelled_alerts",
+        *(f"try_divide(sum_{name}, count_{name}) AS mean_{name}" for name in AVERAGED_MEASURES),
     )
 
 
@@ -98,10 +96,10 @@ def incident_rates(incidents: DataFrame, readings: DataFrame, zones: DataFrame)
     )
 
 
-def threshold_sweep(dataset: DataFrame, incidents: DataFrame) -> DataFrame:
+def threshold_sweep(dataset: DataFrame, incidents: DataFrame, readings: DataFrame | None = None) -> DataFrame:
     """For every possible score threshold: the readings that it flags, and the incident readings among them."""
     per_reading = with_score(dataset).groupBy(*MOMENT, "reading_id").agg(F.expr("max(risk_score) AS threshold"))
-    flagged = with_incident_flag(per_reading, incidents)
+    flagged = with_incident_flag(per_reading, incidents, readings)
     scores = flagged.selectExpr("threshold", "1 AS size", "int(had_incident) AS hits")
     every_threshold = dataset.sparkSession.range(BASE_SCORE, MAX_SCORE + 1, 1, 1).selectExpr("int(id)", "0", "0")
     return (

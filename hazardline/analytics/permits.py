@@ -28,10 +28,13 @@ def newest_permits(permits: DataFrame) -> DataFrame:
     return first_per_key(permits, PERMIT_KEYS, [F.desc_nulls_last("valid_to"), "permit_id"])
 
 
-def with_permit(visits: DataFrame, newest: DataFrame, salting: SaltedJoin | None = None) -> DataFrame:
-    """Add the worker's permit for the zone. Its status is Expired outside its period and Invalid if there is none."""
+def with_permit(visits: DataFrame, newest: DataFrame, typical_visits: DataFrame | None = None) -> DataFrame:
+    """Add the worker's permit for the zone. Its status is Expired outside its period and Invalid if there is none.
+
+    A stream cannot be searched for hot workers, so it needs ``typical_visits``, such as those of the past.
+    """
     status = f"IF({_BOUNDED} AND (ts < valid_from OR ts > valid_to), 'Expired', permit_status)"
-    joined = (salting or SaltedJoin(PERMIT_KEYS)).join(visits, newest)
+    joined = SaltedJoin.sample(PERMIT_KEYS, typical_visits if visits.isStreaming else visits).join(visits, newest)
     return fill_defaults(joined.withColumn("permit_status", F.expr(status)), "permit_status")
 
 

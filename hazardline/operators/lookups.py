@@ -1,5 +1,8 @@
 """Computing a result once for several uses, and broadcasting it only after measuring it."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,16 @@ BROADCAST_ROWS = 50_000
 BROADCAST_BYTES = 16 * 1024 * 1024
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to a new folder in the shared scratch space and read them back. The copy outlives any executor."""
     folder = scratch_folder(rows.sparkSession, "rows")

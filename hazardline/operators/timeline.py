@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from hazardline.functions.clock import slice_number
 from hazardline.operators.lookups import prefilter
-from hazardline.operators.ordering import hashed
 
 SLICE_MINUTES = 10
 
@@ -92,7 +91,7 @@ def trailing_sums(events: DataFrame, moments: DataFrame, key: str, amounts: Sequ
         .agg(*sums)
     )
     in_between = moments.join(whole_slices, [key, "slice"]).drop("slice")
-    return partial_slices.unionByName(in_between).groupBy(*hashed([key, "ts"])).agg(*sums).select(key, "ts", *amounts)
+    return partial_slices.unionByName(in_between).groupBy(key, "ts").agg(*sums)
 
 
 def periods(states: DataFrame, key: str, state: str) -> DataFrame:

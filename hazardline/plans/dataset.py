@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from hazardline.analytics.dataset import COLUMNS, MOMENT, READING_COLUMNS, SafetyDataset
+from hazardline.operators.joins import join_unique
 from hazardline.session import run_together
 from hazardline.sources.tables import Sources
 from hazardline.sources.workspace import Table, Workspace
@@ -64,7 +65,7 @@ class CurrentDataset:
         waiting_parts = [day + _WAITING for day in days]
         if applied:
             matched, waiting = self.table.read(days), self.table.read(waiting_parts)
-            visited = matched.join(pings.select(*MOMENT).distinct(), MOMENT, "left_semi")
+            visited = join_unique(matched, pings.select(*MOMENT).distinct(), MOMENT, "inner")
             revisited = waiting.unionByName(visited).select(*READING_COLUMNS)
             rows = plant.join(readings.union(revisited), self._pings.read(days), distinct=True)
             rows = rows.join(matched, ["reading_id", "ping_id"], "left_anti")

@@ -166,10 +166,12 @@ def store_predictions(requests: DataFrame, classifier: Classifier, workspace: Wo
     return workspace.table("risk_predictions").replace(predictions).read()
 
 
-def train_on_incidents(dataset: DataFrame, incidents: DataFrame, cut_off: datetime, workspace: Workspace) -> DataFrame:
+def train_on_incidents(
+    dataset: DataFrame, incidents: DataFrame, cut_off: datetime, workspace: Workspace, readings: DataFrame | None = None
+) -> DataFrame:
     """Learn from the rows before the cut-off which had an incident, and give the later rows their probability."""
     usable = having_numbers(dataset.where("ts IS NOT NULL"), *MEASURES).select(*INCIDENT_MODEL_INPUTS)
-    flagged = materialize(with_incident_flag(usable, incidents))
+    flagged = materialize(with_incident_flag(usable, incidents, readings))
     rows = flagged.selectExpr("*", "IF(had_incident, 'incident', 'none') AS outcome")
     is_earlier = f"ts < TIMESTAMP_NTZ '{cut_off}'"
     classifier = IncidentModel.fit(rows.where(is_earlier), label="outcome")

@@ -29,4 +29,4 @@ def alert_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How many alerts each score threshold would raise, and how many incidents it would catch."""
     sources = Sources(spark, folder)
     rows = SafetyDataset.of(sources).rows(["reading_id", "ts", "zone_id", "findings", "copies"])
-    return incidents.threshold_sweep(rows, sources.read("incident_logs"))
+    return incidents.threshold_sweep(rows, sources.read("incident_logs"), sources.read("sensor_data"))

@@ -80,7 +80,8 @@ def incident_feedback_model(spark: SparkSession, folder: str, cut_off: datetime
     """The chance of an incident for each row from the cut-off on, learned from the incidents before it."""
     sources = Sources(spark, folder)
     rows = SafetyDataset.of(sources).rows(training.INCIDENT_MODEL_INPUTS, distinct=True)
-    return training.train_on_incidents(rows, sources.read("incident_logs"), cut_off, Workspace.default(spark))
+    incidents, readings = sources.read("incident_logs"), sources.read("sensor_data")
+    return training.train_on_incidents(rows, incidents, cut_off, Workspace.default(spark), readings)
 
 
 def _experiment(spark: SparkSession, folder: str) -> Experiment:

@@ -64,7 +64,7 @@ class Journal:
     def superseded(self) -> list[str]:
         """The data folders that the newest entry no longer names. They can go once their last reader is done."""
         entry = self._published()
-        current = {folder.partition("/")[0] for folder in entry["folders"]}
+        current = {folder.partition("/")[0] for folder in entry.get("folders", [])}
         written = files.matching_names(self.spark, f"{self.path}/write=*")
         # A folder for a later version may be a write that is still under way.
         finished = [name for name in written if _version_of(name) <= entry["version"]]

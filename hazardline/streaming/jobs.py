@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from hazardline.operators.lookups import cached
 from hazardline.session import session_settings
 from hazardline.sources.workspace import Release, Table, Workspace
 
@@ -34,11 +35,8 @@ class StreamJob:
         """Give each batch, cached, to ``handle``. After a stop the last one may be given again."""
 
         def run_batch(batch: DataFrame, _: int) -> None:
-            batch.persist()
-            try:
+            with cached(batch):
                 handle(batch)
-            finally:
-                batch.unpersist()
 
         self._start(rows.writeStream.foreachBatch(run_batch), "batches")
 

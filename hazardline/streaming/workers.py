@@ -13,7 +13,7 @@ from hazardline.analytics.workers import clean_pings
 from hazardline.functions.clock import as_instant, from_unix_micros
 from hazardline.functions.rules import FLAGS
 from hazardline.functions.values import fill_defaults
-from hazardline.operators.lookups import lookup_table, materialize
+from hazardline.operators.lookups import cached, lookup_table, materialize
 from hazardline.operators.merges import Register, append_new
 from hazardline.schemas import ON_TIME_MINUTES
 from hazardline.streaming import throttle
@@ -33,19 +33,24 @@ def check_permits(pings: DataFrame, permits: DataFrame, maintenance_logs: DataFr
     violations = job.table("violations", "ping_date")
     newest = materialize(newest_permits(permits))
     maintenance = lookup_table(zone_maintenance(maintenance_logs))
-    unpermitted = with_permit(without_heartbeats(pings), newest).where(FLAGS["invalid_permit"])
-    found = fill_defaults(unpermitted.join(maintenance, "zone_id", "left"), "maintenance_status").selectExpr(
-        "ping_id",
-        "ts",
-        "worker_id",
-        "zone_id",
-        "permit_id",
-        "permit_status",
-        f"{FLAGS['restricted_entry']} AS unauthorized_entry",
-        "maintenance_status",
-        "date(ts) AS ping_date",
-    )
-    job.for_each_batch(found, lambda batch: append_new(violations, batch, "ping_id"))
+
+    def check(batch: DataFrame) -> None:
+        unpermitted = with_permit(batch, newest).where(FLAGS["invalid_permit"]).join(maintenance, "zone_id", "left")
+        found = fill_defaults(unpermitted, "maintenance_status").selectExpr(
+            "ping_id",
+            "ts",
+            "worker_id",
+            "zone_id",
+            "permit_id",
+            "permit_status",
+            f"{FLAGS['restricted_entry']} AS unauthorized_entry",
+            "maintenance_status",
+            "date(ts) AS ping_date",
+        )
+        with cached(found):
+            append_new(violations, found, "ping_id")
+
+    job.for_each_batch(without_heartbeats(pings).select("ping_id", "ts", "worker_id", "zone_id", "entry_status"), check)
     return job
 
 
