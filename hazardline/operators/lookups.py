@@ -1,12 +1,12 @@
 """Computing a result once for several uses, and broadcasting it only after measuring it."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardline.session import scratch_folder, scratch_root
+from hazardline.session import scratch_folder, scratch_root, scratch_scope
 
 BROADCAST_ROWS = 50_000
 BROADCAST_BYTES = 16 * 1024 * 1024
@@ -24,9 +24,14 @@ def cached(rows: DataFrame) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to a new folder in the shared scratch space and read them back. The copy outlives any executor."""
-    folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job of several steps, keep its result like ``materialize`` and free its other scratch data."""
+    folder = scratch_folder(spark, "rows")
+    with scratch_scope(spark):
+        return _written(job(), folder)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -57,6 +62,11 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     return rows if few is None else rows.join(F.broadcast(few), keys, "left_semi")
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _in_memory_if_few(rows: DataFrame) -> DataFrame | None:
     head = rows.limit(BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:

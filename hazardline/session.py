@@ -10,8 +10,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from hazardline.sources import files
+
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+# A local property, so that the threads of ``run_together`` inherit it and other threads do not see it.
+_SCOPE_PROPERTY = "hazardline.scratch.scope"
+
 # What the jobs run best with at scale. Stream state goes to disk, so that a backlog cannot fill the heap.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -49,8 +54,24 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared scratch folder."""
-    return f"{scratch_root(spark)}/hazardline/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused path in the shared scratch folder. Within a ``scratch_scope`` it lasts as long as the scope."""
+    parent = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or f"{scratch_root(spark)}/hazardline"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Make a new folder for a block's intermediate data, and remove it when the block ends."""
+    context = spark.sparkContext
+    outer, own = context.getLocalProperty(_SCOPE_PROPERTY), scratch_folder(spark, "job")
+    system, location = files.locate(spark, own)
+    system.mkdirs(location)
+    context.setLocalProperty(_SCOPE_PROPERTY, own)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        system.delete(location, True)
 
 
 @contextmanager
