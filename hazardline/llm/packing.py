@@ -105,7 +105,7 @@ def pack_documents(
         .selectExpr("bigint(doc_id) AS doc_id", "ifnull(text, '') AS text", "explode(sequence(0L, copies - 1)) AS copy")
     )
     pools, _ = in_blocks(texts, pool_bytes, ("doc_id", "copy"))
-    return pools.groupBy("block").applyInArrow(pack_pool, _PIECE_SCHEMA)
+    return pools.withColumn("text", F.make_valid_utf8("text")).groupBy("block").applyInArrow(pack_pool, _PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, packer: Packer = Packer()) -> DataFrame:

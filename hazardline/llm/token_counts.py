@@ -46,10 +46,12 @@ def count_tokens(
     def whole_count(texts: pa.Array) -> pa.Array:
         return pa.array(encoder.count(texts))
 
-    texts = texts_by_id(docs).selectExpr("*", "bigint(octet_length(text)) AS n_bytes")
+    texts = texts_by_id(docs).selectExpr(
+        "doc_id", "bigint(octet_length(text)) AS n_bytes", "make_valid_utf8(text) AS text"
+    )
     is_one_chunk = F.col("n_bytes") <= chunk_chars + overlap_chars
     counts = [texts.where(is_one_chunk).select("doc_id", "n_bytes", whole_count("text").alias("n_tokens"))]
-    pending = long_texts = texts.where(~is_one_chunk).withColumn("text", F.make_valid_utf8("text"))
+    pending = long_texts = texts.where(~is_one_chunk)
     while True:
         spliced = staged(_splice(_encoded_chunks(pending, encoder, chunk_chars, overlap_chars)))
         counts.append(spliced.where("n_tokens IS NOT NULL"))

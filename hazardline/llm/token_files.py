@@ -67,7 +67,8 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Encoder, end_id: in
     A null or empty text is stored as the end id alone. A folder that already holds a corpus is refused.
     """
     id_type = "<u2" if max(encoder.id_count - 1, end_id) < 1 << 16 else "<u4"
-    ordered = texts_by_id(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    texts = texts_by_id(docs).withColumn("text", F.make_valid_utf8("text"))
+    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     write_part = partial(_write_part, _uri(docs.sparkSession, folder), encoder, end_id, id_type)
     # The window holds one row per task.
     so_far = Window.orderBy("first_doc_id")

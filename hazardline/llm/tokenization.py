@@ -19,6 +19,7 @@ ID_TYPE = np.dtype("<u4")
 _MEMORY_BYTES = 16 << 20
 _PORTION_BYTES = 2 << 20
 _LIBRARY_BYTES = 16 << 10
+_STRUNG_WORDS = 64
 
 
 class Encoder:
@@ -26,13 +27,18 @@ class Encoder:
 
     Its file is read where the job is submitted, so executors do not need it. Most of a corpus is words that came
     before: where the tokenizer provably treats words apart, a task asks the library for each distinct word once.
+    Texts must be valid UTF-8 and not null.
     """
 
     def __init__(self, path: str | Path):
         self._definition = Path(path).read_text(encoding="utf-8")
         settings = json.loads(self._definition)
-        self.id_count = max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
-        self.longest_special = max((len(token["content"]) for token in settings["added_tokens"]), default=0)
+        vocabulary = Tokenizer.from_str(self._definition).get_vocab()
+        specials = {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+        self.id_count, self.longest_special = max(vocabulary.values()) + 1, max(specials.values(), default=0)
+        # A byte-level vocabulary spells each byte with one character.
+        self._token_bytes = np.zeros(self.id_count, np.int32)
+        self._token_bytes[[*vocabulary.values(), *specials]] = [*map(len, vocabulary), *specials.values()]
         self._word_starts, self._word_ends = _safe_cuts(settings)
         self._library = None
         self._forget()
@@ -54,7 +60,7 @@ class Encoder:
         return self._library
 
     def count(self, texts: Values) -> np.ndarray:
-        """The number of ids of each text. No text may be null."""
+        """The number of ids of each text."""
         counts = [np.zeros(0, np.int64)]
         for portion in text_portions(texts, _PORTION_BYTES):
             _, sizes, text_bounds = self._look_up(texts[portion])
@@ -62,7 +68,7 @@ class Encoder:
         return np.concatenate(counts)
 
     def encode(self, texts: Values, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each text's followed by ``end_id``, and their bounds. No text may be null."""
+        """The ids of all texts, each text's followed by ``end_id``, and their bounds."""
         ids, counts = [np.zeros(0, ID_TYPE)], [np.zeros(0, np.int64)]
         for portion in text_portions(texts, _PORTION_BYTES):
             starts, sizes, text_bounds = self._look_up(texts[portion])
@@ -74,10 +80,10 @@ class Encoder:
     def _look_up(self, texts: Values) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each word, where its ids start in memory and how many they are; and the texts' bounds in words."""
         data, bounds = flat_bytes(texts)
-        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+        pairs = (data[:-1].astype(np.uint16) << 8 | data[1:]).astype(np.intp)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: len(pairs)] = self._word_starts[pairs]
-        is_cut[1 : len(pairs) + 1] |= self._word_ends[pairs]
+        is_cut[: len(pairs)] = self._word_starts.take(pairs)
+        is_cut[1 : len(pairs) + 1] |= self._word_ends.take(pairs)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
@@ -94,17 +100,26 @@ class Encoder:
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
+        ids, bounds = self._ask_library(new)
+        self._words = pa.concat_arrays([self._words, new])
+        self._bounds = np.concatenate([self._bounds, len(self._ids) + bounds[1:]])
+        self._ids = np.concatenate([self._ids, ids])
+        return places
 
+    def _ask_library(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and bounds of the words. A text costs the library more than a word, so safe ones are strung up."""
+        data, bounds = flat_bytes(words)
+        first_pairs = data[bounds[:-1]].astype(np.uint16) << 8 | np.append(data, 0)[bounds[:-1] + 1]
+        is_strung = self._word_starts[first_pairs] & (np.diff(bounds) > 1)
+        is_strung[::_STRUNG_WORDS] = False
+        texts = binary_array(data, bounds[np.append(~is_strung, True)]).cast(pa.string())
         ids, sizes = [], []
-        for portion in text_portions(new, _LIBRARY_BYTES):
-            texts = [word.decode(errors="replace") for word in new[portion].to_numpy(zero_copy_only=False)]
-            for encoding in self.library.encode_batch_fast(texts, add_special_tokens=False):
+        for portion in text_portions(texts, _LIBRARY_BYTES):
+            for encoding in self.library.encode_batch_fast(texts[portion].to_pylist(), add_special_tokens=False):
                 ids += encoding.ids
                 sizes.append(len(encoding))
-        self._words = pa.concat_arrays([self._words, new])
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + bounds_of(sizes)[1:]])
-        self._ids = np.concatenate([self._ids, np.array(ids, ID_TYPE)])
-        return places
+        ids = np.array(ids, ID_TYPE)
+        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds) if is_strung.any() else bounds_of(sizes)
 
     def _forget(self) -> None:
         self._words, self._ids, self._bounds = pa.array([], pa.binary()), np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
