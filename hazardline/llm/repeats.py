@@ -3,17 +3,19 @@
 A byte is repeated if it lies in a window of 200 bytes that also starts anywhere else. Ranking every byte would
 shuffle dozens of times the corpus, so the suffixes of ``suffix_samples`` stand in for them, which loses no repeat:
 
-1. Spark sorts the samples by their seeds and ranks them.
+1. Spark sorts the samples by their seeds and ranks them. Samples with the same context, which is all the windows that
+   hold their seed, are copies and already past the threshold. Only the first goes on, as a witness for other samples:
+   the first occurrence of any window thus keeps all its samples.
 2. Each round pairs a sample's rank with that of a sample further on, at a growing offset. Spark sorts the pairs and
    ranks them anew, which doubles the seeds that a rank stands for. A sample whose rank is unique drops out.
 3. When the ranks cover their cores, they are paired with the bytes on either side. That brings the prefix of every
    position, sampled or not, to exactly the window's length, and those that are still tied are repeated.
 
-Sorts are by range and end in the document id, so a passage that a third of the corpus shares is spread over many
+Sorts are by range and end in the position, so a passage that a third of the corpus shares is spread over many
 tasks. After Manber and Myers (1993), with the discarding of Dementiev et al. (2008), for the use of Lee et al. (2022).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -47,14 +49,18 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, seed: int | None
     quarter of the window. Seeds are named by 64-bit hashes: two windows could be confused only if they differ in
     nothing but seeds of equal hash.
     """
-    sampler = SuffixSampler(window, seed or max(window // 4, 1))
-    spark, texts = docs.sparkSession, texts_by_id(docs)
+    sampler, texts = SuffixSampler(window, seed or max(window // 4, 1)), texts_by_id(docs)
 
-    def compare_windows() -> DataFrame:
-        flanks = _with_flanks(texts, _ranked(texts, sampler, sampler.rounds), sampler)
-        return flanks.groupBy("batch").applyInArrow(lambda rows: _tied_windows(sampler, rows), _FOUND_SCHEMA)
+    def find() -> DataFrame:
+        seeds = staged(_ranked_seeds(texts, sampler))
+        copies = seeds.where("rank IS NULL").selectExpr(
+            "doc_id", f"greatest(offset - {window - sampler.seed}L, 0) AS start", "bigint(offset) + reach AS stop"
+        )
+        flanks = _with_flanks(texts, _doubled(seeds.drop("reach"), sampler.rounds), sampler)
+        windows = flanks.groupBy("batch").applyInArrow(lambda rows: _tied_windows(sampler, rows), _FOUND_SCHEMA)
+        return _maximal_spans(copies.union(_tied_across_batches(staged(windows))), window)
 
-    return staged_job(spark, lambda: _maximal_spans(staged(compare_windows())))
+    return staged_job(docs.sparkSession, find)
 
 
 def cut_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
@@ -81,56 +87,73 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     )
 
 
-def _ranked(texts: DataFrame, sampler: SuffixSampler, rounds: int) -> DataFrame:
+def _ranked_seeds(texts: DataFrame, sampler: SuffixSampler) -> DataFrame:
+    steps = "".join(f", step_{number} int" for number in range(1, sampler.rounds + 1))
+    schema = f"seed long, context long, doc_id long, offset int, reach int{steps}"
+    return _sorted_ranks(texts.mapInArrow(partial(_sample_seeds, sampler), schema), ["seed"], ["context"])
+
+
+def _doubled(seeds: DataFrame, rounds: int) -> DataFrame:
     """The samples that are still tied after so many rounds of doubling. Each round frees the one before it."""
 
-    def sort_and_rank() -> DataFrame:
-        if rounds == 0:
-            steps = "".join(f", step_{number} int" for number in range(1, sampler.rounds + 1))
-            seeds = texts.mapInArrow(partial(_sample_seeds, sampler), f"seed long, doc_id long, offset int{steps}")
-            return _sorted_ranks(seeds, ["seed"])
-        tied = _ranked(texts, sampler, rounds - 1).drop("batch")
+    def pair_and_rank() -> DataFrame:
+        tied = _doubled(seeds, rounds - 1).drop("batch")
         further = tied.selectExpr("doc_id", "offset AS partner", "rank AS next_rank")
         pairs = tied.selectExpr("*", f"offset + step_{rounds} AS partner").join(further, ["doc_id", "partner"])
         return _sorted_ranks(pairs.drop("partner"), ["rank", "next_rank", f"step_{rounds}"])
 
-    return _joined_at_borders(staged_job(texts.sparkSession, sort_and_rank))
+    return _joined_at_borders(staged_job(seeds.sparkSession, pair_and_rank) if rounds else seeds)
 
 
 def _sample_seeds(sampler: SuffixSampler, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in (batch[portion] for batch in batches for portion in text_portions(batch["text"], _PORTION_BYTES)):
         data, bounds = flat_bytes(docs["text"])
         samples = sampler.sample(data, bounds)
+        contexts, reaches = sampler.contexts(data, bounds, samples)
         yield pa.record_batch(
             {
                 "seed": sampler.seed_names(data, samples),
+                "context": contexts,
                 "doc_id": docs["doc_id"].take(samples.text),
                 "offset": (samples.position - bounds[samples.text]).astype(np.int32),
+                "reach": reaches.astype(np.int32),
                 **{f"step_{number}": step.astype(np.int32) for number, step in enumerate(samples.steps.T, 1)},
             }
         )
 
 
-def _sorted_ranks(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _sorted_ranks(rows: DataFrame, keys: list[str], context: Sequence[str] = ()) -> DataFrame:
     """Sort all rows and replace their keys by a ``rank``, leaving out the rows that are seen to be unique.
 
     Each partition ranks on its own, and adds two rows that name its first and last keys in ``border``. ``batch``
-    numbers runs of adjoining rows that are short enough to be held in memory.
+    numbers runs of adjoining rows that are short enough to be held in memory. Rows that also agree in their
+    ``context`` are returned without a rank, and only the first of them is ranked as well.
     """
-    carried = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes if name not in keys)
-    ordered = rows.repartitionByRange(*keys, "doc_id").sortWithinPartitions(*keys)
-    return ordered.mapInArrow(partial(_rank_partition, keys), f"{carried}, rank long, batch long, border binary")
+    carried = ", ".join(f"{name} {kind}" for name, kind in rows.drop(*keys, *context).dtypes)
+    order = [*keys, *context, "doc_id", "offset"]
+    return (
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(partial(_rank_partition, keys, context), f"{carried}, rank long, batch long, border binary")
+    )
 
 
-def _rank_partition(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rank_partition(
+    keys: list[str], context: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def ranked(rows: pa.RecordBatch, ranks: np.ndarray, number: int, border: bytes | None = None) -> pa.RecordBatch:
-        rows = rows.drop_columns(keys).append_column("rank", pa.array(ranks))
+        rows = rows.drop_columns([*keys, *context]).append_column("rank", pa.array(ranks))
         rows = rows.append_column("batch", pa.repeat(number, len(rows)))
         return rows.append_column("border", pa.repeat(pa.scalar(border, pa.binary()), len(rows)))
 
     rank = TaskContext.get().partitionId() << _RANK_BITS
     last_key = closing = None
     for number, batch in enumerate(batches, rank):
+        if context:
+            is_first = run_starts(*(batch[name].to_numpy() for name in (*keys, *context)))
+            copies = batch.filter(~(is_first & np.append(is_first[1:], True)))
+            yield ranked(copies, np.ma.masked_all(len(copies), np.int64), number)
+            batch = batch.filter(is_first)
         values = np.column_stack([batch[key].to_numpy() for key in keys])
         is_new = run_starts(*values.T)
         # The rows at either end may have their equals in the next batch or partition.
@@ -152,7 +175,7 @@ def _joined_at_borders(ranks: DataFrame) -> DataFrame:
     first_rank = F.min("rank").over(Window.partitionBy("border")).alias("first_rank")
     borders = ranks.where("border IS NOT NULL").select("border", "rank", first_rank).distinct()
     return (
-        ranks.where("border IS NULL")
+        ranks.where("border IS NULL AND rank IS NOT NULL")
         .join(lookup_table(borders.where("first_rank < rank").drop("border")), "rank", "left")
         .withColumn("rank", F.coalesce("first_rank", "rank"))
         .drop("border", "first_rank")
@@ -216,15 +239,21 @@ def _tied_windows(sampler: SuffixSampler, samples: pa.Table) -> pa.Table:
     return pa.concat_tables([decided, *undecided]).combine_chunks()
 
 
-def _maximal_spans(found: DataFrame) -> DataFrame:
-    """Add the windows whose equals lie in other batches, one row per batch at most, and merge touching spans."""
+def _tied_across_batches(found: DataFrame) -> DataFrame:
+    """The spans that were decided in a batch, and the windows that several hold. A key has one row per batch."""
     batches = F.count("*").over(Window.partitionBy("key", "distance"))
     across = found.where("key IS NOT NULL").withColumn("batches", batches).where("batches > 1").drop("batches")
-    earlier = Window.partitionBy("doc_id").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    return found.where("key IS NULL").union(across).select("doc_id", "start", "stop")
+
+
+def _maximal_spans(spans: DataFrame, window: int) -> DataFrame:
+    """Merge the spans that touch. Those that start within one window's length do, and need no sorting."""
+    earlier = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     is_apart = F.coalesce(F.col("start") > F.max("stop").over(earlier), F.lit(True))
     return (
-        found.where("key IS NULL")
-        .union(across)
+        spans.repartition("doc_id")
+        .groupBy("doc_id", F.expr(f"start div {window}"))
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
         .select("doc_id", "start", "stop", F.when(is_apart, F.col("start")).alias("opening"))
         .withColumn("opening", F.coalesce("opening", F.max("opening").over(earlier)))
         .groupBy("doc_id", F.col("opening").alias("start"))

@@ -92,6 +92,16 @@ class SuffixSampler:
             names = scramble(names + (words[samples.position + start] & low_bytes(min(8, self.seed - start))))
         return names.view(np.int64)
 
+    def contexts(self, data: np.ndarray, bounds: np.ndarray, samples: Samples) -> tuple[np.ndarray, np.ndarray]:
+        """A 64-bit name for the bytes of all windows that hold each sample's seed, and how far they reach past it."""
+        start = np.maximum(samples.position + self.seed - self.window, bounds[samples.text])
+        stop = np.minimum(samples.position + self.window, bounds[samples.text + 1])
+        powers, sums = np.cumprod(np.full(len(data) + 1, GOLDEN)), np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(powers[:-1] * data, out=sums[1:])
+        extent = (samples.position - start) * (self.window + 1) + stop - samples.position
+        names = scramble((sums[stop] - sums[start]) * powers[len(data) - start]).view(np.int64) ^ extent
+        return names, stop - samples.position
+
     def flanks(self, data: np.ndarray, samples: Samples) -> np.ndarray:
         """A row per sample with the bytes of its windows outside the core, in fixed places between zeros."""
         lead, after = self.choices - 1, np.arange(self._shortest_core, self.window)

@@ -26,6 +26,8 @@ def tangled_texts(window: int) -> dict[int, str]:
     """Made-up texts that share stretches just below, at and above the window, with near copies and periodic runs."""
     draw, source = random.Random(window), prose(0, 3 * window, "abcdefgh")
     texts = [source, source[: window - 1], source[-window:], *(edited(source, 12, seed) for seed in range(2))]
+    texts += [source[start:][: draw.randrange(window, 4 * window)] for start in draw.choices(range(5 * window), k=9)]
+    texts += [prose(77, window)] * 3
     for seed in range(1, 60):
         shared = prose(1000 + seed, window, "abcdefgh")[: window + draw.randint(-3, 3)]
         texts += [f"{prose(seed, draw.randrange(9))}{side}{shared}{side}{prose(-seed, seed % 7)}" for side in "[]"]
@@ -52,7 +54,7 @@ def test_a_common_stretch_just_below_the_window_is_decided_across_batches(spark,
 
 
 def test_a_key_of_most_rows_is_spread_and_keeps_one_rank(spark, scattered):
-    rows = spark.range(5000).selectExpr("if(id % 10 = 0, id, -1) AS seed", "id AS doc_id")
+    rows = spark.range(5000).selectExpr("if(id % 10 = 0, id, -1) AS seed", "id AS doc_id", "0 AS offset")
     ranked = repeats._joined_at_borders(repeats.staged(repeats._sorted_ranks(rows, ["seed"])))
     hot = [row for row in records(ranked) if row["doc_id"] % 10]
     assert len(hot) == 4500 and len({row["rank"] for row in hot}) == 1
