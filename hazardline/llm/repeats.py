@@ -46,8 +46,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, seed: int | None
 
     All occurrences count, the first too, also where they overlap or lie in one document. No window crosses documents,
     so null, empty and short texts have no spans. ``seed`` is the length that doubling starts from, by default a
-    quarter of the window. Seeds are named by 64-bit hashes: two windows could be confused only if they differ in
-    nothing but seeds of equal hash.
+    quarter of the window. Seeds and contexts are named by 64-bit hashes, which could confuse only windows that agree
+    in a seed or in all their other bytes.
     """
     sampler, texts = SuffixSampler(window, seed or max(window // 4, 1)), texts_by_id(docs)
 
@@ -130,10 +130,9 @@ def _sorted_ranks(rows: DataFrame, keys: list[str], context: Sequence[str] = ())
     ``context`` are returned without a rank, and only the first of them is ranked as well.
     """
     carried = ", ".join(f"{name} {kind}" for name, kind in rows.drop(*keys, *context).dtypes)
-    order = [*keys, *context, "doc_id", "offset"]
     return (
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        rows.repartitionByRange(*keys, *context, "doc_id", "offset")
+        .sortWithinPartitions(*keys)
         .mapInArrow(partial(_rank_partition, keys, context), f"{carried}, rank long, batch long, border binary")
     )
 
@@ -150,6 +149,7 @@ def _rank_partition(
     last_key = closing = None
     for number, batch in enumerate(batches, rank):
         if context:
+            batch = batch.sort_by([(name, "ascending") for name in (*keys, *context, "doc_id", "offset")])
             is_first = run_starts(*(batch[name].to_numpy() for name in (*keys, *context)))
             copies = batch.filter(~(is_first & np.append(is_first[1:], True)))
             yield ranked(copies, np.ma.masked_all(len(copies), np.int64), number)

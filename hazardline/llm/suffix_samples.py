@@ -96,11 +96,12 @@ class SuffixSampler:
         """A 64-bit name for the bytes of all windows that hold each sample's seed, and how far they reach past it."""
         start = np.maximum(samples.position + self.seed - self.window, bounds[samples.text])
         stop = np.minimum(samples.position + self.window, bounds[samples.text + 1])
+        # A polynomial hash from running sums, divided by the power at which the context starts.
         powers, sums = np.cumprod(np.full(len(data) + 1, GOLDEN)), np.zeros(len(data) + 1, np.uint64)
         np.cumsum(powers[:-1] * data, out=sums[1:])
+        inverses = powers[len(data) - start] * np.uint64(pow(int(GOLDEN), -len(data), 2**64))
         extent = (samples.position - start) * (self.window + 1) + stop - samples.position
-        names = scramble((sums[stop] - sums[start]) * powers[len(data) - start]).view(np.int64) ^ extent
-        return names, stop - samples.position
+        return scramble((sums[stop] - sums[start]) * inverses).view(np.int64) ^ extent, stop - samples.position
 
     def flanks(self, data: np.ndarray, samples: Samples) -> np.ndarray:
         """A row per sample with the bytes of its windows outside the core, in fixed places between zeros."""

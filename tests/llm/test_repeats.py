@@ -5,6 +5,7 @@ import pytest
 
 from hazardline.llm import repeats
 from hazardline.llm.repeats import cut_repeats, remove_repeats, repeated_spans
+from hazardline.llm.suffix_samples import SuffixSampler
 from tests.llm.corpora import documents, edited, odd_rows, prose, texts_of
 from tests.support import assert_same_rows, records
 
@@ -53,6 +54,12 @@ def test_a_common_stretch_just_below_the_window_is_decided_across_batches(spark,
     assert_same_rows(repeated_spans(documents(spark, texts)), spans_by_brute_force(texts))
 
 
+def test_copies_leave_before_the_doubling_wherever_they_lie(spark, scattered):
+    texts = {key: f"{prose(key, key % 7)} {prose(key // 2, 900)}" for key in range(20)}
+    seeds = repeats.staged(repeats._ranked_seeds(documents(spark, texts).repartition(7), SuffixSampler(200, 50)))
+    assert seeds.where("rank IS NOT NULL").count() < 0.15 * seeds.count()
+
+
 def test_a_key_of_most_rows_is_spread_and_keeps_one_rank(spark, scattered):
     rows = spark.range(5000).selectExpr("if(id % 10 = 0, id, -1) AS seed", "id AS doc_id", "0 AS offset")
     ranked = repeats._joined_at_borders(repeats.staged(repeats._sorted_ranks(rows, ["seed"])))
