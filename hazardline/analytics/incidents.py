@@ -50,7 +50,7 @@ def incident_context(incidents: DataFrame, dataset: SafetyDataset) -> DataFrame:
         )
     )
     cases = incidents.select("incident_id", *MOMENT, "severity").distinct()
-    return join_unique(cases, found.join(scenes, "reading_id"), MOMENT).select(
+    return join_unique(cases, join_unique(found, scenes, ["reading_id"], "inner"), MOMENT).select(
         "incident_id", "zone_id", "severity", "reading_id", "reading_ts", "risk_score", "workers"
     )
 

@@ -11,15 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazardline.operators.lookups import lookup_table
+from hazardline.operators.lookups import compute_once, lookup_table
 from hazardline.operators.ordering import count_copies
 
 # A key gets one salt for about this many of its rows.
 ROWS_PER_SALT = 20_000
-MOST_SALTS = 4096
 
-# Only the hottest keys are salted. Each of the others holds too small a share to matter, and joins as it is.
-MOST_HOT_KEYS = 10_000
+# A key is hot if it would also make up this share of an average partition, so the partitions bound the hot keys.
+HOT_SHARE = 1 / 16
 
 # How many of one salt's rows are expected in the sample.
 _SAMPLE_HITS = 20
@@ -42,18 +41,20 @@ class SaltedJoin:
         if right is not None:
             sides = sides.union(right.dropna(subset=keys).selectExpr(*keys, "false"))
         hits = min(_SAMPLE_HITS, ROWS_PER_SALT)
+        sample = sides.sample(fraction=hits / ROWS_PER_SALT, seed=0)
+        large = compute_once(
+            sample.groupBy(F.struct(*keys).alias("_key"))
+            .agg(F.expr("count_if(on_left) AS _left"), F.expr("count_if(NOT on_left) AS _right"))
+            .where(f"greatest(_left, _right) > {hits}")
+        )
+        if large.isEmpty():
+            return cls(list(keys))
+        shares = int(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")) / HOT_SHARE)
+        with_pairs = f"_left + _right + double(_left) * _right * {ROWS_PER_SALT / hits}"
         salts = [
-            f"int(least(greatest(ceil(count_if({test}) / {hits}), 1), {MOST_SALTS})) AS _{side}_salts"
-            for side, test in {"left": "on_left", "right": "NOT on_left"}.items()
+            f"int(least(greatest(ceil({side} / {hits}), 1), {shares})) AS {side}_salts" for side in ("_left", "_right")
         ]
-        hot = lookup_table(
-            sides.sample(fraction=hits / ROWS_PER_SALT, seed=0)
-            .groupBy(F.struct(*keys).alias("_key"))
-            .agg(*map(F.expr, salts))
-            .where("_left_salts * _right_salts > 1")
-            .orderBy(F.expr("_left_salts * _right_salts").desc())
-            .limit(MOST_HOT_KEYS)
-        )
+        hot = lookup_table(large.where(f"{with_pairs} > {sample.count() / shares}").selectExpr("_key", *salts))
         return cls(list(keys), None if hot.isEmpty() else hot)
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardline.session import scratch_folder, scratch_root, scratch_scope
+from hazardline.session import scratch_folder, scratch_root, scratch_scope, session_settings
 
 BROADCAST_ROWS = 50_000
 BROADCAST_BYTES = 16 * 1024 * 1024
@@ -40,6 +40,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def partitioned_for_joins(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """A checkpoint that is already dealt out and sorted by the keys, so that a join on them need not shuffle it."""
+    # A checkpoint of an adaptive plan forgets how it is partitioned.
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpointed(rows.repartition(*keys).sortWithinPartitions(*keys))
+
+
 def compute_once(rows: DataFrame) -> DataFrame:
     """Compute rows that are probably few: into memory within the broadcast limits, else into scratch storage."""
     few = _in_memory_if_few(rows)
@@ -57,9 +64,8 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop the rows whose keys are not wanted, if these are few enough to broadcast. Otherwise keep all rows."""
-    few = _in_memory_if_few(wanted.select(*keys).distinct())
-    return rows if few is None else rows.join(F.broadcast(few), keys, "left_semi")
+    """Drop the rows whose keys are not wanted. If these are few enough to broadcast, that takes no shuffle."""
+    return rows.join(lookup_table(wanted.select(*keys).distinct()), keys, "left_semi")
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
@@ -68,7 +74,19 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _in_memory_if_few(rows: DataFrame) -> DataFrame | None:
-    head = rows.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
+    """An executor measures the first rows, and hands over a single null in their place if they exceed the limits."""
+    size = f"sum(octet_length(string(row))) OVER (PARTITION BY task) <= {BROADCAST_BYTES}"
+    head = (
+        rows.limit(BROADCAST_ROWS + 1)
+        .coalesce(1)
+        .selectExpr("struct(*) AS row", "spark_partition_id() AS task", "monotonically_increasing_id() AS place")
+        .selectExpr(f"IF(count(*) OVER (PARTITION BY task) <= {BROADCAST_ROWS} AND {size}, row, NULL) AS row", "place")
+        .where("row IS NOT NULL OR place = 0")
+        .selectExpr("row.*", "row IS NULL")
+        .toArrow()
+    )
+    if not head.num_rows:
+        return rows.limit(0)
+    if head.column(-1)[0].as_py():
         return None
-    return rows.sparkSession.createDataFrame(head, rows.schema) if head.num_rows else rows.limit(0)
+    return rows.sparkSession.createDataFrame(head.remove_column(head.num_columns - 1), rows.schema)

@@ -3,7 +3,8 @@
 Spark's exact percentile keeps a group's distinct values in one task's memory. Here a large group is only ever
 seen as a histogram: each pass counts the values in at most ``BINS`` bins, finds the bin that holds the wanted rank
 and narrows the search to it. Counts combine before the shuffle, so a huge group costs no more than many small
-ones. Sensor values take two passes; a trillion distinct values take about four.
+ones. Sensor values take two passes; a trillion distinct values take about four. A row counts as often as its
+``copies`` say, if it has that column.
 """
 
 from collections.abc import Sequence
@@ -11,13 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazardline.functions.tallies import with_copies
 from hazardline.operators.lookups import lookup_table
 
 BINS = 4096
 
-# Up to this many rows in all, Spark's own percentile is safe and saves the passes.
-IN_MEMORY_ROWS = 1_000_000
-
 _STATE = ("total", "size", "low", "high", "rank", "beyond")
 
 
@@ -40,7 +39,7 @@ def locate_rank(
     is the smallest value above them. All are null where no value has the rank.
     """
     keys = list(keys)
-    rows = rows.dropna(subset=keys).selectExpr(*keys, *columns)
+    rows = with_copies(rows).dropna(subset=keys).selectExpr(*keys, *columns, "copies")
     searches = _first_pass(rows, keys, columns, rank, expected)
     is_open = " OR ".join(f"({name}_size > {within} AND {name}_low < {name}_high)" for name in columns)
     while not searches.where(is_open).isEmpty():
@@ -52,10 +51,6 @@ def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], share: float, expected: tuple[float, float]
 ) -> DataFrame:
     """A lookup table with each group's quantile of each column, interpolated between the two nearest values."""
-    if rows.count() <= IN_MEMORY_ROWS:
-        usable = rows.dropna(subset=list(keys)).dropna(how="all", subset=list(columns))
-        quantiles = [F.expr(f"percentile(nanvl({name}, NULL), {share}D) AS {name}") for name in columns]
-        return lookup_table(usable.groupBy(*keys).agg(*quantiles))
     found = locate_rank(rows, keys, columns, f"floor({share}D * (total - 1)) + 1", expected)
     return found.selectExpr(*keys, *(f"{_interpolated(name, share)} AS {name}" for name in columns))
 
@@ -70,7 +65,7 @@ def _first_pass(
     rows: DataFrame, keys: list[str], columns: Sequence[str], rank: str, expected: tuple[float, float]
 ) -> DataFrame:
     """Count all values. Those outside the expected range fall into a bin at either end."""
-    values = rows.unpivot(keys, list(columns), "name", "value").where("value IS NOT NULL AND NOT isnan(value)")
+    values = rows.unpivot([*keys, "copies"], list(columns), "name", "value").dropna(subset="value")
     bins = _histograms(values, keys, f"{expected[0]}D", f"{expected[1]}D")
     started = bins.selectExpr("*", "counted AS total", "double(NULL) AS beyond").selectExpr("*", f"{rank} AS rank")
     return _narrow(started, keys, columns)
@@ -88,7 +83,7 @@ def _next_pass(rows: DataFrame, keys: list[str], columns: Sequence[str], searche
     ]
     values = (
         rows.where(" OR ".join(f"({name} >= {name}_low AND {name} <= {name}_high)" for name in columns))
-        .selectExpr(*keys, f"inline(array({', '.join(cells)}))")
+        .selectExpr(*keys, "copies", f"inline(array({', '.join(cells)}))")
         .where("value >= low AND value <= high")
     )
     return _narrow(_histograms(values, keys, "low", "high", carried=["total", "rank", "beyond"]), keys, columns)
@@ -99,7 +94,7 @@ def _histograms(values: DataFrame, keys: list[str], low: str, high: str, carried
     finite_bin = f"floor(least(greatest(try_divide(value - ({low}), {high} - ({low})) * {BINS}, -1D), {BINS}D))"
     bin_number = f"IF(abs(value) = double('inf'), bigint(signum(value)) * {2 * BINS}, {finite_bin}) AS bin"
     bins = values.groupBy(*keys, "name", *carried, F.expr(bin_number)).agg(
-        F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
+        F.expr("sum(copies) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
     )
     ordered = f"PARTITION BY {', '.join([*keys, 'name'])} ORDER BY bin"
     return (bins.repartition(*keys) if keys else bins).selectExpr(

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazardline.operators import intervals, joins, lookups, ordering, ranks, timeline
-from hazardline.session import session_settings
+from hazardline.session import run_together, session_settings
+from hazardline.sources import files
 from tests.support import assert_same_rows, at, frame, tuples
 
 
@@ -26,18 +27,13 @@ def many_tasks(spark):
         yield
 
 
-@pytest.fixture(params=[-1, ranks.IN_MEMORY_ROWS], ids=["histograms", "in memory"])
-def quantile_routes(request, monkeypatch):
-    monkeypatch.setattr(ranks, "IN_MEMORY_ROWS", request.param)
-
-
 def plan_of(rows, capsys):
     rows.explain()
     return capsys.readouterr().out
 
 
 @pytest.mark.parametrize("share", [0.0, 0.06, 0.5, 1.0])
-def test_exact_quantile_on_awkward_distributions(spark, draw, monkeypatch, quantile_routes, share):
+def test_exact_quantile_on_awkward_distributions(spark, draw, monkeypatch, share):
     monkeypatch.setattr(ranks, "BINS", 16)
     groups = {
         "single": [3.5],
@@ -60,7 +56,7 @@ def test_exact_quantile_on_awkward_distributions(spark, draw, monkeypatch, quant
         assert found[key] == (lower if lower == upper else lower * (1 - position % 1) + upper * (position % 1))
 
 
-def test_searches_that_end_in_different_passes_all_keep_their_answers(spark, draw, quantile_routes):
+def test_searches_that_end_in_different_passes_all_keep_their_answers(spark, draw):
     rows = [(key, 5.0, draw.random() * spread, None) for key, spread in enumerate([0, 1e-9, 1e9]) for _ in range(30)]
     values = frame(spark, {"key": "int", "fixed": "double", "varied": "double", "absent": "double"}, rows)
     found = ranks.exact_quantiles(values, ["key"], ["fixed", "varied", "absent"], 0.5, expected=(0.0, 10.0))
@@ -68,16 +64,16 @@ def test_searches_that_end_in_different_passes_all_keep_their_answers(spark, dra
     assert sorted(tuples(found)) == expected
 
 
-def test_exact_quantile_without_keys_or_rows(spark, quantile_routes):
+def test_exact_quantile_without_keys_or_rows(spark):
     values = spark.range(100_001).selectExpr("double(id) AS value")
     assert tuples(ranks.exact_quantiles(values, [], ["value"], 0.25, expected=(0.0, 1.0))) == [(25_000.0,)]
     assert tuples(ranks.exact_quantiles(values.limit(0), [], ["value"], 0.25, expected=(0.0, 1.0))) == [(None,)]
 
 
-@pytest.mark.parametrize("rows_per_salt, hot_keys", [(4, 100), (4, 1), (joins.ROWS_PER_SALT, 100)])
-def test_joins_are_the_same_with_and_without_salts(spark, draw, monkeypatch, rows_per_salt, hot_keys):
+@pytest.mark.parametrize("rows_per_salt, hot_share", [(4, 0.01), (4, 4), (joins.ROWS_PER_SALT, 0.01)])
+def test_joins_are_the_same_with_and_without_salts(spark, draw, monkeypatch, rows_per_salt, hot_share):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", rows_per_salt)
-    monkeypatch.setattr(joins, "MOST_HOT_KEYS", hot_keys)
+    monkeypatch.setattr(joins, "HOT_SHARE", hot_share)
     left = [(draw.choice([1, 2, 2, 2, None, draw.randrange(40)]), draw.randrange(9)) for _ in range(90)]
     right = [(draw.choice([1, 1, 1, 99, None, draw.randrange(40)]), draw.randrange(9)) for _ in range(90)]
     partners = {key: [b for other, b in right if other == key] for key, _ in right if key is not None}
@@ -110,10 +106,30 @@ def test_totals_of_a_key_that_is_hot_on_both_sides_need_no_pairs(spark):
     assert tuples(joined) == [(0, 10**12)]
 
 
-@pytest.mark.parametrize("limit, kept", [(10, 10), (9, 100)])
-def test_prefilter_applies_only_if_the_keys_can_be_broadcast(spark, monkeypatch, limit, kept):
+@pytest.mark.parametrize("limit", [10, 9])
+def test_prefilter_applies_whether_or_not_the_keys_can_be_broadcast(spark, monkeypatch, limit):
     monkeypatch.setattr(lookups, "BROADCAST_ROWS", limit)
-    assert lookups.prefilter(spark.range(100), spark.range(10), ["id"]).count() == kept
+    assert lookups.prefilter(spark.range(100), spark.range(10), ["id"]).count() == 10
+
+
+def test_a_side_that_is_partitioned_for_joins_is_not_shuffled_again(spark, capsys):
+    register = lookups.partitioned_for_joins(spark.range(1000).selectExpr("id * 2 AS key"), ["key"])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = spark.range(50).selectExpr("id + 1 AS key").join(register, "key")
+        assert plan_of(joined, capsys).count("Exchange") == 1
+        assert joined.count() == 25
+
+
+def test_a_job_frees_its_own_scratch_data_and_nothing_else(spark):
+    earlier, steps = lookups.materialize(spark.range(3)), []
+
+    def job():
+        (step,) = run_together(spark, lambda: lookups.materialize(earlier))
+        steps.extend(step.inputFiles())
+        return step
+
+    assert lookups.materialize_job(spark, job).count() == earlier.count() == 3
+    assert steps and not any(files.exists(spark, path) for path in steps)
 
 
 @pytest.mark.parametrize("limit", ["BROADCAST_ROWS", "BROADCAST_BYTES"])
