@@ -17,7 +17,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``accepted`` and one column for each rule input to rows with a JSON ``payload``.
 
     An absent key takes its default, whereas a JSON null stays null. A payload is accepted if it is one
-    well-formed object whose measures are null, numbers or quoted decimal numbers.
+    well-formed object whose measures are null, numbers or quoted decimal numbers. Spark's JSON parser takes
+    nothing that is nested a thousand deep.
     """
     texts = messages.withColumn("_fields", _top_level_fields("payload")).selectExpr(
         "*",
@@ -26,10 +27,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
             for name, default in INPUT_DEFAULTS.items()
         ),
     )
-    numeric = [rf"({name} IS NULL OR {name} RLIKE r'\A(?:{DECIMAL_NUMBER}|{_OVERFLOW})\z')" for name in MEASURES]
     return texts.withColumns(
         {
-            "accepted": F.expr(" AND ".join(["_fields IS NOT NULL", *numeric])),
+            "accepted": F.expr(" AND ".join(["_fields IS NOT NULL", *map(_is_numeric, MEASURES)])),
             "zone_id": F.coalesce("zone_id", F.lit(UNKNOWN_ZONE)),
             **{name: F.expr(f"""try_cast(btrim({name}, '"') AS DOUBLE)""") for name in MEASURES},
         }
@@ -44,6 +44,12 @@ def score_messages(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _is_numeric(name: str) -> str:
+    """A string can spell the word for an overflow too, so that case is read again as a number."""
+    overflows = rf"{name} RLIKE r'\A{_OVERFLOW}\z' AND from_json(payload, '{name} double').{name} IS NOT NULL"
+    return rf"({name} IS NULL OR {name} RLIKE r'\A(?:{DECIMAL_NUMBER})\z' OR {overflows})"
+
+
 def _top_level_fields(payload: str) -> Column:
     """The payload's keys with their values as text; null unless the payload is exactly one JSON object.
 

@@ -62,6 +62,7 @@ REJECTED_PAYLOADS = [
     *(None, "", " ", "null", "7", '"text"', "[]", "[{}]", "{", '{"gas_level": 1', "{'gas_level': 1}"),
     *("{} x", "{}{}", "{},{}", '{},{"end":"1"}]', '{"gas_level": 1,}', '{"gas_level": 01}', '{"other": NaN}'),
     *(f'{{"gas_level": {text}}}' for text in ('""', '"4,5"', '"NaN"', '"Infinity"', '" 1"', "true", "[1]", "{}")),
+    *(r'{"gas_level": "\"Infinity\""}', r'{"gas_level": "\u0022-Infinity\u0022"}'),
 ]
 
 
