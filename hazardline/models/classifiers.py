@@ -2,75 +2,81 @@
 
 import math
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar
 
-from pyspark.ml import Model, Pipeline, PipelineModel
+from pyspark.ml import Model
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
+    LogisticRegressionModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import PCA, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardline.models.encoding import FEATURES, LABEL, NUMERIC_FEATURES, FeatureEncoding
-from hazardline.models.splits import SEED
+from hazardline.models.splits import SEED, random_draw
 from hazardline.operators.lookups import checkpointed
 from hazardline.session import run_together
 from hazardline.sources import files
 
-# Training makes hundreds of short passes, so a task needs enough rows to be worth starting, and few enough to cache.
-_FEWEST_TASK_ROWS = 30_000
-_MOST_TASK_ROWS = 1_000_000
+# Training makes hundreds of passes, so by default it takes about this many examples at most.
+MAX_FIT_ROWS = 10_000_000
 
-_WIDEST_DENSE = 500
-_MOST_DENSE_ROWS = 2_000_000
+# A pass of boosting is so short that a task needs this many rows to be worth starting.
+_BOOSTING_TASK_ROWS = 30_000
 
-_SPLIT_CANDIDATES = 64
-_WIDEST_ONE_HOT = 8
 
-
-@dataclass(frozen=True)
-class Classifier(ABC):
-    """A trained classifier. With a single training label there is nothing to learn, and ``models`` is empty."""
-
-    name: ClassVar[str]
-    model_type: ClassVar[type]
+@dataclass(frozen=True, eq=False)
+class TrainingSet:
+    """Examples as one-hot ``features``, a ``label`` and a class-balancing ``weight``, stored once for all models."""
 
     encoding: FeatureEncoding
-    models: list[Model]
+    points: DataFrame
+    share: float
 
     @classmethod
-    def fit(
-        cls, examples: DataFrame, encoding: FeatureEncoding | None = None, label: str = LABEL, core_share: float = 1
-    ) -> "Classifier":
-        """Learn the text column ``label``. A given encoding must have been fitted on the same examples.
+    def prepare(cls, examples: DataFrame, label: str = LABEL, max_rows: int = MAX_FIT_ROWS) -> "TrainingSet":
+        """Learn the encoding from all examples, and keep the ``share`` of them that makes about ``max_rows``.
 
-        Examples are spread over the tasks by all their columns, so copies should differ in one, such as a number.
-        While they are few, they take no more than ``core_share`` of the cores.
+        Examples are drawn and spread over tasks by all their columns, so copies should differ in one, such as a
+        number. MLlib samples by partition and position, and both depend here on the rows alone: the same examples
+        give the same model on any cluster.
         """
-        encoding = encoding or FeatureEncoding.fit(examples, label)
+        encoding = FeatureEncoding.fit(examples, label)
         if not encoding.labels:
             raise ValueError("There are no labelled examples to learn from")
-        if len(encoding.labels) == 1:
-            return cls(encoding, [])
-        cores = math.ceil(core_share * examples.sparkSession.sparkContext.defaultParallelism)
-        tasks = cls._task_count(encoding.example_count, cores)
-        # MLlib samples by position, so a fixed order of the rows makes training repeatable.
-        arranged = examples.repartition(tasks, *examples.columns).sortWithinPartitions(*examples.columns)
-        points = encoding.with_vector(encoding.encode(arranged), cls._coded_columns(encoding)).select(
+        rows = min(encoding.example_count, max_rows)
+        share, tasks = rows / encoding.example_count, math.ceil(math.sqrt(rows / 5_000) + rows / 1_000_000)
+        drawn = examples.where(random_draw(examples.columns) < share)
+        arranged = drawn.repartition(tasks, *examples.columns).sortWithinPartitions(*examples.columns)
+        points = encoding.with_vector(encoding.encode(arranged)).select(
             "features",
             encoding.label_index(label).cast("double").alias("label"),
             encoding.balanced_weight(label).alias("weight"),
         )
         # Without the checkpoint, every task of every pass would carry the whole plan.
-        return cls(encoding, cls._train(checkpointed(points), encoding))
+        return cls(encoding, checkpointed(points), share)
+
+
+@dataclass(frozen=True)
+class Classifier(ABC):
+    """A trained classifier. With a single training label there is nothing to learn, and ``models`` is empty."""
+
+    name: ClassVar[str]
+    model_type: ClassVar[type]
+
+    encoding: FeatureEncoding
+    models: list[Model]
+
+    @classmethod
+    def fit(cls, training: TrainingSet) -> "Classifier":
+        return cls(training.encoding, cls._train(training) if len(training.encoding.labels) > 1 else [])
 
     @staticmethod
     def load(spark: SparkSession, folder: str) -> "Classifier":
@@ -98,7 +104,7 @@ class Classifier(ABC):
             "scaled", F.expr(f"IF({complete}, scaled, array_repeat(0D, {len(NUMERIC_FEATURES)}))")
         )
         if self.models:
-            scored = self._with_probabilities(self.encoding.with_vector(encoded, self._coded_columns(self.encoding)))
+            scored = self._with_probabilities(self.encoding.with_vector(encoded))
         else:
             scored = encoded.withColumn("probabilities", F.lit([1.0]))
         best = F.expr("int(array_position(probabilities, confidence)) - 1")
@@ -108,57 +114,32 @@ class Classifier(ABC):
             .withColumn("predicted_label", F.get(F.lit(self.encoding.labels), best))
         )
 
-    @classmethod
-    def _task_count(cls, rows: int, cores: int) -> int:
-        return max(min(cores, math.ceil(rows / _FEWEST_TASK_ROWS)), math.ceil(rows / _MOST_TASK_ROWS))
-
-    @classmethod
-    def _coded_columns(cls, encoding: FeatureEncoding) -> list[str]:
-        """The category columns that the models get as one code each instead of one-hot.
-
-        A tree can then part the categories into any two groups instead of peeling off one, and a pass reads one
-        value instead of dozens. MLlib allows no more codes than there are rows to learn from.
-        """
-        return []
-
     @classmethod
     @abstractmethod
-    def _train(cls, points: DataFrame, encoding: FeatureEncoding) -> list[Model]:
-        """Fit the MLlib models to rows of ``features``, ``label`` and a class-balancing ``weight``."""
+    def _train(cls, training: TrainingSet) -> list[Model]:
+        """Fit the MLlib models to examples of at least two labels."""
 
     def _with_probabilities(self, rows: DataFrame) -> DataFrame:
         return self.models[0].transform(rows).withColumn("probabilities", vector_to_array(F.col("probability")))
 
 
 class LogisticModel(Classifier):
-    """Class-balanced multinomial regression: summed cross-entropy plus half the summed squared coefficients.
-
-    One-hot slots and flags repeat one another, which costs the optimiser hundreds of passes. So the features are
-    first turned onto their principal axes, and the constant axes dropped. That changes neither the loss nor the
-    penalty. It is skipped where the dense rows that it makes would be too large.
-    """
+    """Class-balanced multinomial regression: summed cross-entropy plus half the summed squared coefficients."""
 
     name = "Logistic Regression"
-    model_type = PipelineModel
+    model_type = LogisticRegressionModel
 
     @classmethod
-    def _train(cls, points: DataFrame, encoding: FeatureEncoding) -> list[Model]:
+    def _train(cls, training: TrainingSet) -> list[Model]:
         # MLlib averages the loss over the weights, which add up to the number of examples.
         learner = LogisticRegression(
             family="multinomial",
             weightCol="weight",
-            regParam=1 / encoding.example_count,
+            regParam=1 / training.encoding.example_count,
             standardization=False,
             maxIter=800,
         )
-        stages = [learner]
-        if encoding.has_variation and encoding.width <= _WIDEST_DENSE and encoding.example_count <= _MOST_DENSE_ROWS:
-            stages = [
-                PCA(k=encoding.width, inputCol="features", outputCol="_axes"),
-                VarianceThresholdSelector(featuresCol="_axes", outputCol="_varying_axes", varianceThreshold=1e-15),
-                learner.setFeaturesCol("_varying_axes"),
-            ]
-        return [Pipeline(stages=stages).fit(points)]
+        return [learner.fit(training.points)]
 
 
 class IncidentModel(LogisticModel):
@@ -167,8 +148,8 @@ class IncidentModel(LogisticModel):
     name = "Incident Regression"
 
     @classmethod
-    def _train(cls, points: DataFrame, encoding: FeatureEncoding) -> list[Model]:
-        return super()._train(points.withColumn("weight", F.lit(1.0)), encoding)
+    def _train(cls, training: TrainingSet) -> list[Model]:
+        return super()._train(replace(training, points=training.points.withColumn("weight", F.lit(1.0))))
 
 
 class ForestModel(Classifier):
@@ -178,28 +159,18 @@ class ForestModel(Classifier):
     model_type = RandomForestClassificationModel
 
     @classmethod
-    def _coded_columns(cls, encoding: FeatureEncoding) -> list[str]:
-        # With several classes and few codes, MLlib would try every subset of the codes.
-        sizes = {name: len(values) for name, values in encoding.categories.items()}
-        return [name for name, size in sizes.items() if _WIDEST_ONE_HOT < size < encoding.example_count]
-
-    @classmethod
-    def _task_count(cls, rows: int, cores: int) -> int:
-        # A pass takes each row through all trees, so far fewer rows keep a task busy.
-        return max(super()._task_count(rows, cores), min(cores, math.ceil(rows / 1_000)))
-
-    @classmethod
-    def _train(cls, points: DataFrame, encoding: FeatureEncoding) -> list[Model]:
+    def _train(cls, training: TrainingSet) -> list[Model]:
         learner = RandomForestClassifier(
             numTrees=120,
             maxDepth=10,
             minInstancesPerNode=5,
-            maxBins=_bins(encoding),
+            # Most slots are zones, so the usual square root would seldom offer a split a measure or a status.
+            featureSubsetStrategy="0.2",
             cacheNodeIds=True,
             weightCol="weight",
             seed=SEED,
         )
-        return [learner.fit(points)]
+        return [learner.fit(training.points)]
 
 
 class BoostedModel(Classifier):
@@ -214,19 +185,14 @@ class BoostedModel(Classifier):
     model_type = GBTClassificationModel
 
     @classmethod
-    def _coded_columns(cls, encoding: FeatureEncoding) -> list[str]:
-        last_models_rows = sum(sorted(encoding.label_counts.values())[:2])
-        return [name for name, values in encoding.categories.items() if len(values) < last_models_rows]
-
-    @classmethod
-    def _train(cls, points: DataFrame, encoding: FeatureEncoding) -> list[Model]:
-        chain, counts = cls._chain(encoding), list(encoding.label_counts.values())
-        cores = points.sparkSession.sparkContext.defaultParallelism
+    def _train(cls, training: TrainingSet) -> list[Model]:
+        points, counts = training.points, list(training.encoding.label_counts.values())
+        chain = cls._chain(training.encoding)
 
         def first_against_rest(labels: list[int]) -> Model:
             rows = points.where(F.col("label").isin(labels))
-            tasks = cls._task_count(sum(counts[label] for label in labels), cores)
-            learner = GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, maxBins=_bins(encoding), seed=SEED)
+            tasks = math.ceil(training.share * sum(counts[label] for label in labels) / _BOOSTING_TASK_ROWS)
+            learner = GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, maxBins=64, seed=SEED)
             return learner.fit(rows.selectExpr("features", f"double(label = {labels[0]}) AS label").coalesce(tasks))
 
         fits = [partial(first_against_rest, chain[place:]) for place in range(len(chain) - 1)]
@@ -252,8 +218,3 @@ class BoostedModel(Classifier):
 RISK_CLASSIFIERS = (LogisticModel, ForestModel, BoostedModel)
 
 _KINDS = {kind.name: kind for kind in (*RISK_CLASSIFIERS, IncidentModel)}
-
-
-def _bins(encoding: FeatureEncoding) -> int:
-    """MLlib needs a bin for every code of a category column, the one for unknown values included."""
-    return max(_SPLIT_CANDIDATES, *(len(values) + 1 for values in encoding.categories.values()))

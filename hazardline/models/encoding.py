@@ -1,10 +1,9 @@
 """The classifiers' view of a dataset row: ten scaled numbers and seven categories."""
 
-from collections.abc import Collection
 from dataclasses import asdict, dataclass
 from itertools import accumulate
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +32,6 @@ LABEL = "risk_label"
 # The dataset columns that make an example. With the time, its copies can be counted where the join left them.
 EXAMPLE_COLUMNS = ("reading_id", "ping_id", "ts", LABEL, *FEATURES)
 
-# Categories become part of the model and travel to every task. More than this points to ids in a status column.
-MAX_CATEGORIES = 50_000
-
 
 def labelled_examples(dataset: DataFrame) -> DataFrame:
     """The dataset rows that can be learned from: those with a label and all five measures."""
@@ -73,12 +69,8 @@ class FeatureEncoding:
         columns = (*CATEGORY_FEATURES, label)
         counted = examples.selectExpr(f"posexplode(array({', '.join(columns)}))").groupBy("pos", "col").count()
         scaling, values = run_together(
-            examples.sparkSession,
-            lambda: Scaling.fit(examples, NUMERIC_FEATURES),
-            lambda: counted.take(MAX_CATEGORIES + 1),
+            examples.sparkSession, lambda: Scaling.fit(examples, NUMERIC_FEATURES), counted.collect
         )
-        if len(values) > MAX_CATEGORIES:
-            raise ValueError(f"The columns {columns} hold more than {MAX_CATEGORIES} categories")
         counts = {name: {} for name in columns}
         for place, value, count in sorted(values, key=lambda row: (row.col is None, row.col)):
             counts[columns[place]][value] = count
@@ -100,18 +92,8 @@ class FeatureEncoding:
     def example_count(self) -> int:
         return sum(self.label_counts.values())
 
-    @property
-    def width(self) -> int:
-        """The length of a one-hot feature vector."""
-        return len(NUMERIC_FEATURES) + sum(map(len, self.categories.values()))
-
-    @property
-    def has_variation(self) -> bool:
-        """Whether the examples differ in any number."""
-        return any(self.scaling.deviations.values())
-
     def label_index(self, label: str = LABEL) -> Column:
-        return _place_in(self.labels, label)
+        return (F.array_position(F.lit(self.labels).cast("array<string>"), F.col(label)) - 1).cast("int")
 
     def balanced_weight(self, label: str = LABEL) -> Column:
         weights = [self.example_count / (len(self.labels) * count) for count in self.label_counts.values()]
@@ -119,12 +101,17 @@ class FeatureEncoding:
 
     def encode(self, rows: DataFrame, null_is_unknown: bool = False) -> DataFrame:
         """Add ``scaled``, the numeric features, and ``codes``: each category's number, or null if it has none."""
-        codes = []
+        indexed, codes = rows, []
         for name, values in self.categories.items():
-            null_code = len(values) - 1 if None in values and not null_is_unknown else None
-            codes.append(F.when(F.isnull(name), null_code).otherwise(_place_in(values, name)))
-        scaled = F.expr(f"array({', '.join(self.scaling.expressions().values())})")
-        return rows.withColumns({"scaled": scaled, "codes": F.array(*codes)})
+            known = [value for value in values if value is not None]
+            code = F.when(F.isnull(name), len(known) if None in values and not null_is_unknown else None)
+            if known:
+                indexer = StringIndexerModel.from_labels(known, name, f"_index_{name}", handleInvalid="keep")
+                indexed, index = indexer.transform(indexed), F.col(f"_index_{name}")
+                code = code.when(index < len(known), index)
+            codes.append(code.cast("int"))
+        scaled = F.expr(f"array({', '.join(self.scaling.expressions().values())}) AS scaled")
+        return indexed.select(*rows.columns, scaled, F.array(*codes).alias("codes"))
 
     def with_slots(self, encoded: DataFrame) -> DataFrame:
         """Add the row's one-hot ``slots``, numbered through all category columns in turn, and ``slot_count``."""
@@ -132,11 +119,8 @@ class FeatureEncoding:
         slots = ", ".join(f"codes[{place}] + {offset}" for place, offset in enumerate(offsets))
         return encoded.selectExpr("*", f"array_compact(array({slots})) AS slots", f"{slot_count} AS slot_count")
 
-    def with_vector(self, encoded: DataFrame, as_codes: Collection[str] = ()) -> DataFrame:
-        """Add MLlib's ``features``: the scaled numbers, then a 1 in each of the row's slots.
-
-        A column in ``as_codes`` takes a single place instead, marked as categorical, with a code for unknown values.
-        """
+    def with_vector(self, encoded: DataFrame) -> DataFrame:
+        """Add MLlib's ``features``: the scaled numbers, then a 1 in each of the row's slots."""
         width = {"ml_attr": {"num_attrs": len(NUMERIC_FEATURES)}}
         codes = [
             F.expr(f"double(coalesce(codes[{place}], {len(values)}))").alias(
@@ -145,16 +129,8 @@ class FeatureEncoding:
             for place, (name, values) in enumerate(self.categories.items())
         ]
         rows = encoded.select("*", array_to_vector(F.col("scaled")).alias("_numbers", metadata=width), *codes)
-        one_hot = {f"_code_{name}": f"_hot_{name}" for name in self.categories if name not in as_codes}
-        if one_hot:
-            # The encoder drops each column's last code, which is the one for unknown values.
-            encoder = OneHotEncoder(inputCols=list(one_hot), outputCols=list(one_hot.values()), dropLast=True)
-            rows = encoder.fit(rows).transform(rows)
-        parts = ["_numbers", *one_hot.values(), *(f"_code_{name}" for name in as_codes)]
-        assembler = VectorAssembler(inputCols=parts, outputCol="features")
-        return assembler.transform(rows).select(*encoded.columns, "features")
-
-
-def _place_in(values: list[str | None], column: str) -> Column:
-    known = F.lit([value for value in values if value is not None]).cast("array<string>")
-    return (F.nullif(F.array_position(known, F.col(column)), F.lit(0)) - 1).cast("int")
+        one_hot = {f"_code_{name}": f"_hot_{name}" for name in self.categories}
+        # The encoder drops each column's last code, which is the one for unknown values.
+        encoder = OneHotEncoder(inputCols=list(one_hot), outputCols=list(one_hot.values()), dropLast=True)
+        assembler = VectorAssembler(inputCols=["_numbers", *one_hot.values()], outputCol="features")
+        return assembler.transform(encoder.fit(rows).transform(rows)).select(*encoded.columns, "features")

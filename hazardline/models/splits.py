@@ -11,7 +11,9 @@ from hazardline.operators.ranks import locate_rank
 SEED = 42
 TEST_SHARE = 0.25
 
-_IDENTITY = ["reading_id", "ping_id", "copy_no"]
+# The columns that tell the examples of a split apart.
+IDENTITY = ["reading_id", "ping_id", "copy_no"]
+
 _BORDER_ROWS = 100_000
 
 
@@ -27,10 +29,10 @@ def exact_split(examples: DataFrame, test_share: float = TEST_SHARE, seed: int =
     finds the few draws around each label's last test row, and only these are put in order. Repeats are told
     apart by a ``copy_no``. The result reads a stored copy of the examples and is cheap to use many times.
     """
-    drawn = number_copies(materialize(count_copies(examples))).withColumn("draw", random_draw(_IDENTITY, seed))
+    drawn = number_copies(materialize(count_copies(examples))).withColumn("draw", random_draw(IDENTITY, seed))
     test_rows = f"floor(total * {test_share}D + 0.5D)"
     borders = locate_rank(drawn, [LABEL], ["draw"], test_rows, expected=(0.0, 1.0), within=_BORDER_ROWS)
-    place = f"struct(draw, {', '.join(_IDENTITY)})"
+    place = f"struct(draw, {', '.join(IDENTITY)})"
     last_test_rows = (
         drawn.join(borders, LABEL)
         .where("draw >= draw_low AND draw <= draw_high")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hazardline.analytics.incidents import with_incident_flag
 from hazardline.functions.rules import with_explanation, with_flags, with_score
 from hazardline.functions.values import having_numbers
-from hazardline.models.classifiers import RISK_CLASSIFIERS, Classifier, IncidentModel
+from hazardline.models.classifiers import MAX_FIT_ROWS, RISK_CLASSIFIERS, Classifier, IncidentModel, TrainingSet
 from hazardline.models.encoding import EXAMPLE_COLUMNS, FEATURES, LABEL, FeatureEncoding, labelled_examples
 from hazardline.models.metrics import METRICS, Outcomes
 from hazardline.models.splits import exact_split
@@ -20,7 +20,7 @@ from hazardline.operators.lookups import compute_once, materialize
 from hazardline.plans.dataset import stored_dataset
 from hazardline.plans.reports import RISK_MODEL, as_one_file, write_class_report, write_confusion_matrix, write_report
 from hazardline.schemas import MEASURES
-from hazardline.session import run_together
+from hazardline.session import run_together, scratch_scope
 from hazardline.sources.tables import Sources
 from hazardline.sources.workspace import Workspace
 
@@ -33,23 +33,31 @@ INCIDENT_MODEL_INPUTS = ("reading_id", "ping_id", "ts", *FEATURES)
 
 @dataclass(frozen=True, eq=False)
 class Experiment:
-    """The examples of a dataset with their ``split``, and an encoding learned from the training rows alone."""
+    """The examples of a dataset with their ``split``, and the training rows encoded from themselves alone."""
 
     examples: DataFrame
-    encoding: FeatureEncoding
+    training: TrainingSet
 
     @classmethod
-    def prepare(cls, dataset: DataFrame) -> "Experiment":
+    def prepare(cls, dataset: DataFrame, max_fit_rows: int = MAX_FIT_ROWS) -> "Experiment":
         examples = exact_split(labelled_examples(dataset).select(*EXAMPLE_COLUMNS))
-        return cls(examples, FeatureEncoding.fit(examples.where("split = 'train'")))
+        return cls(examples, TrainingSet.prepare(examples.where("split = 'train'"), max_rows=max_fit_rows))
 
-    def train(self, kind: type[Classifier], core_share: float = 1) -> Classifier:
-        log.info("Training %s on %d examples", kind.name, self.encoding.example_count)
-        return kind.fit(self.examples.where("split = 'train'"), self.encoding, core_share=core_share)
+    @property
+    def encoding(self) -> FeatureEncoding:
+        return self.training.encoding
 
-    def evaluate(self, classifier: Classifier) -> Outcomes:
-        predictions = classifier.predict(self.examples.where("split = 'test'"))
-        return Outcomes.count(predictions, LABEL, "predicted_label", self.encoding.labels)
+    @property
+    def test_rows(self) -> DataFrame:
+        return self.examples.where("split = 'test'").drop("split")
+
+    def train(self, kind: type[Classifier]) -> Classifier:
+        log.info("Training %s on %d examples", kind.name, self.training.share * self.encoding.example_count)
+        return kind.fit(self.training)
+
+
+def evaluate(classifier: Classifier, examples: DataFrame) -> Outcomes:
+    return Outcomes.count(classifier.predict(examples), LABEL, "predicted_label", classifier.encoding.labels)
 
 
 def encode_examples(dataset: DataFrame, workspace: Workspace) -> DataFrame:
@@ -85,14 +93,13 @@ def train_and_compare(
 ) -> DataFrame:
     """Train the classifiers side by side and publish the best by weighted F1, with its reports.
 
-    Returns the comparison on the test rows. Model and reports replace the previous ones together.
+    Returns the comparison on the test rows. Model, test rows and reports replace the previous ones together.
     """
     spark = workspace.spark
 
     def trial(kind: type[Classifier]) -> tuple[Classifier, Outcomes]:
-        # Left to itself, the forest would fill every core with long tasks and hold up the others' short passes.
-        classifier = experiment.train(kind, core_share=0.5)
-        return classifier, experiment.evaluate(classifier)
+        classifier = experiment.train(kind)
+        return classifier, evaluate(classifier, experiment.test_rows)
 
     trials = {result[0].name: result for result in run_together(spark, *(partial(trial, kind) for kind in kinds))}
     scores = [
@@ -117,6 +124,7 @@ def train_and_compare(
         run_together(
             spark,
             lambda: best.save(spark, folder, scores=records),
+            lambda: experiment.test_rows.write.parquet(f"{folder}/test_rows"),
             lambda: write_report(as_one_file(comparison, F.desc("f1_score"), "model"), folder, "model_comparison"),
             lambda: write_class_report(outcomes, folder),
             lambda: write_confusion_matrix(outcomes, folder),
@@ -133,17 +141,29 @@ def load_classifier(workspace: Workspace, name: str = RISK_MODEL) -> Classifier:
     return Classifier.load(workspace.spark, workspace.release(name).folder())
 
 
+def stored_model(sources: Sources, workspace: Workspace) -> str:
+    """The folder of the best classifier, which is trained first if none is stored."""
+    release = workspace.release(RISK_MODEL)
+    if not release.exists():
+        with scratch_scope(workspace.spark):
+            train_and_compare(Experiment.prepare(stored_dataset(sources, workspace)), workspace)
+    return release.folder()
+
+
 def stored_classifier(sources: Sources, workspace: Workspace) -> Classifier:
-    """The best classifier as loaded from storage, trained first if none is stored."""
-    if not workspace.release(RISK_MODEL).exists():
-        train_and_compare(Experiment.prepare(stored_dataset(sources, workspace)), workspace)
-    return load_classifier(workspace)
+    return Classifier.load(workspace.spark, stored_model(sources, workspace))
+
+
+def stored_trial(sources: Sources, workspace: Workspace) -> tuple[Classifier, DataFrame]:
+    """The stored best classifier with the rows that were held out from it, whatever the dataset has become since."""
+    folder = stored_model(sources, workspace)
+    return Classifier.load(workspace.spark, folder), workspace.spark.read.parquet(f"{folder}/test_rows")
 
 
-def report_on_best_model(experiment: Experiment, workspace: Workspace) -> DataFrame:
+def report_on_best_model(sources: Sources, workspace: Workspace) -> DataFrame:
     """Test the stored best classifier again, publish the reports, and return its results for each label."""
-    classifier = load_classifier(workspace)
-    outcomes = experiment.evaluate(classifier)
+    classifier, test_rows = stored_trial(sources, workspace)
+    outcomes = evaluate(classifier, test_rows)
     with workspace.release("best_model_report").publish() as folder:
         run_together(
             workspace.spark,
@@ -174,7 +194,7 @@ def train_on_incidents(
     flagged = materialize(with_incident_flag(usable, incidents, readings))
     rows = flagged.selectExpr("*", "IF(had_incident, 'incident', 'none') AS outcome")
     is_earlier = f"ts < TIMESTAMP_NTZ '{cut_off}'"
-    classifier = IncidentModel.fit(rows.where(is_earlier), label="outcome")
+    classifier = IncidentModel.fit(TrainingSet.prepare(rows.where(is_earlier), label="outcome"))
     with workspace.release("incident_model").publish() as folder:
         classifier.save(workspace.spark, folder, cut_off=str(cut_off))
     probability = "probabilities[0]" if "incident" in classifier.encoding.labels else "0D"

@@ -5,13 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hazardline.analytics.dataset import SafetyDataset
-from hazardline.models import encoding
+from hazardline.models import classifiers, encoding, validation
 from hazardline.models.classifiers import BoostedModel, Classifier, ForestModel, LogisticModel
 from hazardline.models.encoding import EXAMPLE_COLUMNS, LABEL
 from hazardline.models.splits import stable_split
+from hazardline.operators.lookups import materialize_job
 from hazardline.plans import training
-from hazardline.plans.dataset import stored_dataset
-from hazardline.plans.reports import RISK_MODEL
 from hazardline.plans.training import Experiment
 from hazardline.queries import LAST_WEEK_START
 from hazardline.schemas import MEASURES
@@ -55,18 +54,34 @@ def boosted_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(spark, folder, BoostedModel, "confidence")
 
 
-def risk_model_training(spark: SparkSession, folder: str) -> DataFrame:
+def risk_model_training(spark: SparkSession, folder: str, max_fit_rows: int = classifiers.MAX_FIT_ROWS) -> DataFrame:
     """The three classifiers compared on held-out rows. The best is saved with its reports."""
-    return training.train_and_compare(_experiment(spark, folder), Workspace.default(spark))
+    dataset, workspace = SafetyDataset.read(spark, folder).rows(EXAMPLE_COLUMNS), Workspace.default(spark)
+
+    def compare() -> DataFrame:
+        return training.train_and_compare(Experiment.prepare(dataset, max_fit_rows), workspace)
+
+    return materialize_job(spark, compare)
 
 
 def best_model_report(spark: SparkSession, folder: str) -> DataFrame:
     """For each label, where the best classifier is right and what it confuses."""
-    workspace = Workspace.default(spark)
-    experiment = Experiment.prepare(stored_dataset(Sources(spark, folder), workspace))
-    if not workspace.release(RISK_MODEL).exists():
-        training.train_and_compare(experiment, workspace)
-    return training.report_on_best_model(experiment, workspace)
+    return training.report_on_best_model(Sources(spark, folder), Workspace.default(spark))
+
+
+def risk_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """The best classifier's inputs, ranked by how much its held-out score falls when each is shuffled."""
+    return validation.permutation_importance(*training.stored_trial(Sources(spark, folder), Workspace.default(spark)))
+
+
+def unseen_zone_validation(spark: SparkSession, folder: str, model: str = BoostedModel.name) -> DataFrame:
+    """Each example's label as predicted by a classifier that never saw its zone, as in a new part of the plant."""
+    kinds = {kind.name: kind for kind in classifiers.RISK_CLASSIFIERS}
+    if model not in kinds:
+        raise ValueError(f"Unknown model {model!r}; the models are {', '.join(kinds)}")
+    examples = encoding.labelled_examples(SafetyDataset.read(spark, folder).rows(EXAMPLE_COLUMNS))
+    predictions = validation.predict_unseen_zones(examples, kinds[model])
+    return predictions.select("reading_id", "ping_id", "zone_id", "fold", LABEL, "predicted_label")
 
 
 def risk_prediction_batch(spark: SparkSession, folder: str) -> DataFrame:

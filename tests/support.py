@@ -62,6 +62,10 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return [tuple(record.values()) for record in records(rows)]
 
 
+def columns_of(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+
+
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:

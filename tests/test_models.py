@@ -9,8 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from hazardline.analytics.dataset import SafetyDataset
-from hazardline.models import classifiers, splits
-from hazardline.models.classifiers import RISK_CLASSIFIERS, Classifier, LogisticModel
+from hazardline.models import splits, validation
+from hazardline.models.classifiers import RISK_CLASSIFIERS, Classifier, ForestModel, LogisticModel, TrainingSet
 from hazardline.models.encoding import FeatureEncoding, labelled_examples
 from hazardline.models.metrics import Outcomes
 from hazardline.models.scaling import Scaling
@@ -19,9 +19,10 @@ from hazardline.plans.reports import RISK_MODEL, published_report
 from hazardline.plans.training import Experiment
 from hazardline.queries import learning
 from hazardline.schemas import LEVELS, MEASURES
+from hazardline.session import session_settings
 from hazardline.sources import files
-from hazardline.sources.workspace import Workspace
-from tests.support import assert_same_rows, frame, records, tuples, weighted_f1
+from hazardline.sources.workspace import WORKSPACE_SETTING, Workspace
+from tests.support import assert_same_rows, columns_of, frame, records, tuples, weighted_f1
 
 IDS = {"reading_id": "bigint", "ping_id": "bigint", "risk_label": "string"}
 
@@ -37,9 +38,14 @@ def odd_experiment(odd):
 
 
 @pytest.fixture(scope="module")
-def trained(spark, experiment):
+def trained(spark, medium):
     workspace = Workspace.scratch(spark)
-    return workspace, records(training.train_and_compare(experiment, workspace))
+    return workspace, records(run_in(workspace, learning.risk_model_training, medium))
+
+
+def run_in(workspace, query, sources):
+    with session_settings(workspace.spark, {WORKSPACE_SETTING: workspace.folder}):
+        return query(workspace.spark, sources.folder)
 
 
 def test_constant_column_scales_to_zero(spark):
@@ -72,9 +78,9 @@ def test_stored_split_is_even_over_zones_and_is_the_one_that_models_use(spark, m
     assert all(0.2 < share < 0.3 for _, share, _ in tuples(shares.where("size >= 800")))
 
 
-def test_stable_split_does_not_depend_on_other_readings(medium):
+def test_stable_split_does_not_depend_on_other_readings(spark, medium):
     readings = medium.read("sensor_data")
-    whole = tuples(splits.stable_split(readings).select("reading_id", "split"))
+    whole = tuples(learning.approx_stratified_split(spark, medium.folder).select("reading_id", "split"))
     part = tuples(splits.stable_split(readings.where("zone_id = 'Zone-A'")).select("reading_id", "split"))
     assert set(part) < set(whole)
     assert len(whole) == readings.dropna(subset="risk_label").select("reading_id").distinct().count()
@@ -121,13 +127,9 @@ def test_encoding_is_learned_from_training_rows_only(odd_experiment):
     )
 
 
-@pytest.mark.parametrize("rotated", [True, False])
-def test_logistic_model_reaches_the_minimum_that_newtons_method_finds(odd_experiment, monkeypatch, rotated):
-    if not rotated:
-        monkeypatch.setattr(classifiers, "_MOST_DENSE_ROWS", 0)
+def test_logistic_model_reaches_the_minimum_that_newtons_method_finds(odd_experiment):
     encoding, train = odd_experiment.encoding, odd_experiment.examples.where("split = 'train'")
-    *rotation, model = odd_experiment.train(LogisticModel).models[0].stages
-    axes = rotation[0].pc.toArray()[:, rotation[1].selectedFeatures] if rotated else np.eye(encoding.width)
+    (model,) = odd_experiment.train(LogisticModel).models
     rows = tuples(
         encoding.with_vector(encoding.encode(train)).select(vector_to_array("features"), encoding.label_index())
     )
@@ -151,7 +153,7 @@ def test_logistic_model_reaches_the_minimum_that_newtons_method_finds(odd_experi
         hessian += np.diag(np.tile(penalised + 1e-9, truth.shape[1]))
         best -= np.linalg.solve(hessian, gradient.ravel()).reshape(best.shape) / 2
 
-    fitted = np.column_stack([model.coefficientMatrix.toArray() @ axes.T, model.interceptVector.toArray()])
+    fitted = np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
     assert loss(fitted) == pytest.approx(loss(best), rel=1e-4)
     assert np.abs(chances(fitted) - chances(best)).max() < 0.01
 
@@ -169,17 +171,17 @@ def test_saved_classifier_predicts_as_before(odd_experiment, workspace, kind):
 
 def test_single_label_is_always_predicted_and_none_is_an_error(odd):
     examples = labelled_examples(SafetyDataset.of(odd).rows())
-    classifier = LogisticModel.fit(examples.where("risk_label = 'Low'"))
+    classifier = LogisticModel.fit(TrainingSet.prepare(examples.where("risk_label = 'Low'")))
     assert tuples(classifier.predict(examples).select("predicted_label", "confidence").distinct()) == [("Low", 1.0)]
     with pytest.raises(ValueError, match="no labelled examples"):
-        LogisticModel.fit(examples.limit(0))
+        TrainingSet.prepare(examples.limit(0))
 
 
 @pytest.mark.parametrize("kind", RISK_CLASSIFIERS)
 def test_examples_that_differ_only_in_their_label_give_the_commoner_one_at_least_half(odd_experiment, kind):
     one = odd_experiment.examples.orderBy("reading_id", "ping_id").limit(1)
     examples = one.withColumn("risk_label", F.explode(F.lit(["Low", "Low", "Low", "High"])))
-    for (probabilities,) in tuples(kind.fit(examples).predict(examples).select("probabilities")):
+    for (probabilities,) in tuples(kind.fit(TrainingSet.prepare(examples)).predict(examples).select("probabilities")):
         assert probabilities[1] > 0.45
 
 
@@ -192,7 +194,7 @@ def test_all_classifiers_do_well_on_held_out_rows(trained, experiment):
         assert row["train_rows"] + row["test_rows"] == experiment.examples.count()
 
 
-def test_best_classifier_is_published_with_its_reports(spark, trained, experiment):
+def test_best_classifier_is_published_with_its_reports(spark, trained, experiment, small):
     workspace, comparison = trained
     ranked = sorted(comparison, key=lambda row: (-row["f1_score"], row["model"]))
     assert [row["is_best"] for row in ranked] == [True, False, False]
@@ -203,7 +205,8 @@ def test_best_classifier_is_published_with_its_reports(spark, trained, experimen
     assert (best.name, round(weighted_f1(pairs), 3)) == (ranked[0]["model"], ranked[0]["f1_score"])
     matrix = [(truth, *(pairs.count((truth, guess)) for guess in LEVELS)) for truth in LEVELS]
     assert tuples(published_report(workspace, "confusion_matrix")) == matrix
-    per_label = training.report_on_best_model(experiment, workspace)
+    # The sources have changed since the training, and the model is still tested on its own held-out rows.
+    per_label = run_in(workspace, learning.best_model_report, small)
     assert_same_rows(per_label.select("risk_label", *(level.lower() for level in LEVELS)), matrix)
 
 
@@ -211,7 +214,7 @@ def test_requests_get_the_stored_classifiers_prediction(trained, medium, monkeyp
     workspace, _ = trained
     monkeypatch.delattr(training, "train_and_compare")
     requests = medium.read("risk_requests")
-    stored = training.store_predictions(requests, training.stored_classifier(medium, workspace), workspace)
+    stored = run_in(workspace, learning.risk_prediction_batch, medium)
     rows = records(stored.join(requests, "request_id"))
     assert len(rows) == requests.count()
 
@@ -224,10 +227,61 @@ def test_requests_get_the_stored_classifiers_prediction(trained, medium, monkeyp
     assert weighted_f1([(row["risk_level"], row["predicted_label"]) for row in rows if row["predicted_label"]]) >= 0.68
 
 
+@pytest.mark.parametrize("zone", ["Newly Built Hall", None])
+def test_a_plainly_critical_request_stays_an_alert_in_an_unknown_zone(spark, trained, zone):
+    measures = dict(zip(MEASURES, (62.0, 85.0, 8.5, 9.0, 96.0)))
+    statuses = {"ppe_status": "No Mask", "risk_zone": "High-Risk", "entry_status": "Restricted"}
+    registers = {"fault_history_count": 3.0, "maintenance_status": "Overdue", "permit_status": "Expired"}
+    request = frame(spark, "risk_requests", [{"zone_id": zone, **measures, **statuses, **registers}])
+    (found,) = records(training.assess_requests(request, training.load_classifier(trained[0])))
+    assert found["predicted_label"] in ("High", "Critical")
+
+
+def test_the_forest_is_the_same_whatever_the_layout_and_settings(spark, odd_experiment):
+    examples = odd_experiment.examples
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        rearranged = ForestModel.fit(TrainingSet.prepare(examples.where("split = 'train'").repartition(5)))
+    assert_same_rows(rearranged.predict(examples), odd_experiment.train(ForestModel).predict(examples))
+
+
+def test_fitting_can_be_bounded_while_the_encoding_covers_all_examples(experiment):
+    bounded = TrainingSet.prepare(experiment.examples, max_rows=1000)
+    assert 900 < bounded.points.count() < 1100 and bounded.encoding.example_count == experiment.examples.count()
+
+
+def test_shuffling_an_input_of_the_rules_costs_more_than_shuffling_an_idle_one(trained, medium):
+    workspace, comparison = trained
+    best = next(row for row in comparison if row["is_best"])
+    ranking = run_in(workspace, learning.risk_feature_importance, medium)
+    assert columns_of(ranking) == (
+        "feature string, model string, test_rows bigint, base_f1 double, shuffled_f1 double, importance double, "
+        "row_no int"
+    )
+    rows = sorted(records(ranking), key=lambda row: (-row["importance"], row["feature"]))
+    assert [row["row_no"] for row in rows] == list(range(1, 14))
+    scores = {(row["model"], row["test_rows"], round(row["base_f1"], 3)) for row in rows}
+    assert scores == {(best["model"], best["test_rows"], best["f1_score"])}
+    importance = {row["feature"]: row["importance"] for row in rows}
+    least = min(importance[name] for name in ("gas_level", "ppe_status", "permit_status"))
+    assert least > max(0.02, importance["machine_status"])
+
+
+def test_a_constant_input_has_no_importance(odd_experiment):
+    rows = odd_experiment.test_rows.withColumn("gas_level", F.lit(60.0))
+    ranking = validation.permutation_importance(odd_experiment.train(ForestModel), rows)
+    assert dict(tuples(ranking.select("feature", "importance")))["gas_level"] == 0
+
+
+def test_zones_whose_others_have_one_label_get_no_prediction(odd_experiment):
+    examples = odd_experiment.examples.where("risk_label = 'Low'").drop("copy_no")
+    found = validation.predict_unseen_zones(examples, LogisticModel)
+    assert tuples(found.groupBy("predicted_label").count()) == [(None, examples.dropna(subset="zone_id").count())]
+
+
 def test_incident_model_ranks_later_incidents_high_and_never_sees_them(spark, medium, workspace):
     cut_off = datetime(2025, 5, 25)
     dataset, incidents = SafetyDataset.of(medium).rows(distinct=True), medium.read("incident_logs")
-    scored = training.train_on_incidents(dataset, incidents, cut_off, workspace)
+    scored = run_in(workspace, learning.incident_feedback_model, medium)
     pairs = tuples(scored.select("had_incident", "incident_probability"))
     with_incident, without = (np.array([chance for had, chance in pairs if had == wanted]) for wanted in (True, False))
     assert (with_incident[:, None] > without).mean() >= 0.68
