@@ -1,9 +1,11 @@
 """Finding unusual sensor readings with an isolation forest.
 
 Spark draws each tree's rows from the whole table, grows the trees in parallel and scores every row in Arrow
-batches. The forest has a fixed size, about half a megabyte, whatever the size of the data.
+batches. The forest has a fixed size, about half a megabyte, whatever the size of the data. Throughout, a row
+counts as often as its ``copies`` say, if it has that column.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -13,13 +15,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazardline.functions.tallies import tally, with_copies
 from hazardline.models import isolation_trees
 from hazardline.models.isolation_trees import expected_path_length, grow_tree, mean_path_lengths
 from hazardline.models.scaling import Scaling
 from hazardline.models.splits import SEED, random_draw
-from hazardline.operators.lookups import compute_once
-from hazardline.operators.ordering import count_copies, number_copies, top_rows
-from hazardline.operators.ranks import exact_quantiles
+from hazardline.operators.lookups import compute_once, lookup_table
+from hazardline.operators.ranks import exact_quantiles, locate_rank
 from hazardline.schemas import MEASURES
 from hazardline.session import run_together
 from hazardline.sources import files
@@ -31,6 +33,9 @@ TREES = 100
 TREE_ROWS = 256
 CONTAMINATION = 0.06
 
+# How often a much repeated row is expected in the sample that looks for such rows.
+_SAMPLE_HITS = 40
+
 _TREE_SCHEMA = "tree int, columns array<int>, limits array<double>, lengths array<double>"
 
 
@@ -46,8 +51,8 @@ class IsolationForest:
     @classmethod
     def fit(cls, rows: DataFrame, seed: int = SEED) -> "IsolationForest":
         """Grow the trees on rows that have all five measures. The rows are read several times."""
-        measures = rows.select(*MEASURES)
-        scaling, total = run_together(rows.sparkSession, lambda: Scaling.fit(measures, MEASURES), measures.count)
+        measures = with_copies(rows).select(*MEASURES, "copies")
+        scaling, total = run_together(rows.sparkSession, lambda: Scaling.fit(measures, MEASURES), lambda: _total(rows))
         tree_rows = min(TREE_ROWS, total)
         names = list(MEASURES)
 
@@ -101,13 +106,15 @@ class IsolationForest:
 def estimate_thresholds(
     scored: DataFrame, percents: Sequence[int] = range(1, 11), rank_error: float = 0.0002
 ) -> DataFrame:
-    """A raw-score cut-off for each contamination rate from one sketch, with the exact rows below and at each."""
-    shares = [percent / 100 for percent in percents]
-    estimates = scored.agg(F.percentile_approx("raw_score", shares, round(1 / rank_error))).first()[0]
-    cuts = [f"double('{cut!r}')" for cut in estimates] if estimates else ["double(NULL)"] * len(percents)
+    """A raw-score cut-off for each contamination rate from histograms, with the exact rows below and at each."""
+    scored = with_copies(scored).select("raw_score", "copies")
+    by_percent = scored.withColumn("percent", F.explode(F.lit(list(percents))))
+    within = math.ceil(rank_error * _total(scored))
+    found = locate_rank(by_percent, ["percent"], ["raw_score"], "ceil(total * percent / 100)", (-1.0, 0.0), within)
+    cuts = {row.percent: f"double('{row.raw_score_high!r}')" for row in found.collect()}
     rows = ", ".join(
-        f"struct({percent}, count(*), {cut}, count_if(raw_score < {cut}), count_if(raw_score <= {cut}))"
-        for percent, cut in zip(percents, cuts)
+        f"struct({percent}, {tally()}, {cut}, {tally(f'raw_score < {cut}')}, {tally(f'raw_score <= {cut}')})"
+        for percent, cut in (dict.fromkeys(percents, "double(NULL)") | cuts).items()
     )
     return scored.selectExpr(f"array({rows}) AS cuts").selectExpr(
         "inline(cuts) AS (contamination_pct, total_rows, threshold, rows_below, rows_at_most)"
@@ -117,26 +124,50 @@ def estimate_thresholds(
 def overlap_with_rules(flagged: DataFrame) -> DataFrame:
     """The share of flagged rows for each zone and ``risk_level``: high shares at Low show what the rules miss."""
     return (
-        flagged.where("zone_id IS NOT NULL")
+        with_copies(flagged.where("zone_id IS NOT NULL"))
         .groupBy("zone_id", "risk_level")
-        .agg(F.expr("count(*) AS row_count"), F.expr("count_if(is_anomaly) AS anomalies"))
+        .agg(F.expr(f"{tally()} AS row_count"), F.expr(f"{tally('is_anomaly')} AS anomalies"))
         .selectExpr("*", "anomalies / row_count AS anomaly_share")
     )
 
 
+def _total(rows: DataFrame) -> int:
+    return with_copies(rows).selectExpr(tally()).first()[0]
+
+
 def _draw_samples(measures: DataFrame, total: int, tree_rows: int, seed: int) -> DataFrame:
     """``tree_rows`` random rows for each ``tree``, the same ones however the table is laid out.
 
-    The rows with the lowest draws form a pool that is dealt out to the trees in turn; a pool that is too small
-    is dealt several times over. No tree gets a row twice.
+    Equal measures share one draw d, and their n rows get the turns d / n, (d + 1) / n and so on. The rows with the
+    lowest turns form a pool that is shuffled and dealt out to the trees; a pool that is too small is dealt several
+    times over. No tree gets a row twice.
     """
     seats = TREES * tree_rows
     pool_size = max(1, min(seats, total))
-    numbered = number_copies(count_copies(measures))
-    likely = numbered.withColumn("draw", random_draw(numbered.columns, seed)).where(f"draw * {total} < {2 * seats}")
+    last_turn = min(1.1 * pool_size / max(total, 1), 1.0)
     return (
-        top_rows(likely, ["draw", *numbered.columns], pool_size, "place")
+        _contenders(measures.withColumn("draw", random_draw(list(MEASURES), seed)), last_turn)
+        .groupBy(*MEASURES, "draw")
+        .agg(F.sum("copies").alias("copies"))
+        .where(f"draw < copies * {last_turn}D")
+        .selectExpr("*", f"explode(sequence(0L, ceil(copies * {last_turn}D - draw) - 1)) AS copy_no")
+        .orderBy(F.expr("(draw + copy_no) / copies"), *MEASURES)
+        .limit(pool_size)
+        .selectExpr("*", "row_number() OVER (ORDER BY xxhash64(draw, copy_no)) AS place")
         .selectExpr("*", f"explode(sequence(place - 1, {seats - 1}, {pool_size})) AS seat")
-        .selectExpr(f"int(seat div {max(1, tree_rows)}) AS tree", *measures.columns)
+        .selectExpr(f"int(seat div {max(1, tree_rows)}) AS tree", *MEASURES)
         .repartition(min(TREES, measures.sparkSession.sparkContext.defaultParallelism), "tree")
     )
+
+
+def _contenders(drawn: DataFrame, last_turn: float) -> DataFrame:
+    """The rows that can get a turn up to ``last_turn``, found before the table is grouped.
+
+    They have either a low draw or so many equals that a thin sample cannot miss them. Both the contenders and
+    that sample grow only with the square root of the table.
+    """
+    many = math.sqrt(_SAMPLE_HITS / last_turn)
+    hits = F.floor(F.col("copies") * (_SAMPLE_HITS / many) + F.rand(SEED)).alias("hits")
+    counted = drawn.select("draw", hits).where("hits > 0").groupBy("draw").agg(F.sum("hits").alias("hits"))
+    repeated = lookup_table(counted.where(F.col("hits") >= _SAMPLE_HITS / 4))
+    return drawn.join(repeated, "draw", "left").where(f"hits IS NOT NULL OR draw < {many * last_turn}D")

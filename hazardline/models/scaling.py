@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from hazardline.functions.tallies import mean, with_copies
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -15,14 +17,13 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaling":
-        # Merging partial sums can leave a constant column a tiny spread, so constancy is tested directly.
-        found = rows.selectExpr(
-            *(
-                f"array(coalesce(avg({name}), 0D), IF(min({name}) < max({name}), stddev_pop({name}), 0D)) AS {name}"
-                for name in columns
-            )
-        ).first()
-        return cls({name: found[name][0] for name in columns}, {name: found[name][1] for name in columns})
+        """Measure columns without nulls. A row counts as often as its ``copies`` say, if it has that column."""
+        rows = with_copies(rows)
+        means = rows.selectExpr(*(f"coalesce({mean(name)}, 0D) AS {name}" for name in columns)).first().asDict()
+        # A rounded mean would leave a constant column a tiny spread, so constancy is tested directly.
+        variances = {name: mean(f"pow({name} - double('{centre!r}'), 2)") for name, centre in means.items()}
+        spreads = [f"IF(min({name}) < max({name}), sqrt({variances[name]}), 0D) AS {name}" for name in columns]
+        return cls(means, rows.selectExpr(*spreads).first().asDict())
 
     def expressions(self) -> dict[str, str]:
         """The SQL expression that scales each column."""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazardline.analytics.dataset import SafetyDataset
 from hazardline.functions.rules import with_score
 from hazardline.models.anomalies import estimate_thresholds, overlap_with_rules
-from hazardline.operators.lookups import materialize
+from hazardline.operators.lookups import cached
 from hazardline.plans import anomalies
 from hazardline.schemas import MEASURES
 from hazardline.sources.workspace import Workspace
@@ -19,18 +19,22 @@ def standardised_sensors(spark: SparkSession, folder: str) -> DataFrame:
 
 def anomaly_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every complete dataset row with its isolation-forest score; the strangest 6 % are flagged."""
-    rows = materialize(SafetyDataset.read(spark, folder).rows(anomalies.REPORT_INPUTS))
-    return anomalies.publish_anomaly_report(rows, Workspace.default(spark))
+    rows = SafetyDataset.read(spark, folder).rows(anomalies.REPORT_INPUTS)
+    with cached(rows):
+        return anomalies.publish_anomaly_report(rows, Workspace.default(spark))
 
 
 def anomaly_rule_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Anomaly flags against rule levels per zone, to find strange readings that the rules rate as harmless."""
-    rows = SafetyDataset.read(spark, folder).rows(["zone_id", "findings", *MEASURES])
-    _, flagged = anomalies.flag_anomalies(materialize(rows))
+    rows = SafetyDataset.read(spark, folder).rows(["zone_id", "findings", *MEASURES, "copies"])
+    with cached(rows):
+        _, flagged = anomalies.flag_anomalies(rows)
     return overlap_with_rules(with_score(flagged))
 
 
 def approx_anomaly_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated score cut-offs for flagging 1 to 10 % of the rows."""
-    _, scored = anomalies.fit_and_score(materialize(SafetyDataset.read(spark, folder).rows(MEASURES)))
+    rows = SafetyDataset.read(spark, folder).rows([*MEASURES, "copies"])
+    with cached(rows):
+        _, scored = anomalies.fit_and_score(rows)
     return estimate_thresholds(scored)

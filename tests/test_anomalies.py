@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from hazardline.analytics.dataset import SafetyDataset
-from hazardline.models.anomalies import TREE_ROWS, TREES, IsolationForest, estimate_thresholds
+from hazardline.models.anomalies import TREE_ROWS, TREES, IsolationForest, _contenders, _draw_samples
 from hazardline.models.isolation_trees import expected_path_length, grow_tree, mean_path_lengths
 from hazardline.operators.lookups import materialize
 from hazardline.plans import anomalies
@@ -15,8 +15,9 @@ from hazardline.plans.reports import ANOMALIES, read_report
 from hazardline.queries import anomalies as anomaly_queries
 from hazardline.queries import preparation, sql, workers
 from hazardline.schemas import MEASURES
+from hazardline.session import session_settings
 from hazardline.sources import files
-from hazardline.sources.workspace import Workspace
+from hazardline.sources.workspace import WORKSPACE_SETTING, Workspace
 from tests.support import assert_matches_sql, assert_same_rows, frame, records, sql_rows, tuples
 
 MEASURE_COLUMNS = dict.fromkeys(MEASURES, "double")
@@ -28,9 +29,10 @@ def dataset(medium):
 
 
 @pytest.fixture(scope="module")
-def published(spark, dataset):
+def published(spark, medium):
     workspace = Workspace.scratch(spark)
-    report = anomalies.publish_anomaly_report(dataset, workspace)
+    with session_settings(spark, {WORKSPACE_SETTING: workspace.folder}):
+        report = anomaly_queries.anomaly_report(spark, medium.folder)
     return workspace.release(ANOMALIES).folder(), report
 
 
@@ -93,6 +95,21 @@ def test_much_repeated_row_is_usual_and_a_lone_outlier_is_not(spark):
     assert (verdicts[repeated], verdicts[lone]) == (False, True)
 
 
+def test_a_repeated_row_is_drawn_at_its_weight_whether_or_not_it_is_counted(spark):
+    rows = spark.range(300_000).selectExpr(*(f"double(IF(id % 3 = 0, -1, id)) AS {name}" for name in MEASURES))
+    counted = rows.groupBy(*MEASURES).count().withColumnRenamed("count", "copies")
+    drawn = tuples(_draw_samples(rows.selectExpr("*", "1L AS copies"), 300_000, TREE_ROWS, 1))
+    assert Counter(row[0] for row in drawn) == dict.fromkeys(range(TREES), TREE_ROWS)
+    assert np.mean([row[1] == -1 for row in drawn]) == pytest.approx(1 / 3, abs=0.01)
+    assert sorted(tuples(_draw_samples(counted, 300_000, TREE_ROWS, 1))) == sorted(drawn)
+
+
+def test_few_rows_of_a_huge_table_contend_for_the_sample(spark):
+    drawn = spark.range(1_000_000).selectExpr("IF(id % 10 = 0, 0.99D, id / 1000000) AS draw", "1L AS copies")
+    kept = dict(tuples(_contenders(drawn, 1e-6).selectExpr("draw = 0.99D AS repeated").groupBy("repeated").count()))
+    assert kept[True] == 100_000 and kept[False] < 10_000
+
+
 @pytest.mark.parametrize("count", [0, 1, 5])
 def test_nothing_is_flagged_among_equal_rows(spark, workspace, count):
     rows = frame(spark, "sensor_data", [dict.fromkeys(MEASURES, 1.0)] * count)
@@ -100,10 +117,10 @@ def test_nothing_is_flagged_among_equal_rows(spark, workspace, count):
     assert tuples(report.select("anomaly_score", "is_anomaly")) == [(0.0, False)] * count
 
 
-def test_estimated_thresholds_are_within_their_rank_error(dataset):
+def test_estimated_thresholds_are_within_their_rank_error(spark, medium, dataset):
     _, scored = anomalies.fit_and_score(dataset)
     scores = scored.toArrow()["raw_score"].to_numpy()
-    estimates = tuples(estimate_thresholds(scored))
+    estimates = tuples(anomaly_queries.approx_anomaly_threshold(spark, medium.folder))
     assert [row[0] for row in estimates] == list(range(1, 11))
     for percent, total, threshold, below, at_most in estimates:
         assert (total, below, at_most) == (len(scores), (scores < threshold).sum(), (scores <= threshold).sum())
