@@ -14,7 +14,7 @@ from hazardline.analytics.workers import BADGE_STATUSES, clean_pings
 from hazardline.functions.rules import FLAGS, INVALID_PERMIT, bits, findings_in, with_score
 from hazardline.functions.values import DEFAULTS, fill_defaults
 from hazardline.operators.joins import SaltedJoin, join_unique
-from hazardline.operators.lookups import compute_once, lookup_table, materialize, prefilter
+from hazardline.operators.lookups import compute_once, lookup_table, partitioned_for_joins, prefilter
 from hazardline.operators.ordering import first_per_key, top_per_key
 from hazardline.schemas import MEASURES
 from hazardline.session import run_together
@@ -61,7 +61,8 @@ class SafetyDataset:
     Two more columns than ``COLUMNS`` can be asked for. ``findings`` is all that the rules need to know of a row,
     and far cheaper to shuffle than their inputs. With ``copies``, one row may stand for several equal ones.
 
-    Gaps are filled from ``known_medians`` if they are given, else from the medians of ``readings``.
+    Gaps are filled from ``known_medians`` if they are given, else from the medians of ``readings``. With
+    ``few_rows``, the rows to be joined are known to be few and are not searched for hot keys.
     """
 
     readings: DataFrame
@@ -69,6 +70,7 @@ class SafetyDataset:
     maintenance_logs: DataFrame
     permits: DataFrame
     known_medians: DataFrame | None = None
+    few_rows: bool = False
 
     @classmethod
     def of(cls, sources: Sources) -> "SafetyDataset":
@@ -97,7 +99,7 @@ class SafetyDataset:
         ids = [name for name in ("reading_id", "ping_id") if distinct and name not in columns]
         moments, left, right, _ = run_together(
             readings.sparkSession,
-            lambda: SaltedJoin.sample(MOMENT, readings, pings),
+            lambda: self._salting(MOMENT, readings, pings),
             lambda: self.reading_side(readings, [*columns, *ids]),
             lambda: self.ping_side(pings, [*columns, *ids]),
             lambda: self.maintenance if _wants(columns, _MAINTENANCE_COLUMNS) else None,
@@ -129,6 +131,7 @@ class SafetyDataset:
             self,
             readings=prefilter(self.readings, shortlist.where(HAS_GAP), ["zone_id"]),
             permits=self.permits.join(pings, PERMIT_KEYS, "left_semi"),
+            few_rows=True,
         )
         return concerned.join(shortlist, pings, columns)
 
@@ -145,7 +148,9 @@ class SafetyDataset:
         """
         if _wants(columns, _PERMIT_COLUMNS):
             newest = newest_permits(self.permits)
-            pings = with_permit(pings, materialize(newest) if pings.isStreaming else newest, self.pings)
+            if pings.isStreaming:
+                newest = partitioned_for_joins(newest, PERMIT_KEYS)
+            pings = with_permit(pings, newest, self._salting(PERMIT_KEYS, self.pings if pings.isStreaming else pings))
         return _narrow(clean_pings(pings), columns, _PING_FINDINGS)
 
     def complete(self, paired: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -178,6 +183,9 @@ class SafetyDataset:
             "risk_level AS derived_label",
         )
 
+    def _salting(self, keys: list[str], *sides: DataFrame) -> SaltedJoin:
+        return SaltedJoin(keys) if self.few_rows else SaltedJoin.sample(keys, *sides)
+
 
 def _narrow(side: DataFrame, columns: Sequence[str], findings: str) -> DataFrame:
     available = set(side.columns)

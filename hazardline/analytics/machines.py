@@ -28,16 +28,21 @@ def zone_maintenance(logs: DataFrame) -> DataFrame:
     )
 
 
+def status_on(day: date) -> str:
+    """The SQL expression for an entry's status by its due date alone."""
+    days = f"datediff(next_due_date, DATE '{day}')"
+    return f"""CASE WHEN {days} < 0 THEN 'Overdue'
+                    WHEN {days} <= {DUE_SOON_DAYS} THEN 'Due Soon'
+                    WHEN {days} > {DUE_SOON_DAYS} THEN 'OK' END"""
+
+
 def statuses_as_of(logs: DataFrame, as_of: date) -> DataFrame:
     """Each entry's status on the given day by its due date, beside the status it was written with."""
-    status = f"""CASE WHEN days_until_due < 0 THEN 'Overdue'
-                      WHEN days_until_due <= {DUE_SOON_DAYS} THEN 'Due Soon'
-                      WHEN days_until_due > {DUE_SOON_DAYS} THEN 'OK' END"""
     days = f"datediff(next_due_date, DATE '{as_of}') AS days_until_due"
     return (
         logs.selectExpr("log_id", "machine_id", "zone_id", "maintenance_status", days)
         .distinct()
-        .selectExpr("*", f"{status} AS status_asof")
+        .selectExpr("*", f"{status_on(as_of)} AS status_asof")
     )
 
 

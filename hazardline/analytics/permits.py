@@ -28,21 +28,34 @@ def newest_permits(permits: DataFrame) -> DataFrame:
     return first_per_key(permits, PERMIT_KEYS, [F.desc_nulls_last("valid_to"), "permit_id"])
 
 
-def with_permit(visits: DataFrame, newest: DataFrame, typical_visits: DataFrame | None = None) -> DataFrame:
+def with_permit(visits: DataFrame, newest: DataFrame, salting: SaltedJoin | None = None) -> DataFrame:
     """Add the worker's permit for the zone. Its status is Expired outside its period and Invalid if there is none.
 
-    A stream cannot be searched for hot workers, so it needs ``typical_visits``, such as those of the past.
+    The visits are searched for hot workers unless a ``salting`` is given, as it must be for a stream.
     """
     status = f"IF({_BOUNDED} AND (ts < valid_from OR ts > valid_to), 'Expired', permit_status)"
-    joined = SaltedJoin.sample(PERMIT_KEYS, typical_visits if visits.isStreaming else visits).join(visits, newest)
+    joined = (salting or SaltedJoin.sample(PERMIT_KEYS, visits)).join(visits, newest)
     return fill_defaults(joined.withColumn("permit_status", F.expr(status)), "permit_status")
 
 
+def status_at(as_of: datetime) -> str:
+    """The SQL expression for a permit's status by its end time alone."""
+    return f"IF(valid_to > TIMESTAMP_NTZ '{as_of}', 'Valid', 'Expired')"
+
+
+def covering_at(permits: DataFrame, updates: DataFrame, moment: datetime) -> DataFrame:
+    """The workers and zones that a valid permit covers at a moment, once each permit's latest update is applied."""
+    latest = first_per_key(updates.where(USABLE_UPDATE), ["permit_id"], [F.desc("changed_at"), F.desc("update_id")])
+    changed = latest.where("change_type != 'revoke'").select(*permits.columns)
+    in_force = f"NOT ({_BOUNDED}) OR TIMESTAMP_NTZ '{moment}' BETWEEN valid_from AND valid_to"
+    current = permits.join(latest, "permit_id", "left_anti").unionByName(changed)
+    return current.where(f"permit_status = 'Valid' AND ({in_force})").select(*PERMIT_KEYS).distinct()
+
+
 def statuses_as_of(permits: DataFrame, as_of: datetime) -> DataFrame:
     """Each permit's status by its end time alone, and whether the register wrongly still lists it as valid."""
-    status = f"IF(valid_to > TIMESTAMP_NTZ '{as_of}', 'Valid', 'Expired')"
     return (
-        permits.selectExpr("permit_id", *PERMIT_KEYS, "permit_status", f"{status} AS status_asof")
+        permits.selectExpr("permit_id", *PERMIT_KEYS, "permit_status", f"{status_at(as_of)} AS status_asof")
         .distinct()
         .selectExpr("*", "permit_status <=> 'Valid' AND status_asof = 'Expired' AS is_stale")
     )

@@ -1,11 +1,14 @@
 """Views of the plant zone by zone: trends, daily scorecards, risk classes and the effect of filled gaps."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardline.analytics.dataset import SafetyDataset
 from hazardline.analytics.readings import HAS_GAP, fill_measures
 from hazardline.analytics.summaries import AVERAGED_MEASURES
+from hazardline.functions.clock import slice_number, slice_start
 from hazardline.functions.rules import (
     INVALID_PERMIT,
     LABELLED_ALERT,
@@ -23,6 +26,9 @@ from hazardline.schemas import HIGH_RISK_ZONES, MEASURES, UNKNOWN_WORKER
 TREND_LENGTH = 120
 RECENT_LENGTH = 20
 
+CHARTED_MEASURES = ["gas_level", "temperature", "vibration"]
+TRAILING_HOURS = 24
+
 # The dataset columns that the trend and the scorecard read.
 _TREND_INPUTS = ("zone_id", "reading_id", "ping_id", "ts", *MEASURES, "risk_label")
 SCORECARD_INPUTS = ("ts", "zone_id", "worker_id", "risk_label", *AVERAGED_MEASURES, "findings", "copies")
@@ -34,8 +40,11 @@ def zone_list(dataset: DataFrame) -> DataFrame:
     return zones.selectExpr("*", "row_number() OVER (ORDER BY zone_id) AS row_no")
 
 
-def trend_candidates(plant: SafetyDataset) -> DataFrame:
-    """The few dataset rows that ``sensor_trend`` can choose from, made without building the others."""
+def trend_candidates(plant: SafetyDataset, zone: str | None = None) -> DataFrame:
+    """The few rows of one zone, or of all, that ``sensor_trend`` can choose from, made without building the others."""
+    if zone is not None:
+        in_zone = F.col("zone_id") == zone
+        plant = replace(plant, readings=plant.readings.where(in_zone), pings=plant.pings.where(in_zone))
     return plant.rows_for_list(_last_per_zone(plant.readings), TREND_LENGTH, _TREND_INPUTS, F.desc("ping_id"))
 
 
@@ -52,6 +61,23 @@ def sensor_trend(dataset: DataFrame) -> DataFrame:
     )
 
 
+def hourly_history(dataset: DataFrame, zone: str) -> DataFrame:
+    """One zone's charted measures by clock hour, with the mean over that hour and those before. Readings count once."""
+    readings = dataset.where(F.col("zone_id") == zone).select("reading_id", "zone_id", "ts", *CHARTED_MEASURES)
+    by_hour = Window.partitionBy("zone_id", "measure").orderBy(slice_number("hour_start", 60))
+    trailing = by_hour.rangeBetween(1 - TRAILING_HOURS, 0)
+    figures = {"value_count": F.count, "min_value": F.min, "mean_value": F.avg, "max_value": F.max, "total": F.sum}
+    return (
+        readings.distinct()
+        .unpivot(["zone_id", "ts"], CHARTED_MEASURES, "measure", "value")
+        .dropna()
+        .groupBy("zone_id", "measure", slice_start("ts", 60).alias("hour_start"))
+        .agg(*(figure("value").alias(name) for name, figure in figures.items()))
+        .withColumn("trailing_mean", F.sum("total").over(trailing) / F.sum("value_count").over(trailing))
+        .drop("total")
+    )
+
+
 def daily_scorecard(dataset: DataFrame) -> DataFrame:
     """The safety summary of every zone and day, with labelled alerts and rule alerts side by side."""
     figures = [

@@ -1,6 +1,7 @@
 """Industrial safety analytics on Spark."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -15,12 +16,12 @@ from hazardline.plans.batch import STAGES, BatchRun
 from hazardline.plans.dashboard import refresh_dashboard
 from hazardline.plans.dataset import CurrentDataset
 from hazardline.plans.registers import MachineRegister, PermitRegister
-from hazardline.session import open_session, session_settings
+from hazardline.session import open_session, scratch_scope, session_settings
 from hazardline.sources.csv_files import write_csv
 from hazardline.sources.tables import Sources
 from hazardline.sources.workspace import WORKSPACE_SETTING, Workspace
 from hazardline.streaming.feeds import FILES_PER_BATCH, send_heartbeat
-from hazardline.streaming.live import LIVE_JOBS, LivePlant
+from hazardline.streaming.live import CLOCKED_FEEDS, LIVE_JOBS, LivePlant
 
 _FOLDERS = {
     "sources": "folder with one <table>.parquet for each raw table",
@@ -35,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hazardline").setLevel(logging.INFO)
-    with open_session() as spark:
+    with open_session() as spark, scratch_scope(spark):
         result = options.run(spark, options)
         if result is not None:
             result.show(options.show, truncate=False)
@@ -91,7 +92,8 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     workspace = Workspace(spark, options.workspace)
     if options.target == "dataset":
         current = CurrentDataset(SafetyDataset.of(sources), workspace)
-        current.merge(arrived.folder, arrived.read("sensor_data"), arrived.read("worker_location"))
+        current.start()
+        current.merge(arrived.read("sensor_data"), arrived.read("worker_location"))
     elif options.target == "permits":
         register = PermitRegister(workspace)
         register.start(sources.read("work_permits"))
@@ -102,15 +104,17 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job on the live feeds."""
-    plant = LivePlant(
-        Sources(spark, options.sources), options.feeds, Workspace(spark, options.workspace), options.files_per_batch
-    )
-    plant.start(options.job, options.every).wait()
+    sources, workspace = Sources(spark, options.sources), Workspace(spark, options.workspace)
+    plant = LivePlant(sources, options.feeds, workspace, options.files_per_batch, options.partitions)
+    if options.close:
+        plant.finish(options.job)
+    else:
+        plant.start(options.job, options.every).wait()
 
 
 def _heartbeat(spark: SparkSession, options: argparse.Namespace) -> None:
     """Move the clock of the reading and ping feeds, so that waiting results are released."""
-    for table in ("sensor_data", "worker_location"):
+    for table in CLOCKED_FEEDS:
         send_heartbeat(spark, f"{options.feeds}/{table}", table, options.time)
 
 
@@ -122,8 +126,9 @@ def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Run a ready-made query and show or store its result."""
+    parameters = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(options.query)}
     with session_settings(spark, {WORKSPACE_SETTING: options.workspace} if options.workspace else {}):
-        result = queries.by_name()[options.name](spark, options.sources)
+        result = options.query(spark, options.sources, **parameters)
     if not options.output:
         return result
     if options.csv:
@@ -166,8 +171,11 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, "sources", "feeds", "workspace")
     stream.add_argument("job", choices=LIVE_JOBS)
-    stream.add_argument("--every", help='keep running at this interval, such as "30 seconds"; else catch up and end')
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--close", action="store_true", help="the feeds have ended: release every waiting result")
+    ending.add_argument("--every", help='keep running at this interval, such as "30 seconds"; else catch up and end')
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="the most files of a feed at once")
+    stream.add_argument("--partitions", type=int, help="of the job's state, fixed by its first start")
 
     heartbeat = command("heartbeat", _heartbeat, "feeds")
     heartbeat.add_argument("time", type=datetime.fromisoformat, help="all rows received before it are in the feeds")
@@ -175,9 +183,25 @@ def _parser() -> argparse.ArgumentParser:
     superseded = command("superseded", _superseded, "workspace")
     superseded.add_argument("output", help="a table, report or model of the workspace, such as safety_dataset")
 
-    query = command("query", _query, "sources")
-    query.add_argument("name", choices=sorted(queries.by_name()), metavar="name", help="one of: %(choices)s")
-    query.add_argument("--workspace", help="keep what the query stores here instead of in the scratch folder")
-    query.add_argument("--output", help="a new folder for the result, as Parquet")
-    query.add_argument("--csv", action="store_true", help="write CSV instead; lists are joined by semicolons")
+    names = command("query", _query).add_subparsers(required=True, metavar="name")
+    for name, query in sorted(queries.by_name().items()):
+        _add_query_options(names.add_parser(name, help=query.__doc__.replace("%", "%%")), query)
     return parser
+
+
+def _add_query_options(parser: argparse.ArgumentParser, query: Callable) -> None:
+    """The options of all queries, and one for each parameter of this one, such as ``--as-of`` or ``--zone``."""
+    parser.set_defaults(query=query)
+    parser.add_argument("--sources", required=True, help=_FOLDERS["sources"])
+    parser.add_argument("--workspace", help="keep what the query stores here instead of in the scratch folder")
+    parser.add_argument("--output", help="a new folder for the result, as Parquet")
+    parser.add_argument("--csv", action="store_true", help="write CSV instead; lists are joined by semicolons")
+    for parameter in _parameters(query):
+        parse = {datetime: datetime.fromisoformat, int: int, float: float}.get(parameter.annotation, str)
+        option = f"--{parameter.name.replace('_', '-')}"
+        parser.add_argument(option, type=parse, default=parameter.default, help="default: %(default)s")
+
+
+def _parameters(query: Callable) -> list[inspect.Parameter]:
+    """A query's parameters beyond the session and the folder."""
+    return list(inspect.signature(query).parameters.values())[2:]

@@ -71,13 +71,13 @@ class Register:
         return first_per_key(rows, [self.key], self.order)
 
 
-def arrival_batches(tables: Sequence[DataFrame], count: int) -> Iterator[tuple[str, list[DataFrame]]]:
-    """Work through a backlog in ``count`` equal spans of ``received_at``, each with a name and the tables' rows."""
+def arrival_batches(tables: Sequence[DataFrame], count: int) -> Iterator[list[DataFrame]]:
+    """Work through a backlog in ``count`` equal spans of ``received_at``, each with the tables' rows."""
     arrivals = reduce(DataFrame.union, (rows.select("received_at") for rows in tables))
     first, last = arrivals.agg(micros("min(received_at)"), micros("max(received_at)")).first()
     for start, end in _equal_spans(first, last, count):
         arrived = F.col("received_at").between(from_micros(f"{start}L"), from_micros(f"{end}L"))
-        yield f"arrivals-{start}-{end}", [rows.where(arrived) for rows in tables]
+        yield [rows.where(arrived) for rows in tables]
 
 
 def id_batches(rows: DataFrame, id_column: str, count: int) -> Iterator[DataFrame]:

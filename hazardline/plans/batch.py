@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from hazardline.analytics.dataset import SOURCE_TABLES
 from hazardline.plans.anomalies import publish_anomaly_report
-from hazardline.plans.dataset import build_dataset, dataset_table
+from hazardline.plans.dataset import build_dataset, read_dataset
 from hazardline.plans.reports import CSV_REPORTS, publish_safety_report, published_report
 from hazardline.plans.training import Experiment, train_and_compare
+from hazardline.session import scratch_scope
 from hazardline.sources.tables import Sources
 from hazardline.sources.workspace import Workspace
 
@@ -50,18 +51,18 @@ class BatchRun:
     def run_stage(self, stage: str) -> None:
         """Run one stage alone. All but the first need the stored dataset."""
         log.info("Running stage %s", stage)
-        dataset = dataset_table(self.workspace)
-        match stage:
-            case "dataset":
-                build_dataset(self.sources, self.workspace)
-            case "model":
-                train_and_compare(Experiment.prepare(dataset.read()), self.workspace)
-            case "anomalies":
-                publish_anomaly_report(dataset.read(), self.workspace)
-            case "report":
-                publish_safety_report(dataset.read(), self.workspace, self.generated_on)
-            case _:
-                raise ValueError(f"Unknown stage {stage!r}; the stages are {', '.join(STAGES)}")
+        with scratch_scope(self.workspace.spark):
+            match stage:
+                case "dataset":
+                    build_dataset(self.sources, self.workspace)
+                case "model":
+                    train_and_compare(Experiment.prepare(read_dataset(self.workspace)), self.workspace)
+                case "anomalies":
+                    publish_anomaly_report(read_dataset(self.workspace), self.workspace)
+                case "report":
+                    publish_safety_report(read_dataset(self.workspace), self.workspace, self.generated_on)
+                case _:
+                    raise ValueError(f"Unknown stage {stage!r}; the stages are {', '.join(STAGES)}")
 
     def outputs(self) -> DataFrame:
         """Each stored table with the number of its stage and its row count as read back."""

@@ -25,9 +25,21 @@ def build_dataset(sources: Sources, workspace: Workspace) -> DataFrame:
 
 
 def stored_dataset(sources: Sources, workspace: Workspace) -> DataFrame:
-    """The stored dataset, built first if there is none. Later builds do not change the returned rows."""
-    table = dataset_table(workspace)
-    return table.read() if table.exists() else build_dataset(sources, workspace)
+    """Like ``read_dataset``, but the dataset is built first if there is none."""
+    if dataset_table(workspace).exists() or _merged_table(workspace).exists():
+        return read_dataset(workspace)
+    return build_dataset(sources, workspace)
+
+
+def read_dataset(workspace: Workspace) -> DataFrame:
+    """The dataset that was written last, by a build or by a merge. Later writes do not change the returned rows."""
+    built, merged = dataset_table(workspace), _merged_table(workspace)
+    is_newer = merged.latest().get("after_build") == built.latest().get("version", 0)
+    return merged.read().select(*COLUMNS) if is_newer else built.read()
+
+
+def _merged_table(workspace: Workspace) -> Table:
+    return workspace.table("current_dataset", partition_by="part")
 
 
 class CurrentDataset:
@@ -41,19 +53,19 @@ class CurrentDataset:
     """
 
     def __init__(self, plant: SafetyDataset, workspace: Workspace):
-        self.table = workspace.table("current_dataset", partition_by="part")
+        self.table = _merged_table(workspace)
+        self._built = dataset_table(workspace)
         self._pings = workspace.table("current_pings", partition_by="day")
         self._medians = workspace.table("current_medians")
         self._sources = plant
 
-    def applied_batches(self) -> list[str]:
-        return self.table.latest().get("batches", [])
+    def start(self) -> None:
+        """Begin with the plant's past readings and pings, unless something has been merged already."""
+        if not self.table.exists():
+            self.merge(self._sources.readings, self._sources.pings)
 
-    def merge(self, batch: str, readings: DataFrame, pings: DataFrame) -> None:
-        """Merge one named batch, unless it has been applied. Only the days that it touches are read."""
-        applied = self.applied_batches()
-        if batch in applied:
-            return
+    def merge(self, readings: DataFrame, pings: DataFrame) -> None:
+        """Merge one batch, reading only the days that it touches. Merging it again changes nothing."""
         readings, pings = readings.select(*READING_COLUMNS), pings.dropna(subset=MOMENT)
         touched = readings.select("ts").union(pings.select("ts")).selectExpr("date(ts) AS ts").distinct()
         plant, days, _ = run_together(
@@ -63,7 +75,7 @@ class CurrentDataset:
             lambda: self._pings.append(pings.selectExpr("*", "date(ts) AS day")),
         )
         waiting_parts = [day + _WAITING for day in days]
-        if applied:
+        if self.table.exists():
             matched, waiting = self.table.read(days), self.table.read(waiting_parts)
             visited = join_unique(matched, pings.select(*MOMENT).distinct(), MOMENT, "inner")
             revisited = waiting.unionByName(visited).select(*READING_COLUMNS)
@@ -72,7 +84,8 @@ class CurrentDataset:
         else:
             rows = plant.join(readings, self._pings.read(days), distinct=True)
         part = f"concat({_DAY}, IF(ping_id IS NULL, '{_WAITING}', '')) AS part"
-        self.table.replace(rows.selectExpr("*", part), waiting_parts, batches=[*applied, batch])
+        last_build = self._built.latest().get("version", 0)
+        self.table.replace(rows.selectExpr("*", part), waiting_parts, after_build=last_build)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*COLUMNS)

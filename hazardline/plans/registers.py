@@ -24,7 +24,7 @@ class PermitRegister:
 
     def start(self, permits: DataFrame) -> None:
         """Store the permits as they stood before any update, unless the register exists already."""
-        if not self._register.table.exists():
+        if not self.exists():
             untouched = ("false AS revoked", "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at", "bigint(NULL) AS update_id")
             self._register.merge(permits.selectExpr(*TABLES["work_permits"], *untouched))
 
@@ -39,6 +39,9 @@ class PermitRegister:
             lambda: append_new(self.quarantine, updates.where(f"NOT ({USABLE_UPDATE})"), "update_id"),
         )
 
+    def exists(self) -> bool:
+        return self._register.table.exists()
+
     def read(self) -> DataFrame:
         permits = self._register.read().where("NOT revoked")
         return permits.selectExpr(*TABLES["work_permits"], "update_id AS last_update_id")
@@ -59,6 +62,9 @@ class MachineRegister:
             lambda: append_new(self.quarantine, entries.where("machine_id IS NULL"), "log_id"),
         )
 
+    def exists(self) -> bool:
+        return self._register.table.exists()
+
     def read(self) -> DataFrame:
         return self._register.read().selectExpr("machine_id", "* EXCEPT (machine_id)")
 

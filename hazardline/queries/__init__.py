@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 AS_OF = datetime(2025, 6, 1)
 REPORT_TIME = datetime(2025, 6, 1, 6)
 LAST_WEEK_START = datetime(2025, 5, 25)
+LISTING_TIME = datetime(2025, 6, 8, 12)
+PAST_MOMENT = datetime(2025, 5, 15, 14)
 
 # A backlog of arriving rows is merged in this many batches.
 BACKLOG_BATCHES = 3

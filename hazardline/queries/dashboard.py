@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazardline.analytics import alerts, summaries, workers, zones
 from hazardline.analytics.dataset import SafetyDataset
 from hazardline.plans.dashboard import refresh_dashboard
+from hazardline.plans.dataset import stored_dataset
 from hazardline.sources.tables import Sources
 from hazardline.sources.workspace import Workspace
 
@@ -49,9 +50,14 @@ def zone_list(spark: SparkSession, folder: str) -> DataFrame:
     return zones.zone_list(Sources(spark, folder).read("sensor_data"))
 
 
-def zone_sensor_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """The last 120 rows of every zone, for the trend charts."""
-    return zones.sensor_trend(zones.trend_candidates(SafetyDataset.read(spark, folder)))
+def zone_sensor_trend(spark: SparkSession, folder: str, zone: str | None = None) -> DataFrame:
+    """The last 120 rows of every zone, or of the chosen one, for the trend charts."""
+    return zones.sensor_trend(zones.trend_candidates(SafetyDataset.read(spark, folder), zone))
+
+
+def zone_trend_history(spark: SparkSession, folder: str, zone: str = "Chemical Storage") -> DataFrame:
+    """One zone's whole history of gas, temperature and vibration by hour, with a 24-hour trailing mean."""
+    return zones.hourly_history(stored_dataset(Sources(spark, folder), Workspace.default(spark)), zone)
 
 
 def worker_last_position(spark: SparkSession, folder: str) -> DataFrame:

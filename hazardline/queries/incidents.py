@@ -1,9 +1,13 @@
 """Queries that set the incident log against the readings."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazardline.analytics import incidents
 from hazardline.analytics.dataset import SafetyDataset
+from hazardline.analytics.plant_state import state_as_of
+from hazardline.queries import PAST_MOMENT
 from hazardline.sources.tables import Sources
 
 
@@ -30,3 +34,9 @@ def alert_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     sources = Sources(spark, folder)
     rows = SafetyDataset.of(sources).rows(["reading_id", "ts", "zone_id", "findings", "copies"])
     return incidents.threshold_sweep(rows, sources.read("incident_logs"), sources.read("sensor_data"))
+
+
+def plant_state_asof(spark: SparkSession, folder: str, as_of: datetime = PAST_MOMENT) -> DataFrame:
+    """What was known of each zone at a chosen moment: its last reading, who was there, and who had no permit."""
+    tables = ("plant_zones", "sensor_data", "worker_location", "work_permits", "permit_updates")
+    return state_as_of(*map(Sources(spark, folder).read, tables), as_of)

@@ -69,6 +69,6 @@ def safety_dataset_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct dataset rows, built up by merging readings and pings in the order of their arrival."""
     plant = SafetyDataset.read(spark, folder)
     current = CurrentDataset(plant, Workspace.default(spark))
-    for batch, (arrived, pings) in arrival_batches([plant.readings, plant.pings], BACKLOG_BATCHES):
-        current.merge(batch, arrived, pings)
+    for arrived, pings in arrival_batches([plant.readings, plant.pings], BACKLOG_BATCHES):
+        current.merge(arrived, pings)
     return current.read()

@@ -4,10 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardline.analytics import machines, permits
+from hazardline.analytics import listings, machines, permits
 from hazardline.operators.merges import arrival_batches, id_batches
 from hazardline.plans.registers import MachineRegister, PermitRegister, store_permit_history
-from hazardline.queries import AS_OF, BACKLOG_BATCHES
+from hazardline.queries import AS_OF, BACKLOG_BATCHES, LISTING_TIME
 from hazardline.sources.tables import Sources
 from hazardline.sources.workspace import Workspace
 
@@ -38,7 +38,7 @@ def permit_register_upsert(spark: SparkSession, folder: str) -> DataFrame:
     sources = Sources(spark, folder)
     register = PermitRegister(Workspace.default(spark))
     register.start(sources.read("work_permits"))
-    for _, (updates,) in arrival_batches([sources.read("permit_updates")], BACKLOG_BATCHES):
+    for (updates,) in arrival_batches([sources.read("permit_updates")], BACKLOG_BATCHES):
         register.merge(updates)
     return register.read()
 
@@ -51,6 +51,23 @@ def machine_register_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return register.read()
 
 
+def register_listing(
+    spark: SparkSession, folder: str, as_of: datetime = LISTING_TIME, register: str | None = None
+) -> DataFrame:
+    """Every entry of the stored registers, or of just the permit or machine one, with its status at a chosen time."""
+    workspace = Workspace.default(spark)
+    match register:
+        case "permit":
+            stored, build, listed = PermitRegister(workspace), permit_register_upsert, listings.list_permits
+        case "machine":
+            stored, build, listed = MachineRegister(workspace), machine_register_upsert, listings.list_machines
+        case None:
+            return DataFrame.union(*(register_listing(spark, folder, as_of, one) for one in ("permit", "machine")))
+        case _:
+            raise ValueError(f"Unknown register {register!r}; the registers are permit and machine")
+    return listed(stored.read() if stored.exists() else build(spark, folder), as_of)
+
+
 def zone_maintenance_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """One maintenance state per zone."""
     return machines.zone_maintenance(Sources(spark, folder).read("maintenance_logs"))

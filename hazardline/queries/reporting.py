@@ -40,9 +40,9 @@ def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     return safety_summary(SafetyDataset.read(spark, folder).rows(SUMMARY_INPUTS))
 
 
-def daily_safety_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The report's alert list: up to 25 rule alerts among the 300 newest rows."""
-    return REPORT_ALERTS.of(REPORT_ALERTS.candidates(SafetyDataset.read(spark, folder)))
+def daily_safety_alerts(spark: SparkSession, folder: str, limit: int = REPORT_ALERTS.length) -> DataFrame:
+    """The report's alert list: up to ``limit`` rule alerts among the 300 newest rows."""
+    return REPORT_ALERTS._replace(length=limit).of(REPORT_ALERTS.candidates(SafetyDataset.read(spark, folder)))
 
 
 def alert_print_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,11 +31,15 @@ RECOMMENDED_SETTINGS = {
 def open_session(app_name: str = "hazardline") -> Iterator[SparkSession]:
     """A session for the command line. Whatever spark-submit sets takes precedence over the recommended settings."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    unset = {name: value for name, value in RECOMMENDED_SETTINGS.items() if spark.conf.get(name, None) is None}
-    with session_settings(spark, unset):
+    with session_settings(spark, missing_settings(spark)):
         yield spark
 
 
+def missing_settings(spark: SparkSession) -> dict[str, str]:
+    """Those of the recommended settings that the session leaves open."""
+    return {name: value for name, value in RECOMMENDED_SETTINGS.items() if spark.conf.get(name, None) is None}
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The folder that all executors share for intermediate data.
 

@@ -1,9 +1,12 @@
 """Live alerting: on gateway messages, on the joined reading and badge feeds, and on entered situations."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from hazardline.analytics.alerts import ALERT_INPUTS, explained_alerts
 from hazardline.analytics.dataset import MOMENT, SafetyDataset
+from hazardline.analytics.permits import newest_permits
 from hazardline.analytics.workers import BADGE_STATUSES
 from hazardline.functions.messages import parse_messages
 from hazardline.functions.rules import rule_alerts, with_explanation
@@ -17,6 +20,9 @@ from hazardline.sources.workspace import Release
 from hazardline.streaming.feeds import not_on_time, on_time_once
 from hazardline.streaming.jobs import StreamJob
 
+# The readings of one moment are dealt out over this many keys of the join's state, and its pings go to each.
+MOMENT_SALTS = 4
+
 
 def alert_on_messages(messages: DataFrame, job: StreamJob) -> StreamJob:
     """Append each high-risk message once to table ``alerts``, and each rejected one to table ``quarantine``."""
@@ -51,7 +57,15 @@ def alert_on_feeds(readings: DataFrame, pings: DataFrame, plant: SafetyDataset,
     """Join both feeds, complete the rows from the plant's medians and registers, and append the rule alerts.
 
     The alerts go to table ``alerts``. Each feed is reduced to its findings first, which keeps the state small.
+    Medians and registers stay as they were when the job first started.
     """
+    medians, permits, logs = run_together(
+        readings.sparkSession,
+        lambda: job.snapshot("medians", lambda: plant.medians.hint("rebalance")),
+        lambda: job.snapshot("permits", lambda: newest_permits(plant.permits)),
+        lambda: job.snapshot("maintenance_logs", lambda: plant.maintenance_logs),
+    )
+    plant = replace(plant, known_medians=medians, permits=permits, maintenance_logs=logs)
     columns = [*ALERT_INPUTS, "received_at"]
     left, right, _ = run_together(
         readings.sparkSession,
@@ -77,7 +91,9 @@ def predict_requests(requests: DataFrame, model: Release, job: StreamJob) -> Str
 def _pair(readings: DataFrame, pings: DataFrame) -> DataFrame:
     """The left join of the two feeds. Its state holds only the rows that the watermark has not passed."""
     left, right = on_time_once(readings).drop("received_at"), on_time_once(pings).drop("ts", "received_at")
-    return left.join(right, ["event_time", "zone_id"], "left")
+    left = left.selectExpr("*", f"pmod(xxhash64(reading_id), {MOMENT_SALTS}) AS salt")
+    right = right.selectExpr("*", f"explode(sequence(0L, {MOMENT_SALTS - 1})) AS salt")
+    return left.join(right, ["event_time", "zone_id", "salt"], "left").drop("salt")
 
 
 def _set_aside(readings: DataFrame, pings: DataFrame, job: StreamJob) -> None:

@@ -5,9 +5,12 @@ Jobs that wait for other rows (the join, the hourly counts, the notifications) e
 its clock moving with heartbeats: rows without an id, whose ``ts`` and ``received_at`` hold the current time.
 """
 
+from collections.abc import Iterator
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardline.functions.clock import as_instant
@@ -20,7 +23,7 @@ ON_TIME = f"coalesce(abs(ts - received_at) <= INTERVAL {ON_TIME_MINUTES} MINUTES
 _WATERMARK_DELAY = f"{2 * ON_TIME_MINUTES} minutes 1 second"
 
 # A heartbeat this long after the last arrival releases everything, including the count of the last hour.
-CLOSING_DELAY = "INTERVAL 2 HOURS"
+_CLOSING_DELAY = "INTERVAL 2 HOURS"
 
 # A backlog is worked off in batches of this size, which also bounds what one hot key can bring to a task.
 FILES_PER_BATCH = 200
@@ -31,16 +34,15 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def heartbeat_columns(table: str, time: Column) -> list[Column]:
-    """The columns of a heartbeat for the reading or ping feed."""
-    filled = {"ts": time, "received_at": time, "zone_id": F.lit("")}
-    return [filled.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in TABLES[table].items()]
-
-
 def send_heartbeat(spark: SparkSession, folder: str, table: str, time: datetime) -> None:
     """Tell a feed's readers that everything received before ``time`` has been delivered."""
-    beat = spark.range(1, numPartitions=1).select(*heartbeat_columns(table, F.expr(f"TIMESTAMP_NTZ '{time}'")))
-    beat.write.mode("append").parquet(folder)
+    _write_heartbeat(spark.range(1, numPartitions=1).selectExpr(f"TIMESTAMP_NTZ '{time}' AS time"), folder, table)
+
+
+def close_feed(spark: SparkSession, folder: str, table: str) -> None:
+    """Tell a feed's readers that nothing more will come, so that they release all results that still wait."""
+    rows = without_heartbeats(spark.read.schema(ddl(TABLES[table])).parquet(folder))
+    _write_heartbeat(rows.selectExpr(f"max(received_at) + {_CLOSING_DELAY} AS time").dropna(), folder, table)
 
 
 def without_heartbeats(feed: DataFrame) -> DataFrame:
@@ -62,4 +64,26 @@ def on_time(feed: DataFrame, wanted: str = "true") -> DataFrame:
 
 def on_time_once(feed: DataFrame) -> DataFrame:
     """Like ``on_time``, without redeliveries. Ids are remembered only until the watermark passes them."""
-    return on_time(feed).dropDuplicates([feed.columns[0], "event_time"])
+    row_id = feed.columns[0]
+    return on_time(thinned(feed.where(ON_TIME), [row_id, "ts"])).dropDuplicates([row_id, "event_time"])
+
+
+def thinned(feed: DataFrame, keys: list[str]) -> DataFrame:
+    """Of rows with equal keys that a task reads together, keep the one with the smallest id.
+
+    Stateful steps have no partial aggregation, so a flood of such rows would otherwise all reach one task.
+    """
+    row_id = feed.columns[0]
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (unsorted.sort_by(row_id) for unsorted in batches):
+            places = pa.table({**{name: batch[name] for name in keys}, "place": np.arange(len(batch))})
+            yield batch.take(places.group_by(keys).aggregate([("place", "min")])["place_min"].combine_chunks())
+
+    return feed.mapInArrow(first_of_each, ddl(dict(feed.dtypes)))
+
+
+def _write_heartbeat(times: DataFrame, folder: str, table: str) -> None:
+    filled = {"ts": F.col("time"), "received_at": F.col("time"), "zone_id": F.lit("")}
+    beat = times.select(*(filled.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in TABLES[table].items()))
+    beat.write.mode("append").parquet(folder)

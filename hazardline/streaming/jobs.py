@@ -1,29 +1,36 @@
 """What all streaming jobs share: their place in the workspace, their checkpoints and their exactly-once sinks."""
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hazardline.operators.lookups import cached
-from hazardline.session import session_settings
+from hazardline.session import missing_settings, session_settings
 from hazardline.sources.workspace import Release, Table, Workspace
 
+_POLLS_PER_CHECK = 5
+
+
+class LateDeliveryError(RuntimeError):
+    """On-time rows reached a feed after its clock had passed them, so the results that they belong to were final."""
+
 
 class StreamJob:
     """The streaming queries of one job, with their tables and checkpoints in ``<workspace>/<name>``.
 
     With ``every``, such as "30 seconds", the job runs until it is stopped. Without, it works through what has
-    arrived and ends. ``partitions`` spreads the job's state and is fixed by its first start; the default is one
-    per core.
+    arrived and ends. ``partitions`` spreads the job's state and is fixed by its first start; the default is the
+    session's number of shuffle partitions.
     """
 
     def __init__(self, workspace: Workspace, name: str, every: str | None = None, partitions: int | None = None):
         self.workspace = Workspace(workspace.spark, workspace.path(name))
         self.queries: list[StreamingQuery] = []
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
-        self._partitions = partitions or workspace.spark.sparkContext.defaultParallelism
+        self._settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
         self._appended: dict[str, StructType] = {}
 
     def append(self, rows: DataFrame, table: str) -> None:
@@ -48,6 +55,11 @@ class StreamJob:
         journal = self.workspace.journal("pinned")
         return (journal.latest() or journal.record({}, folder=release.folder()))["folder"]
 
+    def snapshot(self, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        """Rows as they were when this job first started, so that a restart uses the same."""
+        table = self.table(f"snapshots/{name}")
+        return (table if table.exists() else table.replace(rows())).read()
+
     def read(self, table: str) -> DataFrame:
         """What the job has written to one of its tables so far."""
         if table in self._appended:
@@ -55,10 +67,18 @@ class StreamJob:
         return self.table(table).read()
 
     def wait(self) -> "StreamJob":
-        """Block until all queries have ended. If one fails, the others are stopped and its error is raised."""
+        """Block until all queries have ended. If one fails, the others are stopped and its error is raised.
+
+        Spark drops rows behind the watermark without a word. Here they raise a ``LateDeliveryError``, after which
+        the job can be started again and carries on behind them.
+        """
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            for poll in count(1):
+                has_ended = all([query.awaitTermination(1) for query in self.queries])
+                if has_ended or poll % _POLLS_PER_CHECK == 0:
+                    self._check_for_dropped_rows()
+                if has_ended:
+                    break
         finally:
             self.stop()
         return self
@@ -67,7 +87,15 @@ class StreamJob:
         for query in self.queries:
             query.stop()
 
+    def _check_for_dropped_rows(self) -> None:
+        for progress in (progress for query in self.queries for progress in query.recentProgress):
+            if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                raise LateDeliveryError(
+                    f"Batch {progress.batchId} of {self.workspace.folder} held {dropped} on-time rows that the feed's "
+                    "clock had passed. They are in none of the job's tables."
+                )
+
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         checkpoint = self.workspace.path(f"checkpoints/{name}")
-        with session_settings(self.workspace.spark, {"spark.sql.shuffle.partitions": str(self._partitions)}):
+        with session_settings(self.workspace.spark, missing_settings(self.workspace.spark) | self._settings):
             self.queries.append(writer.trigger(**self._trigger).start(checkpointLocation=checkpoint))

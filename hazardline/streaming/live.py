@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame
 from hazardline.analytics.dataset import SafetyDataset
 from hazardline.plans.anomalies import LIVE_DETECTOR, store_live_detector
 from hazardline.plans.reports import RISK_MODEL
+from hazardline.sources import files
 from hazardline.sources.tables import Sources
 from hazardline.sources.workspace import Release, Workspace
 from hazardline.streaming import alerts, readings, workers
-from hazardline.streaming.feeds import FILES_PER_BATCH, read_feed
+from hazardline.streaming.feeds import FILES_PER_BATCH, close_feed, read_feed
 from hazardline.streaming.jobs import StreamJob
 
+# The feeds whose clock some jobs wait for.
+CLOCKED_FEEDS = ("sensor_data", "worker_location")
+
 
 @dataclass(frozen=True)
 class LivePlant:
@@ -23,10 +27,18 @@ class LivePlant:
     feeds: str
     workspace: Workspace
     files_per_batch: int = FILES_PER_BATCH
+    partitions: int | None = None
 
     def start(self, name: str, every: str | None = None) -> StreamJob:
         """Start one of the ``LIVE_JOBS``, or resume it where it stopped."""
-        return LIVE_JOBS[name](self, StreamJob(self.workspace, f"streams/{name}", every))
+        return LIVE_JOBS[name](self, StreamJob(self.workspace, f"streams/{name}", every, self.partitions))
+
+    def finish(self, name: str) -> StreamJob:
+        """Close the reading and ping feeds for good, and run a job until it has released every result."""
+        for table in CLOCKED_FEEDS:
+            if files.exists(self.sources.spark, f"{self.feeds}/{table}"):
+                close_feed(self.sources.spark, f"{self.feeds}/{table}", table)
+        return self.start(name).wait()
 
     def feed(self, table: str) -> DataFrame:
         return read_feed(self.sources.spark, f"{self.feeds}/{table}", table, self.files_per_batch)

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hazardline.analytics.machines import zone_maintenance
-from hazardline.analytics.permits import newest_permits, with_permit
+from hazardline.analytics.permits import PERMIT_KEYS, newest_permits, with_permit
 from hazardline.analytics.workers import clean_pings
 from hazardline.functions.clock import as_instant, from_unix_micros
 from hazardline.functions.rules import FLAGS
 from hazardline.functions.values import fill_defaults
-from hazardline.operators.lookups import cached, lookup_table, materialize
+from hazardline.operators.lookups import cached, lookup_table, materialize, prefilter
 from hazardline.operators.merges import Register, append_new
 from hazardline.schemas import ON_TIME_MINUTES
 from hazardline.streaming import throttle
-from hazardline.streaming.feeds import not_on_time, on_time, without_heartbeats
+from hazardline.streaming.feeds import ON_TIME, not_on_time, on_time, thinned, without_heartbeats
 from hazardline.streaming.jobs import StreamJob
 
 # The state function travels with the tasks, so executors do not need this package installed.
@@ -35,7 +35,8 @@ def check_permits(pings: DataFrame, permits: DataFrame, maintenance_logs: DataFr
     maintenance = lookup_table(zone_maintenance(maintenance_logs))
 
     def check(batch: DataFrame) -> None:
-        unpermitted = with_permit(batch, newest).where(FLAGS["invalid_permit"]).join(maintenance, "zone_id", "left")
+        checked = with_permit(batch, prefilter(newest, batch, PERMIT_KEYS))
+        unpermitted = checked.where(FLAGS["invalid_permit"]).join(maintenance, "zone_id", "left")
         found = fill_defaults(unpermitted, "maintenance_status").selectExpr(
             "ping_id",
             "ts",
@@ -74,7 +75,8 @@ def notify_workers(pings: DataFrame, job: StreamJob) -> StreamJob:
     """
     cause = f"CASE WHEN {FLAGS['restricted_entry']} THEN 'restricted_entry' WHEN ppe_status != 'OK' THEN 'ppe' END"
     is_violation = "worker_id IS NOT NULL AND cause IS NOT NULL"
-    violations = on_time(pings.selectExpr("*", f"{cause} AS cause"), is_violation).select(
+    caused = pings.selectExpr("ping_id", "ts", "worker_id", "zone_id", "received_at", f"{cause} AS cause")
+    violations = on_time(thinned(caused.where(ON_TIME), ["worker_id", "ts", "cause"]), is_violation).select(
         "worker_id",
         "event_time",
         F.unix_micros("event_time").alias("time"),

@@ -134,9 +134,8 @@ def test_backfill_resumes_and_redoes_a_single_day(odd, workspace, monkeypatch):
 def test_late_ping_replaces_the_unknown_row_and_early_ping_waits(spark, empty, workspace):
     current = CurrentDataset(SafetyDataset.of(empty), workspace)
 
-    def merge(name, reading_id, ping_id):
+    def merge(reading_id, ping_id):
         current.merge(
-            name,
             frame(spark, "sensor_data", [{"reading_id": reading_id, "ts": at(reading_id * 2000), "zone_id": "A"}]),
             frame(
                 spark,
@@ -146,20 +145,19 @@ def test_late_ping_replaces_the_unknown_row_and_early_ping_waits(spark, empty, w
         )
         return current.read().select("reading_id", "ping_id", "worker_id")
 
-    assert_same_rows(merge("first", 1, 2), [(1, None, "Unknown")])
-    assert_same_rows(merge("second", 2, 1), [(1, 1, "W"), (2, 2, "W")])
+    assert_same_rows(merge(1, 2), [(1, None, "Unknown")])
+    assert_same_rows(merge(2, 1), [(1, 1, "W"), (2, 2, "W")])
 
 
 def test_current_dataset_is_the_same_after_stops_and_replays(spark, odd, workspace, monkeypatch):
     current = CurrentDataset(SafetyDataset.of(odd), workspace)
     first, second, third = zip(random_batches(spark, "sensor_data"), random_batches(spark, "worker_location"))
-    current.merge("first", *first)
+    current.merge(*first)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_at_write(patch, "current_dataset")
-        current.merge("second", *second)
-    for name, arrived in [("first", first), ("second", second), ("third", third), ("first again", first)]:
-        current.merge(name, *arrived)
-    assert current.applied_batches() == ["first", "second", "third", "first again"]
+        current.merge(*second)
+    for arrived in (first, second, third, first):
+        current.merge(*arrived)
     assert_matches_sql(current.read(), odd.folder, sql.statement("safety_dataset_incremental"))
 
 

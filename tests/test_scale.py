@@ -49,6 +49,8 @@ def crowded_moment(tmp_path_factory):
         ("class_weights", "examples", {CROWD**2}),
         ("reason_frequency", "alerts", {CROWD**2}),
         ("compound_risk_patterns", "support", {CROWD**2}),
+        ("anomaly_rule_overlap", "row_count", {CROWD**2}),
+        ("approx_anomaly_threshold", "total_rows", {CROWD**2}),
         ("alert_threshold_sweep", "caught", {CROWD}),
         ("worker_compliance_profile", "observations", {CROWD}),
         ("worker_exposure_episodes", "alerts", {CROWD}),
@@ -84,3 +86,8 @@ def test_scoring_shuffles_findings_in_place_of_measures(spark, small, plan_of):
 def test_one_days_backfill_hands_its_times_to_both_scans(small, workspace, plan_of):
     plan = plan_of(AlertHistory(SafetyDataset.of(small), workspace).alerts_of(["2025-05-10"]))
     assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(ts,2025-05-10", plan)) == 2
+
+
+def test_a_chosen_zone_is_handed_to_the_scan(spark, small, plan_of):
+    plan = plan_of(QUERIES["zone_trend_history"](spark, small.folder, "Zone-A"))
+    assert re.search(r"PushedFilters: .*EqualTo\(zone_id,Zone-A\)", plan)

@@ -22,13 +22,15 @@ from hazardline.plans import training
 from hazardline.plans.anomalies import LIVE_DETECTOR
 from hazardline.queries import sql
 from hazardline.schemas import MEASURES, TABLES
+from hazardline.session import session_settings
 from hazardline.sources.workspace import Table
 from hazardline.streaming.feeds import send_heartbeat
+from hazardline.streaming.jobs import LateDeliveryError
 from hazardline.streaming.live import LivePlant
 from hazardline.streaming.readings import store_medians
 from hazardline.streaming.workers import position_register
 from tests.odd_plant import odd_tables
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, at, frame, tuples
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, at, frame, records, tuples, weighted_f1
 
 TOLERANCE = timedelta(minutes=10)
 TICK = timedelta(microseconds=1)
@@ -172,6 +174,48 @@ def test_live_alerts_equal_the_batch_alerts_of_the_on_time_rows(spark, plant, mo
     )
 
 
+def test_live_alerts_keep_their_medians_and_registers_when_the_sources_change(spark, plant, empty):
+    feeds = {table: in_arrival_order(odd_tables()[table]) for table in ("sensor_data", "worker_location")}
+    run_in_parts(plant, "compound-alerts", parts=1, **dict.fromkeys(feeds, []))
+    job = run_in_parts(replace(plant, sources=empty), "compound-alerts", parts=1, close=True, **feeds)
+    on_time = [frame(spark, table, filter(is_on_time, rows)) for table, rows in feeds.items()]
+    expected = explained_alerts(SafetyDataset.of(plant.sources).join(*on_time, distinct=True))
+    assert_same_rows(job.read("alerts"), expected)
+
+
+def reading_at(minute, reading_id=None):
+    return {"reading_id": reading_id or minute, "ts": at(minute), "zone_id": "A", "received_at": at(minute)}
+
+
+def test_a_crowded_moment_is_spread_and_a_flood_of_copies_is_thinned_before_the_state(plant):
+    deliver(plant, "sensor_data", [reading_at(0, number) for number in range(1, 2001)] + [reading_at(0, 1)] * 30_000)
+    deliver(plant, "worker_location", [reading_at(0) | {"ping_id": 7}])
+    job = replace(plant, partitions=7).finish("match-feeds")
+    sizes = [size for _, size in tuples(job.read("matches").groupBy("_metadata.file_name").count())]
+    assert sum(sizes) == 2000 and max(sizes) < 1200
+    states = [state for progress in job.queries[0].recentProgress for state in progress.stateOperators]
+    assert {state.numShufflePartitions for state in states} == {7}
+    assert sum(state.customMetrics.get("numDroppedDuplicateRows", 0) for state in states) < 10
+
+
+def test_state_follows_the_sessions_partitions_and_a_delayed_file_stops_the_job(spark, plant):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        job = run_in_parts(plant, "hourly-alerts", parts=2, sensor_data=[reading_at(1), reading_at(300)])
+    assert {state.numShufflePartitions for state in job.queries[0].lastProgress.stateOperators} == {3}
+    with pytest.raises(LateDeliveryError, match="1 on-time rows"):
+        run_in_parts(plant, "hourly-alerts", parts=1, sensor_data=[reading_at(2)])
+    hours = plant.finish("hourly-alerts").read("hours")
+    assert_same_rows(hours.select("hour_start", "readings"), [(at(0), 1), (at(300), 1)])
+
+
+def test_live_predictions_mostly_agree_with_the_rules(plant, medium):
+    experiment = training.Experiment.prepare(SafetyDataset.of(medium).rows())
+    training.train_and_compare(experiment, plant.workspace, [LogisticModel])
+    job = run_in_parts(plant, "predictions", parts=1, risk_requests=records(medium.read("risk_requests")))
+    scored = job.read("predictions").where("is_scored")
+    assert weighted_f1(tuples(scored.select("risk_level", "predicted_label"))) >= 0.62
+
+
 def test_live_predictions_equal_the_batch_predictions(plant):
     experiment = training.Experiment.prepare(SafetyDataset.of(plant.sources).rows())
     training.train_and_compare(experiment, plant.workspace, [LogisticModel])
