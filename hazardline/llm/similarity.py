@@ -7,7 +7,8 @@ matches. Shingles that only one document has lead its prefix and can match nothi
 
 A large group of near copies has quadratically many links, of which few are needed to know the group. Equal sets are
 therefore collapsed, and each set first meets only the most central holder of each prefix shingle. The full join then
-runs between sets that this left in different components.
+runs between sets that this left in different components. It hands each set the posting lists of its prefix, so only
+the pairs with enough matches ever become rows.
 """
 
 import hashlib
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardline.llm.arrays import bounds_of
@@ -27,6 +28,9 @@ from hazardline.operators.joins import SaltedJoin, join_unique
 # The cost of verifying a candidate, per shingle, where one match of prefix shingles costs 1.
 VERIFICATION_COST = 0.05
 
+# Partners are dealt into slices, so that one set's matches with one slice are about this many at most.
+MATCHES_AT_ONCE = 250_000
+
 _PROFILE_SCHEMA = (
     "doc_id long, size long, digest binary, matches long, shared array<long>, prefix_frequencies array<long>"
 )
@@ -146,53 +150,63 @@ class JaccardJoin:
         return staged(members), staged(sets.where("element_at(prefix_frequencies, -int(matches)) > copies"))
 
     def _matches_across(self, sets: DataFrame, roots: DataFrame) -> DataFrame:
-        """The matches of prefix shingles between sets of different components, with the smaller set as the other.
+        """Each prefix shingle with its ``partners``: the smaller sets of other components that have it too.
 
-        Two conditions are part of the join's key, so that the pairs which fail them are never formed: not both sets
-        belong to the shingle's largest component, and the smaller one's size lies in a band that allows a link.
+        The smaller set of a pair needs a shorter prefix. A member of the shingle's largest component looks up a list
+        that leaves this component out, so the pairs within it are never formed.
         """
         placed = sets.join(roots, F.expr("doc_id = node"), "left").selectExpr("*", "ifnull(root, doc_id) AS component")
-        postings = _postings(placed, "component")
+        postings = _postings(placed, "component").selectExpr(
+            "*", f"position < size - {self._overlap('size', 'size')} + matches AS is_listed"
+        )
         contested = (
             postings.groupBy("shingle", "component")
-            .count()
+            .agg(F.expr("count(*) AS holders"), F.expr("count_if(is_listed) AS listed"))
             .groupBy("shingle")
-            .agg(F.expr("max(struct(count, component)).component AS largest"), F.expr("count(*) AS components"))
-            .where("components > 1")
+            .agg(
+                F.expr("max(struct(holders, component)) AS largest"),
+                F.expr("sum(holders) AS holders"),
+                F.expr("sum(listed) AS listed"),
+            )
+            .where("holders > largest.holders AND listed > 0")
         )
         postings = join_unique(postings, contested, ["shingle"], "inner")
-        postings = staged(postings.selectExpr("shingle", "component", "component = largest AS in_largest", *_SIDE))
-
-        smaller = postings.where(f"position < size - {self._overlap('size', 'size')} + matches").select(
-            "shingle", "in_largest", _band(F.col("size")).alias("band"), *_as_other("component", *_SIDE)
-        )
-        least = F.expr(f"({self.percent} * size + 99) div 100")
-        most = F.expr(f"least(size, (size - position + matches - 1) * {100 + self.percent} div {self.percent} - size)")
-        larger = (
-            postings.where(least <= most)
-            .withColumn("band", F.explode(F.sequence(_band(least), _band(most))))
+        postings = staged(postings.selectExpr("* EXCEPT (largest)", "component = largest.component AS in_largest"))
+        most_matches = postings.groupBy("doc_id").agg(F.sum("listed").alias("n")).agg(F.max("n")).first()[0] or 0
+        lists = (
+            postings.where("is_listed")
             .withColumn("in_largest", F.explode(F.expr("if(in_largest, array(false), array(false, true))")))
+            .withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(most_matches // MATCHES_AT_ONCE + 1)))
+            .groupBy("shingle", "in_largest", "slice")
+            .agg(F.collect_list(F.struct("component", *_SIDE)).alias("partners"), F.min("size").alias("least_size"))
+        )
+        is_partner = "p.component != component AND (p.size < size OR p.size = size AND p.doc_id < doc_id)"
+        return (
+            SaltedJoin.sample(["shingle", "in_largest"], postings)
+            .join(postings, lists, "inner")
+            .where(f"position < size - {self._overlap('size', 'least_size')} + matches")
+            .withColumn("partners", F.expr(f"filter(partners, p -> {is_partner})"))
         )
-        matches = SaltedJoin.sample(["shingle", "in_largest", "band"], larger, smaller).join(larger, smaller, "inner")
-        is_smaller = "other_size < size OR other_size = size AND other_doc_id < doc_id"
-        return matches.where(f"component != other_component AND ({is_smaller})")
 
-    def _verified(self, matches: DataFrame, sets: DataFrame) -> DataFrame:
-        """Count the matches that lie early enough in both sets, and intersect the sets of pairs that have enough."""
-        candidates = staged(
-            matches.selectExpr(
-                "*", f"{self._overlap('size', 'other_size')} AS overlap", "least(matches, other_matches) AS needed"
-            )
-            .where("overlap <= least(size, other_size)")
-            .where("position < size - overlap + needed AND other_position < other_size - overlap + needed")
-            .groupBy("doc_id", "other_doc_id", "needed")
-            .count()
-            .where("count >= needed")
-            .select("doc_id", "other_doc_id")
+    def _candidates(self, matches: DataFrame) -> DataFrame:
+        """The pairs with enough matches that lie early enough in both sets. Sorting lines up a partner's matches."""
+        overlap, needed = self._overlap("size", "p.size"), "least(matches, p.matches)"
+        counts = f"{overlap} <= least(size, p.size, least(size - position, p.size - p.position) + {needed} - 1)"
+        met = f"transform(filter(partners, p -> {counts}), p -> named_struct('id', p.doc_id, 'needed', int({needed})))"
+        enough = "filter(met, (one, place) -> get(met, place + one.needed - 1).id = one.id)"
+        return (
+            matches.groupBy("doc_id", "slice")
+            .agg(F.expr(f"sort_array(flatten(collect_list({met}))) AS met"))
+            .selectExpr("doc_id", f"explode(array_distinct({enough}.id)) AS other_doc_id")
         )
+
+    def _verified(self, matches: DataFrame, sets: DataFrame) -> DataFrame:
+        """The candidates whose sets really overlap enough, with their ``similarity``."""
+        candidates = staged(self._candidates(matches))
         contents = ("doc_id", "size", "shared")
         own = join_unique(candidates, sets.select(*contents), ["doc_id"], "inner")
-        both = SaltedJoin.sample(["other_doc_id"], candidates).join(own, sets.select(*_as_other(*contents)), "inner")
+        others = sets.selectExpr(*(f"{name} AS other_{name}" for name in contents))
+        both = SaltedJoin.sample(["other_doc_id"], candidates).join(own, others, "inner")
         return (
             both.selectExpr("*", "bigint(size(array_intersect(shared, other_shared))) AS common")
             .where(f"common >= {self._overlap('size', 'other_size')}")
@@ -214,16 +228,7 @@ def _postings(sets: DataFrame, *carried: str) -> DataFrame:
 def _central_matches(sets: DataFrame) -> DataFrame:
     """Match every prefix shingle with the set that has it earliest, which is the one with the least of its own."""
     postings = _postings(sets)
-    earliest = F.min(F.struct(F.expr("position / size"), *_as_other(*_SIDE)))
+    earliest = F.min(F.struct(F.expr("position / size AS depth"), *_SIDE))
     centres = postings.groupBy("shingle").agg(earliest.alias("centre"))
-    centres = centres.select("shingle", *(f"centre.other_{name}" for name in _SIDE))
-    return join_unique(postings, centres, ["shingle"], "inner").where("doc_id != other_doc_id")
-
-
-def _as_other(*names: str) -> list[Column]:
-    return [F.col(name).alias(f"other_{name}") for name in names]
-
-
-def _band(size: Column) -> Column:
-    """Sizes in steps of about six percent."""
-    return F.floor(16 * F.ln(size))
+    matches = join_unique(postings, centres, ["shingle"], "inner").where("doc_id != centre.doc_id")
+    return matches.selectExpr("*", "array(centre) AS partners", "0L AS slice")

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from hazardline.llm import shingles
+from hazardline.llm import shingles, similarity
 from hazardline.llm.components import connected_components
 from hazardline.llm.similarity import AdaptivePrefixes, JaccardJoin
 from tests.llm.corpora import documents, edited, odd_rows, prose, texts_of
@@ -58,6 +58,7 @@ def borderline_texts() -> dict[int, str]:
 @pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(percent=90, words=2, max_matches=3)])
 def test_components_equal_those_found_by_brute_force(spark, monkeypatch, join):
     monkeypatch.setattr(shingles, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(similarity, "MATCHES_AT_ONCE", 50)
     texts = borderline_texts()
     assert_same_rows(join.components(documents(spark, texts)), components_by_brute_force(texts, join))
 
@@ -82,7 +83,7 @@ def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
     matched, verified = [], JaccardJoin._verified
 
     def counted(self, matches, sets):
-        matched.append(matches.select("doc_id", "other_doc_id").distinct().count())
+        matched.append(matches.selectExpr("doc_id", "explode(partners.doc_id)").distinct().count())
         return verified(self, matches, sets)
 
     monkeypatch.setattr(JaccardJoin, "_verified", counted)
