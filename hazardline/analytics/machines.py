@@ -39,11 +39,8 @@ def status_on(day: date) -> str:
 def statuses_as_of(logs: DataFrame, as_of: date) -> DataFrame:
     """Each entry's status on the given day by its due date, beside the status it was written with."""
     days = f"datediff(next_due_date, DATE '{as_of}') AS days_until_due"
-    return (
-        logs.selectExpr("log_id", "machine_id", "zone_id", "maintenance_status", days)
-        .distinct()
-        .selectExpr("*", f"{status_on(as_of)} AS status_asof")
-    )
+    status = f"{status_on(as_of)} AS status_asof"
+    return logs.selectExpr("log_id", "machine_id", "zone_id", "maintenance_status", days, status).distinct()
 
 
 def repair_priority(logs: DataFrame, readings: DataFrame, as_of: date) -> DataFrame:
