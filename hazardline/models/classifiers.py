@@ -2,6 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar
@@ -28,8 +29,8 @@ from hazardline.sources import files
 # Training makes hundreds of passes, so by default it takes about this many examples at most.
 MAX_FIT_ROWS = 10_000_000
 
-# A pass of boosting is so short that a task needs this many rows to be worth starting.
-_BOOSTING_TASK_ROWS = 30_000
+# A pass of boosting or regression is so short that a task needs this many rows to be worth starting.
+_SHORT_PASS_ROWS = 30_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,7 +47,7 @@ class TrainingSet:
 
         Examples are drawn and spread over tasks by all their columns, so copies should differ in one, such as a
         number. MLlib samples by partition and position, and both depend here on the rows alone: the same examples
-        give the same model on any cluster.
+        give the same model, up to rounding, on any cluster.
         """
         encoding = FeatureEncoding.fit(examples, label)
         if not encoding.labels:
@@ -63,6 +64,12 @@ class TrainingSet:
         # Without the checkpoint, every task of every pass would carry the whole plan.
         return cls(encoding, checkpointed(points), share)
 
+    def for_short_passes(self, labels: Sequence[int]) -> DataFrame:
+        """The points with these label numbers, in as few tasks as their number calls for."""
+        counts = list(self.encoding.label_counts.values())
+        tasks = math.ceil(self.share * sum(counts[label] for label in labels) / _SHORT_PASS_ROWS)
+        return self.points.where(F.col("label").isin(*labels)).coalesce(tasks)
+
 
 @dataclass(frozen=True)
 class Classifier(ABC):
@@ -139,7 +146,7 @@ class LogisticModel(Classifier):
             standardization=False,
             maxIter=800,
         )
-        return [learner.fit(training.points)]
+        return [learner.fit(training.for_short_passes(range(len(training.encoding.labels))))]
 
 
 class IncidentModel(LogisticModel):
@@ -186,17 +193,14 @@ class BoostedModel(Classifier):
 
     @classmethod
     def _train(cls, training: TrainingSet) -> list[Model]:
-        points, counts = training.points, list(training.encoding.label_counts.values())
         chain = cls._chain(training.encoding)
 
         def first_against_rest(labels: list[int]) -> Model:
-            rows = points.where(F.col("label").isin(labels))
-            tasks = math.ceil(training.share * sum(counts[label] for label in labels) / _BOOSTING_TASK_ROWS)
-            learner = GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, maxBins=64, seed=SEED)
-            return learner.fit(rows.selectExpr("features", f"double(label = {labels[0]}) AS label").coalesce(tasks))
+            rows = training.for_short_passes(labels).selectExpr("features", f"double(label = {labels[0]}) AS label")
+            return GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, maxBins=64, seed=SEED).fit(rows)
 
         fits = [partial(first_against_rest, chain[place:]) for place in range(len(chain) - 1)]
-        return run_together(points.sparkSession, *fits)
+        return run_together(training.points.sparkSession, *fits)
 
     def _with_probabilities(self, rows: DataFrame) -> DataFrame:
         *links, rarest = self._chain(self.encoding)

@@ -281,13 +281,14 @@ def test_zones_whose_others_have_one_label_get_no_prediction(odd_experiment):
 def test_incident_model_ranks_later_incidents_high_and_never_sees_them(spark, medium, workspace):
     cut_off = datetime(2025, 5, 25)
     dataset, incidents = SafetyDataset.of(medium).rows(distinct=True), medium.read("incident_logs")
-    scored = run_in(workspace, learning.incident_feedback_model, medium)
-    pairs = tuples(scored.select("had_incident", "incident_probability"))
+    result = run_in(workspace, learning.incident_feedback_model, medium)
+    pairs = tuples(result.select("had_incident", "incident_probability"))
     with_incident, without = (np.array([chance for had, chance in pairs if had == wanted]) for wanted in (True, False))
     assert (with_incident[:, None] > without).mean() >= 0.68
     assert files.read_json(spark, f"{workspace.release('incident_model').folder()}/classifier.json")["cut_off"] == str(
         cut_off
     )
 
+    scored = training.train_on_incidents(dataset, incidents, cut_off, workspace)
     blind = training.train_on_incidents(dataset, incidents.where(f"ts < TIMESTAMP_NTZ '{cut_off}'"), cut_off, workspace)
     assert_same_rows(blind.drop("had_incident"), scored.drop("had_incident"))
