@@ -63,7 +63,8 @@ def test_a_third_of_equal_vectors_is_tiled_and_ties_go_to_small_ids(spark, monke
 def test_unusable_vectors_take_no_part_and_small_tables_give_all_others(spark):
     good = [(1, [1, 0]), (1, [1, 0]), (2, [4, 4]), (3, [-2, 4])]
     unusable = [None, [], [0, -0.0], [1, None], [1, np.nan], [-np.inf, 1]]
-    table = with_clashing_columns(vector_table(spark, [*good, (4, [1, 2, 3]), (None, [1, 1]), *enumerate(unusable, 10)]))
+    left_out = [(4, [1, 2, 3]), (None, [1, 1]), *enumerate(unusable, 10)]
+    table = with_clashing_columns(vector_table(spark, good + left_out))
     expected = [(1, 1, 2, 5.0), (1, 2, 3, 5.0), (2, 1, 1, 5.0), (2, 2, 3, 6.0), (3, 1, 1, 5.0), (3, 2, 2, 6.0)]
     index = NeighbourIndex.build(table)
     assert_same_rows(index.search(table), expected)

@@ -53,7 +53,8 @@ def test_pieces_and_sequences_hold_the_ids_of_all_odd_rows(odd_docs, no_docs, en
         rebuilt[piece["doc_id"]] += ids.tolist()
     assert rebuilt == {key: [*library_ids(text), 1] for key, text in texts_of(odd_rows()).items()}
     for row in sequences.values():
-        assert np.frombuffer(row["ids"], "<u4")[sum(row["lengths"]) :].tolist() == [99_999] * (256 - sum(row["lengths"]))
+        filled = sum(row["lengths"])
+        assert np.frombuffer(row["ids"], "<u4")[filled:].tolist() == [99_999] * (256 - filled)
     assert pack_documents(no_docs, encoder, 1).collect() == []
 
 

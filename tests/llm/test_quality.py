@@ -53,7 +53,8 @@ def test_failing_lines_are_removed_and_counted(spark, rule, lines):
 def test_a_document_that_loses_too_much_is_rejected(spark):
     menu = " | ".join(prose(3, 30).split())
     docs = documents(spark, {1: f"{menu}\n{prose(1, 30)}", 2: f"{menu}\n{prose(2, 300)}"})
-    assert_same_rows(assess_quality(docs).select("doc_id", "base_failed", "kept"), [(1, False, False), (2, False, True)])
+    verdicts = assess_quality(docs).select("doc_id", "base_failed", "kept")
+    assert_same_rows(verdicts, [(1, False, False), (2, False, True)])
     assert_same_rows(keep_good_documents(docs), [(2, prose(2, 300), "en", "web", len(prose(2, 300)))])
 
 

@@ -116,7 +116,8 @@ def test_each_cleaning_stage_removes_its_own_kind_of_fault(spark, folder):
     for (_, stage), expected in zip(corpus_pipeline.STAGES, [{11, 12, 13, 14}, {13, 14}, {13, 14}]):
         current = staged(stage(spark, current, folder))
         assert {row.doc_id for row in current.collect()} == clean.keys() | expected
-    assert dict(tuples(current.select("doc_id", "text"))) == clean | {13: f"{prose(51, 90)}[]", 14: f"(){prose(52, 90)}"}
+    mended = {13: f"{prose(51, 90)}[]", 14: f"(){prose(52, 90)}"}
+    assert dict(tuples(current.select("doc_id", "text"))) == clean | mended
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
