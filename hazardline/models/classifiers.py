@@ -177,7 +177,10 @@ class ForestModel(Classifier):
             weightCol="weight",
             seed=SEED,
         )
-        return [learner.fit(training.points)]
+        # With more than two labels, MLlib tests a category by set look-ups for every row, tree and level. As a plain
+        # number a slot splits the rows just the same, unless it is too rare to be in MLlib's sample for thresholds.
+        as_numbers = {"ml_attr": {"num_attrs": training.encoding.width}}
+        return [learner.fit(training.points.withMetadata("features", as_numbers))]
 
 
 class BoostedModel(Classifier):

@@ -92,6 +92,11 @@ class FeatureEncoding:
     def example_count(self) -> int:
         return sum(self.label_counts.values())
 
+    @property
+    def width(self) -> int:
+        """The length of a feature vector."""
+        return len(NUMERIC_FEATURES) + sum(map(len, self.categories.values()))
+
     def label_index(self, label: str = LABEL) -> Column:
         return (F.array_position(F.lit(self.labels).cast("array<string>"), F.col(label)) - 1).cast("int")
 
