@@ -56,9 +56,9 @@ class BatchRun:
                 case "dataset":
                     build_dataset(self.sources, self.workspace)
                 case "model":
-                    train_and_compare(Experiment.prepare(read_dataset(self.workspace)), self.workspace)
+                    train_and_compare(Experiment.prepare(read_dataset(self.workspace).rows()), self.workspace)
                 case "anomalies":
-                    publish_anomaly_report(read_dataset(self.workspace), self.workspace)
+                    publish_anomaly_report(read_dataset(self.workspace).rows(), self.workspace)
                 case "report":
                     publish_safety_report(read_dataset(self.workspace), self.workspace, self.generated_on)
                 case _:

@@ -5,7 +5,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from hazardline.analytics import alerts, summaries, workers, zones
-from hazardline.plans.dataset import stored_dataset
+from hazardline.functions.rules import LABELLED_ALERT
+from hazardline.plans.dataset import DatasetVersion, stored_dataset
 from hazardline.session import run_together
 from hazardline.sources.tables import Sources
 from hazardline.sources.workspace import Workspace
@@ -13,18 +14,21 @@ from hazardline.sources.workspace import Workspace
 DASHBOARD = "dashboard"
 
 
-def dashboard_views(dataset: DataFrame, maintenance_logs: DataFrame, permits: DataFrame) -> dict[str, DataFrame]:
+def dashboard_views(stored: DatasetVersion, maintenance_logs: DataFrame, permits: DataFrame) -> dict[str, DataFrame]:
+    """Each view by name. The three lists of newest alerts read only the last days."""
+    dataset, recent = stored.rows(), stored.newest_days(alerts.DASHBOARD_ALERTS.look_back)
+    recently_labelled = stored.newest_days(max(alerts.LATEST_ALERTS, alerts.RECOMMENDED_ALERTS), LABELLED_ALERT)
     return {
         "overview_kpis": summaries.headline_figures(dataset),
         "risk_distribution": summaries.label_distribution(dataset),
         "alerts_by_zone": summaries.alerts_by_zone(dataset),
-        "latest_alerts": alerts.latest_labelled(dataset),
+        "latest_alerts": alerts.latest_labelled(recently_labelled),
         "zone_list": zones.zone_list(dataset),
         "zone_sensor_trend": zones.sensor_trend(dataset),
-        "compound_alerts": alerts.DASHBOARD_ALERTS.of(dataset),
+        "compound_alerts": alerts.DASHBOARD_ALERTS.of(recent),
         "worker_last_position": workers.last_positions(dataset),
         "register_status_counts": summaries.register_status_counts(maintenance_logs, permits),
-        "alert_recommendations": alerts.recommendations(dataset),
+        "alert_recommendations": alerts.recommendations(recently_labelled),
     }
 
 

@@ -1,7 +1,10 @@
 """Storing the safety dataset: built anew from the raw tables, or kept current batch by batch."""
 
-from dataclasses import replace
+import re
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -13,29 +16,57 @@ from hazardline.sources.workspace import Table, Workspace
 
 _DAY = "coalesce(string(date(ts)), 'undated')"
 _WAITING = "-waiting"
+_DATED_PART = re.compile(r"([+-]?\d+)-(\d+)-(\d+)")
+
+
+@dataclass(frozen=True, eq=False)
+class DatasetVersion:
+    """The stored dataset as one build or merge left it, divided by day. Later writes do not change it."""
+
+    table: Table
+    entry: dict[str, Any]
+
+    def rows(self, parts: Iterable[str] | None = None) -> DataFrame:
+        return self.table.read(parts, self.entry).select(*COLUMNS)
+
+    def newest_days(self, enough: int, condition: str = "true") -> DataFrame:
+        """The last whole days, going back until ``enough`` rows meet the condition; all rows if they never do.
+
+        Earlier days are not opened, so a list of the newest rows costs the same however long the history is.
+        """
+        dated = filter(None, map(_DATED_PART.match, self.table.partitions(self.entry)))
+        day_of = {part.string: tuple(map(int, part.groups())) for part in dated}
+        days, taken = sorted(set(day_of.values())), 1
+        while taken < len(days):
+            recent = self.rows(part for part, day in day_of.items() if day >= days[-taken])
+            if len(recent.where(condition).select("ts").limit(enough).toArrow()) == enough:
+                return recent
+            taken *= 4
+        return self.rows()
 
 
 def dataset_table(workspace: Workspace) -> Table:
-    return workspace.table("safety_dataset")
+    return workspace.table("safety_dataset", partition_by="day")
 
 
-def build_dataset(sources: Sources, workspace: Workspace) -> DataFrame:
+def build_dataset(sources: Sources, workspace: Workspace) -> DatasetVersion:
     """Build the dataset, store it in place of the previous one, and return it as stored."""
-    return dataset_table(workspace).replace(SafetyDataset.of(sources).rows()).read()
+    table = dataset_table(workspace).replace(SafetyDataset.of(sources).rows().selectExpr("*", "date(ts) AS day"))
+    return DatasetVersion(table, table.latest())
 
 
-def stored_dataset(sources: Sources, workspace: Workspace) -> DataFrame:
+def stored_dataset(sources: Sources, workspace: Workspace) -> DatasetVersion:
     """Like ``read_dataset``, but the dataset is built first if there is none."""
     if dataset_table(workspace).exists() or _merged_table(workspace).exists():
         return read_dataset(workspace)
     return build_dataset(sources, workspace)
 
 
-def read_dataset(workspace: Workspace) -> DataFrame:
-    """The dataset that was written last, by a build or by a merge. Later writes do not change the returned rows."""
+def read_dataset(workspace: Workspace) -> DatasetVersion:
+    """The dataset that was written last, by a build or by a merge."""
     built, merged = dataset_table(workspace), _merged_table(workspace)
-    is_newer = merged.latest().get("after_build") == built.latest().get("version", 0)
-    return merged.read().select(*COLUMNS) if is_newer else built.read()
+    table = merged if merged.latest().get("after_build") == built.latest().get("version", 0) else built
+    return DatasetVersion(table, table.published())
 
 
 def _merged_table(workspace: Workspace) -> Table:

@@ -12,6 +12,7 @@ from hazardline.analytics.zones import daily_scorecard
 from hazardline.functions.rules import with_score
 from hazardline.models.metrics import Outcomes
 from hazardline.operators.lookups import compute_once
+from hazardline.plans.dataset import DatasetVersion
 from hazardline.schemas import LEVELS
 from hazardline.session import run_together
 from hazardline.sources import files
@@ -56,11 +57,13 @@ def as_one_file(short_table: DataFrame, *order: object) -> DataFrame:
     return short_table.repartition(1).sortWithinPartitions(*order)
 
 
-def publish_safety_report(dataset: DataFrame, workspace: Workspace, generated_on: datetime) -> DataFrame:
+def publish_safety_report(dataset: DatasetVersion, workspace: Workspace, generated_on: datetime) -> DataFrame:
     """Replace the daily report: summary, alerts and the two printed tables. Returns the metric table as stored."""
     spark = workspace.spark
     summary, alerts = run_together(
-        spark, lambda: compute_once(safety_summary(dataset)), lambda: compute_once(REPORT_ALERTS.of(dataset))
+        spark,
+        lambda: compute_once(safety_summary(dataset.rows())),
+        lambda: compute_once(REPORT_ALERTS.of(dataset.newest_days(REPORT_ALERTS.look_back))),
     )
     metrics = metric_table(summary, generated_on)
     with workspace.release(SAFETY_REPORT).publish() as folder:

@@ -146,7 +146,7 @@ def stored_model(sources: Sources, workspace: Workspace) -> str:
     release = workspace.release(RISK_MODEL)
     if not release.exists():
         with scratch_scope(workspace.spark):
-            train_and_compare(Experiment.prepare(stored_dataset(sources, workspace)), workspace)
+            train_and_compare(Experiment.prepare(stored_dataset(sources, workspace).rows()), workspace)
     return release.folder()
 
 

@@ -57,7 +57,7 @@ def zone_sensor_trend(spark: SparkSession, folder: str, zone: str | None = None)
 
 def zone_trend_history(spark: SparkSession, folder: str, zone: str = "Chemical Storage") -> DataFrame:
     """One zone's whole history of gas, temperature and vibration by hour, with a 24-hour trailing mean."""
-    return zones.hourly_history(stored_dataset(Sources(spark, folder), Workspace.default(spark)), zone)
+    return zones.hourly_history(stored_dataset(Sources(spark, folder), Workspace.default(spark)).rows(), zone)
 
 
 def worker_last_position(spark: SparkSession, folder: str) -> DataFrame:

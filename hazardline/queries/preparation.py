@@ -62,7 +62,7 @@ def approx_zone_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def safety_dataset_build(spark: SparkSession, folder: str) -> DataFrame:
     """The wide safety dataset that the later jobs read, as stored."""
-    return build_dataset(Sources(spark, folder), Workspace.default(spark))
+    return build_dataset(Sources(spark, folder), Workspace.default(spark)).rows()
 
 
 def safety_dataset_incremental(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,6 +51,13 @@ class Journal:
             self._newest_seen += 1
         return files.read_json(self.spark, self._entry_path(self._newest_seen))
 
+    def published(self) -> dict[str, Any]:
+        """Like ``latest``, but there must be an entry."""
+        entry = self.latest()
+        if not entry:
+            raise FileNotFoundError(f"Nothing has been published at {self.path}")
+        return entry
+
     def exists(self) -> bool:
         return bool(self.latest())
 
@@ -63,7 +70,7 @@ class Journal:
 
     def superseded(self) -> list[str]:
         """The data folders that the newest entry no longer names. They can go once their last reader is done."""
-        entry = self._published()
+        entry = self.published()
         current = {folder.partition("/")[0] for folder in entry.get("folders", [])}
         written = files.matching_names(self.spark, f"{self.path}/write=*")
         # A folder for a later version may be a write that is still under way.
@@ -73,19 +80,13 @@ class Journal:
     def _entry_path(self, version: int) -> str:
         return f"{self.path}/versions/{version:010d}.json"
 
-    def _published(self) -> dict[str, Any]:
-        entry = self.latest()
-        if not entry:
-            raise FileNotFoundError(f"Nothing has been published at {self.path}")
-        return entry
-
 
 class Release(Journal):
     """Files that belong together and are replaced together, such as a report or a model with its encoders."""
 
     def folder(self) -> str:
         """The folder that holds the current files."""
-        return f"{self.path}/{self._published()['folders'][0]}"
+        return f"{self.path}/{self.published()['folders'][0]}"
 
     @contextmanager
     def publish(self) -> Iterator[str]:
@@ -109,9 +110,13 @@ class Table(Journal):
 
     def read(self, partitions: Iterable | None = None, entry: dict[str, Any] | None = None) -> DataFrame:
         """The current rows, or those of a journal entry; only of the given partition values, if any are given."""
-        entry = entry or self._published()
+        entry = entry or self.published()
         return self._read(entry, _folders_of(entry["folders"], partitions))
 
+    def partitions(self, entry: dict[str, Any]) -> set[str]:
+        """The partition values that have rows in a journal entry, as they are spelled in the folder names."""
+        return set(map(_partition_of, entry["folders"]))
+
     def replace(self, rows: DataFrame, partitions: Iterable | None = None, **notes: Any) -> "Table":
         """Put ``rows`` in the place of the whole table, or of the given partitions, even if that empties them.
 

@@ -14,7 +14,7 @@ from hazardline.analytics.dataset import SafetyDataset
 from hazardline.plans import batch, dashboard, reports
 from hazardline.plans.backfill import AlertHistory
 from hazardline.plans.batch import BatchRun
-from hazardline.plans.dataset import CurrentDataset, build_dataset, dataset_table
+from hazardline.plans.dataset import CurrentDataset, build_dataset, dataset_table, read_dataset
 from hazardline.plans.registers import MachineRegister, PermitRegister
 from hazardline.queries import sql, workers
 from hazardline.sources.workspace import Table
@@ -87,6 +87,17 @@ def test_report_files_hold_the_summary_and_the_alerts(odd, workspace):
     assert_matches_sql(printed, odd.folder, sql.statement("alert_print_lines"))
 
 
+@pytest.mark.parametrize("merged", [False, True])
+def test_newest_rows_are_read_from_the_last_days_alone(small, workspace, merged):
+    CurrentDataset(SafetyDataset.of(small), workspace).start() if merged else build_dataset(small, workspace)
+    stored = read_dataset(workspace)
+    rows, recent = stored.rows(), stored.newest_days(alerts.REPORT_ALERTS.look_back)
+    assert set(recent.inputFiles()) < set(rows.inputFiles())
+    assert tuples(alerts.REPORT_ALERTS.of(recent)) == tuples(alerts.REPORT_ALERTS.of(rows))
+    assert tuples(stored.newest_days(1).selectExpr("date(ts)").distinct()) == tuples(rows.selectExpr("max(date(ts))"))
+    assert stored.newest_days(1, "false").count() == rows.count()
+
+
 def test_alert_file_keeps_its_header_when_empty(empty, workspace):
     reports.publish_safety_report(build_dataset(empty, workspace), workspace, MORNING)
     (file,) = Path(workspace.release(reports.SAFETY_REPORT).folder()).glob("daily_safety_alerts.csv/part-*")
