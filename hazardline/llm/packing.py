@@ -79,6 +79,7 @@ def pack_documents(
     may name a column that says how often to pack each document, null for never; ``copy`` counts them from 0.
     The result does not depend on the layout of the table. Sequence ids are unique but not consecutive.
     """
+    encoder = encoder.shared(docs.sparkSession)
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("doc_id", "ascending"), ("copy", "ascending")])

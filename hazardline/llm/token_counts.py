@@ -41,6 +41,7 @@ def count_tokens(
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("The overlap must be positive and no longer than a chunk")
+    encoder = encoder.shared(docs.sparkSession)
 
     @F.arrow_udf("long")
     def whole_count(texts: pa.Array) -> pa.Array:

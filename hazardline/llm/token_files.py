@@ -69,7 +69,8 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Encoder, end_id: in
     id_type = "<u2" if max(encoder.id_count - 1, end_id) < 1 << 16 else "<u4"
     texts = texts_by_id(docs).withColumn("text", F.make_valid_utf8("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    write_part = partial(_write_part, _uri(docs.sparkSession, folder), encoder, end_id, id_type)
+    spark = docs.sparkSession
+    write_part = partial(_write_part, _uri(spark, folder), encoder.shared(spark), end_id, id_type)
     # The window holds one row per task.
     so_far = Window.orderBy("first_doc_id")
     ordered.mapInArrow(write_part, _PART_SCHEMA).select(

@@ -1,13 +1,17 @@
 """Encoding texts in bulk inside tasks, with exactly the ids that the ``tokenizers`` library gives."""
 
+import copy
 import json
 import os
 import string
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from hazardline.llm.arrays import Values, binary_array, bounds_of, flat_bytes, ranges, text_portions
@@ -15,12 +19,15 @@ from hazardline.llm.arrays import Values, binary_array, bounds_of, flat_bytes, r
 # Ids travel through Spark as the bytes of such numbers.
 ID_TYPE = np.dtype("<u4")
 
-# A task forgets the words it knows when they fill this many bytes.
+# A worker forgets the words it knows when they fill this many bytes.
 _MEMORY_BYTES = 16 << 20
 _PORTION_BYTES = 2 << 20
 _LIBRARY_BYTES = 16 << 10
 _STRUNG_WORDS = 64
 
+# Known words, their ids one after the other, and the bounds of each word's ids.
+_NO_WORDS = pa.array([], pa.binary()), np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
+
 
 class Encoder:
     """A tokenizer without begin or end tokens, truncation or padding, that can be sent to tasks.
@@ -31,33 +38,40 @@ class Encoder:
     """
 
     def __init__(self, path: str | Path):
-        self._definition = Path(path).read_text(encoding="utf-8")
-        settings = json.loads(self._definition)
-        vocabulary = Tokenizer.from_str(self._definition).get_vocab()
+        definition = Path(path).read_text(encoding="utf-8")
+        settings = json.loads(definition)
+        vocabulary = Tokenizer.from_str(definition).get_vocab()
         specials = {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
         self.id_count, self.longest_special = max(vocabulary.values()) + 1, max(specials.values(), default=0)
         # A byte-level vocabulary spells each byte with one character.
         self._token_bytes = np.zeros(self.id_count, np.int32)
         self._token_bytes[[*vocabulary.values(), *specials]] = [*map(len, vocabulary), *specials.values()]
         self._word_starts, self._word_ends = _safe_cuts(settings)
-        self._library = None
-        self._forget()
+        self._held: SimpleNamespace | Broadcast = SimpleNamespace(definition=definition, library=None, known=_NO_WORDS)
 
     @classmethod
     def named(cls, file_name: str, folder: str | None = None) -> "Encoder":
         """The tokenizer file of that name in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
         return cls(Path(folder or os.environ["TOKENIZER_DIR"]) / file_name)
 
+    def shared(self, spark: SparkSession) -> "Encoder":
+        """A broadcast copy. Each Python worker loads it once, and keeps the words it has met from task to task."""
+        encoder = copy.copy(self)
+        fresh = SimpleNamespace(definition=self._state.definition, library=None, known=_NO_WORDS)
+        encoder._held = spark.sparkContext.broadcast(fresh)
+        return encoder
+
     @property
     def library(self) -> Tokenizer:
-        if self._library is None:
+        if self._state.library is None:
             # Spark gives a task one core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._library = Tokenizer.from_str(self._definition)
-            self._library.no_truncation()
-            self._library.no_padding()
-            self._library.post_processor = None
-        return self._library
+            library = Tokenizer.from_str(self._state.definition)
+            library.no_truncation()
+            library.no_padding()
+            library.post_processor = None
+            self._state.library = library
+        return self._state.library
 
     def count(self, texts: Values) -> np.ndarray:
         """The number of ids of each text."""
@@ -73,10 +87,15 @@ class Encoder:
         for portion in text_portions(texts, _PORTION_BYTES):
             starts, sizes, text_bounds = self._look_up(texts[portion])
             bounds = bounds_of(sizes)[text_bounds]
-            ids.append(np.insert(self._ids[ranges(starts, sizes)], bounds[1:], end_id))
+            _, known_ids, _ = self._state.known
+            ids.append(np.insert(known_ids[ranges(starts, sizes)], bounds[1:], end_id))
             counts.append(np.diff(bounds) + 1)
         return np.concatenate(ids), bounds_of(np.concatenate(counts))
 
+    @property
+    def _state(self) -> SimpleNamespace:
+        return self._held.value if isinstance(self._held, Broadcast) else self._held
+
     def _look_up(self, texts: Values) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each word, where its ids start in memory and how many they are; and the texts' bounds in words."""
         data, bounds = flat_bytes(texts)
@@ -87,23 +106,27 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        known = self._learn(words.dictionary)[words.indices.to_numpy()]
-        starts = self._bounds[known]
-        return starts, self._bounds[known + 1] - starts, np.searchsorted(cuts, bounds)
+        places, distinct = self._learn(words.dictionary), words.indices.to_numpy()
+        _, _, id_bounds = self._state.known
+        starts = id_bounds[places]
+        return starts[distinct], (id_bounds[places + 1] - starts)[distinct], np.searchsorted(cuts, bounds)
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Encode those of the distinct words that are new. Returns the place of each word in memory."""
-        if self._words.nbytes > _MEMORY_BYTES:
-            self._forget()
-        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        is_full = self._state.known[0].nbytes > _MEMORY_BYTES
+        known_words, known_ids, known_bounds = _NO_WORDS if is_full else self._state.known
+        found = pc.index_in(known_words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        places[places < 0] = len(known_words) + np.arange(len(new))
         ids, bounds = self._ask_library(new)
-        self._words = pa.concat_arrays([self._words, new])
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + bounds[1:]])
-        self._ids = np.concatenate([self._ids, ids])
+        # One assignment, so that a task that fails halfway leaves the next one a consistent memory.
+        self._state.known = (
+            pa.concat_arrays([known_words, new]),
+            np.concatenate([known_ids, ids]),
+            np.concatenate([known_bounds, len(known_ids) + bounds[1:]]),
+        )
         return places
 
     def _ask_library(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -121,9 +144,6 @@ class Encoder:
         ids = np.array(ids, ID_TYPE)
         return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds) if is_strung.any() else bounds_of(sizes)
 
-    def _forget(self) -> None:
-        self._words, self._ids, self._bounds = pa.array([], pa.binary()), np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
-
 
 def _safe_cuts(settings: dict) -> tuple[np.ndarray, np.ndarray]:
     """For each pair of bytes, whether a text may be cut before it, and whether between the two, without effect.

@@ -43,6 +43,19 @@ def test_spliced_counts_equal_those_of_whole_texts(spark, file_name):
     assert_same_rows(found.select("doc_id", "n_tokens"), enumerate(counts))
 
 
+def test_shared_encoder_gives_the_same_ids_in_every_task_of_a_worker(spark, encoder):
+    texts, shared = awkward_texts(400, 30), encoder.shared(spark)
+
+    def encode(batches):
+        for batch in batches:
+            ids, bounds = shared.encode(batch["text"], end_id=7)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": np.split(ids.astype(np.int64), bounds[1:-1])})
+
+    found = documents(spark, enumerate(texts)).repartition(40).mapInArrow(encode, "doc_id long, ids array<long>")
+    expected = [[*own.ids, 7] for own in encoder.library.encode_batch(texts, add_special_tokens=False)]
+    assert dict(found.collect()) == dict(enumerate(expected))
+
+
 def test_overlaps_widen_only_for_documents_that_do_not_align(spark, encoder, library_ids, monkeypatch):
     attempts, encode = [], token_counts._encoded_chunks
 
