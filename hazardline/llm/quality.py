@@ -116,18 +116,25 @@ def _assessed(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _with_repeated_windows(rows: DataFrame) -> DataFrame:
-    """Add ``repeats``, the ascending starts of the windows of words that occur twice. Sorting pairs them up."""
-    words, windows = F.col("words"), F.col("windows")
+    """Add ``repeats``, the ascending starts of the windows of words that occur twice. Sorting pairs them up.
 
-    def window(_: Column, start: Column) -> Column:
-        content = F.xxhash64(*(words[start + place] for place in range(REPEAT_WINDOW)))
+    A text whose windows all differ has nothing to pair, which a hash set shows far sooner than the sort.
+    """
+    words, contents, windows = F.col("words"), F.col("contents"), F.col("windows")
+
+    def content_at(_: Column, start: Column) -> Column:
+        return F.xxhash64(*(words[start + place] for place in range(REPEAT_WINDOW)))
+
+    def window(content: Column, start: Column) -> Column:
         return F.struct(content.alias("content"), start.alias("start"))
 
     def has_twin(found: Column, place: Column) -> Column:
         return found.content.isin(F.get(windows, place - 1).content, F.get(windows, place + 1).content)
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
-    rows = _computed_once(rows, windows=F.sort_array(F.transform(first_words, window)))
+    to_pair = F.when(F.size(F.array_distinct(contents)) < F.size(contents), contents).otherwise(F.array())
+    rows = _computed_once(rows, contents=F.transform(first_words, content_at))
+    rows = _computed_once(rows, windows=F.sort_array(F.transform(to_pair, window)))
     return _computed_once(rows, repeats=F.sort_array(F.filter(windows, has_twin).start))
 
 
