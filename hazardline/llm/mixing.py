@@ -3,8 +3,8 @@
 A document with n tokens, posterior p for a domain and rate r is expected to give that domain ``n * p * r`` tokens.
 It belongs wholly to its source. The rates minimise the squared misses of all targets, each divided by the tokens that
 its domain or source has to offer, by projected gradient descent: a step is one aggregation for the misses and one
-projection that moves every rate and clips it to its range. Only a total per domain and source leaves the executors,
-and everything is a Spark expression. Tokens are words here.
+projection that moves every rate and clips it to its range. The totals of the sources are a table that is joined to
+the documents, so there may be any number of them, and everything is a Spark expression. Tokens are words here.
 """
 
 from collections.abc import Callable, Mapping
@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 
 from hazardline.llm.corpus import one_row_per_id, staged, staged_job
 from hazardline.llm.domains import DomainClassifier
+from hazardline.operators.joins import join_unique
+from hazardline.operators.lookups import compute_once
 
-# Weights by name, where a name that is left out has none, or a function from the tokens on offer to such weights.
-Weights = Mapping[str | None, float] | Callable[[Mapping[str | None, float]], Mapping[str | None, float]]
-
-# Unless the weights name them, sources below this share of the tokens are pooled with the null source, as None.
-MIN_SOURCE_SHARE = 0.001
+# Weights by name, where a name that is left out has none and None is the null source, or a function from the columns
+# of a name and of its tokens on offer to its weight.
+Weights = Mapping[str | None, float] | Callable[[Column, Column], Column]
 
 MAX_STEPS = 60
-# The descent ends when every target is met to within this share, or when a step gains less than ``MIN_GAIN`` of the
-# loss, as it does when the targets cannot all be met.
+# The descent ends when every target is met to within this share, as far as its supply goes, or when a step gains less
+# than ``MIN_GAIN`` of the loss, as it does when the targets cannot all be met.
 TOLERANCE = 0.005
 MIN_GAIN = 0.01
 
@@ -39,22 +39,17 @@ class Total(NamedTuple):
     target: float
     expected: float
 
-    @property
-    def slope(self) -> float:
-        return (self.expected - self.target) / self.supply if self.supply else 0.0
-
-    @property
-    def is_met(self) -> bool:
-        return abs(self.expected - self.target) <= TOLERANCE * (self.target or self.supply)
-
 
 @dataclass(frozen=True, eq=False)
 class Mixture:
-    """``rates`` has each document's ``source``, ``n_tokens``, ``posteriors`` by domain, ``rate`` and ``copies``."""
+    """``rates`` has each document's ``source``, ``n_tokens``, ``posteriors`` by domain, ``rate`` and ``copies``.
+
+    ``sources`` has each ``source`` with the columns of a ``Total``.
+    """
 
     rates: DataFrame
     domains: dict[str, Total]
-    sources: dict[str | None, Total]
+    sources: DataFrame
 
     def draw(self, docs: DataFrame) -> DataFrame:
         """Each document as often as its ``copies`` say, with the columns of ``docs``."""
@@ -65,7 +60,7 @@ class Mixture:
 
 def tempered(exponent: float, emphasis: Mapping[str | None, float] | None = None) -> Weights:
     """Weights that grow with a power of the supply: 1 keeps the shares and 0 makes them equal. ``emphasis`` scales."""
-    return lambda supply: {name: tokens**exponent * (emphasis or {}).get(name, 1) for name, tokens in supply.items()}
+    return lambda name, supply: supply**exponent * _value_of(name, emphasis or {}, default=1.0)
 
 
 def mix(
@@ -83,82 +78,100 @@ def mix(
     missed by as little as possible, and the result's totals show by how much. A document without words has rate 0.
     ``copies`` is the rate, rounded up or down by a hash of the id so that it is right on average.
     """
-    totals = []
+    domains, target = classifier.domains, None
 
     def fit() -> DataFrame:
+        nonlocal target
         members = staged(classifier.memberships(docs, "source"))
-        named = _named_sources(members, source_weights)
-        slots = F.create_map(*(F.lit(item) for slot, name in enumerate(named) for item in (name, slot)))
-        slot = F.coalesce(slots.cast("map<string, int>")[F.col("source")], F.lit(len(named)))
-        members = members.withColumns({"slot": slot, "rate": F.lit(1.0)})
-        supplies = _expected_tokens(members, classifier.domains, [*named, None])
-        targets = [_targets(*pair, budget) for pair in zip((domain_weights, source_weights), supplies)]
-        start = members.withColumn("rate", F.lit(float(min(budget, max_rate))))
-        rated, totals[:] = _descend(start, supplies, targets, max_rate)
+        supplies = compute_once(_totals(members.withColumn("rate", F.lit(1.0)), domains))
+        target = budget * _full_target(supplies, domain_weights, source_weights)
+        rated = _descend(members.withColumn("rate", F.lit(float(min(budget, max_rate)))), domains, target, max_rate)
 
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 32) / 2**32
         return rated.withColumn("rate", F.expr("if(n_tokens > 0, rate, 0D)")).select(
             "doc_id",
             "source",
             "n_tokens",
-            F.map_from_arrays(F.lit(classifier.domains), "posteriors").alias("posteriors"),
+            F.map_from_arrays(F.lit(domains), "posteriors").alias("posteriors"),
             "rate",
             F.floor(F.col("rate") + draw).alias("copies"),
         )
 
     rates = staged_job(docs.sparkSession, fit)
-    return Mixture(rates, *totals)
-
-
-def _named_sources(members: DataFrame, weights: Weights) -> list[str]:
-    """The sources with a target of their own: those that the weights name, or at most ``1 / MIN_SOURCE_SHARE``."""
-    if not callable(weights):
-        return sorted(name for name in weights if name is not None)
-    least = MIN_SOURCE_SHARE * (members.agg(F.sum("n_tokens")).first()[0] or 1)
-    sizes = members.where("source IS NOT NULL").groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
-    return sorted(row.source for row in sizes.where(F.col("tokens") >= least).collect())
+    totals = _totals(rates.withColumn("posteriors", F.map_values("posteriors")), domains).withColumn("target", target)
+    found = {name: Total(*rest) for name, *rest in totals.where("is_domain").select("name", *Total._fields).collect()}
+    return Mixture(
+        rates,
+        {name: found.get(name, Total(0.0, 0.0, 0.0)) for name in domains},
+        totals.where("NOT is_domain").selectExpr("name AS source", *Total._fields),
+    )
 
 
-def _targets(weights: Weights, supply: dict, budget: float) -> dict:
-    offered = {name: amount for name, amount in supply.items() if amount}
-    weights = weights(offered) if callable(weights) else weights
-    if any(weight < 0 for weight in weights.values()):
+def _value_of(name: Column, values: Mapping[str | None, float], default: float) -> Column:
+    if any(value < 0 for value in values.values()):
         raise ValueError("Weights cannot be negative")
-    tokens, total = budget * sum(offered.values()), sum(weights.get(name, 0) for name in offered)
-    return {name: tokens * weights.get(name, 0) / total if total and name in offered else 0.0 for name in supply}
-
-
-def _expected_tokens(rated: DataFrame, domains: list[str], sources: list[str | None]) -> list[dict]:
-    """The tokens that the present rates give each domain and each source."""
-    sums = [F.expr(f"sum(n_tokens * rate * posteriors[{number}])") for number in range(len(domains))]
-    by_slot = {slot: tokens for slot, *tokens in rated.groupBy("slot").agg(*sums).collect()}
-    return [
-        {name: sum(tokens[number] for tokens in by_slot.values()) for number, name in enumerate(domains)},
-        {name: sum(by_slot.get(slot, ())) for slot, name in enumerate(sources)},
-    ]
-
-
-def _descend(
-    rated: DataFrame, supplies: list[dict], targets: list[dict], max_rate: float
-) -> tuple[DataFrame, list[dict]]:
-    """Take gradient steps. Returns the last rates, and their totals by domain and by source."""
+    items = (F.lit(item) for key, value in values.items() if key is not None for item in (key, float(value)))
+    named = F.try_element_at(F.create_map(*items).cast("map<string, double>"), name)
+    return F.when(name.isNull(), float(values.get(None, default))).otherwise(F.coalesce(named, F.lit(default)))
+
+
+def _totals(rated: DataFrame, domains: list[str]) -> DataFrame:
+    """The ``supply`` of each domain and source, by ``is_domain`` and ``name``, and what is ``expected`` of it now."""
+    parts = [(F.lit(True), F.lit(name), F.col("posteriors")[number]) for number, name in enumerate(domains)]
+    parts.append((F.lit(False), F.col("source").cast("string"), F.lit(1.0)))
+    memberships = F.array(*(F.struct(a.alias("is_domain"), b.alias("name"), c.alias("part")) for a, b, c in parts))
+    return (
+        rated.select("n_tokens", "rate", F.inline(memberships))
+        .groupBy("is_domain", "name")
+        .agg(F.expr("sum(n_tokens * part) AS supply"), F.expr("sum(n_tokens * part * rate) AS expected"))
+    )
+
+
+def _full_target(supplies: DataFrame, domain_weights: Weights, source_weights: Weights) -> Column:
+    """The target of a row of totals in a mixture as large as the corpus."""
+    name, supply, is_domain = F.col("name"), F.col("supply"), F.col("is_domain")
+    of_domain, of_source = (
+        weights(name, supply) if callable(weights) else _value_of(name, weights, default=0.0)
+        for weights in (domain_weights, source_weights)
+    )
+    weight = F.when(supply == 0, 0.0).when(is_domain, of_domain).otherwise(of_source)
+    sums = supplies.groupBy(is_domain).agg(F.sum(supply), F.sum(weight), F.min(weight)).collect()
+    if any(least < 0 for *_, least in sums):
+        raise ValueError("Weights cannot be negative")
+    scales = {kind: tokens / total for kind, tokens, total, _ in sums if total}
+    return weight * F.when(is_domain, scales.get(True, 0.0)).otherwise(scales.get(False, 0.0))
+
+
+def _descend(rated: DataFrame, domains: list[str], target: Column, max_rate: float) -> DataFrame:
+    """Take gradient steps, and return the documents with their last rates."""
+    slope = F.expr("if(supply > 0, (expected - target) / supply, 0D)")
+    reachable = F.least("target", max_rate * F.col("supply"))
+    is_met = F.abs(F.col("expected") - reachable) <= TOLERANCE * F.coalesce(F.nullifzero(reachable), "supply")
+    # What no rate can supply is left out of the loss, or a few tiny sources would hide the gains of all others.
+    miss = F.try_divide((F.col("expected") - F.col("target")) ** 2 - (reachable - F.col("target")) ** 2, "supply")
+    summary = F.every(is_met), F.sum(miss), F.expr("collect_list(if(is_domain, struct(name, slope), NULL))")
     steps, last_loss = 0, float("inf")
     while True:
-        domains, sources = (
-            {name: Total(supply[name], target[name], expected[name]) for name in supply}
-            for supply, target, expected in zip(supplies, targets, _expected_tokens(rated, *map(list, supplies)))
-        )
-        totals = [*domains.values(), *sources.values()]
-        loss = sum(total.supply * total.slope**2 for total in totals)
-        if steps == MAX_STEPS or all(total.is_met for total in totals) or loss > (1 - MIN_GAIN) * last_loss:
-            return rated, [domains, sources]
-        rated, steps, last_loss = rated.withColumn("rate", _next_rate(domains, sources, max_rate)), steps + 1, loss
-        if steps % _STEPS_PER_TABLE == 0:
+        totals = compute_once(_totals(rated, domains).withColumn("target", target).withColumn("slope", slope))
+        [(all_met, loss, slopes)] = (totals.coalesce(1) if totals.isLocal() else totals).agg(*summary).collect()
+        if steps == MAX_STEPS or all_met or not loss or loss > (1 - MIN_GAIN) * last_loss:
+            return rated
+        # A document's memberships add up to 2, so any step size below 1 lowers the loss.
+        rate = F.least(F.greatest(F.expr("rate - 0.8D * gradient"), F.lit(0.0)), F.lit(float(max_rate)))
+        sloped = _with_gradient(rated, [dict(slopes)[name] for name in domains], totals)
+        rated, steps, last_loss = sloped.withColumn("rate", rate).drop("gradient"), steps + 1, loss
+        if steps % _STEPS_PER_TABLE == 0 or not totals.isLocal():
             rated = staged(rated)
 
 
-def _next_rate(domains: dict[str, Total], sources: dict[str | None, Total], max_rate: float) -> Column:
-    """A document's memberships add up to 2, so any step size below 1 lowers the loss."""
-    by_source = F.lit([total.slope for total in sources.values()])[F.col("slot")]
-    gradient = sum((F.col("posteriors")[n] * total.slope for n, total in enumerate(domains.values())), by_source)
-    return F.least(F.greatest(F.col("rate") - 0.8 * gradient, F.lit(0.0)), F.lit(float(max_rate)))
+def _with_gradient(rated: DataFrame, domain_slopes: list[float], totals: DataFrame) -> DataFrame:
+    """Add ``gradient``: the slope of a document's source, and those of the domains as far as it belongs to them."""
+    # Within a struct, the null source matches like any other.
+    keyed = rated.selectExpr("*", "struct(string(source) AS name) AS source_key")
+    slopes = totals.where("NOT is_domain").selectExpr("struct(name) AS source_key", "slope")
+    if totals.isLocal():
+        joined = keyed.join(F.broadcast(slopes), "source_key", "left")
+    else:
+        joined = join_unique(keyed, slopes, ["source_key"])
+    gradient = sum((F.col("posteriors")[n] * slope for n, slope in enumerate(domain_slopes)), F.col("slope"))
+    return joined.select(*rated.columns, gradient.alias("gradient"))

@@ -4,6 +4,7 @@ import pytest
 
 from hazardline.llm.domains import UNLABELLED, DomainClassifier
 from hazardline.llm.mixing import mix, tempered
+from hazardline.operators import joins, lookups
 from tests.llm.corpora import documents, odd_rows, prose, texts_of
 from tests.support import records
 
@@ -60,6 +61,25 @@ def test_impossible_targets_end_at_the_limits_and_are_reported(corpus, classifie
     assert 0.9 * code.supply < code.expected <= code.supply < code.target
 
 
+@pytest.mark.parametrize("salted", [False, True])
+def test_each_of_thousands_of_small_sources_has_its_own_target_beside_a_hot_one(spark, no_docs, monkeypatch, salted):
+    if salted:
+        monkeypatch.setattr(lookups, "BROADCAST_ROWS", 100)
+        monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    sources = ["hot"] * 1000 + [f"site{number}" for number in range(2000)] + [None] * 5
+    docs = documents(spark, [(key, prose(key, 10), "en", source) for key, source in enumerate(sources)])
+    untaught = DomainClassifier.fit(no_docs, no_docs.selectExpr("doc_id", "lang AS domain"))
+    mixture = mix(docs, untaught, tempered(1), tempered(0.7))
+
+    sizes = Counter(sources)
+    scale = len(sources) / sum(size**0.7 for size in sizes.values())
+    wanted = {source: scale * size**-0.3 for source, size in sizes.items()}
+    rates = records(mixture.rates)
+    assert len(rates) == len(sources)
+    assert all(row["rate"] == pytest.approx(wanted[row["source"]], rel=0.006) for row in rates)
+    assert {row["source"]: row["target"] / row["supply"] for row in records(mixture.sources)} == pytest.approx(wanted)
+
+
 def test_odd_rows_get_rates_with_and_without_labels(odd_docs, no_docs):
     labels = odd_docs.selectExpr("doc_id", "lang AS domain")
     mixture = mix(odd_docs, DomainClassifier.fit(odd_docs, labels), tempered(0.9))
