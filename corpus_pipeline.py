@@ -16,9 +16,6 @@ from hazardline.llm.queries import balanced_mixture, packed_pieces, read_table
 from hazardline.llm.repeats import remove_repeats
 from hazardline.llm.similarity import JaccardJoin
 
-# The share of the cleaned tokens that goes into the mixture. It leaves room to shift weights without repeating text.
-MIXTURE_BUDGET = 0.6
-
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove failing lines, and the documents that the rules reject."""
@@ -36,9 +33,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents, each at most once, so that domains and sources reach their target weights."""
+    """Draw the largest mixture in which domains and sources reach their target weights and no document repeats."""
     labels = read_table(spark, sf_dir, "labels")
-    return balanced_mixture(docs, labels, MIXTURE_BUDGET, max_rate=1.0).draw(docs)
+    return balanced_mixture(docs, labels, budget=None, max_rate=1.0).draw(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

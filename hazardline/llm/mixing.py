@@ -30,6 +30,8 @@ TOLERANCE = 0.005
 MIN_GAIN = 0.01
 
 _STEPS_PER_TABLE = 6
+_BUDGET_ATTEMPTS = 5
+_DOMAIN_SLOPES = "collect_list(if(is_domain, struct(name, slope), NULL))"
 
 
 class Total(NamedTuple):
@@ -68,7 +70,7 @@ def mix(
     classifier: DomainClassifier,
     domain_weights: Weights,
     source_weights: Weights = tempered(1),
-    budget: float = 1.0,
+    budget: float | None = 1.0,
     max_rate: float = 4.0,
     seed: int = 0,
 ) -> Mixture:
@@ -77,6 +79,9 @@ def mix(
     The weights are shared out over the domains and the sources that have tokens. Targets that cannot all be met are
     missed by as little as possible, and the result's totals show by how much. A document without words has rate 0.
     ``copies`` is the rate, rounded up or down by a hash of the id so that it is right on average.
+
+    A budget of None is the largest at which the targets can be met, but for ``TOLERANCE`` of the mixture's tokens.
+    If no such budget is found, as when the weights contradict each other, it is the largest that the supplies allow.
     """
     domains, target = classifier.domains, None
 
@@ -84,8 +89,12 @@ def mix(
         nonlocal target
         members = staged(classifier.memberships(docs, "source"))
         supplies = compute_once(_totals(members.withColumn("rate", F.lit(1.0)), domains))
-        target = budget * _full_target(supplies, domain_weights, source_weights)
-        rated = _descend(members.withColumn("rate", F.lit(float(min(budget, max_rate)))), domains, target, max_rate)
+        full_target = _full_target(supplies, domain_weights, source_weights)
+        size = max_rate * _supplied_budget(supplies, full_target) if budget is None else budget
+        target = size * full_target
+        rated = _descend(members.withColumn("rate", F.lit(float(min(size, max_rate)))), domains, target, max_rate)
+        if budget is None:
+            rated, target = _lowered_until_met(rated, domains, target, max_rate) or (rated, target)
 
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 32) / 2**32
         return rated.withColumn("rate", F.expr("if(n_tokens > 0, rate, 0D)")).select(
@@ -142,17 +151,66 @@ def _full_target(supplies: DataFrame, domain_weights: Weights, source_weights: W
     return weight * F.when(is_domain, scales.get(True, 0.0)).otherwise(scales.get(False, 0.0))
 
 
+def _supplied_budget(supplies: DataFrame, full_target: Column) -> float:
+    """The budget at which the first domain or source runs out of tokens, at rates of 1.
+
+    The scarcest ones do not count while their targets add up to at most ``TOLERANCE`` of the mixture. They give all
+    they have, since otherwise a source of a few words would decide the size of the whole mixture.
+    """
+    wanted = supplies.withColumn("target", full_target).where("target > 0")
+    # Bands of a thousandth bound the rows that are collected, however many sources there are.
+    bands = wanted.groupBy("is_domain", F.expr("floor(1000 * ln(supply / target))")).agg(
+        F.expr("min(supply / target) AS budget"), F.sum("target").alias("target")
+    )
+    bands = sorted(bands.collect(), key=lambda band: band.budget)
+    spare = {kind: TOLERANCE * sum(band.target for band in bands if band.is_domain == kind) for kind in (False, True)}
+    for band in bands:
+        spare[band.is_domain] -= band.target
+        if spare[band.is_domain] < 0:
+            return band.budget
+    return 1.0
+
+
+def _lowered_until_met(
+    rated: DataFrame, domains: list[str], target: Column, max_rate: float
+) -> tuple[DataFrame, Column] | None:
+    """Scale the targets down where domains and sources compete for the same documents. None if that does not help.
+
+    Price each token by the shortfalls of its domains and source. No mixture is worth more than all documents of
+    positive price at ``max_rate``, so targets that are worth more have to shrink by at least that ratio.
+    """
+    for attempt in range(_BUDGET_ATTEMPTS + 1):
+        reachable = F.least(target, max_rate * F.col("supply"))
+        totals = _sloped_totals(rated, domains, reachable)
+        sums = map(F.expr, ["sum(abs(expected - target))", "sum(target)", "sum(-slope * target)", _DOMAIN_SLOPES])
+        missed, wanted, needed, slopes = totals.agg(*sums).first()
+        if not wanted or missed <= TOLERANCE * wanted:
+            return rated, target
+        if attempt == _BUDGET_ATTEMPTS or needed <= 0:
+            return None
+        priced = _with_gradient(rated, [dict(slopes)[name] for name in domains], totals)
+        share = min(max_rate * priced.agg(F.expr("sum(n_tokens * greatest(-gradient, 0D))")).first()[0] / needed, 1.0)
+        if share <= TOLERANCE:
+            return None
+        target = share * target
+        rated = _descend(staged(rated), domains, target, max_rate)
+
+
+def _sloped_totals(rated: DataFrame, domains: list[str], target: Column) -> DataFrame:
+    slope = F.expr("if(supply > 0, (expected - target) / supply, 0D)")
+    return compute_once(_totals(rated, domains).withColumn("target", target).withColumn("slope", slope))
+
+
 def _descend(rated: DataFrame, domains: list[str], target: Column, max_rate: float) -> DataFrame:
     """Take gradient steps, and return the documents with their last rates."""
-    slope = F.expr("if(supply > 0, (expected - target) / supply, 0D)")
     reachable = F.least("target", max_rate * F.col("supply"))
     is_met = F.abs(F.col("expected") - reachable) <= TOLERANCE * F.coalesce(F.nullifzero(reachable), "supply")
     # What no rate can supply is left out of the loss, or a few tiny sources would hide the gains of all others.
     miss = F.try_divide((F.col("expected") - F.col("target")) ** 2 - (reachable - F.col("target")) ** 2, "supply")
-    summary = F.every(is_met), F.sum(miss), F.expr("collect_list(if(is_domain, struct(name, slope), NULL))")
+    summary = F.every(is_met), F.sum(miss), F.expr(_DOMAIN_SLOPES)
     steps, last_loss = 0, float("inf")
     while True:
-        totals = compute_once(_totals(rated, domains).withColumn("target", target).withColumn("slope", slope))
+        totals = _sloped_totals(rated, domains, target)
         [(all_met, loss, slopes)] = (totals.coalesce(1) if totals.isLocal() else totals).agg(*summary).collect()
         if steps == MAX_STEPS or all_met or not loss or loss > (1 - MIN_GAIN) * last_loss:
             return rated

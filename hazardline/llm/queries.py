@@ -169,7 +169,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def balanced_mixture(docs: DataFrame, labels: DataFrame, budget: float, max_rate: float) -> Mixture:
+def balanced_mixture(docs: DataFrame, labels: DataFrame, budget: float | None, max_rate: float) -> Mixture:
     """A mixture that favours small languages and sources and plays down poor text.
 
     The domains are the languages of the documents labelled as good, and one more for those labelled as poor.

@@ -80,6 +80,23 @@ def test_each_of_thousands_of_small_sources_has_its_own_target_beside_a_hot_one(
     assert {row["source"]: row["target"] / row["supply"] for row in records(mixture.sources)} == pytest.approx(wanted)
 
 
+def test_the_derived_budget_uses_up_a_scarce_source_but_is_not_set_by_a_negligible_one(spark, classifier):
+    words = {"web": 9000, "books": 3000, "note": 1}
+    docs = documents(spark, [(size, "xyz " * size, "news", source) for source, size in words.items()])
+    mixture = mix(docs, classifier, tempered(1), tempered(0.7), budget=None, max_rate=1.0)
+    rates = {row["source"]: row["rate"] for row in records(mixture.rates)}
+    assert rates == pytest.approx({"web": 3**-0.3, "books": 1, "note": 1}, rel=0.01)
+
+
+def test_the_derived_budget_shrinks_when_a_domain_and_a_source_need_the_same_documents(spark, classifier):
+    # Law and books are to be three quarters each, so the 100 words of law books must be half of the mixture.
+    rows = [("klm " * 100, "law", "books"), ("klm " * 200, "law", "web"), ("xyz " * 200, "news", "books")]
+    docs = documents(spark, [(key, *row) for key, row in enumerate(rows)])
+    mixture = mix(docs, classifier, {"law": 3, "news": 1}, {"books": 3, "web": 1}, budget=None, max_rate=1.0)
+    rates = {row["doc_id"]: row["rate"] for row in records(mixture.rates)}
+    assert rates == pytest.approx({0: 1, 1: 0.25, 2: 0.25}, abs=0.02)
+
+
 def test_odd_rows_get_rates_with_and_without_labels(odd_docs, no_docs):
     labels = odd_docs.selectExpr("doc_id", "lang AS domain")
     mixture = mix(odd_docs, DomainClassifier.fit(odd_docs, labels), tempered(0.9))

@@ -120,6 +120,11 @@ def test_each_cleaning_stage_removes_its_own_kind_of_fault(spark, folder):
     assert dict(tuples(current.select("doc_id", "text"))) == clean | mended
 
 
+def test_the_mixing_stage_keeps_all_of_a_corpus_that_already_meets_its_weights(spark, folder):
+    unlabelled = documents(spark, {-key: prose(key, 20) for key in range(1, 101)})
+    assert corpus_pipeline.mix_sources(spark, unlabelled, folder).count() == 100
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_each_stage_takes_odd_rows_and_none(spark, folder, odd_docs, no_docs, name):
     stage = dict(corpus_pipeline.STAGES)[name]
