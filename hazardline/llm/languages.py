@@ -1,11 +1,15 @@
 """Language identification with bit-sliced Bloom filters of n-grams.
 
-Each language has a Bloom filter of the byte n-grams that are typical of it. The filters share their hash functions
+Each language has a Bloom filter of all byte n-grams that were seen in it. The filters share their hash functions
 and lie side by side, so one cell holds that bit of every language, and the AND of an n-gram's cells is the mask of
 all languages that contain it. Counting each language's bits over a text gives its hits. A fuller filter also gives
 more hits by chance, so the expected false positives are taken off before the best language is chosen.
+
+In a large corpus, quotations and wrong labels bring nearly every n-gram into every language. So a second set of
+filters holds the n-grams that are typical of a language, and these count twice.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,14 +29,16 @@ UNDETERMINED = "und"
 # The lengths of the n-grams in bytes, and the cells that each sets in a filter.
 ORDERS = (2, 3, 5)
 HASHES = 3
-FILTER_BITS = 20
 
-# An n-gram is typical of a language if it makes up this share of its n-grams, which bounds their number, ...
-MIN_RATE = 4e-6
-# ... and is not this much rarer there than in another language, as quotations and wrong labels would be.
+# A filter has at least ``2 ** MIN_FILTER_BITS`` cells, and this many for each n-gram of the richest language.
+MIN_FILTER_BITS = 20
+CELLS_PER_NGRAM = 16
+
+# An n-gram is typical of a language unless it is this much rarer there than in another.
 MIN_RELATIVE_RATE = 0.25
 
-_FILTER_SCHEMA = "lang string, bits binary"
+_FILTER_SCHEMA = "lang string, bits binary, typical_bits binary"
+_SEGMENT_BITS = 14
 _COUNTING_BYTES = 2 << 20
 _SCORING_BYTES = 64 << 10
 _SPACE = ord(" ")
@@ -42,41 +48,45 @@ _BITS_OF_MASK = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).a
 
 @dataclass(frozen=True, eq=False)
 class LanguageFilters:
-    """The languages in order, their filters with a row of ``slices`` per eight, and each one's false positive rate."""
+    """The languages in order, their filters with a row of ``slices`` per eight, and each one's false positive rate.
+
+    The last two fields are the same for the filters of typical n-grams.
+    """
 
     languages: list[str]
     slices: np.ndarray
     false_positives: np.ndarray
+    typical_slices: np.ndarray
+    typical_false_positives: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, filter_bits: int = FILTER_BITS) -> "LanguageFilters":
-        """Learn from the whole ``text`` of every row that has a ``lang``. A filter has ``2 ** filter_bits`` bits."""
-
-        def build_filter(grams: pa.Table) -> pa.Table:
-            bits = np.zeros(1 << filter_bits, bool)
-            for cells in _cells(grams["gram"].to_numpy().astype(np.uint64), len(bits)):
-                bits[cells] = True
-            return pa.table({"lang": grams["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
+    def fit(cls, docs: DataFrame, filter_bits: int | None = None) -> "LanguageFilters":
+        """Learn from the whole ``text`` of every row that has a ``lang``.
 
+        A filter has ``2 ** filter_bits`` bits, by default as many as the number of distinct n-grams calls for.
+        """
         with scratch_scope(docs.sparkSession):
-            filters = _typical_ngrams(docs).groupBy("lang").applyInArrow(build_filter, _FILTER_SCHEMA)
-            return cls._from_filters(filters.collect())
+            counts = _ngram_counts(docs)
+            if filter_bits is None:
+                most = counts.groupBy("lang").count().agg(F.max("count")).first()[0] or 0
+                filter_bits = max(MIN_FILTER_BITS, (CELLS_PER_NGRAM * most).bit_length())
+            return cls._from_filters(_build_filters(_mark_typical(counts), filter_bits))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageFilters":
-        return cls._from_filters(spark.read.schema(_FILTER_SCHEMA).parquet(folder).collect())
+        saved = spark.read.schema(_FILTER_SCHEMA).parquet(folder)
+        return cls._from_filters(saved.selectExpr("lang", "bits", "ifnull(typical_bits, bits)").collect())
 
     @classmethod
-    def _from_filters(cls, filters: list[tuple[str, bytes]]) -> "LanguageFilters":
+    def _from_filters(cls, filters: list[tuple[str, bytes, bytes]]) -> "LanguageFilters":
         if not filters:
-            return cls([], np.zeros((0, 8), np.uint8), np.zeros(0))
-        languages, packed = zip(*sorted(filters))
-        bits = np.unpackbits(np.array([np.frombuffer(one, np.uint8) for one in packed]), axis=1)
-        return cls(list(languages), np.packbits(bits, axis=0), bits.mean(axis=1) ** HASHES)
+            return cls([], *[np.zeros((0, 8), np.uint8), np.zeros(0)] * 2)
+        languages, seen, typical = zip(*sorted(filters))
+        return cls(list(languages), *_sliced(seen), *_sliced(typical))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        packed = np.packbits(np.unpackbits(self.slices, axis=0), axis=1)
-        filters = [(language, bits.tobytes()) for language, bits in zip(self.languages, packed)]
+        packed = (np.packbits(np.unpackbits(slices, axis=0), axis=1) for slices in (self.slices, self.typical_slices))
+        filters = [(name, seen.tobytes(), typical.tobytes()) for name, seen, typical in zip(self.languages, *packed)]
         spark.createDataFrame(filters, _FILTER_SCHEMA).write.parquet(folder)
 
     def predict(self, docs: DataFrame) -> DataFrame:
@@ -86,11 +96,12 @@ class LanguageFilters:
         learned. Ties go to the first language in alphabetical order.
         """
         languages = self.languages
-        filters = docs.sparkSession.sparkContext.broadcast((self.slices, self.false_positives))
+        both = (self.slices, self.false_positives), (self.typical_slices, self.typical_false_positives)
+        filters = docs.sparkSession.sparkContext.broadcast(both)
 
         @F.arrow_udf("lang string, score double")
         def best_language(texts: pa.Array) -> pa.Array:
-            hits = corrected_hits(texts.fill_null(""), *filters.value)
+            hits = sum(corrected_hits(texts.fill_null(""), *one_set) for one_set in filters.value)
             best = pa.array(languages).take(hits.argmax(axis=1))
             scores = hits.max(axis=1) / np.maximum(hits.sum(axis=1), 1e-9)
             return pa.StructArray.from_arrays([best, pa.array(scores)], ["lang", "score"])
@@ -118,21 +129,51 @@ def corrected_hits(texts: Values, slices: np.ndarray, false_positives: np.ndarra
     return np.maximum(beyond_chance, 0) / np.maximum(1 - false_positives, 1e-9)
 
 
-def _typical_ngrams(docs: DataFrame) -> DataFrame:
-    """``lang`` and ``gram``, at most ``1 / MIN_RATE`` rows per language however large the corpus is."""
+def _ngram_counts(docs: DataFrame) -> DataFrame:
+    """Every ``gram`` of each ``lang``, which occurs ``n`` times in it."""
     examples = docs.select("lang", "text").dropna().withColumn("text", F.make_valid_utf8("text"))
     partial_counts = examples.mapInArrow(_count_ngrams, "lang string, gram long, n long")
-    counts = staged(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    return staged(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+
+
+def _mark_typical(counts: DataFrame) -> DataFrame:
     return (
         counts.join(lookup_table(counts.groupBy("lang").agg(F.sum("n").alias("total"))), "lang")
         .selectExpr("lang", "gram", "n / total AS rate")
-        .where(F.col("rate") >= MIN_RATE)
         .withColumn("best_rate", F.max("rate").over(Window.partitionBy("gram")))
-        .where(F.col("rate") >= MIN_RELATIVE_RATE * F.col("best_rate"))
-        .select("lang", "gram")
+        .select("lang", "gram", (F.col("rate") >= MIN_RELATIVE_RATE * F.col("best_rate")).alias("typical"))
     )
 
 
+def _build_filters(grams: DataFrame, filter_bits: int) -> list[tuple[str, bytes, bytes]]:
+    """Each language's two filters. They are built in segments, so that no task needs all n-grams of a language."""
+    size, width = 1 << filter_bits, 1 << min(filter_bits, _SEGMENT_BITS)
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for cells in _cells(batch["gram"].to_numpy().astype(np.uint64), size):
+                columns = [batch["lang"], batch["typical"], *map(pa.array, np.divmod(cells, width))]
+                yield pa.record_batch(columns, names=["lang", "typical", "segment", "cell"])
+
+    def build_segment(rows: pa.Table) -> pa.Table:
+        cells, bits = rows["cell"].to_numpy(), np.zeros((2, width), bool)
+        bits[0, cells] = bits[1, cells[rows["typical"].to_numpy()]] = True
+        return pa.table({"lang": rows["lang"][:1], "segment": rows["segment"][:1], "bits": [bytes(np.packbits(bits))]})
+
+    located = grams.mapInArrow(locate, "lang string, typical boolean, segment long, cell long")
+    segments = located.groupBy("lang", "segment").applyInArrow(build_segment, "lang string, segment long, bits binary")
+    filters = defaultdict(lambda: np.zeros((2, size // width, width // 8), np.uint8))
+    for language, segment, bits in segments.collect():
+        filters[language][:, segment] = np.frombuffer(bits, np.uint8).reshape(2, -1)
+    return [(language, seen.tobytes(), typical.tobytes()) for language, (seen, typical) in filters.items()]
+
+
+def _sliced(packed: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Filters laid side by side, and their false positive rates."""
+    bits = np.unpackbits(np.array([np.frombuffer(one, np.uint8) for one in packed]), axis=1)
+    return np.packbits(bits, axis=0), bits.mean(axis=1) ** HASHES
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():

@@ -41,10 +41,25 @@ def test_a_crowded_filter_gains_nothing_from_its_false_positives(spark):
     assert corrected_hits(text, tiny.slices, tiny.false_positives).argmax() == tiny.languages.index("poor")
 
 
+def test_rare_ngrams_are_found_in_every_language_that_has_them(spark):
+    rows = [(1, "klm " * 100, "brief"), (2, "abab " * 100_000 + "xyzzy klm", "wordy")]
+    learned = LanguageFilters.fit(documents(spark, rows))
+    hits = corrected_hits(pa.array(["klm"]), learned.slices, learned.false_positives)
+    assert hits[0] == pytest.approx([9, 9])
+    assert learned.predict(documents(spark, {1: "xyzzy"})).first().lang_pred == "wordy"
+
+
+def test_filters_grow_with_the_number_of_ngrams(spark):
+    text = prose(1, 60_000)
+    learned = LanguageFilters.fit(documents(spark, {1: text}))
+    assert learned.slices.shape[1] > 2**20 and learned.false_positives[0] < 0.006
+
+
 def test_saved_filters_load_unchanged(spark, filters, tmp_path):
     filters.save(spark, str(tmp_path / "filters"))
     loaded = LanguageFilters.load(spark, str(tmp_path / "filters"))
     assert loaded.languages == filters.languages and np.array_equal(loaded.slices, filters.slices)
+    assert np.array_equal(loaded.typical_slices, filters.typical_slices)
 
 
 def test_odd_rows_get_a_language_unless_they_have_no_letter(spark, odd_docs, no_docs):
