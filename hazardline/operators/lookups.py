@@ -79,7 +79,8 @@ def _in_memory_if_few(rows: DataFrame) -> DataFrame | None:
     head = (
         rows.limit(BROADCAST_ROWS + 1)
         .coalesce(1)
-        .selectExpr("struct(*) AS row", "spark_partition_id() AS task", "monotonically_increasing_id() AS place")
+        .select(F.struct("*").cast(rows.schema.toNullable()).alias("row"))
+        .selectExpr("row", "spark_partition_id() AS task", "monotonically_increasing_id() AS place")
         .selectExpr(f"IF(count(*) OVER (PARTITION BY task) <= {BROADCAST_ROWS} AND {size}, row, NULL) AS row", "place")
         .where("row IS NOT NULL OR place = 0")
         .selectExpr("row.*", "row IS NULL")
