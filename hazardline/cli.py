@@ -196,8 +196,9 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Callable) -> None
     parser.add_argument("--workspace", help="keep what the query stores here instead of in the scratch folder")
     parser.add_argument("--output", help="a new folder for the result, as Parquet")
     parser.add_argument("--csv", action="store_true", help="write CSV instead; lists are joined by semicolons")
+    parsers = {datetime: datetime.fromisoformat, int: int, int | None: int, float: float}
     for parameter in _parameters(query):
-        parse = {datetime: datetime.fromisoformat, int: int, float: float}.get(parameter.annotation, str)
+        parse = parsers.get(parameter.annotation, str)
         option = f"--{parameter.name.replace('_', '-')}"
         parser.add_argument(option, type=parse, default=parameter.default, help="default: %(default)s")
 

@@ -1,12 +1,17 @@
-"""The three risk classifiers, trained with MLlib and saved together with their feature encoding."""
+"""The three risk classifiers, saved together with their feature encoding.
+
+MLlib trains them, except that the trees of a large training set are grown on binned rows, with the same settings.
+"""
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar
 
+from pyspark import RDD
 from pyspark.ml import Model
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -20,14 +25,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazardline.models.bagging import grow_forest
+from hazardline.models.binned_trees import Bins
 from hazardline.models.encoding import FEATURES, LABEL, NUMERIC_FEATURES, FeatureEncoding
+from hazardline.models.ensembles import TreeEnsemble, binned_blocks, find_bins, pass_tasks
 from hazardline.models.splits import SEED, random_draw
 from hazardline.operators.lookups import checkpointed
 from hazardline.session import run_together
 from hazardline.sources import files
 
-# Training makes hundreds of passes, so by default it takes about this many examples at most.
-MAX_FIT_ROWS = 10_000_000
+# Up to this many examples MLlib's rows fit any cluster's memory, and its passes save the way through Python.
+LARGE_SET_ROWS = 250_000
 
 # A pass of boosting or regression is so short that a task needs this many rows to be worth starting.
 _SHORT_PASS_ROWS = 30_000
@@ -35,15 +43,20 @@ _SHORT_PASS_ROWS = 30_000
 
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """Examples as one-hot ``features``, a ``label`` and a class-balancing ``weight``, stored once for all models."""
+    """Examples as one-hot ``features``, a ``label`` and a class-balancing ``weight``.
+
+    A small set is stored once for all models. A large one is not, since each model keeps it in a form of its own;
+    its trees start from the ``plain`` examples, which have the features' columns, the ``label`` and a ``hash``.
+    """
 
     encoding: FeatureEncoding
     points: DataFrame
     share: float
+    plain: DataFrame | None = None
 
     @classmethod
-    def prepare(cls, examples: DataFrame, label: str = LABEL, max_rows: int = MAX_FIT_ROWS) -> "TrainingSet":
-        """Learn the encoding from all examples, and keep the ``share`` of them that makes about ``max_rows``.
+    def prepare(cls, examples: DataFrame, label: str = LABEL, max_rows: int | None = None) -> "TrainingSet":
+        """Learn the encoding from all examples, and keep them all or the ``share`` that makes about ``max_rows``.
 
         Examples are drawn and spread over tasks by all their columns, so copies should differ in one, such as a
         number. MLlib samples by partition and position, and both depend here on the rows alone: the same examples
@@ -52,23 +65,42 @@ class TrainingSet:
         encoding = FeatureEncoding.fit(examples, label)
         if not encoding.labels:
             raise ValueError("There are no labelled examples to learn from")
-        rows = min(encoding.example_count, max_rows)
+        rows = encoding.example_count if max_rows is None else min(encoding.example_count, max_rows)
         share, tasks = rows / encoding.example_count, math.ceil(math.sqrt(rows / 5_000) + rows / 1_000_000)
-        drawn = examples.where(random_draw(examples.columns) < share)
+        drawn = examples.where(random_draw(examples.columns) < share) if share < 1 else examples
+        number = encoding.label_index(label).cast("double").alias("label")
+        columns = ("features", number, encoding.balanced_weight(label).alias("weight"))
+        if rows > LARGE_SET_ROWS:
+            plain = drawn.select(*FEATURES, number, F.xxhash64(*examples.columns).alias("hash"))
+            return cls(encoding, encoding.with_vector(encoding.encode(drawn)).select(*columns), share, plain)
         arranged = drawn.repartition(tasks, *examples.columns).sortWithinPartitions(*examples.columns)
-        points = encoding.with_vector(encoding.encode(arranged)).select(
-            "features",
-            encoding.label_index(label).cast("double").alias("label"),
-            encoding.balanced_weight(label).alias("weight"),
-        )
+        points = encoding.with_vector(encoding.encode(arranged)).select(*columns)
         # Without the checkpoint, every task of every pass would carry the whole plan.
         return cls(encoding, checkpointed(points), share)
 
+    @property
+    def size(self) -> int:
+        return round(self.share * self.encoding.example_count)
+
+    @property
+    def is_large(self) -> bool:
+        return self.plain is not None
+
+    @contextmanager
+    def binned(self, most_bins: int) -> Iterator[tuple[RDD, Bins]]:
+        """A large set as blocks of binned rows, and their bins."""
+        bins = find_bins(self.plain, self.size, self.encoding, most_bins)
+        with binned_blocks(self.encoding.encode(self.plain), self.size, bins) as blocks:
+            yield blocks, bins
+
     def for_short_passes(self, labels: Sequence[int]) -> DataFrame:
         """The points with these label numbers, in as few tasks as their number calls for."""
+        points = self.points.where(F.col("label").isin(*labels))
+        if self.is_large:
+            return points.repartition(pass_tasks(points.sparkSession, self.size))
         counts = list(self.encoding.label_counts.values())
         tasks = math.ceil(self.share * sum(counts[label] for label in labels) / _SHORT_PASS_ROWS)
-        return self.points.where(F.col("label").isin(*labels)).coalesce(tasks)
+        return points.coalesce(tasks)
 
 
 @dataclass(frozen=True)
@@ -79,7 +111,7 @@ class Classifier(ABC):
     model_type: ClassVar[type]
 
     encoding: FeatureEncoding
-    models: list[Model]
+    models: list[Model] | list[TreeEnsemble]
 
     @classmethod
     def fit(cls, training: TrainingSet) -> "Classifier":
@@ -89,17 +121,30 @@ class Classifier(ABC):
     def load(spark: SparkSession, folder: str) -> "Classifier":
         saved = files.read_json(spark, f"{folder}/classifier.json")
         kind = _KINDS[saved["name"]]
-        parts = [partial(kind.model_type.read().session(spark).load, f"{folder}/{part}") for part in saved["parts"]]
+
+        def load_part(path: str) -> Model | TreeEnsemble:
+            if saved.get("is_binned"):
+                return TreeEnsemble.load(spark, path)
+            return kind.model_type.read().session(spark).load(path)
+
+        parts = [partial(load_part, f"{folder}/{part}") for part in saved["parts"]]
         return kind(FeatureEncoding.load(spark, folder), run_together(spark, *parts))
 
+    @property
+    def is_binned(self) -> bool:
+        return any(isinstance(model, TreeEnsemble) for model in self.models)
+
     def save(self, spark: SparkSession, folder: str, **notes: object) -> None:
         """Save the models with their encoding, feature list, name and any notes into a new folder."""
         parts = {f"model_{place}": model for place, model in enumerate(self.models)}
-        writes = [partial(model.write().session(spark).save, f"{folder}/{part}") for part, model in parts.items()]
+        if self.is_binned:
+            writes = [partial(model.save, spark, f"{folder}/{part}") for part, model in parts.items()]
+        else:
+            writes = [partial(model.write().session(spark).save, f"{folder}/{part}") for part, model in parts.items()]
         run_together(spark, *writes)
         self.encoding.save(spark, folder)
-        description = {"name": self.name, "features": FEATURES, "parts": list(parts), **notes}
-        files.write_json(spark, f"{folder}/classifier.json", description)
+        description = {"name": self.name, "features": FEATURES, "parts": list(parts), "is_binned": self.is_binned}
+        files.write_json(spark, f"{folder}/classifier.json", description | notes)
 
     def predict(self, rows: DataFrame, null_is_unknown: bool = False) -> DataFrame:
         """Add ``probabilities`` in label order, the most probable ``predicted_label`` and its ``confidence``.
@@ -111,7 +156,7 @@ class Classifier(ABC):
             "scaled", F.expr(f"IF({complete}, scaled, array_repeat(0D, {len(NUMERIC_FEATURES)}))")
         )
         if self.models:
-            scored = self._with_probabilities(self.encoding.with_vector(encoded))
+            scored = self._with_probabilities(encoded if self.is_binned else self.encoding.with_vector(encoded))
         else:
             scored = encoded.withColumn("probabilities", F.lit([1.0]))
         best = F.expr("int(array_position(probabilities, confidence)) - 1")
@@ -123,8 +168,8 @@ class Classifier(ABC):
 
     @classmethod
     @abstractmethod
-    def _train(cls, training: TrainingSet) -> list[Model]:
-        """Fit the MLlib models to examples of at least two labels."""
+    def _train(cls, training: TrainingSet) -> list[Model] | list[TreeEnsemble]:
+        """Fit the models to examples of at least two labels."""
 
     def _with_probabilities(self, rows: DataFrame) -> DataFrame:
         return self.models[0].transform(rows).withColumn("probabilities", vector_to_array(F.col("probability")))
@@ -166,13 +211,20 @@ class ForestModel(Classifier):
     model_type = RandomForestClassificationModel
 
     @classmethod
-    def _train(cls, training: TrainingSet) -> list[Model]:
+    def _train(cls, training: TrainingSet) -> list[Model] | list[TreeEnsemble]:
+        trees, depth, least_rows, most_bins = 120, 10, 5, 32
+        # Most slots are zones, so the usual square root would seldom offer a split a measure or a status.
+        share = 0.2
+        if training.is_large:
+            weights = training.encoding.label_weights
+            with training.binned(most_bins) as (blocks, bins):
+                return [grow_forest(blocks, bins, weights, trees, depth, least_rows, share, SEED)]
         learner = RandomForestClassifier(
-            numTrees=120,
-            maxDepth=10,
-            minInstancesPerNode=5,
-            # Most slots are zones, so the usual square root would seldom offer a split a measure or a status.
-            featureSubsetStrategy="0.2",
+            numTrees=trees,
+            maxDepth=depth,
+            minInstancesPerNode=least_rows,
+            maxBins=most_bins,
+            featureSubsetStrategy=str(share),
             cacheNodeIds=True,
             weightCol="weight",
             seed=SEED,
@@ -182,6 +234,14 @@ class ForestModel(Classifier):
         as_numbers = {"ml_attr": {"num_attrs": training.encoding.width}}
         return [learner.fit(training.points.withMetadata("features", as_numbers))]
 
+    def _with_probabilities(self, rows: DataFrame) -> DataFrame:
+        if not self.is_binned:
+            return super()._with_probabilities(rows)
+        votes = [f"_votes[{label}]" for label in range(len(self.encoding.labels))]
+        shares = ", ".join(f"{own} / ({' + '.join(votes)})" for own in votes)
+        voted = rows.withColumn("_votes", self.models[0].leaf_sums())
+        return voted.selectExpr("*", f"array({shares}) AS probabilities")
+
 
 class BoostedModel(Classifier):
     """Gradient-boosted trees.

@@ -97,12 +97,16 @@ class FeatureEncoding:
         """The length of a feature vector."""
         return len(NUMERIC_FEATURES) + sum(map(len, self.categories.values()))
 
+    @property
+    def label_weights(self) -> list[float]:
+        """By label, the weight with which its examples count as much as those of any other label."""
+        return [self.example_count / (len(self.labels) * count) for count in self.label_counts.values()]
+
     def label_index(self, label: str = LABEL) -> Column:
         return (F.array_position(F.lit(self.labels).cast("array<string>"), F.col(label)) - 1).cast("int")
 
     def balanced_weight(self, label: str = LABEL) -> Column:
-        weights = [self.example_count / (len(self.labels) * count) for count in self.label_counts.values()]
-        return F.get(F.lit(weights), self.label_index(label))
+        return F.get(F.lit(self.label_weights), self.label_index(label))
 
     def encode(self, rows: DataFrame, null_is_unknown: bool = False) -> DataFrame:
         """Add ``scaled``, the numeric features, and ``codes``: each category's number, or null if it has none."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hazardline.analytics.incidents import with_incident_flag
 from hazardline.functions.rules import with_explanation, with_flags, with_score
 from hazardline.functions.values import having_numbers
-from hazardline.models.classifiers import MAX_FIT_ROWS, RISK_CLASSIFIERS, Classifier, IncidentModel, TrainingSet
+from hazardline.models.classifiers import RISK_CLASSIFIERS, Classifier, IncidentModel, TrainingSet
 from hazardline.models.encoding import EXAMPLE_COLUMNS, FEATURES, LABEL, FeatureEncoding, labelled_examples
 from hazardline.models.metrics import METRICS, Outcomes
 from hazardline.models.splits import exact_split
@@ -39,7 +39,7 @@ class Experiment:
     training: TrainingSet
 
     @classmethod
-    def prepare(cls, dataset: DataFrame, max_fit_rows: int = MAX_FIT_ROWS) -> "Experiment":
+    def prepare(cls, dataset: DataFrame, max_fit_rows: int | None = None) -> "Experiment":
         examples = exact_split(labelled_examples(dataset).select(*EXAMPLE_COLUMNS))
         return cls(examples, TrainingSet.prepare(examples.where("split = 'train'"), max_rows=max_fit_rows))
 

@@ -54,7 +54,7 @@ def boosted_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(spark, folder, BoostedModel, "confidence")
 
 
-def risk_model_training(spark: SparkSession, folder: str, max_fit_rows: int = classifiers.MAX_FIT_ROWS) -> DataFrame:
+def risk_model_training(spark: SparkSession, folder: str, max_fit_rows: int | None = None) -> DataFrame:
     """The three classifiers compared on held-out rows. The best is saved with its reports."""
     dataset, workspace = SafetyDataset.read(spark, folder).rows(EXAMPLE_COLUMNS), Workspace.default(spark)
 
