@@ -136,6 +136,15 @@ class Table(Journal):
         self._gather_appends()
         return self
 
+    def keep_folders_with(self, condition: str) -> None:
+        """Take the writes in which no row meets the condition out of the table. The others stay whole."""
+        entry = self.published()
+        rows = self.read(entry=entry | {"columns": entry["columns"] | {"write": "string"}})
+        needed = {f"write={name}" for (name,) in rows.where(condition).select("write").distinct().collect()}
+        kept = [folder for folder in entry["folders"] if folder.partition("/")[0] in needed]
+        if kept != entry["folders"]:
+            self.record(entry, folders=kept)
+
     def _gather_appends(self) -> None:
         """Rewrite many appended folders as one. No row is gathered twice."""
         entry = self.latest()

@@ -19,6 +19,7 @@ from hazardline.session import run_together
 from hazardline.sources.workspace import Release
 from hazardline.streaming.feeds import not_on_time, on_time_once
 from hazardline.streaming.jobs import StreamJob
+from hazardline.streaming.pairing import append_pairs, closed_minutes
 
 # The readings of one moment are dealt out over this many keys of the join's state, and its pings go to each.
 MOMENT_SALTS = 4
@@ -56,7 +57,7 @@ def match_feeds(readings: DataFrame, pings: DataFrame, job: StreamJob) -> Stream
 def alert_on_feeds(readings: DataFrame, pings: DataFrame, plant: SafetyDataset, job: StreamJob) -> StreamJob:
     """Join both feeds, complete the rows from the plant's medians and registers, and append the rule alerts.
 
-    The alerts go to table ``alerts``. Each feed is reduced to its findings first, which keeps the state small.
+    The alerts go to table ``alerts``. Each feed is reduced to its findings first, so that little has to wait.
     Medians and registers stay as they were when the job first started.
     """
     medians, permits, logs = run_together(
@@ -73,7 +74,11 @@ def alert_on_feeds(readings: DataFrame, pings: DataFrame, plant: SafetyDataset,
         lambda: plant.ping_side(pings, columns),
         lambda: plant.maintenance,
     )
-    job.append(explained_alerts(plant.complete(_pair(left, right), ALERT_INPUTS)), "alerts")
+
+    def alerts_of(paired: DataFrame) -> DataFrame:
+        return explained_alerts(plant.complete(paired, ALERT_INPUTS))
+
+    append_pairs(left, right, closed_minutes(readings, pings), alerts_of, job, "alerts")
     _set_aside(readings, pings, job)
     return job
 

@@ -45,7 +45,11 @@ class StreamJob:
             with cached(batch):
                 handle(batch)
 
-        self._start(rows.writeStream.foreachBatch(run_batch), "batches")
+        self.for_each_numbered_batch(rows, run_batch)
+
+    def for_each_numbered_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+        """Give each batch, to be read once, to ``handle``. One that is given again after a stop keeps its number."""
+        self._start(rows.writeStream.foreachBatch(handle), "batches")
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         return self.workspace.table(name, partition_by)
@@ -91,8 +95,8 @@ class StreamJob:
         for progress in (progress for query in self.queries for progress in query.recentProgress):
             if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
                 raise LateDeliveryError(
-                    f"Batch {progress.batchId} of {self.workspace.folder} held {dropped} on-time rows that the feed's "
-                    "clock had passed. They are in none of the job's tables."
+                    f"Batch {progress.batchId} of {self.workspace.folder} held at least {dropped} on-time rows that "
+                    "the feed's clock had passed. They are in none of the job's tables."
                 )
 
     def _start(self, writer: DataStreamWriter, name: str) -> None:

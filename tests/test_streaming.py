@@ -302,3 +302,16 @@ def test_running_job_releases_a_notification_on_a_heartbeat_and_carries_on(spark
         assert outbox_at(200) == [0, 30]
     finally:
         job.stop()
+
+
+def state_rows_written(plant, name):
+    """Run a job on 3,000 readings and as many pings that fall into ten minutes."""
+    readings = [reading_at(number / 300, number + 1) for number in range(3000)]
+    deliver(plant, "sensor_data", readings)
+    deliver(plant, "worker_location", [row | {"ping_id": row["reading_id"]} for row in readings])
+    batches = plant.finish(name).queries[0].recentProgress
+    return sum(state.numRowsUpdated for progress in batches for state in progress.stateOperators)
+
+
+def test_the_state_of_live_alerts_grows_with_minutes_and_not_with_rows(plant):
+    assert state_rows_written(plant, "compound-alerts") == 10
