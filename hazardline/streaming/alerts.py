@@ -17,13 +17,10 @@ from hazardline.plans.training import assess_requests
 from hazardline.schemas import MEASURES
 from hazardline.session import run_together
 from hazardline.sources.workspace import Release
-from hazardline.streaming.feeds import not_on_time, on_time_once
+from hazardline.streaming.feeds import not_on_time
 from hazardline.streaming.jobs import StreamJob
 from hazardline.streaming.pairing import append_pairs, closed_minutes
 
-# The readings of one moment are dealt out over this many keys of the join's state, and its pings go to each.
-MOMENT_SALTS = 4
-
 
 def alert_on_messages(messages: DataFrame, job: StreamJob) -> StreamJob:
     """Append each high-risk message once to table ``alerts``, and each rejected one to table ``quarantine``."""
@@ -45,11 +42,14 @@ def alert_on_messages(messages: DataFrame, job: StreamJob) -> StreamJob:
 
 def match_feeds(readings: DataFrame, pings: DataFrame, job: StreamJob) -> StreamJob:
     """Append each on-time reading with its on-time pings, or alone if none came, to table ``matches``."""
-    paired = _pair(
+    append_pairs(
         nan_to_null(readings.select("reading_id", *MOMENT, *MEASURES, "received_at")),
         pings.select("ping_id", *MOMENT, "worker_id", *BADGE_STATUSES, "received_at"),
+        closed_minutes(readings, pings),
+        lambda paired: paired.select("reading_id", "ping_id", *MOMENT, *MEASURES, "worker_id", *BADGE_STATUSES),
+        job,
+        "matches",
     )
-    job.append(paired.select("reading_id", "ping_id", *MOMENT, *MEASURES, "worker_id", *BADGE_STATUSES), "matches")
     _set_aside(readings, pings, job)
     return job
 
@@ -93,14 +93,6 @@ def predict_requests(requests: DataFrame, model: Release, job: StreamJob) -> Str
     return job
 
 
-def _pair(readings: DataFrame, pings: DataFrame) -> DataFrame:
-    """The left join of the two feeds. Its state holds only the rows that the watermark has not passed."""
-    left, right = on_time_once(readings).drop("received_at"), on_time_once(pings).drop("ts", "received_at")
-    left = left.selectExpr("*", f"pmod(xxhash64(reading_id), {MOMENT_SALTS}) AS salt")
-    right = right.selectExpr("*", f"explode(sequence(0L, {MOMENT_SALTS - 1})) AS salt")
-    return left.join(right, ["event_time", "zone_id", "salt"], "left").drop("salt")
-
-
 def _set_aside(readings: DataFrame, pings: DataFrame, job: StreamJob) -> None:
     job.append(not_on_time(readings), "readings_set_aside")
     job.append(not_on_time(pings), "pings_set_aside")

@@ -315,3 +315,28 @@ def state_rows_written(plant, name):
 
 def test_the_state_of_live_alerts_grows_with_minutes_and_not_with_rows(plant):
     assert state_rows_written(plant, "compound-alerts") == 10
+
+
+def test_the_state_of_matching_grows_with_minutes_and_not_with_rows(plant):
+    assert state_rows_written(plant, "match-feeds") == 10
+
+
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_a_replayed_batch_neither_loses_nor_doubles_matches(plant, monkeypatch, is_stored):
+    append = Table.append
+
+    def stop_at_the_first_matches(table, rows, **notes):
+        if rows.isEmpty():
+            return append(table, rows, **notes)
+        if is_stored:
+            append(table, rows, **notes)
+        raise RuntimeError("stopped before the batch was marked as done")
+
+    deliver(plant, "sensor_data", map(reading_at, (1, 2, 100)))
+    deliver(plant, "worker_location", [reading_at(minute) | {"ping_id": minute} for minute in (1, 100)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "append", stop_at_the_first_matches)
+        plant.start("match-feeds").wait()
+    job = plant.finish("match-feeds")
+    assert_same_rows(job.read("matches").select("reading_id", "ping_id"), [(1, 1), (2, None), (100, 100)])
+    assert job.read("waiting").isEmpty()
