@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from hazardline.models.bagging import grow_forest
 from hazardline.models.binned_trees import Bins
+from hazardline.models.boosting import boost_chain
 from hazardline.models.encoding import FEATURES, LABEL, NUMERIC_FEATURES, FeatureEncoding
 from hazardline.models.ensembles import TreeEnsemble, binned_blocks, find_bins, pass_tasks
 from hazardline.models.splits import SEED, random_draw
@@ -255,12 +256,16 @@ class BoostedModel(Classifier):
     model_type = GBTClassificationModel
 
     @classmethod
-    def _train(cls, training: TrainingSet) -> list[Model]:
+    def _train(cls, training: TrainingSet) -> list[Model] | list[TreeEnsemble]:
+        rounds, depth, rate, most_bins = 100, 3, 0.1, 64
         chain = cls._chain(training.encoding)
+        if training.is_large:
+            with training.binned(most_bins) as (blocks, bins):
+                return boost_chain(blocks, bins, chain, rounds, depth, rate)
 
         def first_against_rest(labels: list[int]) -> Model:
             rows = training.for_short_passes(labels).selectExpr("features", f"double(label = {labels[0]}) AS label")
-            return GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, maxBins=64, seed=SEED).fit(rows)
+            return GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, maxBins=most_bins, seed=SEED).fit(rows)
 
         fits = [partial(first_against_rest, chain[place:]) for place in range(len(chain) - 1)]
         return run_together(training.points.sparkSession, *fits)
@@ -269,8 +274,11 @@ class BoostedModel(Classifier):
         *links, rarest = self._chain(self.encoding)
         shares, remainder = {}, "1D"
         for label, model in zip(links, self.models):
-            chance = vector_to_array(F.col("probability"))[1].alias(f"_chance_{label}")
-            rows = model.transform(rows).select(*rows.columns, chance)
+            if self.is_binned:
+                scored, chance = rows, (1 + F.tanh(model.leaf_sums()[0])) / 2
+            else:
+                scored, chance = model.transform(rows), vector_to_array(F.col("probability"))[1]
+            rows = scored.select(*rows.columns, chance.alias(f"_chance_{label}"))
             shares[label] = f"{remainder} * _chance_{label}"
             remainder = f"{remainder} * (1 - _chance_{label})"
         shares[rarest] = remainder

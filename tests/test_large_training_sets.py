@@ -6,7 +6,7 @@ import pytest
 from hazardline.functions.rules import with_flags
 from hazardline.models import classifiers, ensembles
 from hazardline.models.binned_trees import Bins, Histogram
-from hazardline.models.classifiers import ForestModel, TrainingSet
+from hazardline.models.classifiers import BoostedModel, ForestModel, TrainingSet
 from hazardline.schemas import MEASURES
 from tests.support import assert_same_rows, tuples, weighted_f1
 
@@ -64,3 +64,11 @@ def test_a_large_forest_is_grown_on_binned_rows_whatever_their_layout(examples,
     assert forest.models[0].leaves.shape == (120, 2**10, 3)
     assert weighted_f1(tuples(forest.predict(test).select("risk_label", "predicted_label"))) > 0.9
     assert_same_rows(rearranged.predict(test), forest.predict(test))
+
+
+def test_boosting_on_binned_rows_gives_the_probabilities_of_mllib(examples, monkeypatch):
+    binned = BoostedModel.fit(TrainingSet.prepare(examples))
+    monkeypatch.setattr(classifiers, "LARGE_SET_ROWS", examples.count())
+    usual = BoostedModel.fit(TrainingSet.prepare(examples))
+    assert binned.is_binned and not usual.is_binned
+    assert_same_rows(binned.predict(examples), usual.predict(examples))
