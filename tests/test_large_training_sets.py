@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from hazardline.functions.rules import with_flags
-from hazardline.models import classifiers, ensembles
+from hazardline.models import classifiers, ensembles, validation
 from hazardline.models.binned_trees import Bins, Histogram
 from hazardline.models.classifiers import BoostedModel, ForestModel, TrainingSet
 from hazardline.schemas import MEASURES
@@ -72,3 +72,10 @@ def test_boosting_on_binned_rows_gives_the_probabilities_of_mllib(examples, monk
     usual = BoostedModel.fit(TrainingSet.prepare(examples))
     assert binned.is_binned and not usual.is_binned
     assert_same_rows(binned.predict(examples), usual.predict(examples))
+
+
+def test_large_folds_store_no_one_hot_rows(examples, monkeypatch):
+    monkeypatch.delattr(classifiers, "checkpointed")
+    found = validation.predict_unseen_zones(examples, BoostedModel, folds=2)
+    pairs = tuples(found.select("risk_label", "predicted_label"))
+    assert len(pairs) == examples.dropna(subset="zone_id").count() and weighted_f1(pairs) > 0.9
