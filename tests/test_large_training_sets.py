@@ -7,8 +7,10 @@ from hazardline.functions.rules import with_flags
 from hazardline.models import classifiers, ensembles, validation
 from hazardline.models.binned_trees import Bins, Histogram
 from hazardline.models.classifiers import BoostedModel, ForestModel, TrainingSet
+from hazardline.plans import training
 from hazardline.schemas import MEASURES
-from tests.support import assert_same_rows, tuples, weighted_f1
+from hazardline.sources.workspace import Workspace
+from tests.support import assert_same_rows, records, tuples, weighted_f1
 
 
 @pytest.fixture(autouse=True)
@@ -79,3 +81,32 @@ def test_large_folds_store_no_one_hot_rows(examples, monkeypatch):
     found = validation.predict_unseen_zones(examples, BoostedModel, folds=2)
     pairs = tuples(found.select("risk_label", "predicted_label"))
     assert len(pairs) == examples.dropna(subset="zone_id").count() and weighted_f1(pairs) > 0.9
+
+
+@pytest.fixture(scope="module")
+def compared(spark, examples):
+    """A workspace with the best model, and the comparison. Low lies at both ends here, which only trees can learn."""
+    workspace = Workspace.scratch(spark)
+    folded = examples.replace("High", "Low", "risk_label")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(classifiers, "LARGE_SET_ROWS", 0)
+        patch.delattr(classifiers, "checkpointed")
+        comparison = records(training.train_and_compare(training.Experiment.prepare(folded), workspace))
+    return workspace, sorted(comparison, key=lambda row: not row["is_best"])
+
+
+def test_a_large_set_trains_all_three_models_without_storing_one_hot_rows(compared):
+    workspace, comparison = compared
+    assert [row["train_rows"] + row["test_rows"] for row in comparison] == [3000] * 3
+    assert {row["model"] for row in comparison if row["f1_score"] > 0.9} == {ForestModel.name, BoostedModel.name}
+    assert training.load_classifier(workspace).is_binned
+
+
+def test_the_regression_of_a_large_set_is_that_of_a_small_one(examples, monkeypatch):
+    def probabilities():
+        scored = classifiers.LogisticModel.fit(TrainingSet.prepare(examples)).predict(examples)
+        return np.array(tuples(scored.orderBy("reading_id").select("probabilities")))
+
+    large = probabilities()
+    monkeypatch.setattr(classifiers, "LARGE_SET_ROWS", examples.count())
+    assert np.abs(large - probabilities()).max() < 0.01
