@@ -110,3 +110,10 @@ def test_the_regression_of_a_large_set_is_that_of_a_small_one(examples, monkeypa
     large = probabilities()
     monkeypatch.setattr(classifiers, "LARGE_SET_ROWS", examples.count())
     assert np.abs(large - probabilities()).max() < 0.01
+
+
+def test_the_report_on_loaded_binned_trees_repeats_their_score(compared):
+    workspace, (best, *_) = compared
+    labels = records(training.report_on_best_model(None, workspace))
+    assert sum(row["support"] for row in labels) == best["test_rows"]
+    assert round(sum(row["f1_score"] * row["support"] for row in labels) / best["test_rows"], 3) == best["f1_score"]
