@@ -117,3 +117,10 @@ def test_the_report_on_loaded_binned_trees_repeats_their_score(compared):
     labels = records(training.report_on_best_model(None, workspace))
     assert sum(row["support"] for row in labels) == best["test_rows"]
     assert round(sum(row["f1_score"] * row["support"] for row in labels) / best["test_rows"], 3) == best["f1_score"]
+
+
+def test_loaded_binned_trees_rely_on_the_inputs_that_make_the_label(compared):
+    ranking = validation.permutation_importance(*training.stored_trial(None, compared[0]))
+    importance = dict(tuples(ranking.select("feature", "importance")))
+    assert {name for name, loss in importance.items() if loss > 0.05} == {"gas_level", "ppe_status"}
+    assert len(importance) == 13 and importance["risk_zone"] == 0
