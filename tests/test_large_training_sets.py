@@ -124,3 +124,15 @@ def test_loaded_binned_trees_rely_on_the_inputs_that_make_the_label(compared):
     importance = dict(tuples(ranking.select("feature", "importance")))
     assert {name for name, loss in importance.items() if loss > 0.05} == {"gas_level", "ppe_status"}
     assert len(importance) == 13 and importance["risk_zone"] == 0
+
+
+def test_binned_trees_score_requests_of_unknown_zones_but_not_those_with_a_gap(compared, examples):
+    requests = examples.where("reading_id < 60").selectExpr(
+        "* EXCEPT (zone_id, pressure)",
+        "reading_id AS request_id",
+        "IF(reading_id % 2 = 0, 'New Hall', NULL) AS zone_id",
+        "array(pressure, NULL, double('NaN'))[int(reading_id % 3)] AS pressure",
+    )
+    stored = training.store_predictions(requests, training.load_classifier(compared[0]), compared[0])
+    scored = stored.selectExpr("request_id", "predicted_label IS NOT NULL", "confidence IS NOT NULL")
+    assert_same_rows(scored, [(number, number % 3 == 0, number % 3 == 0) for number in range(60)])
