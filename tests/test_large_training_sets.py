@@ -8,8 +8,10 @@ from hazardline.models import classifiers, ensembles, validation
 from hazardline.models.binned_trees import Bins, Histogram
 from hazardline.models.classifiers import BoostedModel, ForestModel, TrainingSet
 from hazardline.plans import training
+from hazardline.queries import reporting
 from hazardline.schemas import MEASURES
-from hazardline.sources.workspace import Workspace
+from hazardline.session import session_settings
+from hazardline.sources.workspace import WORKSPACE_SETTING, Workspace
 from tests.support import assert_same_rows, records, tuples, weighted_f1
 
 
@@ -136,3 +138,20 @@ def test_binned_trees_score_requests_of_unknown_zones_but_not_those_with_a_gap(c
     stored = training.store_predictions(requests, training.load_classifier(compared[0]), compared[0])
     scored = stored.selectExpr("request_id", "predicted_label IS NOT NULL", "confidence IS NOT NULL")
     assert_same_rows(scored, [(number, number % 3 == 0, number % 3 == 0) for number in range(60)])
+
+
+@pytest.fixture(scope="module")
+def batch(spark, small):
+    """The settings of a batch run that cannot store one-hot rows, and the sizes of its tables."""
+    settings = {WORKSPACE_SETTING: Workspace.scratch(spark).folder}
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, settings):
+        patch.setattr(classifiers, "LARGE_SET_ROWS", 0)
+        patch.delattr(classifiers, "checkpointed")
+        outputs = reporting.safety_batch_run(spark, small.folder)
+    return settings, dict(tuples(outputs.select("output_name", "row_count")))
+
+
+def test_the_batch_stores_its_six_tables_when_the_training_set_is_large(batch):
+    _, sizes = batch
+    assert len(sizes) == 6 and all(sizes.values())
+    assert (sizes["model_comparison"], sizes["confusion_matrix"]) == (3, 4)
