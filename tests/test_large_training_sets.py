@@ -155,3 +155,9 @@ def test_the_batch_stores_its_six_tables_when_the_training_set_is_large(batch):
     _, sizes = batch
     assert len(sizes) == 6 and all(sizes.values())
     assert (sizes["model_comparison"], sizes["confusion_matrix"]) == (3, 4)
+
+
+def test_the_preview_names_all_models_of_a_large_training_set(spark, small, batch):
+    with session_settings(spark, batch[0]):
+        shown = repr(tuples(reporting.report_preview(spark, small.folder)))
+    assert all(kind.name in shown for kind in classifiers.RISK_CLASSIFIERS)
