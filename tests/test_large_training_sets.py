@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from hazardline.functions.rules import with_flags
+from hazardline.functions.rules import FLAGS, with_flags
 from hazardline.models import classifiers, ensembles, validation
 from hazardline.models.binned_trees import Bins, Histogram
 from hazardline.models.classifiers import BoostedModel, ForestModel, TrainingSet
@@ -129,7 +129,8 @@ def test_loaded_binned_trees_rely_on_the_inputs_that_make_the_label(compared):
 
 
 def test_binned_trees_score_requests_of_unknown_zones_but_not_those_with_a_gap(compared, examples):
-    requests = examples.where("reading_id < 60").selectExpr(
+    entered = examples.where("reading_id < 60").drop(*FLAGS)
+    requests = entered.selectExpr(
         "* EXCEPT (zone_id, pressure)",
         "reading_id AS request_id",
         "IF(reading_id % 2 = 0, 'New Hall', NULL) AS zone_id",
