@@ -1,15 +1,17 @@
 """Growing a random forest on binned rows, with one Spark job for each level of all its trees.
 
-Tasks count their rows by node, bin and label. The counts are shuffled by tree, where the splits are chosen.
+Tasks count their rows by node, bin and label, but only in the smaller child of each split. The counts are shuffled by
+tree and meet those of the level above, which leave the larger children's. There the splits are chosen.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
 
-from hazardline.models.binned_trees import Bins, Histogram, best_splits
+from hazardline.models.binned_trees import Answers, Bins, Histogram, best_splits, smaller_sides, with_siblings
 from hazardline.models.ensembles import TreeEnsemble
 
 
@@ -27,7 +29,7 @@ def grow_forest(
 
     How often a tree takes a row follows from the row's hash, so the forest does not depend on the rows' layout.
     """
-    labels = len(label_weights)
+    labels, tasks = len(label_weights), min(trees, blocks.getNumPartitions())
     poisson_steps = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 
     def offered(number: int, tree: np.ndarray) -> np.ndarray:
@@ -40,35 +42,56 @@ def grow_forest(
         allowed[:, 0] = True
         return allowed
 
-    def next_level(tests: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        nodes = tests.shape[1] + 1
-
-        def count(part: Iterable[tuple]) -> Iterator[tuple[int, np.ndarray]]:
-            held = list(part)
-            times_taken = np.searchsorted(poisson_steps, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint32)
-            for number, tree in enumerate(tests if held else ()):
+    def count(tests: np.ndarray, sides: np.ndarray, part: Iterable[tuple]) -> Iterator[tuple[int, np.ndarray]]:
+        histogram = Histogram(bins, sides.shape[1] * labels, np.uint32)
+        held = [(cells, histogram.places(cells, label), hashes) for cells, label, hashes in part]
+        times_taken = np.searchsorted(poisson_steps, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+        for numbers in bins.batches(tests) if held else ():
+            answers = [Answers(bins, cells, tests[numbers]) for cells, _, _ in held]
+            for number in numbers:
                 factor = np.random.default_rng([seed, number]).integers(2**64, dtype=np.uint64) | np.uint64(1)
-                histogram = Histogram(bins, nodes * labels, np.uint32)
-                for cells, label, hashes in held:
-                    draws = (hashes * factor >> np.uint64(48)).view(np.int64)
-                    histogram.add(cells, bins.walk(cells, tree) * labels + label, times_taken.take(draws))
-                right = bins.to_the_right(histogram.totals()).reshape(nodes, labels, -1).swapaxes(1, 2)
-                counts = right[offered(number, tree)]
+                histogram.clear()
+                for known, (_, places, hashes) in zip(answers, held):
+                    rows, parents = known.rows_on(tests[number], sides[number])
+                    times = times_taken.take((hashes.take(rows) * factor >> np.uint64(48)).view(np.int64))
+                    drawn = np.flatnonzero(times > 0)
+                    rows, times = rows.take(drawn), times.take(drawn).astype(np.uint32)
+                    shifts = parents.take(rows).astype(np.intp) * labels
+                    histogram.add_at((own.take(rows) + shifts for own in places), times)
+                counts = histogram.totals()
                 yield number, counts.astype(np.min_scalar_type(int(counts.max())))
 
-        def split(number: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            right = np.zeros((nodes, len(bins.features), labels))
-            right[offered(number, tests[number])] = counts
-            weighted = right * label_weights
-            return best_splits(right.sum(axis=2), weighted.sum(axis=2), weighted, least_rows)
+    def complete(sides: np.ndarray, entry: tuple) -> tuple[int, np.ndarray]:
+        """A tree's counts by node, test and label."""
+        number, (counts, above) = entry
+        right = bins.to_the_right(counts.astype(np.int64)).reshape(sides.shape[1], labels, -1).swapaxes(1, 2)
+        right = with_siblings(right, above, sides[number])
+        return number, right.astype(np.min_scalar_type(int(right.max())))
 
-        tasks = min(trees, blocks.getNumPartitions())
-        counted = blocks.mapPartitions(count).reduceByKey(lambda some, more: np.add(some, more, dtype=float), tasks)
-        found = counted.map(lambda entry: (entry[0], split(*entry))).collectAsMap()
-        return [found[number] for number in range(trees)]
+    def split(tests: np.ndarray, entry: tuple) -> tuple[int, tuple]:
+        number, right = entry
+        allowed = offered(number, tests[number])
+        nodes = np.arange(len(allowed))
+        choices = np.argsort(~allowed, axis=1, kind="stable")[:, : allowed.sum(axis=1).max()]
+        counts = (right[nodes[:, None], choices] * allowed[nodes[:, None], choices, None]).astype(float)
+        rows, weighted = counts.sum(axis=2), counts * label_weights
+        best, means = best_splits(rows, weighted.sum(axis=2), weighted, least_rows)
+        return number, (choices[nodes, best], means, smaller_sides(rows, best))
 
-    grown = np.zeros((trees, 0), dtype=int)
-    for _ in range(depth):
-        chosen, leaves = map(np.array, zip(*next_level(grown)))
-        grown = np.hstack([grown, chosen])
+    grown, sides, stored = np.zeros((trees, 0), dtype=int), np.ones((trees, 1), dtype=bool), []
+    try:
+        for _ in range(depth):
+            parts = blocks.mapPartitions(partial(count, grown, sides))
+            counted = parts.reduceByKey(partial(np.add, dtype=np.int64), tasks)
+            met = counted.join(stored[-1], tasks) if stored else counted.mapValues(lambda counts: (counts, None))
+            level = met.map(partial(complete, sides), preservesPartitioning=True)
+            stored.append(level.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+            found = level.map(partial(split, grown)).collectAsMap()
+            chosen, leaves, sides = map(np.array, zip(*(found[number] for number in range(trees))))
+            grown = np.hstack([grown, chosen])
+            if len(stored) > 1:
+                stored.pop(0).unpersist()
+    finally:
+        for level in stored:
+            level.unpersist()
     return TreeEnsemble(bins, grown, leaves)

@@ -5,13 +5,13 @@ one-hot slots of a category. A tree is the list of its nodes' tests, level by le
 padded with test 0, which sends every row to the right, so all leaves lie on the last level.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-# On a level with few nodes, putting every test to all rows is faster than looking up each row's own.
-_FEW_NODES = 16
+# The most tests or nodes for which a bit per row is held at one time.
+_BITS_PER_ROW = 512
 
 # Several inputs are counted at once while the table of their combinations fits the processor's cache.
 _TABLE_BYTES = 2**19
@@ -44,24 +44,16 @@ class Bins:
         binned = [np.searchsorted(limits, values) for limits, values in zip(self.thresholds, numbers.T)]
         return np.array([*binned, *np.where(known < 0, self.category_counts, known).T], dtype=self.dtype)
 
-    def walk(self, cells: np.ndarray, tree: np.ndarray) -> np.ndarray:
-        """Each row's node on the level below the tree's last tests, numbered from the left."""
-        nodes, rows = np.zeros(cells.shape[1], dtype=np.uint8), cells.shape[1]
-        for level in range(len(tree).bit_length()):
-            tests = tree[2**level - 1 : 2 ** (level + 1) - 1]
-            columns, firsts, spans = self.columns[tests], self.firsts[tests], self.spans[tests]
-            # Cells are unsigned, so a bin below a test's first wraps around to beyond its span.
-            if len(tests) <= _FEW_NODES:
-                right = np.zeros(rows, dtype=bool)
-                for node, (column, first, span) in enumerate(zip(columns, firsts, spans)):
-                    right |= (cells[column] - first < span) & (nodes == node)
-            else:
-                nodes = nodes.astype(np.intp, copy=False)
-                values = cells.take((columns * rows).take(nodes) + np.arange(rows))
-                right = values - firsts.take(nodes) < spans.take(nodes)
-            nodes += nodes
-            nodes += right.view(np.uint8)
-        return nodes.astype(np.intp, copy=False)
+    def walk(self, cells: np.ndarray, trees: np.ndarray) -> np.ndarray:
+        """Each row's node on the level below the last tests, numbered from the left, for one tree or a stack."""
+        stack = np.atleast_2d(trees)
+        nodes = [Answers(self, cells, stack[numbers]).walk(stack[numbers]) for numbers in self.batches(stack)]
+        return np.vstack(nodes).reshape(*trees.shape[:-1], cells.shape[1])
+
+    def batches(self, trees: np.ndarray) -> Iterator[range]:
+        """The trees' numbers, in runs that make few enough different tests to share their ``Answers``."""
+        size = len(trees) if len(np.unique(trees)) <= _BITS_PER_ROW else max(1, _BITS_PER_ROW // trees.shape[1])
+        return (range(len(trees))[first : first + size] for first in range(0, len(trees), size))
 
     def to_the_right(self, totals: np.ndarray) -> np.ndarray:
         """Turn totals by bin and group into what each test sends to the right, by group and test."""
@@ -72,6 +64,52 @@ class Bins:
         return np.vstack([totals[: self.sizes[0]].sum(axis=0, dtype=totals.dtype), *right]).T
 
 
+class Answers:
+    """Which rows pass each test of some trees, as one bit per row. A node then sorts 64 rows in a single step."""
+
+    def __init__(self, bins: Bins, cells: np.ndarray, trees: np.ndarray):
+        self.rows = cells.shape[1]
+        self.tests = np.flatnonzero(np.bincount(np.append(trees, 0)))
+        bits = np.zeros((len(self.tests), (self.rows // 64 + 1) * 8), dtype=np.uint8)
+        for line, test in zip(bits, self.tests):
+            # Cells are unsigned, so a bin below a test's first wraps around to beyond its span.
+            packed = np.packbits(cells[bins.columns[test]] - bins.firsts[test] < bins.spans[test])
+            line[: len(packed)] = packed
+        self.bits = bits.view(np.uint64)
+
+    def walk(self, trees: np.ndarray) -> np.ndarray:
+        """By tree and row, the node on the level below the last tests."""
+        size = max(1, _BITS_PER_ROW // (trees.shape[1] + 1))
+        return np.vstack([self._descend(trees[first : first + size])[0] for first in range(0, len(trees), size)])
+
+    def rows_on(self, tree: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that a tree's last splits send to the given sides, and for all rows, which of these they meet."""
+        (splits,), (members,) = self._descend(tree[None, : len(tree) // 2])
+        if len(tree):
+            sent = self.bits.take(self.tests.searchsorted(tree[len(tree) // 2 :]), axis=0)
+            sent ^= np.where(sides, np.uint64(0), ~np.uint64(0))[:, None]
+            members &= sent
+        return np.flatnonzero(self._any(members[None])[0].view(bool)), splits
+
+    def _descend(self, trees: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By tree: each row's node below the last tests, and the rows of each of these nodes as bits."""
+        lines, words = self.tests.searchsorted(trees), self.bits.shape[1]
+        nodes = np.zeros((len(trees), self.rows), dtype=np.min_scalar_type(trees.shape[1]))
+        members = self.bits[None, :1].repeat(len(trees), axis=0)
+        for level in range(trees.shape[1].bit_length()):
+            passed = self.bits.take(lines[:, 2**level - 1 : 2 ** (level + 1) - 1], axis=0)
+            children = np.empty((len(trees), 2 ** (level + 1), words), dtype=np.uint64)
+            right = np.bitwise_and(members, passed, out=children[:, 1::2])
+            np.bitwise_xor(members, right, out=children[:, ::2])
+            nodes += nodes
+            nodes += self._any(right)
+            members = children
+        return nodes, members
+
+    def _any(self, members: np.ndarray) -> np.ndarray:
+        return np.unpackbits(np.bitwise_or.reduce(members, axis=1).view(np.uint8), axis=1, count=self.rows)
+
+
 class Histogram:
     """Adds up the weights of rows by bin, for each of a number of groups."""
 
@@ -88,13 +126,26 @@ class Histogram:
         self.index_type = np.min_scalar_type(max(lengths)).type
 
     def add(self, cells: np.ndarray, groups: np.ndarray, weights: np.ndarray) -> None:
-        groups = groups.astype(self.index_type)
-        for columns, table in zip(self.together, self.tables):
-            index, step = groups.copy(), self.groups
+        self.add_at(self.places(cells, groups), weights)
+
+    def places(self, cells: np.ndarray, groups: np.ndarray) -> list[np.ndarray]:
+        """Where the rows count in each table. The next group's place is the next number."""
+        found = []
+        for columns in self.together:
+            index, step = groups.astype(self.index_type), self.groups
             for column in columns:
                 index += cells[column] * self.index_type(step)
                 step *= self.sizes[column]
-            np.add.at(table, index.astype(np.intp), weights)
+            found.append(index.astype(np.min_scalar_type(step - 1), copy=False))
+        return found
+
+    def add_at(self, places: Iterable[np.ndarray], weights: np.ndarray) -> None:
+        for table, index in zip(self.tables, places):
+            np.add.at(table, index.astype(np.intp, copy=False), weights)
+
+    def clear(self) -> None:
+        for table in self.tables:
+            table.fill(0)
 
     def totals(self) -> np.ndarray:
         """The sums by bin and group, with the bins of all inputs in turn."""
@@ -128,3 +179,17 @@ def best_splits(rows: np.ndarray, mass: np.ndarray, sums: np.ndarray, least_rows
     gains = np.where((rows.min(axis=0) >= least_rows) & (distance > _TIE**2), mass[0] * mass[1] * distance, 0)
     tests = (gains >= gains.max(axis=1, keepdims=True) * (1 - _TIE)).argmax(axis=1)
     return tests, means[:, np.arange(len(tests)), tests].swapaxes(0, 1).reshape(2 * len(tests), -1)
+
+
+def smaller_sides(rows: np.ndarray, tests: np.ndarray) -> np.ndarray:
+    """For each node, whether its test sends fewer rows to the right than to the left."""
+    return 2 * rows[np.arange(len(tests)), tests] < rows[:, 0]
+
+
+def with_siblings(counted: np.ndarray, parents: np.ndarray | None, sides: np.ndarray) -> np.ndarray:
+    """A level's totals by node, from those of the level above and of each parent's child on the given side."""
+    if parents is None:
+        return counted
+    children = np.stack([counted, parents.astype(counted.dtype) - counted], axis=1)
+    children[sides] = children[sides, ::-1]
+    return children.reshape(-1, *counted.shape[1:])

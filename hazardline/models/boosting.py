@@ -1,19 +1,25 @@
 """Gradient boosting on binned rows, with the same steps as MLlib's ``GBTClassifier``.
 
-One Spark job adds up the residuals by node and bin, for one level of the newest tree of every model. Only these
-totals reach the driver, and their size does not depend on the number of rows.
+One Spark job adds up the residuals by node and bin, for one level of the newest tree of every model. It visits only
+the smaller child of each split, since the parent's totals leave those of the other. Only totals reach the driver, and
+their size does not depend on the number of rows.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 
-from hazardline.models.binned_trees import Bins, Histogram, best_splits
+from hazardline.models import residuals
+from hazardline.models.binned_trees import Bins, best_splits, smaller_sides, with_siblings
 from hazardline.models.ensembles import TreeEnsemble
+from hazardline.models.residuals import advanced, keyed, residual_totals
 
-# The rows' margins are stored anew after this many rounds. In between, each pass adds the newer trees to them.
+# The arithmetic travels with the tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(residuals)
+
+# The rows' odds are stored anew after this many rounds. In between, each pass applies the newer trees to them.
 ROUNDS_PER_UPDATE = 5
 
 # The totals of more tasks than this are first added up on the executors.
@@ -26,48 +32,33 @@ def boost_chain(
     """For each label of the chain but the last, trees whose leaves add up to half its log odds against the later."""
     links = range(len(chain) - 1)
 
-    def start(block: tuple) -> Iterator[tuple]:
-        cells, labels, _ = block
-        for link in links:
-            taken = np.isin(labels, chain[link:])
-            signs = np.where(labels[taken] == chain[link], 1, -1).astype(np.int8)
-            yield link, cells.compress(taken, axis=1), signs, np.zeros(len(signs))
-
-    def advance(newer: list[list[tuple]], block: tuple) -> tuple:
-        link, cells, signs, margins = block
-        for tests, leaves in newer[link]:
-            margins = margins + leaves.take(bins.walk(cells, tests))
-        return link, cells, signs, margins
-
-    def count(newer: list[list[tuple]], growing: np.ndarray, part: Iterable[tuple]) -> Iterator[np.ndarray]:
-        histograms = [Histogram(bins, growing.shape[1] + 1, complex) for _ in links]
-        for link, cells, signs, margins in map(partial(advance, newer), part):
-            # The first tree learns the signs themselves, and the others the slope of the logistic loss.
-            residuals = 4 * signs / (1 + np.exp(2 * signs * margins)) if newer[link] else signs
-            # The imaginary part counts the rows in the same step.
-            histograms[link].add(cells, bins.walk(cells, growing[link]), residuals + 1j)
-        yield np.array([histogram.totals() for histogram in histograms])
+    def count(newer: list[list[tuple]], growing: np.ndarray, sides: list, part: Iterable) -> Iterator[np.ndarray]:
+        yield residual_totals(bins, newer, growing, sides, part)
 
-    trees, applied = [[] for _ in links], 0
-    stored = [blocks.flatMap(start).persist(StorageLevel.MEMORY_AND_DISK_DESER)]
+    trees, applied, root_rows = [[] for _ in links], 0, None
+    stored = [blocks.mapPartitions(partial(keyed, bins, chain)).persist(StorageLevel.MEMORY_AND_DISK_DESER)]
     steps = 1 if blocks.getNumPartitions() <= _DIRECT_TASKS else 2
     try:
         for done in range(rounds):
             if done - applied > ROUNDS_PER_UPDATE:
-                update = partial(advance, [own[applied:-1] for own in trees])
-                stored.append(stored[-1].map(update).persist(StorageLevel.MEMORY_AND_DISK_DESER))
+                update = partial(advanced, bins, [own[applied:-1] for own in trees])
+                stored.append(stored[-1].mapPartitions(update).persist(StorageLevel.MEMORY_AND_DISK_DESER))
                 applied = done - 1
-            growing = np.zeros((len(links), 0), dtype=int)
-            for _ in range(depth):
-                counted = stored[-1].mapPartitions(partial(count, [own[applied:] for own in trees], growing))
-                right = map(bins.to_the_right, counted.treeReduce(np.add, steps))
+            growing, right, sides = np.zeros((len(links), 0), dtype=int), [None for _ in links], [[True] for _ in links]
+            for level in range(depth):
+                counted = stored[-1].mapPartitions(partial(count, [own[applied:] for own in trees], growing, sides))
+                right = list(map(with_siblings, map(bins.to_the_right, counted.treeReduce(np.add, steps)), right, sides))
+                if not level:
+                    root_rows = root_rows or [own.imag for own in right]
+                    right = [own.real + 1j * rows for own, rows in zip(right, root_rows)]
                 chosen, means = zip(*(best_splits(own.imag, own.imag, own.real[..., None], 1) for own in right))
+                sides = [smaller_sides(own.imag, tests) for own, tests in zip(right, chosen)]
                 growing = np.hstack([growing, chosen])
             for own, tests, leaves in zip(trees, growing, means):
                 own.append((tests, leaves * (rate if done else 1)))
             if len(stored) > 1:
                 stored.pop(0).unpersist()
     finally:
-        for margins in stored:
-            margins.unpersist()
+        for odds in stored:
+            odds.unpersist()
     return [TreeEnsemble(bins, *map(np.array, zip(*own))) for own in trees]

@@ -1,13 +1,14 @@
 """The three risk classifiers, saved together with their feature encoding.
 
-MLlib trains them, except that the trees of a large training set are grown on binned rows, with the same settings.
+MLlib trains them on small sets. A large set gets the same settings, but its trees are grown on binned rows and its
+regression takes Newton steps.
 """
 
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
 
@@ -29,7 +30,8 @@ from hazardline.models.bagging import grow_forest
 from hazardline.models.binned_trees import Bins
 from hazardline.models.boosting import boost_chain
 from hazardline.models.encoding import FEATURES, LABEL, NUMERIC_FEATURES, FeatureEncoding
-from hazardline.models.ensembles import TreeEnsemble, binned_blocks, find_bins, pass_tasks
+from hazardline.models.ensembles import TreeEnsemble, binned_blocks, find_bins, leaf_sums, pass_tasks
+from hazardline.models.regression import NEWTON_COEFFICIENTS, Regression, fit_regression
 from hazardline.models.splits import SEED, random_draw
 from hazardline.operators.lookups import checkpointed
 from hazardline.session import run_together
@@ -47,7 +49,7 @@ class TrainingSet:
     """Examples as one-hot ``features``, a ``label`` and a class-balancing ``weight``.
 
     A small set is stored once for all models. A large one is not, since each model keeps it in a form of its own;
-    its trees start from the ``plain`` examples, which have the features' columns, the ``label`` and a ``hash``.
+    its models start from the ``plain`` examples, which have the features' columns, the ``label`` and a ``hash``.
     """
 
     encoding: FeatureEncoding
@@ -112,7 +114,7 @@ class Classifier(ABC):
     model_type: ClassVar[type]
 
     encoding: FeatureEncoding
-    models: list[Model] | list[TreeEnsemble]
+    models: list[Model] | list[TreeEnsemble] | list[Regression]
 
     @classmethod
     def fit(cls, training: TrainingSet) -> "Classifier":
@@ -123,9 +125,11 @@ class Classifier(ABC):
         saved = files.read_json(spark, f"{folder}/classifier.json")
         kind = _KINDS[saved["name"]]
 
-        def load_part(path: str) -> Model | TreeEnsemble:
+        def load_part(path: str) -> Model | TreeEnsemble | Regression:
             if saved.get("is_binned"):
                 return TreeEnsemble.load(spark, path)
+            if saved.get("is_regression"):
+                return Regression.load(spark, path)
             return kind.model_type.read().session(spark).load(path)
 
         parts = [partial(load_part, f"{folder}/{part}") for part in saved["parts"]]
@@ -135,17 +139,26 @@ class Classifier(ABC):
     def is_binned(self) -> bool:
         return any(isinstance(model, TreeEnsemble) for model in self.models)
 
+    @property
+    def is_regression(self) -> bool:
+        return any(isinstance(model, Regression) for model in self.models)
+
+    @property
+    def is_from_mllib(self) -> bool:
+        return any(isinstance(model, Model) for model in self.models)
+
     def save(self, spark: SparkSession, folder: str, **notes: object) -> None:
         """Save the models with their encoding, feature list, name and any notes into a new folder."""
         parts = {f"model_{place}": model for place, model in enumerate(self.models)}
-        if self.is_binned:
-            writes = [partial(model.save, spark, f"{folder}/{part}") for part, model in parts.items()]
-        else:
+        if self.is_from_mllib:
             writes = [partial(model.write().session(spark).save, f"{folder}/{part}") for part, model in parts.items()]
+        else:
+            writes = [partial(model.save, spark, f"{folder}/{part}") for part, model in parts.items()]
         run_together(spark, *writes)
         self.encoding.save(spark, folder)
-        description = {"name": self.name, "features": FEATURES, "parts": list(parts), "is_binned": self.is_binned}
-        files.write_json(spark, f"{folder}/classifier.json", description | notes)
+        description = {"name": self.name, "features": FEATURES, "parts": list(parts)}
+        form = {"is_binned": self.is_binned, "is_regression": self.is_regression}
+        files.write_json(spark, f"{folder}/classifier.json", description | form | notes)
 
     def predict(self, rows: DataFrame, null_is_unknown: bool = False) -> DataFrame:
         """Add ``probabilities`` in label order, the most probable ``predicted_label`` and its ``confidence``.
@@ -157,7 +170,7 @@ class Classifier(ABC):
             "scaled", F.expr(f"IF({complete}, scaled, array_repeat(0D, {len(NUMERIC_FEATURES)}))")
         )
         if self.models:
-            scored = self._with_probabilities(encoded if self.is_binned else self.encoding.with_vector(encoded))
+            scored = self._with_probabilities(self.encoding.with_vector(encoded) if self.is_from_mllib else encoded)
         else:
             scored = encoded.withColumn("probabilities", F.lit([1.0]))
         best = F.expr("int(array_position(probabilities, confidence)) - 1")
@@ -169,7 +182,7 @@ class Classifier(ABC):
 
     @classmethod
     @abstractmethod
-    def _train(cls, training: TrainingSet) -> list[Model] | list[TreeEnsemble]:
+    def _train(cls, training: TrainingSet) -> list[Model] | list[TreeEnsemble] | list[Regression]:
         """Fit the models to examples of at least two labels."""
 
     def _with_probabilities(self, rows: DataFrame) -> DataFrame:
@@ -181,28 +194,37 @@ class LogisticModel(Classifier):
 
     name = "Logistic Regression"
     model_type = LogisticRegressionModel
+    is_balanced = True
 
     @classmethod
-    def _train(cls, training: TrainingSet) -> list[Model]:
+    def _train(cls, training: TrainingSet) -> list[Model] | list[Regression]:
+        encoding, most_steps = training.encoding, 800
+        labels = range(len(encoding.labels))
+        if training.is_large and len(labels) * (encoding.width + 1) <= NEWTON_COEFFICIENTS:
+            weights = encoding.label_weights if cls.is_balanced else [1.0 for _ in labels]
+            return [fit_regression(training.plain, encoding, weights, training.share, most_steps)]
         # MLlib averages the loss over the weights, which add up to the number of examples.
         learner = LogisticRegression(
             family="multinomial",
             weightCol="weight",
-            regParam=1 / training.encoding.example_count,
+            regParam=1 / encoding.example_count,
             standardization=False,
-            maxIter=800,
+            maxIter=most_steps,
         )
-        return [learner.fit(training.for_short_passes(range(len(training.encoding.labels))))]
+        points = training.for_short_passes(labels)
+        return [learner.fit(points if cls.is_balanced else points.withColumn("weight", F.lit(1.0)))]
+
+    def _with_probabilities(self, rows: DataFrame) -> DataFrame:
+        if self.is_from_mllib:
+            return super()._with_probabilities(rows)
+        return rows.withColumn("probabilities", self.models[0].chances())
 
 
 class IncidentModel(LogisticModel):
     """The same regression without class weights, so that the probability of a rare outcome stays true to its rate."""
 
     name = "Incident Regression"
-
-    @classmethod
-    def _train(cls, training: TrainingSet) -> list[Model]:
-        return super()._train(replace(training, points=training.points.withColumn("weight", F.lit(1.0))))
+    is_balanced = False
 
 
 class ForestModel(Classifier):
@@ -240,7 +262,7 @@ class ForestModel(Classifier):
             return super()._with_probabilities(rows)
         votes = [f"_votes[{label}]" for label in range(len(self.encoding.labels))]
         shares = ", ".join(f"{own} / ({' + '.join(votes)})" for own in votes)
-        voted = rows.withColumn("_votes", self.models[0].leaf_sums())
+        voted = rows.withColumn("_votes", leaf_sums(self.models))
         return voted.selectExpr("*", f"array({shares}) AS probabilities")
 
 
@@ -273,9 +295,11 @@ class BoostedModel(Classifier):
     def _with_probabilities(self, rows: DataFrame) -> DataFrame:
         *links, rarest = self._chain(self.encoding)
         shares, remainder = {}, "1D"
-        for label, model in zip(links, self.models):
+        if self.is_binned:
+            rows = rows.withColumn("_margins", leaf_sums(self.models))
+        for place, (label, model) in enumerate(zip(links, self.models)):
             if self.is_binned:
-                scored, chance = rows, (1 + F.tanh(model.leaf_sums()[0])) / 2
+                scored, chance = rows, (1 + F.tanh(F.col("_margins")[place])) / 2
             else:
                 scored, chance = model.transform(rows), vector_to_array(F.col("probability"))[1]
             rows = scored.select(*rows.columns, chance.alias(f"_chance_{label}"))

@@ -5,7 +5,7 @@ one by one. A binned row has one byte per input, so the executors can keep all r
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -54,18 +54,25 @@ class TreeEnsemble:
         bins = {"thresholds": self.bins.thresholds, "category_counts": self.bins.category_counts}
         files.write_json(spark, f"{folder}/bins.json", bins)
 
-    def leaf_sums(self) -> Column:
-        """For an encoded row, the outputs of its leaves added up over the trees. Works on streams as well."""
-        bins, tests, leaves = self.bins, self.tests, self.leaves
 
-        @F.arrow_udf("array<double>")
-        def leaf_sums(scaled: pa.Array, codes: pa.Array) -> pa.Array:
-            cells, sums = bins.cells(scaled, codes), np.zeros((len(scaled), leaves.shape[2]))
-            for tree, outputs in zip(tests, leaves):
-                sums += outputs.take(bins.walk(cells, tree), axis=0)
-            return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1], dtype=np.int32), sums.ravel())
+def leaf_sums(ensembles: Sequence[TreeEnsemble]) -> Column:
+    """For an encoded row, its leaves' outputs added up over the trees, for ensembles of the same bins in turn.
 
-        return leaf_sums("scaled", "codes")
+    Works on streams as well.
+    """
+    bins, models = ensembles[0].bins, [(ensemble.tests, ensemble.leaves) for ensemble in ensembles]
+
+    @F.arrow_udf("array<double>")
+    def summed_leaves(scaled: pa.Array, codes: pa.Array) -> pa.Array:
+        cells, parts = bins.cells(scaled, codes), []
+        for tests, leaves in models:
+            parts.append(np.zeros((len(scaled), leaves.shape[2])))
+            for reached, outputs in zip(bins.walk(cells, tests), leaves):
+                parts[-1] += outputs.take(reached, axis=0)
+        sums = np.hstack(parts)
+        return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1], dtype=np.int32), sums.ravel())
+
+    return summed_leaves("scaled", "codes")
 
 
 def pass_tasks(spark: SparkSession, rows: int) -> int:
