@@ -8,11 +8,13 @@ padded with test 0, which sends every row to the right, so all leaves lie on the
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
 
 # The most tests or nodes for which a bit per row is held at one time.
 _BITS_PER_ROW = 512
 
+# Sorting rows by bits costs a step per node. Below this many levels, a step per row is cheaper.
+_BIT_LEVELS = 6
+
 # Several inputs are counted at once while the table of their combinations fits the processor's cache.
 _TABLE_BYTES = 2**19
 
@@ -38,11 +40,14 @@ class Bins:
         self.columns, firsts, spans, self.features = map(np.array, zip(*tests))
         self.firsts, self.spans = firsts.astype(self.dtype), spans.astype(self.dtype)
 
-    def cells(self, scaled: pa.Array, codes: pa.Array) -> np.ndarray:
-        numbers = scaled.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(self.thresholds))
-        known = codes.flatten().fill_null(-1).to_numpy().reshape(-1, len(self.category_counts))
-        binned = [np.searchsorted(limits, values) for limits, values in zip(self.thresholds, numbers.T)]
-        return np.array([*binned, *np.where(known < 0, self.category_counts, known).T], dtype=self.dtype)
+    def cells(self, scaled: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        binned = np.zeros(scaled.shape, dtype=self.dtype)
+        # With a few dozen thresholds, comparing all values with each is faster than a search for each value.
+        for line, limits, values in zip(binned, self.thresholds, scaled):
+            line += len(limits)
+            for limit in limits:
+                line -= (values <= limit).view(np.uint8)
+        return np.vstack([binned, codes.astype(self.dtype, copy=False)])
 
     def walk(self, cells: np.ndarray, trees: np.ndarray) -> np.ndarray:
         """Each row's node on the level below the last tests, numbered from the left, for one tree or a stack."""
@@ -76,14 +81,21 @@ class Answers:
             packed = np.packbits(cells[bins.columns[test]] - bins.firsts[test] < bins.spans[test])
             line[: len(packed)] = packed
         self.bits = bits.view(np.uint64)
+        places = np.arange(self.rows)
+        self.row_bytes, self.row_bits = places >> 3, (128 >> (places & 7)).astype(np.uint8)
 
     def walk(self, trees: np.ndarray) -> np.ndarray:
         """By tree and row, the node on the level below the last tests."""
-        size = max(1, _BITS_PER_ROW // (trees.shape[1] + 1))
-        return np.vstack([self._descend(trees[first : first + size])[0] for first in range(0, len(trees), size)])
+        tops = trees[:, : 2**_BIT_LEVELS - 1]
+        size = _BITS_PER_ROW // (tops.shape[1] + 1)
+        nodes = np.vstack([self._descend(tops[first : first + size])[0] for first in range(0, len(tops), size)])
+        return nodes if tops.shape == trees.shape else np.array(list(map(self._follow, trees, nodes)))
 
     def rows_on(self, tree: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows that a tree's last splits send to the given sides, and for all rows, which of these they meet."""
+        if len(tree) >= 2**_BIT_LEVELS:
+            (nodes,) = self.walk(tree[None])
+            return np.flatnonzero(np.equal.outer(sides, [False, True]).take(nodes)), nodes >> 1
         (splits,), (members,) = self._descend(tree[None, : len(tree) // 2])
         if len(tree):
             sent = self.bits.take(self.tests.searchsorted(tree[len(tree) // 2 :]), axis=0)
@@ -106,6 +118,17 @@ class Answers:
             members = children
         return nodes, members
 
+    def _follow(self, tree: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Take rows from their nodes on level ``_BIT_LEVELS`` to the last one, looking up one answer per level."""
+        answers = self.bits.view(np.uint8)
+        lines, nodes = self.tests.searchsorted(tree) * answers.shape[1], nodes.astype(np.min_scalar_type(len(tree)))
+        for level in range(_BIT_LEVELS, len(tree).bit_length()):
+            places = lines[2**level - 1 :].take(nodes)
+            places += self.row_bytes
+            nodes += nodes
+            nodes += (answers.take(places) & self.row_bits) > 0
+        return nodes
+
     def _any(self, members: np.ndarray) -> np.ndarray:
         return np.unpackbits(np.bitwise_or.reduce(members, axis=1).view(np.uint8), axis=1, count=self.rows)
 

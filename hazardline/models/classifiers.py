@@ -9,9 +9,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark import RDD
 from pyspark.ml import Model
 from pyspark.ml.classification import (
@@ -23,14 +25,24 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardline.models.bagging import grow_forest
 from hazardline.models.binned_trees import Bins
 from hazardline.models.boosting import boost_chain
-from hazardline.models.encoding import FEATURES, LABEL, NUMERIC_FEATURES, FeatureEncoding
-from hazardline.models.ensembles import TreeEnsemble, binned_blocks, find_bins, leaf_sums, pass_tasks
+from hazardline.models.encoding import FEATURES, LABEL, NUMERIC_FEATURES, FeatureEncoding, feature_columns
+from hazardline.models.ensembles import (
+    Scorer,
+    TreeEnsemble,
+    binned_blocks,
+    encoded_blocks,
+    find_bins,
+    kept,
+    leaf_sums,
+    pass_tasks,
+    threshold_sample,
+)
 from hazardline.models.regression import NEWTON_COEFFICIENTS, Regression, fit_regression
 from hazardline.models.splits import SEED, random_draw
 from hazardline.operators.lookups import checkpointed
@@ -48,14 +60,16 @@ _SHORT_PASS_ROWS = 30_000
 class TrainingSet:
     """Examples as one-hot ``features``, a ``label`` and a class-balancing ``weight``.
 
-    A small set is stored once for all models. A large one is not, since each model keeps it in a form of its own;
-    its models start from the ``plain`` examples, which have the features' columns, the ``label`` and a ``hash``.
+    A small set is stored in this form, once for all models. The models of a large one start from ``blocks`` instead,
+    which are made of the ``plain`` examples: the features' columns, the ``label`` and a ``hash``.
+    ``side_by_side`` is the number of sets that are fitted at the same time, this one included.
     """
 
     encoding: FeatureEncoding
     points: DataFrame
     share: float
     plain: DataFrame | None = None
+    side_by_side: int = 1
 
     @classmethod
     def prepare(cls, examples: DataFrame, label: str = LABEL, max_rows: int | None = None) -> "TrainingSet":
@@ -89,11 +103,30 @@ class TrainingSet:
     def is_large(self) -> bool:
         return self.plain is not None
 
+    @cached_property
+    def blocks(self) -> RDD:
+        return encoded_blocks(self.plain, self.encoding)
+
+    @cached_property
+    def _threshold_sample(self) -> pa.Table:
+        return threshold_sample(self.plain, self.size, self.encoding)
+
+    @contextmanager
+    def shared(self) -> Iterator[None]:
+        """Read and encode the examples once for all models that are trained within the ``with`` statement."""
+        if not self.is_large:
+            yield
+            return
+        with kept(self.blocks) as blocks:
+            run_together(self.plain.sparkSession, blocks.count, lambda: self._threshold_sample)
+            yield
+
     @contextmanager
     def binned(self, most_bins: int) -> Iterator[tuple[RDD, Bins]]:
         """A large set as blocks of binned rows, and their bins."""
-        bins = find_bins(self.plain, self.size, self.encoding, most_bins)
-        with binned_blocks(self.encoding.encode(self.plain), self.size, bins) as blocks:
+        bins = find_bins(self._threshold_sample, self.encoding, most_bins)
+        tasks = pass_tasks(self.plain.sparkSession, self.size, self.side_by_side)
+        with kept(binned_blocks(self.blocks, bins, tasks)) as blocks:
             yield blocks, bins
 
     def for_short_passes(self, labels: Sequence[int]) -> DataFrame:
@@ -166,13 +199,13 @@ class Classifier(ABC):
         All three are null for a row with a null or NaN number. Works on streams as well.
         """
         complete = " AND ".join(f"{name} IS NOT NULL AND NOT isnan({name})" for name in NUMERIC_FEATURES)
-        encoded = self.encoding.encode(rows, null_is_unknown).withColumn(
-            "scaled", F.expr(f"IF({complete}, scaled, array_repeat(0D, {len(NUMERIC_FEATURES)}))")
-        )
-        if self.models:
-            scored = self._with_probabilities(self.encoding.with_vector(encoded) if self.is_from_mllib else encoded)
+        if self.is_from_mllib:
+            encoded = self.encoding.encode(rows, null_is_unknown).withColumn(
+                "scaled", F.expr(f"IF({complete}, scaled, array_repeat(0D, {len(NUMERIC_FEATURES)}))")
+            )
+            scored = self._with_probabilities(self.encoding.with_vector(encoded))
         else:
-            scored = encoded.withColumn("probabilities", F.lit([1.0]))
+            scored = rows.withColumn("probabilities", self._chances(null_is_unknown) if self.models else F.lit([1.0]))
         best = F.expr("int(array_position(probabilities, confidence)) - 1")
         return (
             scored.selectExpr(*rows.columns, f"IF({complete}, probabilities, NULL) AS probabilities")
@@ -185,7 +218,23 @@ class Classifier(ABC):
     def _train(cls, training: TrainingSet) -> list[Model] | list[TreeEnsemble] | list[Regression]:
         """Fit the models to examples of at least two labels."""
 
+    @abstractmethod
+    def scorer(self) -> Scorer:
+        """For an encoded row, the probability of each label by the models of a large training set."""
+
+    def _chances(self, null_is_unknown: bool) -> Column:
+        arrays, score = self.encoding.arrays, self.scorer()
+
+        @F.arrow_udf("array<double>")
+        def chances(*columns: pa.Array) -> pa.Array:
+            numbers, codes = arrays.read(columns, null_is_unknown)
+            found = score(arrays.scaled(numbers), codes)
+            return pa.ListArray.from_arrays(np.arange(0, found.size + 1, found.shape[1], dtype=np.int32), found.ravel())
+
+        return chances(*feature_columns())
+
     def _with_probabilities(self, rows: DataFrame) -> DataFrame:
+        """Apply MLlib's models to rows with ``features``."""
         return self.models[0].transform(rows).withColumn("probabilities", vector_to_array(F.col("probability")))
 
 
@@ -202,7 +251,7 @@ class LogisticModel(Classifier):
         labels = range(len(encoding.labels))
         if training.is_large and len(labels) * (encoding.width + 1) <= NEWTON_COEFFICIENTS:
             weights = encoding.label_weights if cls.is_balanced else [1.0 for _ in labels]
-            return [fit_regression(training.plain, encoding, weights, training.share, most_steps)]
+            return [fit_regression(training.blocks, encoding, weights, training.share, most_steps)]
         # MLlib averages the loss over the weights, which add up to the number of examples.
         learner = LogisticRegression(
             family="multinomial",
@@ -214,10 +263,8 @@ class LogisticModel(Classifier):
         points = training.for_short_passes(labels)
         return [learner.fit(points if cls.is_balanced else points.withColumn("weight", F.lit(1.0)))]
 
-    def _with_probabilities(self, rows: DataFrame) -> DataFrame:
-        if self.is_from_mllib:
-            return super()._with_probabilities(rows)
-        return rows.withColumn("probabilities", self.models[0].chances())
+    def scorer(self) -> Scorer:
+        return self.models[0].chances()
 
 
 class IncidentModel(LogisticModel):
@@ -257,13 +304,14 @@ class ForestModel(Classifier):
         as_numbers = {"ml_attr": {"num_attrs": training.encoding.width}}
         return [learner.fit(training.points.withMetadata("features", as_numbers))]
 
-    def _with_probabilities(self, rows: DataFrame) -> DataFrame:
-        if not self.is_binned:
-            return super()._with_probabilities(rows)
-        votes = [f"_votes[{label}]" for label in range(len(self.encoding.labels))]
-        shares = ", ".join(f"{own} / ({' + '.join(votes)})" for own in votes)
-        voted = rows.withColumn("_votes", leaf_sums(self.models))
-        return voted.selectExpr("*", f"array({shares}) AS probabilities")
+    def scorer(self) -> Scorer:
+        count_votes = leaf_sums(self.models)
+
+        def shares(scaled: np.ndarray, codes: np.ndarray) -> np.ndarray:
+            votes = count_votes(scaled, codes)
+            return votes / sum(votes.T)[:, None]
+
+        return shares
 
 
 class BoostedModel(Classifier):
@@ -292,17 +340,24 @@ class BoostedModel(Classifier):
         fits = [partial(first_against_rest, chain[place:]) for place in range(len(chain) - 1)]
         return run_together(training.points.sparkSession, *fits)
 
+    def scorer(self) -> Scorer:
+        margins, (*links, rarest) = leaf_sums(self.models), self._chain(self.encoding)
+
+        def shares(scaled: np.ndarray, codes: np.ndarray) -> np.ndarray:
+            found = np.ones((len(links) + 1, scaled.shape[1]))
+            for label, chance in zip(links, (1 + np.tanh(margins(scaled, codes)).T) / 2):
+                found[label] = found[rarest] * chance
+                found[rarest] *= 1 - chance
+            return found.T
+
+        return shares
+
     def _with_probabilities(self, rows: DataFrame) -> DataFrame:
         *links, rarest = self._chain(self.encoding)
         shares, remainder = {}, "1D"
-        if self.is_binned:
-            rows = rows.withColumn("_margins", leaf_sums(self.models))
-        for place, (label, model) in enumerate(zip(links, self.models)):
-            if self.is_binned:
-                scored, chance = rows, (1 + F.tanh(F.col("_margins")[place])) / 2
-            else:
-                scored, chance = model.transform(rows), vector_to_array(F.col("probability"))[1]
-            rows = scored.select(*rows.columns, chance.alias(f"_chance_{label}"))
+        for label, model in zip(links, self.models):
+            chance = vector_to_array(F.col("probability"))[1]
+            rows = model.transform(rows).select(*rows.columns, chance.alias(f"_chance_{label}"))
             shares[label] = f"{remainder} * _chance_{label}"
             remainder = f"{remainder} * (1 - _chance_{label})"
         shares[rarest] = remainder

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hazardline.functions.rules import FLAGS
 from hazardline.functions.tallies import with_copies
 from hazardline.functions.values import having_numbers
+from hazardline.models.feature_arrays import FeatureArrays
 from hazardline.models.scaling import Scaling
 from hazardline.schemas import MEASURES
 from hazardline.session import run_together
@@ -38,6 +39,12 @@ def labelled_examples(dataset: DataFrame) -> DataFrame:
     return having_numbers(dataset.where(f"{LABEL} IS NOT NULL"), *MEASURES)
 
 
+def feature_columns() -> list[Column]:
+    """The columns that ``FeatureArrays`` reads. Broken text is repaired, as it is in the learned categories."""
+    categories = (F.make_valid_utf8(F.col(name).cast("string")).alias(name) for name in CATEGORY_FEATURES)
+    return [*map(F.col, NUMERIC_FEATURES), *categories]
+
+
 def class_weights(examples: DataFrame) -> DataFrame:
     """Each label's number, and the weight with which its examples count as much as those of any other label."""
     return (
@@ -102,6 +109,13 @@ class FeatureEncoding:
         """By label, the weight with which its examples count as much as those of any other label."""
         return [self.example_count / (len(self.labels) * count) for count in self.label_counts.values()]
 
+    @property
+    def arrays(self) -> FeatureArrays:
+        """This encoding for use inside tasks."""
+        means = [self.scaling.means[name] for name in NUMERIC_FEATURES]
+        deviations = [self.scaling.deviations[name] for name in NUMERIC_FEATURES]
+        return FeatureArrays(means, deviations, [self.categories[name] for name in CATEGORY_FEATURES])
+
     def label_index(self, label: str = LABEL) -> Column:
         return (F.array_position(F.lit(self.labels).cast("array<string>"), F.col(label)) - 1).cast("int")
 

@@ -5,23 +5,25 @@ one by one. A binned row has one byte per input, so the executors can keep all r
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardline.models import binned_trees
+from hazardline.models import binned_trees, feature_arrays
 from hazardline.models.binned_trees import Bins, even_thresholds
-from hazardline.models.encoding import NUMERIC_FEATURES, FeatureEncoding
+from hazardline.models.encoding import FEATURES, NUMERIC_FEATURES, FeatureEncoding, feature_columns
 from hazardline.sources import files
 
 # The tree code travels with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(binned_trees)
+cloudpickle.register_pickle_by_value(feature_arrays)
 
 TASK_ROWS = 2_000_000
 BLOCK_ROWS = 100_000
@@ -29,6 +31,12 @@ BLOCK_ROWS = 100_000
 # The borders of the bins are placed by this many random rows. Splits and leaves are then learned from all rows.
 THRESHOLD_ROWS = 50_000
 
+# Binned rows are dealt to their tasks in pieces of this size.
+_PIECE_ROWS = 10_000
+
+# Takes scaled numbers and codes by feature and row, and gives values by row. It runs inside tasks.
+Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 _TREE_SCHEMA = "tree bigint, tests array<bigint>, leaves array<double>"
 
 
@@ -55,62 +63,88 @@ class TreeEnsemble:
         files.write_json(spark, f"{folder}/bins.json", bins)
 
 
-def leaf_sums(ensembles: Sequence[TreeEnsemble]) -> Column:
-    """For an encoded row, its leaves' outputs added up over the trees, for ensembles of the same bins in turn.
-
-    Works on streams as well.
-    """
+def leaf_sums(ensembles: Sequence[TreeEnsemble]) -> Scorer:
+    """For an encoded row, its leaves' outputs added up over the trees, for ensembles of the same bins in turn."""
     bins, models = ensembles[0].bins, [(ensemble.tests, ensemble.leaves) for ensemble in ensembles]
 
-    @F.arrow_udf("array<double>")
-    def summed_leaves(scaled: pa.Array, codes: pa.Array) -> pa.Array:
+    def summed_leaves(scaled: np.ndarray, codes: np.ndarray) -> np.ndarray:
         cells, parts = bins.cells(scaled, codes), []
         for tests, leaves in models:
-            parts.append(np.zeros((len(scaled), leaves.shape[2])))
+            parts.append(np.zeros((cells.shape[1], leaves.shape[2])))
             for reached, outputs in zip(bins.walk(cells, tests), leaves):
                 parts[-1] += outputs.take(reached, axis=0)
-        sums = np.hstack(parts)
-        return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1], dtype=np.int32), sums.ravel())
+        return np.hstack(parts)
+
+    return summed_leaves
 
-    return summed_leaves("scaled", "codes")
 
+def pass_tasks(spark: SparkSession, rows: int, side_by_side: int = 1) -> int:
+    """The number of tasks for a pass over the rows: the same for every core, and none with more than ``TASK_ROWS``.
 
-def pass_tasks(spark: SparkSession, rows: int) -> int:
-    """The number of tasks for a pass over the rows: the same for every core, and none with more than ``TASK_ROWS``."""
-    cores = spark.sparkContext.defaultParallelism
+    Fits that run ``side_by_side`` divide the cores among them, since every task of every pass has a fixed cost.
+    """
+    cores = math.ceil(spark.sparkContext.defaultParallelism / side_by_side)
     return cores * math.ceil(rows / (cores * TASK_ROWS))
 
 
-def find_bins(examples: DataFrame, rows: int, encoding: FeatureEncoding, most: int) -> Bins:
-    """At most ``most`` bins for each scaled number and one for each category, from examples with a ``hash``."""
+def threshold_sample(examples: DataFrame, rows: int, encoding: FeatureEncoding) -> pa.Table:
+    """The scaled numbers of about ``THRESHOLD_ROWS`` of the examples, drawn by their ``hash``."""
     drawn = examples.where(F.pmod("hash", F.lit(rows)) < THRESHOLD_ROWS)
-    numbers = drawn.selectExpr(*encoding.scaling.expressions().values()).toDF(*NUMERIC_FEATURES).toArrow()
-    thresholds = [even_thresholds(values.to_numpy(), most) for values in numbers.columns]
-    return Bins(thresholds, [len(values) for values in encoding.categories.values()])
+    return drawn.selectExpr(*encoding.scaling.expressions().values()).toDF(*NUMERIC_FEATURES).toArrow()
 
 
-@contextmanager
-def binned_blocks(encoded: DataFrame, rows: int, bins: Bins) -> Iterator[RDD]:
-    """All rows as arrays of cells, labels and hashes, spread evenly and kept on the executors until the block ends."""
-    record = np.dtype([("cells", bins.dtype, (len(bins.sizes),)), ("label", np.int32), ("hash", np.uint64)])
-    block_rows = BLOCK_ROWS
+def find_bins(sample: pa.Table, encoding: FeatureEncoding, most: int) -> Bins:
+    """At most ``most`` bins for each scaled number and one for each category."""
+    thresholds = [even_thresholds(values.to_numpy(), most) for values in sample.columns]
+    return Bins(thresholds, encoding.arrays.category_counts)
+
+
+def encoded_blocks(examples: DataFrame, encoding: FeatureEncoding) -> RDD:
+    """All rows as arrays of scaled numbers, codes, labels and hashes. In a block, rows of equal codes lie together."""
+    arrays, block_rows, names = encoding.arrays, BLOCK_ROWS, FEATURES
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = np.empty(len(batch), record)
-            packed["cells"] = bins.cells(batch["scaled"], batch["codes"]).T
-            packed["label"], packed["hash"] = batch["label"].to_numpy(), batch["hash"].to_numpy()
-            yield pa.record_batch({"packed": [packed.tobytes()]})
-
-    def unpack(parts: Iterable[Row]) -> Iterator[tuple]:
-        packed = np.frombuffer(b"".join(part.packed for part in parts), record)
-        if len(packed):
-            for block in np.array_split(packed, math.ceil(len(packed) / block_rows)):
-                yield block["cells"].T.copy(), block["label"].copy(), block["hash"].copy()
-
-    parts = encoded.select("scaled", "codes", "label", "hash").mapInArrow(pack, "packed binary")
-    blocks = parts.repartition(pass_tasks(encoded.sparkSession, rows)).rdd.mapPartitions(unpack)
+        for first in batches:
+            held = [first]
+            while sum(map(len, held)) < block_rows and (batch := next(batches, None)) is not None:
+                held.append(batch)
+            rows = pa.concat_batches(held)
+            numbers, codes = arrays.read([rows[name] for name in names])
+            labels, hashes = rows["label"].to_numpy().astype(np.int32), rows["hash"].to_numpy().view(np.uint64)
+            order = np.lexsort(codes)
+            block = tuple(own.take(order, axis=-1) for own in (arrays.scaled(numbers), codes, labels, hashes))
+            yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+    packed = examples.select(*feature_columns(), "label", "hash").mapInArrow(pack, "block binary")
+    return packed.rdd.map(lambda row: pickle.loads(row.block))
+
+
+@contextmanager
+def kept(blocks: RDD) -> Iterator[RDD]:
+    """Keep the blocks on the executors for the length of a ``with`` statement, unless they are kept already."""
+    if blocks.is_cached:
+        yield blocks
+        return
     try:
         yield blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     finally:
         blocks.unpersist()
+
+
+def binned_blocks(encoded: RDD, bins: Bins, tasks: int) -> RDD:
+    """Encoded blocks as arrays of cells, labels and hashes, spread evenly over the tasks."""
+    block_rows, piece_rows = BLOCK_ROWS, _PIECE_ROWS
+
+    def deal(turn: int, blocks: Iterable[tuple]) -> Iterator[tuple[int, list]]:
+        for scaled, codes, labels, hashes in blocks:
+            block = bins.cells(scaled, codes), labels, hashes
+            for start in range(0, len(labels), piece_rows):
+                yield turn % tasks, [own[..., start : start + piece_rows] for own in block]
+                turn += 1
+
+    def gather(dealt: Iterable[tuple[int, list]]) -> Iterator[tuple]:
+        whole = [np.hstack(pieces) for pieces in zip(*(piece for _, piece in dealt))]
+        for block in zip(*(np.array_split(own, math.ceil(own.shape[-1] / block_rows), axis=-1) for own in whole)):
+            yield tuple(own.copy() for own in block)
+
+    return encoded.mapPartitionsWithIndex(deal).partitionBy(tasks, int).mapPartitions(gather)

@@ -10,7 +10,10 @@ import math
 import numpy as np
 
 # Rows are walked in portions that fit the processor's cache.
-_PORTION = 4096
+_PORTION = 16_384
+
+# The upper levels have so few splits that putting all of them to every row is cheaper than looking up its own.
+_UPPER_LEVELS = 5
 
 
 def expected_path_length(size: int) -> float:
@@ -47,15 +50,31 @@ def grow_tree(sample: np.ndarray, generator: np.random.Generator) -> tuple[np.nd
 
 def mean_path_lengths(rows: np.ndarray, columns: np.ndarray, limits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Each row's path length averaged over the trees, whose arrays are stacked one tree per line."""
-    inner_nodes = columns.shape[1]
-    total = np.zeros(len(rows))
+    height = columns.shape[1].bit_length()
+    upper, total = min(height, _UPPER_LEVELS), np.zeros(len(rows))
     for start in range(0, len(rows), _PORTION):
-        portion = np.ascontiguousarray(rows[start : start + _PORTION])
-        row_starts = np.arange(0, portion.size, portion.shape[1])
-        for tree_columns, tree_limits, tree_lengths in zip(columns, limits, lengths):
-            node = np.zeros(len(portion), dtype=np.intp)
-            for _ in range(inner_nodes.bit_length()):
-                values = portion.take(row_starts + tree_columns.take(node))
-                node = 2 * node + 1 + (values > tree_limits.take(node))
-            total[start : start + _PORTION] += tree_lengths.take(node - inner_nodes)
+        portion = np.ascontiguousarray(rows[start : start + _PORTION].T)
+        row_numbers, column_starts = np.arange(portion.shape[1]), columns.astype(np.intp) * portion.shape[1]
+        for tree_columns, tree_starts, tree_limits, tree_lengths in zip(columns, column_starts, limits, lengths):
+            node = _nodes_on(upper, portion, tree_columns, tree_limits).astype(np.intp)
+            for level in range(upper, height):
+                places = tree_starts[2**level - 1 :].take(node)
+                places += row_numbers
+                goes_right = portion.take(places) > tree_limits[2**level - 1 :].take(node)
+                node += node
+                node += goes_right
+            total[start : start + _PORTION] += tree_lengths.take(node)
     return total / len(columns)
+
+
+def _nodes_on(level: int, by_column: np.ndarray, columns: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Each row's node on one of a tree's upper levels, numbered from the left."""
+    goes_right = np.empty((2**level - 1, by_column.shape[1]), dtype=bool)
+    for answers, column, limit in zip(goes_right, columns, limits):
+        np.greater(by_column[column], limit, out=answers)
+    # Working upwards, each node takes over from one of its children where every row would end.
+    ends = np.arange(2**level, dtype=np.uint8)[:, None]
+    while len(ends) > 1:
+        own = goes_right[len(ends) // 2 - 1 : len(ends) - 1].view(np.uint8)
+        ends = ends[::2] + own * (ends[1::2] - ends[::2])
+    return np.broadcast_to(ends[0], by_column.shape[1])

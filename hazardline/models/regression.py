@@ -5,20 +5,18 @@ exact curvature about a dozen reach the same minimum. Only totals reach the driv
 the number of rows.
 """
 
-import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark import RDD, cloudpickle
+from pyspark.sql import SparkSession
 
-from hazardline.models import ensembles, softmax
+from hazardline.models import softmax
 from hazardline.models.encoding import FeatureEncoding
-from hazardline.models.softmax import derivatives, grouped, inputs, probabilities
+from hazardline.models.ensembles import Scorer, kept
+from hazardline.models.softmax import derivatives, grouped, probabilities, slots_of
 from hazardline.sources import files
 
 # The arithmetic travels with the tasks, so executors do not need this package installed.
@@ -47,42 +45,23 @@ class Regression:
         content = {"coefficients": self.coefficients.tolist(), "category_counts": self.category_counts}
         files.write_json(spark, f"{folder}/regression.json", content)
 
-    def chances(self) -> Column:
-        """For an encoded row, the probability of each label. Works on streams as well."""
+    def chances(self) -> Scorer:
+        """For an encoded row, the probability of each label."""
         coefficients, counts = self.coefficients, self.category_counts
-
-        @F.arrow_udf("array<double>")
-        def chances(scaled: pa.Array, codes: pa.Array) -> pa.Array:
-            found = probabilities(coefficients, *inputs(scaled, codes, counts))
-            return pa.ListArray.from_arrays(np.arange(0, found.size + 1, found.shape[1], dtype=np.int32), found.ravel())
-
-        return chances("scaled", "codes")
+        return lambda scaled, codes: probabilities(coefficients, scaled, slots_of(codes, len(scaled), counts))
 
 
 def fit_regression(
-    examples: DataFrame, encoding: FeatureEncoding, label_weights: Sequence[float], penalty: float, most_steps: int
+    encoded: RDD, encoding: FeatureEncoding, label_weights: Sequence[float], penalty: float, most_steps: int
 ) -> Regression:
     """Minimise the summed, weighted cross-entropy plus ``penalty`` times half the squared coefficients."""
-    counts, block_rows = [len(values) for values in encoding.categories.values()], ensembles.BLOCK_ROWS
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for first in batches:
-            held = [first]
-            while sum(map(len, held)) < block_rows and (batch := next(batches, None)) is not None:
-                held.append(batch)
-            rows = pa.concat_batches(held)
-            block = grouped(*inputs(rows["scaled"], rows["codes"], counts), rows["label"].to_numpy())
-            yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-    packed = encoding.encode(examples).select("scaled", "codes", "label").mapInArrow(pack, "block binary")
-    blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    counts = encoding.arrays.category_counts
     start, weights = np.zeros((len(encoding.labels), encoding.width + 1)), np.array(label_weights)
     priors = np.log(weights * list(encoding.label_counts.values()))
     start[:, -1] = priors - priors.mean()
-    try:
+    with kept(encoded):
+        blocks = encoded.map(lambda block: grouped(block, counts))
         return Regression(_descend(blocks, start, weights, penalty, most_steps), counts)
-    finally:
-        blocks.unpersist()
 
 
 def _descend(blocks: RDD, start: np.ndarray, weights: np.ndarray, penalty: float, most_steps: int) -> np.ndarray:

@@ -8,15 +8,12 @@ from collections.abc import Iterable, Sequence
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 
 
-def inputs(scaled: pa.Array, codes: pa.Array, category_counts: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-    """The rows' numbers and their slots, one line per input. An unknown category gets slot -1."""
-    numbers = scaled.flatten().to_numpy(zero_copy_only=False).reshape(len(scaled), -1)
-    known = codes.flatten().fill_null(-1).to_numpy().reshape(len(codes), -1)
-    *firsts, intercept = np.cumsum([numbers.shape[1], *category_counts])
-    return numbers.T, np.vstack([np.where(known < 0, -1, known + firsts).T, np.full(len(codes), intercept)])
+def slots_of(codes: np.ndarray, number_count: int, category_counts: Sequence[int]) -> np.ndarray:
+    """The rows' slots, one line per category and one for the intercept. An unknown category gets slot -1."""
+    *firsts, intercept = np.cumsum([number_count, *category_counts])
+    return np.vstack([np.where(codes.T < category_counts, codes.T + firsts, -1).T, np.full(codes.shape[1], intercept)])
 
 
 def probabilities(coefficients: np.ndarray, numbers: np.ndarray, slots: np.ndarray) -> np.ndarray:
@@ -27,13 +24,11 @@ def probabilities(coefficients: np.ndarray, numbers: np.ndarray, slots: np.ndarr
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def grouped(numbers: np.ndarray, slots: np.ndarray, labels: np.ndarray) -> tuple:
-    """A block: numbers and labels in the order of the groups, and each group's first row and slots."""
-    slots = slots.astype(np.min_scalar_type(int(slots.max())))
-    order = np.lexsort(slots)
-    slots = slots.take(order, axis=1)
-    starts = np.flatnonzero(np.append(True, (slots[:, 1:] != slots[:, :-1]).any(axis=0)))
-    return numbers.take(order, axis=1), labels.take(order).astype(np.int16), starts, slots.take(starts, axis=1)
+def grouped(block: tuple, category_counts: Sequence[int]) -> tuple:
+    """An encoded block's numbers and labels, and the first row and the slots of each of its groups."""
+    numbers, codes, labels, _ = block
+    starts = np.flatnonzero(np.append(True, (codes[:, 1:] != codes[:, :-1]).any(axis=0)))
+    return numbers, labels, starts, slots_of(codes.take(starts, axis=1), len(numbers), category_counts)
 
 
 def derivatives(coefficients: np.ndarray, label_weights: np.ndarray, blocks: Iterable[tuple]) -> tuple:

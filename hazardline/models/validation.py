@@ -1,13 +1,19 @@
 """Looking behind a classifier's score: how it does in zones that it never saw, and which inputs it relies on."""
 
+from dataclasses import replace
+import re
+from collections.abc import Iterator
 from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardline.functions.rules import FLAGS, with_flags
+from hazardline.functions.tallies import tally, with_copies
 from hazardline.models.classifiers import Classifier, TrainingSet
-from hazardline.models.encoding import FEATURES, LABEL
+from hazardline.models.encoding import FEATURES, LABEL, feature_columns
 from hazardline.models.splits import IDENTITY, random_draw
 from hazardline.operators.lookups import lookup_table, materialize
 from hazardline.operators.ordering import count_copies, number_copies, number_rows
@@ -18,6 +24,9 @@ ZONE_FOLDS = 4
 # The features that can be shuffled. Each flag follows from its status.
 INPUTS = tuple(name for name in FEATURES if name not in FLAGS)
 
+# The empty name stands for the rows as they are.
+_VARIANTS = ["", *INPUTS]
+
 
 def predict_unseen_zones(examples: DataFrame, kind: type[Classifier], folds: int = ZONE_FOLDS) -> DataFrame:
     """Deal the zones, by name, into folds, and add to each example the ``predicted_label`` of the other folds' model.
@@ -27,15 +36,17 @@ def predict_unseen_zones(examples: DataFrame, kind: type[Classifier], folds: int
     counted = materialize(count_copies(examples.where("zone_id IS NOT NULL")))
     zones = counted.select("zone_id").distinct()
     numbered = zones.selectExpr("*", f"(row_number() OVER (ORDER BY zone_id) - 1) % {folds} AS fold")
-    placed = number_copies(counted).join(lookup_table(numbered), "zone_id")
-    labels = dict(placed.groupBy("fold").agg(F.collect_set(LABEL)).collect())
+    dealt = counted.join(lookup_table(numbered), "zone_id")
+    placed = number_copies(dealt).select(*dealt.drop("copies", "fold").columns, "copy_no", "fold")
+    labels = dict(dealt.groupBy("fold").agg(F.collect_set(LABEL)).collect())
     columns = [*examples.columns, "fold", "predicted_label"]
 
     def predict(fold: int) -> DataFrame:
         own = placed.where(F.col("fold") == fold)
         if fold not in labels or len({label for other in labels.keys() - {fold} for label in labels[other]}) < 2:
             return own.withColumn("predicted_label", F.lit(None).cast("string")).select(*columns)
-        return kind.fit(TrainingSet.prepare(placed.where(F.col("fold") != fold))).predict(own).select(*columns)
+        others = replace(TrainingSet.prepare(placed.where(F.col("fold") != fold)), side_by_side=len(labels))
+        return kind.fit(others).predict(own).select(*columns)
 
     predictions = run_together(examples.sparkSession, *(partial(predict, fold) for fold in range(folds)))
     return reduce(DataFrame.union, predictions)
@@ -48,23 +59,19 @@ def permutation_importance(classifier: Classifier, test_rows: DataFrame) -> Data
     """
     ring = number_rows(test_rows.withColumn("draw", random_draw([LABEL, *IDENTITY])), ["draw", *IDENTITY], "place")
     total = test_rows.count()
-    donors = ring.select(F.col("place").alias("next_place"), F.struct(*INPUTS).alias("donor"))
-    # The empty name stands for the rows as they are.
-    every_feature = F.explode(F.lit(["", *INPUTS])).alias("feature")
-    variants = (
-        ring.withColumn("next_place", F.col("place") % max(total, 1) + 1)
-        .join(donors, "next_place")
-        .select("*", every_feature)
-        .selectExpr("feature", LABEL, *(f"IF(feature = '{name}', donor.{name}, {name}) AS {name}" for name in INPUTS))
-    )
+    placed = with_flags(ring.drop(*FLAGS)).select("place", LABEL, F.struct(*feature_columns()).alias("own"))
+    donors = placed.selectExpr("place AS next_place", "own AS donor")
+    pairs = placed.withColumn("next_place", F.col("place") % max(total, 1) + 1).join(donors, "next_place")
+    outcomes = _variants_by_batch if classifier.is_binned or classifier.is_regression else _variants_by_row
+    every_feature = F.explode(F.lit(_VARIANTS)).alias("feature")
     shares = (
-        classifier.predict(with_flags(variants))
+        outcomes(classifier, pairs.select(LABEL, "own", "donor"))
         .selectExpr("*", f"explode(array_distinct(array({LABEL}, predicted_label))) AS label")
         .groupBy("feature", "label")
         .agg(
-            F.expr(f"count_if({LABEL} = label) AS support"),
-            F.expr("count_if(predicted_label = label) AS claimed"),
-            F.expr(f"count_if(predicted_label = {LABEL}) AS correct"),
+            F.expr(tally(f"{LABEL} = label")).alias("support"),
+            F.expr(tally("predicted_label = label")).alias("claimed"),
+            F.expr(tally(f"predicted_label = {LABEL}")).alias("correct"),
         )
         .selectExpr("feature", f"2 * correct / (support + claimed) * support / {max(total, 1)} AS share")
         .union(test_rows.sparkSession.range(1).select(every_feature, F.lit(0.0)))
@@ -80,3 +87,33 @@ def permutation_importance(classifier: Classifier, test_rows: DataFrame) -> Data
         .selectExpr("*", "base_f1 - shuffled_f1 AS importance")
         .selectExpr("*", "row_number() OVER (ORDER BY importance DESC, feature) AS row_no")
     )
+
+
+def _variants_by_row(classifier: Classifier, pairs: DataFrame) -> DataFrame:
+    """For each pair and ``feature``, the ``predicted_label`` of the own row with that feature of the donor."""
+    variants = pairs.withColumn("feature", F.explode(F.lit(_VARIANTS))).selectExpr(
+        "feature", LABEL, *(f"IF(feature = '{name}', donor.{name}, own.{name}) AS {name}" for name in INPUTS)
+    )
+    return with_copies(classifier.predict(with_flags(variants)))
+
+
+def _variants_by_batch(classifier: Classifier, pairs: DataFrame) -> DataFrame:
+    """Like ``_variants_by_row``, but a batch is encoded once for all features and its equal outcomes are counted."""
+    arrays, score, labels = classifier.encoding.arrays, classifier.scorer(), classifier.encoding.labels
+    swaps = {
+        feature: np.array([[feature in re.findall(r"\w+", FLAGS.get(name, name))] for name in FEATURES])
+        for feature in _VARIANTS
+    }
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, donor = (arrays.read(batch[side].flatten()) for side in ("own", "donor"))
+            for feature, swapped in swaps.items():
+                numbers, codes = map(np.where, np.split(swapped, [len(own[0])]), donor, own)
+                best = pa.array(score(arrays.scaled(numbers), codes).argmax(axis=1), mask=np.isnan(numbers).any(axis=0))
+                found = pa.table({LABEL: batch[LABEL], "predicted_label": pa.array(labels).take(best)})
+                counts = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
+                named = counts.append_column("feature", pa.repeat(feature, len(counts)))
+                yield from named.rename_columns({"count_all": "copies"}).to_batches()
+
+    return pairs.mapInArrow(count, f"{LABEL} string, predicted_label string, copies bigint, feature string")

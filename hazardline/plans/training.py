@@ -96,18 +96,35 @@ def train_and_compare(
     Returns the comparison on the test rows. Model, test rows and reports replace the previous ones together.
     """
     spark = workspace.spark
+    with experiment.training.shared():
+        trained = run_together(spark, *(partial(experiment.train, kind) for kind in kinds))
+
+    with workspace.release(RISK_MODEL).publish() as folder:
+        # Picking the test rows takes a pass over all examples, so every model is tested on the stored ones.
+        experiment.test_rows.write.parquet(f"{folder}/test_rows")
+        test_rows = spark.read.schema(experiment.test_rows.schema).parquet(f"{folder}/test_rows")
+        tested = run_together(spark, *(partial(evaluate, classifier, test_rows) for classifier in trained))
+        trials = {classifier.name: (classifier, outcomes) for classifier, outcomes in zip(trained, tested)}
+        comparison = _comparison(trials, experiment.encoding.example_count)
+        records = [row.asDict() for row in comparison.take(len(trials))]
+        best, outcomes = trials[next(record["model"] for record in records if record["is_best"])]
+        run_together(
+            spark,
+            lambda: best.save(spark, folder, scores=records),
+            lambda: write_report(as_one_file(comparison, F.desc("f1_score"), "model"), folder, "model_comparison"),
+            lambda: write_class_report(outcomes, folder),
+            lambda: write_confusion_matrix(outcomes, folder),
+        )
+    return comparison
 
-    def trial(kind: type[Classifier]) -> tuple[Classifier, Outcomes]:
-        classifier = experiment.train(kind)
-        return classifier, evaluate(classifier, experiment.test_rows)
 
-    trials = {result[0].name: result for result in run_together(spark, *(partial(trial, kind) for kind in kinds))}
+def _comparison(trials: dict[str, tuple[Classifier, Outcomes]], train_rows: int) -> DataFrame:
     scores = [
         outcomes.report()
         .where("entry = 'weighted avg'")
         .selectExpr(
             f"'{name}' AS model",
-            f"{experiment.encoding.example_count}L AS train_rows",
+            f"{train_rows}L AS train_rows",
             "support AS test_rows",
             # Recall weighted by support is the share of correct rows.
             "round(recall, 3) AS accuracy",
@@ -116,20 +133,7 @@ def train_and_compare(
         for name, (_, outcomes) in trials.items()
     ]
     is_best = "row_number() OVER (ORDER BY f1_score DESC, model) = 1 AS is_best"
-    comparison = compute_once(reduce(DataFrame.union, scores).selectExpr("*", is_best))
-    records = [row.asDict() for row in comparison.take(len(trials))]
-    best, outcomes = trials[next(record["model"] for record in records if record["is_best"])]
-
-    with workspace.release(RISK_MODEL).publish() as folder:
-        run_together(
-            spark,
-            lambda: best.save(spark, folder, scores=records),
-            lambda: experiment.test_rows.write.parquet(f"{folder}/test_rows"),
-            lambda: write_report(as_one_file(comparison, F.desc("f1_score"), "model"), folder, "model_comparison"),
-            lambda: write_class_report(outcomes, folder),
-            lambda: write_confusion_matrix(outcomes, folder),
-        )
-    return comparison
+    return compute_once(reduce(DataFrame.union, scores).selectExpr("*", is_best))
 
 
 def release_name(kind: type[Classifier]) -> str:

@@ -1,11 +1,14 @@
 """Classifiers of training sets that count as large, whose trees are grown on binned rows."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hazardline.functions.rules import FLAGS, with_flags
 from hazardline.models import classifiers, ensembles, validation
-from hazardline.models.binned_trees import Bins, Histogram
+from hazardline.models.binned_trees import Answers, Bins, Histogram
 from hazardline.models.classifiers import BoostedModel, ForestModel, TrainingSet
 from hazardline.plans import training
 from hazardline.queries import reporting
@@ -46,6 +49,18 @@ def examples(spark):
     return spark.createDataFrame(with_flags(rows.selectExpr("*", label)).toArrow()).coalesce(1)
 
 
+def watched(rows):
+    """The same rows, and an accumulator of how many times a row's gas level has been read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def noted(level):
+        reads.add(1)
+        return level
+
+    return rows.withColumn("gas_level", noted.asNondeterministic()("gas_level")), reads
+
+
 def test_walks_and_totals_equal_those_worked_out_row_by_row():
     bins, draw = Bins([[0.5, 1.5, 2.5], [], [0.5]], [300, 2]), np.random.default_rng(1)
     cells = np.array([draw.integers(size, size=500) for size in bins.sizes], dtype=bins.dtype)
@@ -61,6 +76,26 @@ def test_walks_and_totals_equal_those_worked_out_row_by_row():
     assert np.allclose(bins.to_the_right(histogram.totals()), (np.eye(40)[groups].T * weights) @ passes)
 
 
+def test_a_deep_tree_is_walked_without_a_bit_per_row_and_leaf():
+    bins, draw, depth, size = Bins([[0.5, 1.5, 2.5]] * 4, [3]), np.random.default_rng(2), 12, 20_001
+    cells = draw.integers(4, size=(5, size), dtype=bins.dtype)
+    passes = cells[bins.columns].T - bins.firsts < bins.spans
+    tree, nodes = draw.integers(len(bins.columns), size=2**depth - 1), np.zeros(size, dtype=int)
+    for _ in range(depth):
+        nodes = 2 * nodes + 1 + passes[np.arange(size), tree[nodes]]
+    leaves, sides = nodes - len(tree), draw.random(2 ** (depth - 1)) < 0.5
+
+    tracemalloc.start()
+    try:
+        reached, (rows, splits) = bins.walk(cells, tree), Answers(bins, cells, tree).rows_on(tree, sides)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(reached, leaves) and np.array_equal(splits, leaves // 2)
+    assert np.array_equal(rows, np.flatnonzero(leaves % 2 == sides[leaves // 2]))
+    assert peak < 100 * size
+
+
 def test_a_large_forest_is_grown_on_binned_rows_whatever_their_layout(examples, monkeypatch):
     monkeypatch.delattr(classifiers, "RandomForestClassifier")
     train, test = examples.where("reading_id % 4 > 0"), examples.where("reading_id % 4 = 0")
@@ -85,6 +120,18 @@ def test_large_folds_store_no_one_hot_rows(examples, monkeypatch):
     assert len(pairs) == examples.dropna(subset="zone_id").count() and weighted_f1(pairs) > 0.9
 
 
+def test_large_folds_divide_the_cores_among_them(spark, examples, monkeypatch):
+    tasks, boost = [], classifiers.boost_chain
+
+    def first_round(blocks, bins, chain, rounds, depth, rate):
+        tasks.append(blocks.getNumPartitions())
+        return boost(blocks, bins, chain, 1, depth, rate)
+
+    monkeypatch.setattr(classifiers, "boost_chain", first_round)
+    validation.predict_unseen_zones(examples, BoostedModel)
+    assert tasks == [np.ceil(spark.sparkContext.defaultParallelism / 4)] * 4
+
+
 @pytest.fixture(scope="module")
 def compared(spark, examples):
     """A workspace with the best model, and the comparison. Low lies at both ends here, which only trees can learn."""
@@ -104,6 +151,15 @@ def test_a_large_set_trains_all_three_models_without_storing_one_hot_rows(compar
     assert training.load_classifier(workspace).is_binned
 
 
+def test_compared_models_share_one_encoding_pass_and_one_sample(spark, examples, workspace):
+    rows, reads = watched(examples)
+    held_out = examples.limit(100).withColumn("split", F.lit("test"))
+    experiment, before = training.Experiment(held_out, TrainingSet.prepare(rows)), reads.value
+    training.train_and_compare(experiment, workspace, [classifiers.LogisticModel, ForestModel])
+    assert reads.value - before == 2 * examples.count()
+    assert not experiment.training.blocks.is_cached
+
+
 def test_the_regression_of_a_large_set_is_that_of_a_small_one(examples, monkeypatch):
     def probabilities():
         scored = classifiers.LogisticModel.fit(TrainingSet.prepare(examples)).predict(examples)
@@ -114,6 +170,13 @@ def test_the_regression_of_a_large_set_is_that_of_a_small_one(examples, monkeypa
     assert np.abs(large - probabilities()).max() < 0.01
 
 
+def test_the_held_out_rows_are_picked_once_for_testing_and_storing(examples, workspace):
+    held_out, reads = watched(examples.limit(100).withColumn("split", F.lit("test")))
+    experiment = training.Experiment(held_out, TrainingSet.prepare(examples))
+    training.train_and_compare(experiment, workspace, [classifiers.LogisticModel])
+    assert sum(row["support"] for row in records(training.report_on_best_model(None, workspace))) == reads.value == 100
+
+
 def test_the_report_on_loaded_binned_trees_repeats_their_score(compared):
     workspace, (best, *_) = compared
     labels = records(training.report_on_best_model(None, workspace))
@@ -128,6 +191,16 @@ def test_loaded_binned_trees_rely_on_the_inputs_that_make_the_label(compared):
     assert len(importance) == 13 and importance["risk_zone"] == 0
 
 
+def test_shuffling_within_batches_ranks_like_writing_out_every_variant(compared, monkeypatch):
+    classifier, test_rows = training.stored_trial(None, compared[0])
+    rows = test_rows.withColumn("pressure", F.expr("IF(reading_id % 9 = 0, NULL, pressure)"))
+    with monkeypatch.context() as patch:
+        patch.delattr(classifiers.Classifier, "predict")
+        ranking = tuples(validation.permutation_importance(classifier, rows))
+    monkeypatch.setattr(validation, "_variants_by_batch", validation._variants_by_row)
+    assert_same_rows(validation.permutation_importance(classifier, rows), ranking)
+
+
 def test_binned_trees_score_requests_of_unknown_zones_but_not_those_with_a_gap(compared, examples):
     entered = examples.where("reading_id < 60").drop(*FLAGS)
     requests = entered.selectExpr(
