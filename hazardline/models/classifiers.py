@@ -6,9 +6,9 @@ regression takes Newton steps.
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import ClassVar
 
@@ -36,12 +36,14 @@ from hazardline.models.ensembles import (
     Scorer,
     TreeEnsemble,
     binned_blocks,
+    blocks_of_known_zones,
     encoded_blocks,
     find_bins,
     kept,
     leaf_sums,
     pass_tasks,
     threshold_sample,
+    threshold_sample_of_blocks,
 )
 from hazardline.models.regression import NEWTON_COEFFICIENTS, Regression, fit_regression
 from hazardline.models.splits import SEED, random_draw
@@ -62,7 +64,8 @@ class TrainingSet:
 
     A small set is stored in this form, once for all models. The models of a large one start from ``blocks`` instead,
     which are made of the ``plain`` examples: the features' columns, the ``label`` and a ``hash``.
-    ``side_by_side`` is the number of sets that are fitted at the same time, this one included.
+    ``side_by_side`` is the number of sets that are fitted at the same time, this one included. Such sets may
+    have blocks that are ``derived`` from common ones, and then do not read their examples at all.
     """
 
     encoding: FeatureEncoding
@@ -70,6 +73,7 @@ class TrainingSet:
     share: float
     plain: DataFrame | None = None
     side_by_side: int = 1
+    derived: RDD | None = None
 
     @classmethod
     def prepare(cls, examples: DataFrame, label: str = LABEL, max_rows: int | None = None) -> "TrainingSet":
@@ -79,7 +83,37 @@ class TrainingSet:
         number. MLlib samples by partition and position, and both depend here on the rows alone: the same examples
         give the same model, up to rounding, on any cluster.
         """
-        encoding = FeatureEncoding.fit(examples, label)
+        return cls._encoded(examples, FeatureEncoding.fit(examples, label), label, max_rows)
+
+    @classmethod
+    @contextmanager
+    def for_folds(cls, examples: DataFrame, sizes: Collection[int]) -> Iterator[Callable[[int], "TrainingSet"]]:
+        """Gives a function that prepares all examples outside of a ``fold``. The folds must not share zones.
+
+        ``sizes`` are the folds' numbers of examples. Large sets are read once for all folds, and each fold still gets
+        the scaling, categories and bins of the other folds' rows alone.
+        """
+
+        def outside(fold: int) -> DataFrame:
+            return examples.where(F.col("fold") != fold)
+
+        if sum(sizes) - min(sizes, default=0) <= LARGE_SET_ROWS:
+            yield lambda fold: cls.prepare(outside(fold))
+            return
+        encodings = FeatureEncoding.without_each(examples, "fold")
+        common = FeatureEncoding.covering(encodings.values())
+        with kept(encoded_blocks(_plain(examples, common, LABEL), common)) as blocks:
+            blocks.count()
+            yield lambda fold: replace(
+                cls._encoded(outside(fold), encodings[fold], LABEL, None),
+                side_by_side=len(sizes),
+                derived=blocks_of_known_zones(blocks, common, encodings[fold]),
+            )
+
+    @classmethod
+    def _encoded(
+        cls, examples: DataFrame, encoding: FeatureEncoding, label: str, max_rows: int | None
+    ) -> "TrainingSet":
         if not encoding.labels:
             raise ValueError("There are no labelled examples to learn from")
         rows = encoding.example_count if max_rows is None else min(encoding.example_count, max_rows)
@@ -88,7 +122,7 @@ class TrainingSet:
         number = encoding.label_index(label).cast("double").alias("label")
         columns = ("features", number, encoding.balanced_weight(label).alias("weight"))
         if rows > LARGE_SET_ROWS:
-            plain = drawn.select(*FEATURES, number, F.xxhash64(*examples.columns).alias("hash"))
+            plain = _plain(drawn, encoding, label)
             return cls(encoding, encoding.with_vector(encoding.encode(drawn)).select(*columns), share, plain)
         arranged = drawn.repartition(tasks, *examples.columns).sortWithinPartitions(*examples.columns)
         points = encoding.with_vector(encoding.encode(arranged)).select(*columns)
@@ -105,10 +139,12 @@ class TrainingSet:
 
     @cached_property
     def blocks(self) -> RDD:
-        return encoded_blocks(self.plain, self.encoding)
+        return encoded_blocks(self.plain, self.encoding) if self.derived is None else self.derived
 
     @cached_property
     def _threshold_sample(self) -> pa.Table:
+        if self.derived is not None:
+            return threshold_sample_of_blocks(self.derived, self.size)
         return threshold_sample(self.plain, self.size, self.encoding)
 
     @contextmanager
@@ -139,6 +175,11 @@ class TrainingSet:
         return points.coalesce(tasks)
 
 
+def _plain(examples: DataFrame, encoding: FeatureEncoding, label: str) -> DataFrame:
+    number = encoding.label_index(label).cast("double").alias("label")
+    return examples.select(*FEATURES, number, F.xxhash64(*examples.columns).alias("hash"))
+
+
 @dataclass(frozen=True)
 class Classifier(ABC):
     """A trained classifier. With a single training label there is nothing to learn, and ``models`` is empty."""

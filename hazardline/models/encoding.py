@@ -1,11 +1,13 @@
 """The classifiers' view of a dataset row: ten scaled numbers and seven categories."""
 
+from collections import Counter
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
 from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hazardline.functions.rules import FLAGS
@@ -73,15 +75,38 @@ class FeatureEncoding:
 
     @classmethod
     def fit(cls, examples: DataFrame, label: str = LABEL) -> "FeatureEncoding":
-        columns = (*CATEGORY_FEATURES, label)
-        counted = examples.selectExpr(f"posexplode(array({', '.join(columns)}))").groupBy("pos", "col").count()
+        counted = _value_counts(examples, label)
         scaling, values = run_together(
             examples.sparkSession, lambda: Scaling.fit(examples, NUMERIC_FEATURES), counted.collect
         )
-        counts = {name: {} for name in columns}
-        for place, value, count in sorted(values, key=lambda row: (row.col is None, row.col)):
-            counts[columns[place]][value] = count
-        return cls(scaling, {name: list(counts[name]) for name in CATEGORY_FEATURES}, counts[label])
+        return cls._of(scaling, values)
+
+    @classmethod
+    def without_each(cls, examples: DataFrame, key: str) -> dict[int, "FeatureEncoding"]:
+        """For each of a few groups of examples, the encoding learned from all other groups."""
+        scalings, values = run_together(
+            examples.sparkSession,
+            lambda: Scaling.without_each(examples, NUMERIC_FEATURES, key),
+            _value_counts(examples, LABEL, key).collect,
+        )
+        return {group: cls._of(own, [row for row in values if row[key] != group]) for group, own in scalings.items()}
+
+    @classmethod
+    def covering(cls, encodings: Collection["FeatureEncoding"]) -> "FeatureEncoding":
+        """An encoding that leaves the numbers as they are and knows the categories and labels of all given ones."""
+        unscaled = Scaling(dict.fromkeys(NUMERIC_FEATURES, 0.0), dict.fromkeys(NUMERIC_FEATURES, 1.0))
+        categories = {
+            name: sorted({value for own in encodings for value in own.categories[name]}, key=_null_last)
+            for name in CATEGORY_FEATURES
+        }
+        return cls(unscaled, categories, dict.fromkeys(sorted({label for own in encodings for label in own.labels}), 0))
+
+    @classmethod
+    def _of(cls, scaling: Scaling, values: list[Row]) -> "FeatureEncoding":
+        counts = [Counter() for _ in (*CATEGORY_FEATURES, LABEL)]
+        for row in sorted(values, key=lambda row: _null_last(row.col)):
+            counts[row.pos][row.col] += row["count"]
+        return cls(scaling, dict(zip(CATEGORY_FEATURES, map(list, counts))), dict(counts[-1]))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureEncoding":
@@ -157,3 +182,13 @@ class FeatureEncoding:
         encoder = OneHotEncoder(inputCols=list(one_hot), outputCols=list(one_hot.values()), dropLast=True)
         assembler = VectorAssembler(inputCols=["_numbers", *one_hot.values()], outputCol="features")
         return assembler.transform(encoder.fit(rows).transform(rows)).select(*encoded.columns, "features")
+
+
+def _value_counts(examples: DataFrame, label: str, *keys: str) -> DataFrame:
+    """How often each value ``col`` occurs in the category column number ``pos``. The label comes last."""
+    values = examples.select(*keys, F.posexplode(F.array(*CATEGORY_FEATURES, label)))
+    return values.groupBy(*keys, "pos", "col").count()
+
+
+def _null_last(value: str | None) -> tuple:
+    return value is None, value

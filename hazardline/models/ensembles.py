@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hazardline.models import binned_trees, feature_arrays
 from hazardline.models.binned_trees import Bins, even_thresholds
-from hazardline.models.encoding import FEATURES, NUMERIC_FEATURES, FeatureEncoding, feature_columns
+from hazardline.models.encoding import CATEGORY_FEATURES, FEATURES, NUMERIC_FEATURES, FeatureEncoding, feature_columns
 from hazardline.sources import files
 
 # The tree code travels with the tasks, so executors do not need this package installed.
@@ -93,6 +93,13 @@ def threshold_sample(examples: DataFrame, rows: int, encoding: FeatureEncoding)
     return drawn.selectExpr(*encoding.scaling.expressions().values()).toDF(*NUMERIC_FEATURES).toArrow()
 
 
+def threshold_sample_of_blocks(blocks: RDD, rows: int) -> pa.Table:
+    """The rows of ``threshold_sample``, for examples that are encoded already."""
+    most = THRESHOLD_ROWS
+    drawn = blocks.map(lambda block: block[0][:, block[3].view(np.int64) % rows < most])
+    return pa.table(list(np.hstack(drawn.collect())), names=NUMERIC_FEATURES)
+
+
 def find_bins(sample: pa.Table, encoding: FeatureEncoding, most: int) -> Bins:
     """At most ``most`` bins for each scaled number and one for each category."""
     thresholds = [even_thresholds(values.to_numpy(), most) for values in sample.columns]
@@ -119,6 +126,28 @@ def encoded_blocks(examples: DataFrame, encoding: FeatureEncoding) -> RDD:
     return packed.rdd.map(lambda row: pickle.loads(row.block))
 
 
+def blocks_of_known_zones(blocks: RDD, source: FeatureEncoding, target: FeatureEncoding) -> RDD:
+    """The rows of the zones that ``target`` knows, in that encoding, from unscaled blocks in the ``source`` one."""
+
+    def renumbering(values: list, known: list) -> np.ndarray:
+        codes = {value: code for code, value in enumerate(known)}
+        return np.array([codes.get(value, len(known)) for value in values], dtype=np.min_scalar_type(len(known)))
+
+    arrays, zone = target.arrays, CATEGORY_FEATURES.index("zone_id")
+    new_codes = [renumbering(source.categories[name], target.categories[name]) for name in CATEGORY_FEATURES]
+    new_labels = renumbering(source.labels, target.labels)
+
+    def recode(part: Iterable[tuple]) -> Iterator[tuple]:
+        for block in part:
+            rows = np.flatnonzero(new_codes[zone].take(block[1][zone]) < arrays.category_counts[zone])
+            if len(rows):
+                numbers, codes, labels, hashes = (own.take(rows, axis=-1) for own in block)
+                codes = np.array(list(map(np.take, new_codes, codes)))
+                yield arrays.scaled(numbers), codes, new_labels.take(labels), hashes
+
+    return blocks.mapPartitions(recode)
+
+
 @contextmanager
 def kept(blocks: RDD) -> Iterator[RDD]:
     """Keep the blocks on the executors for the length of a ``with`` statement, unless they are kept already."""

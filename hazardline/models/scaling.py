@@ -1,9 +1,11 @@
 """Putting numeric columns on one scale of zero mean and unit spread."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazardline.functions.tallies import mean, with_copies
 
@@ -25,6 +27,25 @@ class Scaling:
         spreads = [f"IF(min({name}) < max({name}), sqrt({variances[name]}), 0D) AS {name}" for name in columns]
         return cls(means, rows.selectExpr(*spreads).first().asDict())
 
+    @classmethod
+    def without_each(cls, rows: DataFrame, columns: Sequence[str], key: str) -> dict[int, "Scaling"]:
+        """For each of a few groups of uncounted rows, the scaling of all other groups. One pass serves them all."""
+        moments = "struct(count(*) AS size, avg({0}) AS mean, var_pop({0}) AS var, array(min({0}), max({0})) AS ends)"
+        groups = rows.groupBy(key).agg(*(F.expr(moments.format(name)).alias(name) for name in columns)).collect()
+
+        def pooled(parts: list) -> tuple[float, float]:
+            size = max(1, sum(part.size for part in parts))
+            centre = sum(part.size * part.mean for part in parts) / size
+            squares = sum(part.size * (part.var + (part.mean - centre) * (part.mean - centre)) for part in parts)
+            return centre, math.sqrt(squares / size) if len({end for part in parts for end in part.ends}) > 1 else 0.0
+
+        found = {}
+        for group in groups:
+            others = sorted(other for other in groups if other is not group)
+            means, deviations = zip(*(pooled([other[name] for other in others]) for name in columns))
+            found[group[key]] = cls(dict(zip(columns, means)), dict(zip(columns, deviations)))
+        return found
+
     def expressions(self) -> dict[str, str]:
         """The SQL expression that scales each column."""
         return {

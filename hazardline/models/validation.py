@@ -1,8 +1,7 @@
 """Looking behind a classifier's score: how it does in zones that it never saw, and which inputs it relies on."""
 
-from dataclasses import replace
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -38,17 +37,18 @@ def predict_unseen_zones(examples: DataFrame, kind: type[Classifier], folds: int
     numbered = zones.selectExpr("*", f"(row_number() OVER (ORDER BY zone_id) - 1) % {folds} AS fold")
     dealt = counted.join(lookup_table(numbered), "zone_id")
     placed = number_copies(dealt).select(*dealt.drop("copies", "fold").columns, "copy_no", "fold")
-    labels = dict(dealt.groupBy("fold").agg(F.collect_set(LABEL)).collect())
+    found = dealt.groupBy("fold").agg(F.collect_set(LABEL), F.sum("copies")).collect()
+    labels, sizes = {fold: own for fold, own, _ in found}, [size for _, _, size in found]
     columns = [*examples.columns, "fold", "predicted_label"]
 
-    def predict(fold: int) -> DataFrame:
+    def predict(fold: int, others: Callable[[int], TrainingSet]) -> DataFrame:
         own = placed.where(F.col("fold") == fold)
         if fold not in labels or len({label for other in labels.keys() - {fold} for label in labels[other]}) < 2:
             return own.withColumn("predicted_label", F.lit(None).cast("string")).select(*columns)
-        others = replace(TrainingSet.prepare(placed.where(F.col("fold") != fold)), side_by_side=len(labels))
-        return kind.fit(others).predict(own).select(*columns)
+        return kind.fit(others(fold)).predict(own).select(*columns)
 
-    predictions = run_together(examples.sparkSession, *(partial(predict, fold) for fold in range(folds)))
+    with TrainingSet.for_folds(placed, sizes) as others:
+        predictions = run_together(examples.sparkSession, *(partial(predict, fold, others) for fold in range(folds)))
     return reduce(DataFrame.union, predictions)
 
 

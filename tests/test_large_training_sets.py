@@ -132,6 +132,34 @@ def test_large_folds_divide_the_cores_among_them(spark, examples, monkeypatch):
     assert tasks == [np.ceil(spark.sparkContext.defaultParallelism / 4)] * 4
 
 
+def test_large_folds_share_their_passes_and_yet_learn_from_the_other_folds_alone(examples):
+    dealt = examples.dropna(subset="zone_id").selectExpr(
+        "* EXCEPT (pressure, machine_status, risk_label)",
+        "IF(zone_id = 'A', pressure, 0.1D) AS pressure",
+        "CASE zone_id WHEN 'B' THEN 'Jammed' WHEN 'C' THEN NULL ELSE machine_status END AS machine_status",
+        "IF(zone_id = 'A' AND reading_id % 7 = 0, 'Critical', risk_label) AS risk_label",
+        "ascii(zone_id) % 4 AS fold",
+    )
+
+    def content(own):
+        with own.binned(64) as (blocks, bins):
+            cells, labels, hashes = map(np.hstack, zip(*blocks.collect()))
+        return own.encoding, np.hstack(bins.thresholds), sorted(zip(hashes.tolist(), labels.tolist(), *cells.tolist()))
+
+    rows, reads = watched(dealt)
+    sizes = [size for _, size in dealt.groupBy("fold").count().collect()]
+    with TrainingSet.for_folds(rows, sizes) as others:
+        shared = {fold: content(others(fold)) for fold in (1, 2, 3)}
+    assert reads.value == 2 * sum(sizes)
+    for fold, (encoding, thresholds, binned) in shared.items():
+        alone, own_thresholds, own_binned = content(TrainingSet.prepare(dealt.where(f"fold != {fold}")))
+        assert encoding.categories == alone.categories
+        assert list(encoding.label_counts.items()) == list(alone.label_counts.items())
+        assert encoding.scaling.means == pytest.approx(alone.scaling.means, rel=1e-12)
+        assert encoding.scaling.deviations == pytest.approx(alone.scaling.deviations, rel=1e-12, abs=0)
+        assert np.allclose(thresholds, own_thresholds) and binned == own_binned
+
+
 @pytest.fixture(scope="module")
 def compared(spark, examples):
     """A workspace with the best model, and the comparison. Low lies at both ends here, which only trees can learn."""
