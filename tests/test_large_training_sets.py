@@ -188,6 +188,21 @@ def test_compared_models_share_one_encoding_pass_and_one_sample(spark, examples,
     assert not experiment.training.blocks.is_cached
 
 
+def test_each_model_of_a_large_set_starts_with_all_cores_free(examples, workspace, monkeypatch):
+    events, train = [], training.Experiment.train
+
+    def noted(experiment, kind):
+        events.append("start")
+        trained = train(experiment, kind)
+        events.append("end")
+        return trained
+
+    monkeypatch.setattr(training.Experiment, "train", noted)
+    experiment = training.Experiment(examples.withColumn("split", F.lit("test")), TrainingSet.prepare(examples))
+    training.train_and_compare(experiment, workspace, [classifiers.LogisticModel, classifiers.IncidentModel])
+    assert events == ["start", "end"] * 2
+
+
 def test_the_regression_of_a_large_set_is_that_of_a_small_one(examples, monkeypatch):
     def probabilities():
         scored = classifiers.LogisticModel.fit(TrainingSet.prepare(examples)).predict(examples)
