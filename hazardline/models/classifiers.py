@@ -279,6 +279,22 @@ class Classifier(ABC):
         return self.models[0].transform(rows).withColumn("probabilities", vector_to_array(F.col("probability")))
 
 
+def predicted_labels(classifiers: Sequence[Classifier]) -> Column:
+    """A list with the ``predicted_label`` by each classifier of one large training set. Rows are encoded only once."""
+    encoding, scorers = classifiers[0].encoding, [classifier.scorer() for classifier in classifiers]
+    arrays, labels = encoding.arrays, encoding.labels
+
+    @F.arrow_udf("array<string>")
+    def most_probable(*columns: pa.Array) -> pa.Array:
+        numbers, codes = arrays.read(columns)
+        scaled, has_gap = arrays.scaled(numbers), np.isnan(numbers).any(axis=0)
+        best = np.column_stack([score(scaled, codes).argmax(axis=1) for score in scorers])
+        found = pa.array(labels).take(pa.array(best.ravel(), mask=has_gap.repeat(len(scorers))))
+        return pa.ListArray.from_arrays(np.arange(0, best.size + 1, len(scorers), dtype=np.int32), found)
+
+    return most_probable(*feature_columns())
+
+
 class LogisticModel(Classifier):
     """Class-balanced multinomial regression: summed cross-entropy plus half the summed squared coefficients."""
 

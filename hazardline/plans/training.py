@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from hazardline.analytics.incidents import with_incident_flag
 from hazardline.functions.rules import with_explanation, with_flags, with_score
 from hazardline.functions.values import having_numbers
-from hazardline.models.classifiers import RISK_CLASSIFIERS, Classifier, IncidentModel, TrainingSet
+from hazardline.models.classifiers import RISK_CLASSIFIERS, Classifier, IncidentModel, TrainingSet, predicted_labels
 from hazardline.models.encoding import EXAMPLE_COLUMNS, FEATURES, LABEL, FeatureEncoding, labelled_examples
 from hazardline.models.metrics import METRICS, Outcomes
 from hazardline.models.splits import exact_split
 from hazardline.operators.lookups import compute_once, materialize
+from hazardline.operators.ordering import count_copies
 from hazardline.plans.dataset import stored_dataset
 from hazardline.plans.reports import RISK_MODEL, as_one_file, write_class_report, write_confusion_matrix, write_report
 from hazardline.schemas import MEASURES
@@ -71,6 +72,18 @@ def evaluate(classifier: Classifier, examples: DataFrame) -> Outcomes:
     return Outcomes.count(classifier.predict(examples), LABEL, "predicted_label", classifier.encoding.labels)
 
 
+def evaluate_all(classifiers: Sequence[Classifier], examples: DataFrame) -> list[Outcomes]:
+    """The outcomes of one training set's classifiers. Those of a large set share a single pass over the examples."""
+    if not all(classifier.is_binned or classifier.is_regression for classifier in classifiers):
+        return run_together(examples.sparkSession, *(partial(evaluate, own, examples) for own in classifiers))
+    predicted = examples.select(LABEL, predicted_labels(classifiers).alias("predictions"))
+    counted = compute_once(count_copies(predicted))
+    return [
+        Outcomes.count(counted, LABEL, f"predictions[{place}]", classifier.encoding.labels)
+        for place, classifier in enumerate(classifiers)
+    ]
+
+
 def encode_examples(dataset: DataFrame, workspace: Workspace) -> DataFrame:
     """Learn and save the encoding of all examples, and return them encoded."""
     examples = materialize(labelled_examples(dataset).select(*EXAMPLE_COLUMNS))
@@ -113,7 +126,7 @@ def train_and_compare(
         # Picking the test rows takes a pass over all examples, so every model is tested on the stored ones.
         experiment.test_rows.write.parquet(f"{folder}/test_rows")
         test_rows = spark.read.schema(experiment.test_rows.schema).parquet(f"{folder}/test_rows")
-        tested = run_together(spark, *(partial(evaluate, classifier, test_rows) for classifier in trained))
+        tested = evaluate_all(trained, test_rows)
         trials = {classifier.name: (classifier, outcomes) for classifier, outcomes in zip(trained, tested)}
         comparison = _comparison(trials, experiment.encoding.example_count)
         records = [row.asDict() for row in comparison.take(len(trials))]

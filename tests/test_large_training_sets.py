@@ -220,6 +220,17 @@ def test_the_held_out_rows_are_picked_once_for_testing_and_storing(examples, wor
     assert sum(row["support"] for row in records(training.report_on_best_model(None, workspace))) == reads.value == 100
 
 
+def test_models_of_a_large_set_are_tested_in_one_pass_with_the_same_outcomes(examples):
+    prepared = TrainingSet.prepare(examples)
+    trained = [kind.fit(prepared) for kind in (classifiers.LogisticModel, classifiers.IncidentModel)]
+    with_gaps = examples.withColumn("pressure", F.expr("array(pressure, NULL, double('NaN'))[int(reading_id % 3)]"))
+    rows, reads = watched(with_gaps)
+    tested = training.evaluate_all(trained, rows)
+    for classifier, outcomes in zip(trained, tested, strict=True):
+        assert_same_rows(outcomes.counts, training.evaluate(classifier, with_gaps).counts)
+    assert reads.value == examples.count()
+
+
 def test_the_report_on_loaded_binned_trees_repeats_their_score(compared):
     workspace, (best, *_) = compared
     labels = records(training.report_on_best_model(None, workspace))
