@@ -126,6 +126,8 @@ def residual_totals(
     """
     portions, splits, is_root = iter(part), len(sides[0]), not growing.shape[1]
     bundles = next(portions, [])
+    if not bundles:
+        return np.zeros((len(newer), sum(bins.sizes), splits), complex)
     is_counted = not (is_root and newer[0])
     changes = [_odds_change(bins, bundles, trees) for trees in newer]
     # A row gets its split's number from 1 if it lies on the wanted side, else 0.

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazardline.functions.rules import FLAGS, with_flags
-from hazardline.models import classifiers, ensembles, validation
+from hazardline.models import classifiers, ensembles, residuals, validation
 from hazardline.models.binned_trees import Answers, Bins, Histogram
 from hazardline.models.classifiers import BoostedModel, ForestModel, TrainingSet
 from hazardline.plans import training
@@ -105,6 +105,11 @@ def test_a_large_forest_is_grown_on_binned_rows_whatever_their_layout(examples,
     assert_same_rows(rearranged.predict(test), forest.predict(test))
 
 
+def test_a_task_without_rows_adds_nothing_to_the_residuals():
+    totals = residuals.residual_totals(Bins([[0.5]], [2]), [[]], np.array([[1]]), [[True]], [])
+    assert totals.shape == (1, 5, 1) and not totals.any()
+
+
 def test_boosting_on_binned_rows_gives_the_probabilities_of_mllib(examples, monkeypatch):
     binned = BoostedModel.fit(TrainingSet.prepare(examples))
     monkeypatch.setattr(classifiers, "LARGE_SET_ROWS", examples.count())
