@@ -5,6 +5,7 @@ the smaller child of each split, since the parent's totals leave those of the ot
 their size does not depend on the number of rows.
 """
 
+import gc
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
@@ -33,6 +34,10 @@ def boost_chain(
     links = range(len(chain) - 1)
 
     def count(newer: list[list[tuple]], growing: np.ndarray, sides: list, part: Iterable) -> Iterator[np.ndarray]:
+        # A Python worker collects garbage after each of these hundreds of short tasks. Going through all objects of
+        # the loaded libraries can take longer than the task, so the first round sets them aside.
+        if not newer[0]:
+            gc.freeze()
         yield residual_totals(bins, newer, growing, sides, part)
 
     trees, applied, root_rows = [[] for _ in links], 0, None

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from hazardline.analytics.dataset import COLUMNS, MOMENT, READING_COLUMNS, SafetyDataset
 from hazardline.operators.joins import join_unique
-from hazardline.session import run_together
+from hazardline.session import missing_settings, run_together, session_settings
 from hazardline.sources.tables import Sources
 from hazardline.sources.workspace import Table, Workspace
 
@@ -18,6 +18,9 @@ _DAY = "coalesce(string(date(ts)), 'undated')"
 _WAITING = "-waiting"
 _DATED_PART = re.compile(r"([+-]?\d+)-(\d+)-(\d+)")
 
+# Sorting wide rows is much of a build's work. Spark hashes a join instead once it has measured all partitions as small.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 
 @dataclass(frozen=True, eq=False)
 class DatasetVersion:
@@ -51,7 +54,9 @@ def dataset_table(workspace: Workspace) -> Table:
 
 def build_dataset(sources: Sources, workspace: Workspace) -> DatasetVersion:
     """Build the dataset, store it in place of the previous one, and return it as stored."""
-    table = dataset_table(workspace).replace(SafetyDataset.of(sources).rows().selectExpr("*", "date(ts) AS day"))
+    rows = SafetyDataset.of(sources).rows().selectExpr("*", "date(ts) AS day")
+    with session_settings(sources.spark, missing_settings(sources.spark, _HASH_JOINS)):
+        table = dataset_table(workspace).replace(rows)
     return DatasetVersion(table, table.latest())
 
 

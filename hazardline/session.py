@@ -35,9 +35,9 @@ def open_session(app_name: str = "hazardline") -> Iterator[SparkSession]:
         yield spark
 
 
-def missing_settings(spark: SparkSession) -> dict[str, str]:
-    """Those of the recommended settings that the session leaves open."""
-    return {name: value for name, value in RECOMMENDED_SETTINGS.items() if spark.conf.get(name, None) is None}
+def missing_settings(spark: SparkSession, wanted: dict[str, str] = RECOMMENDED_SETTINGS) -> dict[str, str]:
+    """Those of the wanted settings that the session leaves open."""
+    return {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
 
 
 def scratch_root(spark: SparkSession) -> str:
