@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hazardline.functions.tallies import tally, with_copies
 from hazardline.models import isolation_trees
-from hazardline.models.isolation_trees import expected_path_length, grow_tree, mean_path_lengths
+from hazardline.models.isolation_trees import LeafTables, expected_path_length, grow_tree
 from hazardline.models.scaling import Scaling
 from hazardline.models.splits import SEED, random_draw
 from hazardline.operators.lookups import compute_once, lookup_table
@@ -82,12 +82,12 @@ class IsolationForest:
     def with_raw_score(self, rows: DataFrame) -> DataFrame:
         """Add ``raw_score``, from -1 for the strangest rows towards 0, to rows with all measures. Works on streams."""
         trees = self.trees.toArrow().sort_by("tree")
-        columns, limits, lengths = (np.array(trees[name].to_pylist()) for name in ("columns", "limits", "lengths"))
+        leaves = LeafTables(*(np.array(trees[name].to_pylist()) for name in ("columns", "limits", "lengths")))
         usual_length = expected_path_length(self.tree_rows)
 
         @F.pandas_udf("double")
         def raw_score(*measures: pd.Series) -> pd.Series:
-            paths = mean_path_lengths(np.column_stack(measures), columns, limits, lengths)
+            paths = leaves.mean_path_lengths(np.column_stack(measures))
             return pd.Series(-np.exp2(-paths / usual_length) if usual_length else np.full(len(paths), -0.5))
 
         return rows.withColumn("raw_score", raw_score(*map(F.expr, self.scaling.expressions().values())))

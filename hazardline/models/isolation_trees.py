@@ -15,6 +15,12 @@ _PORTION = 16_384
 # The upper levels have so few splits that putting all of them to every row is cheaper than looking up its own.
 _UPPER_LEVELS = 5
 
+# Working out the tables of reachable leaves pays from this many rows on.
+_TABLE_ROWS = 4096
+
+# The bits of all leaves fit the processor's cache for this many rows.
+_TABLE_PORTION = 128
+
 
 def expected_path_length(size: int) -> float:
     """The mean number of further splits that would isolate one of ``size`` rows."""
@@ -67,6 +73,68 @@ def mean_path_lengths(rows: np.ndarray, columns: np.ndarray, limits: np.ndarray,
     return total / len(columns)
 
 
+class LeafTables:
+    """Gives the ``mean_path_lengths`` of many rows without walking the trees.
+
+    The trees' limits cut each column into ranges. A column's table has, for each range, a bit for every leaf that
+    such a value can reach. Of each tree, exactly one leaf has its bit in all of a row's lines.
+    """
+
+    def __init__(self, columns: np.ndarray, limits: np.ndarray, lengths: np.ndarray):
+        self.columns, self.limits, self.lengths = columns, limits, lengths
+        self._built = None
+
+    def mean_path_lengths(self, rows: np.ndarray) -> np.ndarray:
+        if self._built is None and len(rows) < _TABLE_ROWS:
+            return mean_path_lengths(rows, self.columns, self.limits, self.lengths)
+        cuts, tables, lengths = self._built = self._built or self._build(rows.shape[1])
+        # NaN is above no limit, so it belongs to the lowest range.
+        ranges = np.array([own.searchsorted(values) * ~np.isnan(values) for own, values in zip(cuts, rows.T)])
+        bit_numbers = np.empty((len(lengths), len(rows)), dtype=np.uint8)
+        for start in range(0, len(rows), _TABLE_PORTION):
+            portion = slice(start, start + _TABLE_PORTION)
+            words = tables[0].take(ranges[0, portion], axis=0)
+            for table, lines in zip(tables[1:], ranges[1:, portion]):
+                words &= table.take(lines, axis=0)
+            words -= np.uint64(1)
+            bit_numbers[:, portion] = np.bitwise_count(words).T
+        total = np.zeros(len(rows))
+        for own, numbers in zip(lengths, bit_numbers):
+            total += own.take(numbers)
+        return total / len(self.columns)
+
+    def _build(self, width: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+        """Each column's cuts and table, and the path lengths by word and bit. Bit 64 stands for a word without any."""
+        cuts = [np.unique(self.limits[(self.columns == column) & (self.limits < np.inf)]) for column in range(width)]
+        low, high = self._leaf_ranges(cuts)
+        reachable = (low <= high).all(axis=0)
+        word_counts = -(-reachable.sum(axis=1) // 64)
+        places = 64 * (word_counts.cumsum() - word_counts)[:, None] + reachable.cumsum(axis=1) - 1
+        words, bits = np.divmod(places[reachable], 64)
+        lengths, tables = np.zeros((word_counts.sum(), 65)), []
+        lengths[words, bits] = self.lengths[reachable]
+        for own, first, last in zip(cuts, low[:, reachable], high[:, reachable]):
+            flips = np.zeros((len(own) + 2, len(lengths)), dtype=np.uint64)
+            for lines in (first, last + 1):
+                np.bitwise_xor.at(flips, (lines, words), np.uint64(1) << bits.astype(np.uint64))
+            tables.append(np.bitwise_xor.accumulate(flips))
+        return cuts, tables, lengths
+
+    def _leaf_ranges(self, cuts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """By column, tree and leaf, the first and the last range of values that lead there."""
+        low = np.zeros((len(cuts), len(self.columns), 1), dtype=int)
+        high = low + np.array(list(map(len, cuts)))[:, None, None]
+        for level in range(self.columns.shape[1].bit_length()):
+            nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
+            low, high = low.repeat(2, axis=2), high.repeat(2, axis=2)
+            for column, (own, left, right) in enumerate(zip(cuts, high[..., ::2], low[..., 1::2])):
+                tested = self.columns[:, nodes] == column
+                last_left = own.searchsorted(self.limits[:, nodes][tested])
+                left[tested] = np.minimum(left[tested], last_left)
+                right[tested] = np.maximum(right[tested], last_left + 1)
+        return low, high
+
+
 def _nodes_on(level: int, by_column: np.ndarray, columns: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """Each row's node on one of a tree's upper levels, numbered from the left."""
     goes_right = np.empty((2**level - 1, by_column.shape[1]), dtype=bool)

@@ -25,3 +25,17 @@ def test_path_lengths_are_exact_however_many_levels_are_taken_at_once(monkeypatc
     rows = np.vstack([draw.normal(size=(300, 5)), extremes])
     expected = [sum(path_length(row, *tree) for tree in trees) / len(trees) for row in rows]
     assert mean_path_lengths(rows, *map(np.array, zip(*trees))).tolist() == expected
+
+
+@pytest.mark.parametrize("tree_rows", [1, 9, 256])
+def test_a_large_batch_gets_the_exact_path_lengths_without_a_walk(monkeypatch, tree_rows):
+    draw = np.random.default_rng(4)
+    trees = [grow_tree(draw.random((tree_rows, 5)).round(2), draw) for _ in range(7)]
+    extremes = np.repeat(np.append(trees[0][1], [-np.inf, np.nan])[:, None], 5, axis=1)
+    rows = np.vstack([draw.random((5000, 5)), extremes])
+    expected = [np.cumsum([path_length(row, *tree) for tree in trees])[-1] / len(trees) for row in rows]
+    tables = isolation_trees.LeafTables(*map(np.array, zip(*trees)))
+    assert tables.mean_path_lengths(rows[:3]).tolist() == expected[:3]
+    monkeypatch.delattr(isolation_trees, "mean_path_lengths")
+    assert tables.mean_path_lengths(rows).tolist() == expected
+    assert tables.mean_path_lengths(rows[:1]).tolist() == expected[:1]
