@@ -42,22 +42,30 @@ def grow_forest(
         allowed[:, 0] = True
         return allowed
 
+    def lots(hashes: np.ndarray, factor: np.uint64) -> np.ndarray:
+        """For each row, a tree's own pseudo-random number of 16 bits."""
+        return (hashes * factor >> np.uint64(48)).view(np.int64)
+
     def count(tests: np.ndarray, sides: np.ndarray, part: Iterable[tuple]) -> Iterator[tuple[int, np.ndarray]]:
         histogram = Histogram(bins, sides.shape[1] * labels, np.uint32)
-        held = [(cells, histogram.places(cells, label), hashes) for cells, label, hashes in part]
+        narrow = np.min_scalar_type(labels)
+        held = [(cells, histogram.places(cells), label.astype(narrow), hashes) for cells, label, hashes in part]
         times_taken = np.searchsorted(poisson_steps, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
         for numbers in bins.batches(tests) if held else ():
-            answers = [Answers(bins, cells, tests[numbers]) for cells, _, _ in held]
+            answers = [Answers(bins, cells, tests[numbers]) for cells, *_ in held]
             for number in numbers:
                 factor = np.random.default_rng([seed, number]).integers(2**64, dtype=np.uint64) | np.uint64(1)
                 histogram.clear()
-                for known, (_, places, hashes) in zip(answers, held):
-                    rows, parents = known.rows_on(tests[number], sides[number])
-                    times = times_taken.take((hashes.take(rows) * factor >> np.uint64(48)).view(np.int64))
+                for known, (_, places, label, hashes) in zip(answers, held):
+                    if not tests.size:
+                        histogram.add_at(places, label, times_taken.take(lots(hashes, factor)).astype(np.uint32))
+                        continue
+                    rows, parents = known.members_on(tests[number], sides[number])
+                    times = times_taken.take(lots(hashes.take(rows), factor))
                     drawn = np.flatnonzero(times > 0)
                     rows, times = rows.take(drawn), times.take(drawn).astype(np.uint32)
-                    shifts = parents.take(rows).astype(np.intp) * labels
-                    histogram.add_at((own.take(rows) + shifts for own in places), times)
+                    groups = parents.take(drawn) * labels + label.take(rows)
+                    histogram.add_at((own.take(rows) for own in places), groups, times)
                 counts = histogram.totals()
                 yield number, counts.astype(np.min_scalar_type(int(counts.max())))
 

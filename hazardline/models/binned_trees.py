@@ -15,6 +15,9 @@ _BITS_PER_ROW = 512
 # Sorting rows by bits costs a step per node. Below this many levels, a step per row is cheaper.
 _BIT_LEVELS = 6
 
+# Down to this level most words of rows reach most nodes, so listing those that do saves nothing.
+_DENSE_LEVELS = 4
+
 # Several inputs are counted at once while the table of their combinations fits the processor's cache.
 _TABLE_BYTES = 2**19
 
@@ -103,6 +106,31 @@ class Answers:
             members &= sent
         return np.flatnonzero(self._any(members[None])[0].view(bool)), splits
 
+    def members_on(self, tree: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of ``rows_on`` in any order, and for these alone, which of the last splits they meet.
+
+        Like rows lie together, so the 64 rows of a word reach few nodes. A node keeps only the words that reach it.
+        """
+        if len(tree) < 2**_DENSE_LEVELS:
+            rows, splits = self.rows_on(tree, sides)
+            return rows, splits.take(rows).astype(np.intp)
+        members, words = self.bits[0], np.arange(self.bits.shape[1])
+        lines, nodes = self.tests.searchsorted(tree) * len(words), np.zeros_like(words)
+        for _ in range(len(tree).bit_length() - 1):
+            right = members & self.bits.take(lines.take(nodes) + words)
+            children = np.concatenate([members ^ right, right])
+            reached = np.flatnonzero(children != 0)
+            nodes += nodes + 1
+            nodes, words = np.concatenate([nodes, nodes + 1]).take(reached), np.concatenate([words, words]).take(reached)
+            members = children.take(reached)
+        splits, flips = nodes - len(tree) // 2, np.where(sides, np.uint64(0), ~np.uint64(0))
+        members = members & (self.bits.take(lines.take(nodes) + words) ^ flips.take(splits))
+        reached = np.flatnonzero(members != 0)
+        members = members.take(reached)
+        rows, sizes = np.flatnonzero(np.unpackbits(members.view(np.uint8)).view(bool)), np.bitwise_count(members)
+        rows += (64 * (words.take(reached) - np.arange(len(reached)))).repeat(sizes)
+        return rows, splits.take(reached).repeat(sizes)
+
     def _descend(self, trees: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By tree: each row's node below the last tests, and the rows of each of these nodes as bits."""
         lines, words = self.tests.searchsorted(trees), self.bits.shape[1]
@@ -134,46 +162,51 @@ class Answers:
 
 
 class Histogram:
-    """Adds up the weights of rows by bin, for each of a number of groups."""
+    """Adds up the weights of rows by bin, for each of a number of groups.
+
+    A group's tables lie side by side, so a row's places do not depend on its group and take a byte or two each.
+    """
 
     def __init__(self, bins: Bins, groups: int, dtype: type):
         self.sizes, self.groups = bins.sizes, groups
-        self.together, lengths = [], []
-        for column, size in enumerate(self.sizes):
-            if not lengths or lengths[-1] * size * np.dtype(dtype).itemsize > _TABLE_BYTES:
+        self.together, self.lengths, most = [], [], _TABLE_BYTES // (groups * np.dtype(dtype).itemsize)
+        for column, size in sorted(enumerate(self.sizes), key=lambda entry: -entry[1]):
+            table = next((table for table, length in enumerate(self.lengths) if length * size <= most), -1)
+            if table < 0:
                 self.together.append([])
-                lengths.append(groups)
-            self.together[-1].append(column)
-            lengths[-1] *= size
-        self.tables = [np.zeros(length, dtype) for length in lengths]
-        self.index_type = np.min_scalar_type(max(lengths)).type
+                self.lengths.append(1)
+            self.together[table].append(column)
+            self.lengths[table] *= size
+        *self.firsts, self.width = np.cumsum([0, *self.lengths])
+        self.sums = np.zeros(groups * self.width, dtype)
 
     def add(self, cells: np.ndarray, groups: np.ndarray, weights: np.ndarray) -> None:
-        self.add_at(self.places(cells, groups), weights)
+        self.add_at(self.places(cells), groups, weights)
 
-    def places(self, cells: np.ndarray, groups: np.ndarray) -> list[np.ndarray]:
-        """Where the rows count in each table. The next group's place is the next number."""
+    def places(self, cells: np.ndarray) -> list[np.ndarray]:
+        """Where the rows count in each table of their group."""
         found = []
-        for columns in self.together:
-            index, step = groups.astype(self.index_type), self.groups
-            for column in columns:
-                index += cells[column] * self.index_type(step)
+        for (first, *others), length in zip(self.together, self.lengths):
+            kind = np.min_scalar_type(length).type
+            index, step = cells[first].astype(kind), self.sizes[first]
+            for column in others:
+                index += cells[column].astype(kind, copy=False) * kind(step)
                 step *= self.sizes[column]
-            found.append(index.astype(np.min_scalar_type(step - 1), copy=False))
+            found.append(index)
         return found
 
-    def add_at(self, places: Iterable[np.ndarray], weights: np.ndarray) -> None:
-        for table, index in zip(self.tables, places):
-            np.add.at(table, index.astype(np.intp, copy=False), weights)
+    def add_at(self, places: Iterable[np.ndarray], groups: np.ndarray, weights: np.ndarray) -> None:
+        starts, index = np.multiply(groups, self.width, dtype=np.intp), np.empty(len(groups), np.intp)
+        for first, own in zip(self.firsts, places):
+            np.add.at(self.sums[first:], np.add(starts, own, out=index), weights)
 
     def clear(self) -> None:
-        for table in self.tables:
-            table.fill(0)
+        self.sums.fill(0)
 
     def totals(self) -> np.ndarray:
         """The sums by bin and group, with the bins of all inputs in turn."""
-        found = {}
-        for columns, table in zip(self.together, self.tables):
+        found, by_place = {}, np.ascontiguousarray(self.sums.reshape(self.groups, -1).T)
+        for columns, table in zip(self.together, np.split(by_place, self.firsts[1:])):
             for column in reversed(columns):
                 table = table.reshape(self.sizes[column], -1, self.groups)
                 found[column], table = np.einsum("brg->bg", table), table.sum(axis=0, dtype=table.dtype)

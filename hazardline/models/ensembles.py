@@ -34,6 +34,9 @@ THRESHOLD_ROWS = 50_000
 # Binned rows are dealt to their tasks in pieces of this size.
 _PIECE_ROWS = 10_000
 
+# Shallow trees are looked up several at a time, in a table of at most this many combinations of their leaves.
+_LEAF_COMBINATIONS = 4096
+
 # Takes scaled numbers and codes by feature and row, and gives values by row. It runs inside tasks.
 Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -65,19 +68,35 @@ class TreeEnsemble:
 
 def leaf_sums(ensembles: Sequence[TreeEnsemble]) -> Scorer:
     """For an encoded row, its leaves' outputs added up over the trees, for ensembles of the same bins in turn."""
-    bins, models = ensembles[0].bins, [(ensemble.tests, ensemble.leaves) for ensemble in ensembles]
+    bins, models = ensembles[0].bins, [(own.tests, _combined_leaves(own.leaves)) for own in ensembles]
 
     def summed_leaves(scaled: np.ndarray, codes: np.ndarray) -> np.ndarray:
         cells, parts = bins.cells(scaled, codes), []
-        for tests, leaves in models:
-            parts.append(np.zeros((cells.shape[1], leaves.shape[2])))
-            for reached, outputs in zip(bins.walk(cells, tests), leaves):
-                parts[-1] += outputs.take(reached, axis=0)
+        for tests, tables in models:
+            reached, total = bins.walk(cells, tests), 0.0
+            for (first, *others), outputs in tables:
+                combination = reached[first]
+                for tree in others:
+                    combination = combination * np.uint16(tests.shape[1] + 1) + reached[tree]
+                total += outputs.take(combination, axis=0)
+            parts.append(total)
         return np.hstack(parts)
 
     return summed_leaves
 
 
+def _combined_leaves(leaves: np.ndarray) -> list[tuple[list[int], np.ndarray]]:
+    """Runs of trees, each with the summed outputs for every combination of its trees' leaves."""
+    tables = []
+    for tree, outputs in enumerate(leaves):
+        trees = []
+        if tables and len(tables[-1][1]) * len(outputs) <= _LEAF_COMBINATIONS:
+            trees, earlier = tables.pop()
+            outputs = (earlier[:, None] + outputs).reshape(-1, outputs.shape[1])
+        tables.append(([*trees, tree], outputs))
+    return tables
+
+
 def pass_tasks(spark: SparkSession, rows: int, side_by_side: int = 1) -> int:
     """The number of tasks for a pass over the rows: the same for every core, and none with more than ``TASK_ROWS``.
 
@@ -161,7 +180,7 @@ def kept(blocks: RDD) -> Iterator[RDD]:
 
 
 def binned_blocks(encoded: RDD, bins: Bins, tasks: int) -> RDD:
-    """Encoded blocks as arrays of cells, labels and hashes, spread evenly over the tasks."""
+    """Encoded blocks as arrays of cells, labels and hashes, spread evenly over the tasks and sorted in each."""
     block_rows, piece_rows = BLOCK_ROWS, _PIECE_ROWS
 
     def deal(turn: int, blocks: Iterable[tuple]) -> Iterator[tuple[int, list]]:
@@ -173,7 +192,9 @@ def binned_blocks(encoded: RDD, bins: Bins, tasks: int) -> RDD:
 
     def gather(dealt: Iterable[tuple[int, list]]) -> Iterator[tuple]:
         whole = [np.hstack(pieces) for pieces in zip(*(piece for _, piece in dealt))]
-        for block in zip(*(np.array_split(own, math.ceil(own.shape[-1] / block_rows), axis=-1) for own in whole)):
-            yield tuple(own.copy() for own in block)
+        if whole:
+            order = np.lexsort(whole[0])
+            for rows in np.array_split(order, math.ceil(len(order) / block_rows)):
+                yield tuple(own.take(rows, axis=-1) for own in whole)
 
     return encoded.mapPartitionsWithIndex(deal).partitionBy(tasks, int).mapPartitions(gather)

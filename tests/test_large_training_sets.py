@@ -96,6 +96,27 @@ def test_a_deep_tree_is_walked_without_a_bit_per_row_and_leaf():
     assert peak < 100 * size
 
 
+@pytest.mark.parametrize("depth", [1, 4, 5, 9])
+def test_the_rows_on_the_wanted_sides_are_found_without_following_each_row(monkeypatch, depth):
+    bins, draw = Bins([[0.5, 1.5, 2.5]] * 4, [3]), np.random.default_rng(depth)
+    cells = draw.integers(4, size=(5, 3001), dtype=bins.dtype)
+    tree, sides = draw.integers(len(bins.columns), size=2**depth - 1), draw.random(2 ** (depth - 1)) < 0.5
+    leaves = bins.walk(cells, tree).tolist()
+    monkeypatch.delattr(Answers, "_follow")
+    found = sorted(zip(*Answers(bins, cells, tree).members_on(tree, sides), strict=True))
+    assert found == [(row, leaf // 2) for row, leaf in enumerate(leaves) if leaf % 2 == sides[leaf // 2]]
+
+
+@pytest.mark.parametrize("depth, lookups", [(1, 1), (3, 3), (10, 9)])
+def test_shallow_trees_share_their_lookups_and_give_the_same_sums(depth, lookups):
+    bins, draw = Bins([[-1.0, 0.0, 1.0]] * 2, [3]), np.random.default_rng(depth)
+    tests, leaves = draw.integers(len(bins.columns), size=(9, 2**depth - 1)), draw.random((9, 2**depth, 2))
+    scaled, codes = draw.normal(size=(2, 200)), draw.integers(4, size=(1, 200))
+    expected = sum(own[reached] for own, reached in zip(leaves, bins.walk(bins.cells(scaled, codes), tests)))
+    found = ensembles.leaf_sums([ensembles.TreeEnsemble(bins, tests, leaves)])(scaled, codes)
+    assert found == pytest.approx(expected, rel=1e-14) and len(ensembles._combined_leaves(leaves)) == lookups
+
+
 def test_a_large_forest_is_grown_on_binned_rows_whatever_their_layout(examples, monkeypatch):
     monkeypatch.delattr(classifiers, "RandomForestClassifier")
     train, test = examples.where("reading_id % 4 > 0"), examples.where("reading_id % 4 = 0")
