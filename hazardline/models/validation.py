@@ -67,6 +67,7 @@ def permutation_importance(classifier: Classifier, test_rows: DataFrame) -> Data
     shares = (
         outcomes(classifier, pairs.select(LABEL, "own", "donor"))
         .selectExpr("*", f"explode(array_distinct(array({LABEL}, predicted_label))) AS label")
+        .where("label IS NOT NULL")
         .groupBy("feature", "label")
         .agg(
             F.expr(tally(f"{LABEL} = label")).alias("support"),
@@ -98,22 +99,36 @@ def _variants_by_row(classifier: Classifier, pairs: DataFrame) -> DataFrame:
 
 
 def _variants_by_batch(classifier: Classifier, pairs: DataFrame) -> DataFrame:
-    """Like ``_variants_by_row``, but a batch is encoded once for all features and its equal outcomes are counted."""
+    """Like ``_variants_by_row``, but a batch is encoded once for all features and its equal outcomes are counted.
+
+    A row is scored anew only for the features in which its donor differs from it.
+    """
     arrays, score, labels = classifier.encoding.arrays, classifier.scorer(), classifier.encoding.labels
     swaps = {
         feature: np.array([[feature in re.findall(r"\w+", FLAGS.get(name, name))] for name in FEATURES])
         for feature in _VARIANTS
     }
 
+    def most_probable(numbers: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The rows' label numbers. The number after the last is for rows with a gap."""
+        return np.where(np.isnan(numbers).any(axis=0), len(labels), score(arrays.scaled(numbers), codes).argmax(axis=1))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features, predictions = pa.array(list(swaps)), pa.array([*labels, None])
         for batch in batches:
             own, donor = (arrays.read(batch[side].flatten()) for side in ("own", "donor"))
-            for feature, swapped in swaps.items():
-                numbers, codes = map(np.where, np.split(swapped, [len(own[0])]), donor, own)
-                best = pa.array(score(arrays.scaled(numbers), codes).argmax(axis=1), mask=np.isnan(numbers).any(axis=0))
-                found = pa.table({LABEL: batch[LABEL], "predicted_label": pa.array(labels).take(best)})
-                counts = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
-                named = counts.append_column("feature", pa.repeat(feature, len(counts)))
-                yield from named.rename_columns({"count_all": "copies"}).to_batches()
+            differs, unshuffled = np.vstack(list(map(np.not_equal, own, donor))), most_probable(*own)
+            actual = batch[LABEL].dictionary_encode(null_encoding="encode")
+            counts = np.zeros((len(swaps), len(actual.dictionary), len(predictions)), dtype=np.int64)
+            starts = actual.indices.to_numpy() * len(predictions)
+            for swapped, outcomes in zip(swaps.values(), counts):
+                best, changed = unshuffled.copy(), np.flatnonzero((differs & swapped).any(axis=0))
+                if len(changed):
+                    sides = ([part.take(changed, axis=1) for part in side] for side in (donor, own))
+                    best[changed] = most_probable(*map(np.where, np.split(swapped, [len(own[0])]), *sides))
+                np.add.at(outcomes.ravel(), starts + best, 1)
+            feature, label, predicted = found = counts.nonzero()
+            columns = actual.dictionary.take(label), predictions.take(predicted), counts[found], features.take(feature)
+            yield pa.record_batch(list(columns), names=[LABEL, "predicted_label", "copies", "feature"])
 
     return pairs.mapInArrow(count, f"{LABEL} string, predicted_label string, copies bigint, feature string")
