stream_worker_notifications: keep state by groups of workers

Symptom: Notifying workers took 3,291 CPU seconds per GB of pings, 2,868 of them in Python.
Evidence: On 1.3 million pings the four state stages took 98 of 112 task seconds, 22 of them in a batch without rows. Spark builds pandas frames for every state key, and every worker was a key.
Fix: Python is called for groups of workers, 16 to a partition, and gets only violations. Every worker stays in the same partition. The state has a new layout, so a checkpoint of the earlier job cannot be resumed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2640 -> 1085 s, shuffle 1.15 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9706 -> 2315 s, shuffle 6.89 -> 6.90 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 7.85 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 2527 -> 1092 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -80,7 +80,8 @@ def thinned(feed: DataFrame, keys: list[str]) -> DataFrame:
             places = pa.table({**{name: batch[name] for name in keys}, "place": np.arange(len(batch))})
             yield batch.take(places.group_by(keys).aggregate([("place", "min")])["place_min"].combine_chunks())
 
-    return feed.mapInArrow(first_of_each, ddl(dict(feed.dtypes)))
+    # The schema's metadata marks the column with the watermark, if there is one.
+    return feed.mapInArrow(first_of_each, feed.schema)
 
 
 def _write_heartbeat(times: DataFrame, folder: str, table: str) -> None:

@@ -12,6 +12,7 @@ from hazardline.session import missing_settings, session_settings
 from hazardline.sources.workspace import Release, Table, Workspace
 
 _POLLS_PER_CHECK = 5
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 class LateDeliveryError(RuntimeError):
@@ -30,7 +31,7 @@ class StreamJob:
         self.workspace = Workspace(workspace.spark, workspace.path(name))
         self.queries: list[StreamingQuery] = []
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
-        self._settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        self._settings = {_PARTITIONS_SETTING: str(partitions)} if partitions else {}
         self._appended: dict[str, StructType] = {}
 
     def append(self, rows: DataFrame, table: str) -> None:
@@ -59,6 +60,12 @@ class StreamJob:
         journal = self.workspace.journal("pinned")
         return (journal.latest() or journal.record({}, folder=release.folder()))["folder"]
 
+    def state_partitions(self) -> int:
+        """The number of partitions that this job had when it first started, and that its state therefore keeps."""
+        journal = self.workspace.journal("partitions")
+        current = self._settings.get(_PARTITIONS_SETTING) or self.workspace.spark.conf.get(_PARTITIONS_SETTING)
+        return (journal.latest() or journal.record({}, partitions=int(current)))["partitions"]
+
     def snapshot(self, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
         """Rows as they were when this job first started, so that a restart uses the same."""
         table = self.table(f"snapshots/{name}")

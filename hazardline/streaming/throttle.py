@@ -1,4 +1,4 @@
-"""The per-worker state of the notification job. This code runs inside Spark's Python workers."""
+"""The state of the notification job, by groups of workers. This code runs inside Spark's Python workers."""
 
 from collections.abc import Iterable, Iterator
 
@@ -7,50 +7,60 @@ import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
 # Times are microseconds since 1970.
-STATE_SCHEMA = "quiet_until long, time long, ping_id long, zone_id string, cause string"
-OUTPUT_SCHEMA = "worker_id string, time long, ping_id long, zone_id string, cause string"
+OUTPUT_SCHEMA = "worker_id string, time long, ping_id long, zone_id string, is_restricted boolean"
+STATE_SCHEMA = f"quiet_until map<string, long>, candidates array<struct<{OUTPUT_SCHEMA}>>"
 
-_FIELDS = ["time", "ping_id", "zone_id", "cause"]
+_FIELDS = ["worker_id", "time", "ping_id", "zone_id", "is_restricted"]
 _ALWAYS = -(2**63)
 
 
 def throttle(
     pause: int, tolerance: int, key: tuple, batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Pass on those of a worker's violations that come at least ``pause`` after the last one passed on.
+    """Pass on those of each worker's violations that come at least ``pause`` after the last one passed on.
 
     A violation is held back while an earlier one could still arrive. That stretch is twice the ``tolerance`` and
-    shorter than the pause, so it can hold only one notification: the state is the end of the current pause and
-    one candidate, however many violations there are. A redelivered violation falls inside its own pause.
+    shorter than the pause, so it can hold only one notification: a worker's state is the end of the current pause
+    and one candidate, however many violations there are. A redelivered violation falls inside its own pause.
     """
-    quiet_until, *candidate = state.get if state.exists else (_ALWAYS, None)
-    frames = [pd.DataFrame([candidate], columns=_FIELDS)] if candidate[0] is not None else []
-    watermark = state.getCurrentWatermarkMs()
-    settled = watermark * 1000
+    quiet_until, held = state.get if state.exists else ({}, [])
+    frames = [pd.DataFrame(held, columns=_FIELDS)] if held else []
+    last_arrival = {}
     for batch in batches:
         if not state.hasTimedOut:
-            settled = max(settled, int(batch["arrival"].to_numpy().max()) - tolerance)
             frames.append(batch)
-    if not frames:
+            for worker, arrival in zip(batch["worker_id"].tolist(), batch["arrival"].tolist()):
+                last_arrival[worker] = max(arrival, last_arrival.get(worker, _ALWAYS))
+
+    watermark = state.getCurrentWatermarkMs() * 1000
+    notified, candidates = [], {}
+    for violation in _in_time_order(frames):
+        worker, time = violation[:2]
+        if worker in candidates or time < quiet_until.get(worker, _ALWAYS):
+            continue
+        if time < max(watermark, last_arrival.get(worker, _ALWAYS) - tolerance):
+            notified.append(violation)
+            quiet_until[worker] = time + pause
+        else:
+            candidates[worker] = violation
+
+    quiet_until = {worker: end for worker, end in quiet_until.items() if end > watermark}
+    if candidates or quiet_until:
+        # The next call without rows either releases a candidate or forgets a group whose pauses are all over.
+        wake_at = min(time for _, time, *_ in candidates.values()) if candidates else max(quiet_until.values())
+        state.update((quiet_until, list(candidates.values())))
+        state.setTimeoutTimestamp(wake_at // 1000 + 1)
+    else:
         state.remove()
-        return
-
-    times, ids, zones, causes = (np.concatenate([frame[name].to_numpy() for frame in frames]) for name in _FIELDS)
-    order = np.lexsort((ids, times))
-    sorted_times = times[order]
-    notified, candidate = [], (None,) * len(_FIELDS)
-    while (place := sorted_times.searchsorted(quiet_until)) < len(order):
-        row = order[place]
-        violation = (int(times[row]), int(ids[row]), zones[row], causes[row])
-        if violation[0] >= settled:
-            candidate = violation
-            break
-        notified.append((key[0], *violation))
-        quiet_until = violation[0] + pause
-
-    # The next call without rows either releases the candidate or forgets a worker whose pause is over.
-    wake_at = quiet_until if candidate[0] is None else candidate[0]
-    state.update((quiet_until, *candidate))
-    state.setTimeoutTimestamp(max(wake_at // 1000, watermark) + 1)
     if notified:
-        yield pd.DataFrame(notified, columns=["worker_id", *_FIELDS])
+        yield pd.DataFrame(notified, columns=_FIELDS)
+
+
+def _in_time_order(frames: list[pd.DataFrame]) -> Iterator[tuple]:
+    """The violations one at a time, by time and then by id."""
+    if frames:
+        workers, times, ids, zones, restricted = (
+            np.concatenate([frame[name].to_numpy() for frame in frames]) for name in _FIELDS
+        )
+        for row in np.lexsort((ids, times)):
+            yield workers[row], int(times[row]), int(ids[row]), zones[row], bool(restricted[row])

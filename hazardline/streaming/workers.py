@@ -17,7 +17,7 @@ from hazardline.operators.lookups import cached, lookup_table, materialize, pref
 from hazardline.operators.merges import Register, append_new
 from hazardline.schemas import ON_TIME_MINUTES
 from hazardline.streaming import throttle
-from hazardline.streaming.feeds import ON_TIME, not_on_time, on_time, thinned, without_heartbeats
+from hazardline.streaming.feeds import not_on_time, on_time, thinned, without_heartbeats
 from hazardline.streaming.jobs import StreamJob
 
 # The state function travels with the tasks, so executors do not need this package installed.
@@ -25,6 +25,13 @@ cloudpickle.register_pickle_by_value(throttle)
 
 PAUSE_MINUTES = 30
 
+# Spark builds several pandas frames for each key of a state, which costs far more than a worker's few violations.
+# So workers share keys, though enough of them to keep each a small part of its task.
+GROUPS_PER_PARTITION = 16
+
+# So many names are tried for each group. Groups that still find none share the name null.
+_NAMES_PER_GROUP = 20
+
 _MICROS_PER_MINUTE = 60_000_000
 
 
@@ -73,26 +80,39 @@ def notify_workers(pings: DataFrame, job: StreamJob) -> StreamJob:
 
     Pings that are not on time go to table ``set_aside``.
     """
-    cause = f"CASE WHEN {FLAGS['restricted_entry']} THEN 'restricted_entry' WHEN ppe_status != 'OK' THEN 'ppe' END"
-    is_violation = "worker_id IS NOT NULL AND cause IS NOT NULL"
-    caused = pings.selectExpr("ping_id", "ts", "worker_id", "zone_id", "received_at", f"{cause} AS cause")
-    violations = on_time(thinned(caused.where(ON_TIME), ["worker_id", "ts", "cause"]), is_violation).select(
+    restricted = f"{FLAGS['restricted_entry']} AS is_restricted"
+    is_violation = "worker_id IS NOT NULL AND (is_restricted OR ppe_status != 'OK')"
+    flagged = pings.selectExpr("ping_id", "ts", "worker_id", "zone_id", "received_at", "ppe_status", restricted)
+    violations = thinned(on_time(flagged, is_violation).drop("ppe_status"), ["worker_id", "ts"]).select(
         "worker_id",
         "event_time",
         F.unix_micros("event_time").alias("time"),
         F.unix_micros(as_instant("received_at")).alias("arrival"),
         "ping_id",
         "zone_id",
-        "cause",
+        "is_restricted",
     )
-    notified = violations.groupBy("worker_id").applyInPandasWithState(
+    notified = _with_worker_group(violations, job).groupBy("worker_group").applyInPandasWithState(
         partial(throttle.throttle, PAUSE_MINUTES * _MICROS_PER_MINUTE, ON_TIME_MINUTES * _MICROS_PER_MINUTE),
         throttle.OUTPUT_SCHEMA,
         throttle.STATE_SCHEMA,
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
-    outbox = notified.select("ping_id", "worker_id", from_unix_micros("time").alias("ts"), "zone_id", "cause")
+    cause = F.expr("IF(is_restricted, 'restricted_entry', 'ppe') AS cause")
+    outbox = notified.select("ping_id", "worker_id", from_unix_micros("time").alias("ts"), "zone_id", cause)
     job.append(outbox, "outbox")
     job.append(not_on_time(pings), "set_aside")
     return job
+
+
+def _with_worker_group(rows: DataFrame, job: StreamJob) -> DataFrame:
+    """Add ``worker_group``, a name that hashes to the same partition as its workers, so no task gets more rows."""
+    groups = GROUPS_PER_PARTITION * job.state_partitions()
+    names = (
+        rows.sparkSession.range(_NAMES_PER_GROUP * groups)
+        .groupBy(F.expr(f"pmod(hash(string(id)), {groups}) AS slot"))
+        .agg(F.expr("string(min(id)) AS worker_group"))
+    )
+    stored = lookup_table(job.snapshot("worker_groups", lambda: names))
+    return rows.selectExpr("*", f"pmod(hash(worker_id), {groups}) AS slot").join(stored, "slot", "left").drop("slot")

@@ -304,6 +304,43 @@ def test_running_job_releases_a_notification_on_a_heartbeat_and_carries_on(spark
         job.stop()
 
 
+def violation_of(worker, minute, ping_id):
+    time = at(minute)
+    return {"ping_id": ping_id, "ts": time, "worker_id": worker, "ppe_status": "No Mask", "received_at": time}
+
+
+def test_workers_share_state_rows_and_keep_their_pauses_if_the_partitions_are_changed(plant):
+    for partitions, minute in ((2, 0), (5, 29), (3, 30)):
+        pings = [violation_of(f"W{worker}", minute, 1000 * minute + worker) for worker in range(1000)]
+        job = run_in_parts(replace(plant, partitions=partitions), "notifications", parts=1, worker_location=pings)
+        assert 0 < job.queries[0].lastProgress.stateOperators[0].numRowsTotal < 100
+    job = plant.finish("notifications")
+    expected = [(f"W{worker}", at(minute)) for worker in range(1000) for minute in (0, 30)]
+    assert_same_rows(job.read("outbox").select("worker_id", "ts"), expected)
+    assert job.queries[0].lastProgress.stateOperators[0].numRowsTotal == 0
+    task = "int(substring(_metadata.file_name, 6, 5))"
+    assert job.read("outbox").where(f"{task} != pmod(hash(worker_id), 2)").isEmpty()
+
+
+def test_only_violations_are_thinned_and_all_on_time_pings_move_the_clock(plant, capsys):
+    pings = [
+        *[violation_of("", 0, 1)] * 2,
+        violation_of(None, 0, 2),
+        violation_of("W", 0, 3) | {"ts": None},
+        violation_of("W", 0, 4) | {"received_at": None},
+        violation_of("W", 1, 6),
+        violation_of("W", 1, 5) | {"entry_status": "Restricted", "zone_id": "A"},
+        violation_of("W", 60, 7) | {"ppe_status": None},
+    ]
+    assert run_in_parts(plant, "notifications", parts=1, worker_location=[]).read("outbox").isEmpty()
+    job = run_in_parts(plant, "notifications", parts=1, worker_location=pings)
+    assert_same_rows(job.read("outbox"), [(1, "", at(0), None, "ppe"), (5, "W", at(1), "A", "restricted_entry")])
+    assert_same_rows(job.read("set_aside").select("ping_id"), [(3,), (4,)])
+    job.queries[0].explain()
+    plan = capsys.readouterr().out
+    assert plan.index("MapInArrow") < plan.index("isnotnull(worker_id") < plan.index("EventTimeWatermark")
+
+
 def state_rows_written(plant, name):
     """Run a job on 3,000 readings and as many pings that fall into ten minutes."""
     readings = [reading_at(number / 300, number + 1) for number in range(3000)]
