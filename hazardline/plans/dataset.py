safety_dataset_incremental: read each batch once

Symptom: Merging 2.8 million readings and pings in three batches read 40.6 million rows.
Evidence: A merge computed its readings three times and its pings up to four times, and ran the join for revisited readings twice. Parquet cannot skip by a time without a zone, so each pass read a whole table.
Fix: A batch is read once. Its days come from that pass, and later steps use the stored pings and scratch copies of the new and the revisited readings, which go when the merge ends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1650 -> 1741 s, shuffle 7.60 -> 7.20 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 4.20 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 6304 -> 6588 s, shuffle 56.47 -> 53.71 GB, spill 0.00 -> 0.00 GB, read 37.87 -> 26.22 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1605 -> 1801 s, shuffle 7.41 -> 7.00 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 4.23 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -6,11 +6,13 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from hazardline.analytics.dataset import COLUMNS, MOMENT, READING_COLUMNS, SafetyDataset
 from hazardline.operators.joins import join_unique
-from hazardline.session import missing_settings, run_together, session_settings
+from hazardline.operators.lookups import materialize
+from hazardline.session import missing_settings, run_together, scratch_scope, session_settings
 from hazardline.sources.tables import Sources
 from hazardline.sources.workspace import Table, Workspace
 
@@ -101,34 +103,49 @@ class CurrentDataset:
             self.merge(self._sources.readings, self._sources.pings)
 
     def merge(self, readings: DataFrame, pings: DataFrame) -> None:
-        """Merge one batch, reading only the days that it touches. Merging it again changes nothing."""
-        readings, pings = readings.select(*READING_COLUMNS), pings.dropna(subset=MOMENT)
-        touched = readings.select("ts").union(pings.select("ts")).selectExpr("date(ts) AS ts").distinct()
-        plant, days, _ = run_together(
-            readings.sparkSession,
-            lambda: self._plant,
-            lambda: [day for (day,) in touched.selectExpr(_DAY).collect()],
-            lambda: self._pings.append(pings.selectExpr("*", "date(ts) AS day")),
-        )
-        waiting_parts = [day + _WAITING for day in days]
-        if self.table.exists():
-            matched, waiting = self.table.read(days), self.table.read(waiting_parts)
-            visited = join_unique(matched, pings.select(*MOMENT).distinct(), MOMENT, "inner")
-            revisited = waiting.unionByName(visited).select(*READING_COLUMNS)
-            rows = plant.join(readings.union(revisited), self._pings.read(days), distinct=True)
-            rows = rows.join(matched, ["reading_id", "ping_id"], "left_anti")
-        else:
-            rows = plant.join(readings, self._pings.read(days), distinct=True)
-        part = f"concat({_DAY}, IF(ping_id IS NULL, '{_WAITING}', '')) AS part"
-        last_build = self._built.latest().get("version", 0)
-        self.table.replace(rows.selectExpr("*", part), waiting_parts, after_build=last_build)
+        """Merge one batch, reading it once and only the days that it touches. Merging it again changes nothing."""
+        spark, plant = readings.sparkSession, self._plant
+        # Later merges use these lookups too, so they must not be made in this one's scratch folder.
+        run_together(spark, lambda: plant.medians, lambda: plant.maintenance)
+        with scratch_scope(spark):
+            (readings, reading_days), new_pings = run_together(
+                spark, lambda: _stage_readings(readings), lambda: self._store_pings(pings)
+            )
+            days = reading_days | self._pings.partitions(new_pings)
+            waiting_parts = [day + _WAITING for day in days]
+            if stored := self.table.latest():
+                matched, waiting = self.table.read(days), self.table.read(waiting_parts)
+                # Only the new pings of days that have matched rows can meet one.
+                moments = self._pings.read(self.table.partitions(stored), new_pings).select(*MOMENT).distinct()
+                visited = materialize(join_unique(matched.select(*READING_COLUMNS), moments, MOMENT, "inner"))
+                revisited = waiting.select(*READING_COLUMNS).unionByName(visited)
+                rows = plant.join(readings.union(revisited), self._pings.read(days), distinct=True)
+                rows = rows.join(matched, ["reading_id", "ping_id"], "left_anti")
+            else:
+                rows = plant.join(readings, self._pings.read(days), distinct=True)
+            part = f"concat({_DAY}, IF(ping_id IS NULL, '{_WAITING}', '')) AS part"
+            last_build = self._built.latest().get("version", 0)
+            self.table.replace(rows.selectExpr("*", part), waiting_parts, after_build=last_build)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*COLUMNS)
 
+    def _store_pings(self, pings: DataFrame) -> dict[str, Any]:
+        """Add pings to those that are kept, and return a journal entry that names only the new folders."""
+        earlier = set(self._pings.latest().get("folders", []))
+        entry = self._pings.append(pings.dropna(subset=MOMENT).selectExpr("*", "date(ts) AS day")).latest()
+        return entry | {"folders": [folder for folder in entry["folders"] if folder not in earlier]}
+
     @cached_property
     def _plant(self) -> SafetyDataset:
         if self._medians.exists():
             return replace(self._sources, known_medians=self._medians.read())
         self._medians.replace(self._sources.medians.hint("rebalance"))
         return self._sources
+
+
+def _stage_readings(readings: DataFrame) -> tuple[DataFrame, set[str]]:
+    """A scratch copy of a batch's readings and the days that they fall on, from one pass over the batch."""
+    seen = Observation()
+    staged = materialize(readings.select(*READING_COLUMNS).observe(seen, F.expr(f"collect_set({_DAY}) AS days")))
+    return staged, set(seen.get["days"])

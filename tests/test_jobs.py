@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 
 from hazardline.analytics import alerts
 from hazardline.analytics.dataset import SafetyDataset
+from hazardline.operators import lookups
 from hazardline.plans import batch, dashboard, reports
 from hazardline.plans.backfill import AlertHistory
 from hazardline.plans.batch import BatchRun
@@ -172,6 +173,43 @@ def test_current_dataset_is_the_same_after_stops_and_replays(spark, odd, workspa
     assert_matches_sql(current.read(), odd.folder, sql.statement("safety_dataset_incremental"))
 
 
+def counted(rows, counter):
+    """The same rows, which add their number to an accumulator each time that they are computed."""
+
+    def count(batches):
+        for arrow_batch in batches:
+            counter.add(len(arrow_batch))
+            yield arrow_batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
+def test_a_merge_reads_its_batch_once(spark, odd, workspace):
+    current, rows_read = CurrentDataset(SafetyDataset.of(odd), workspace), spark.sparkContext.accumulator(0)
+    for arrived in zip(random_batches(spark, "sensor_data", 2), random_batches(spark, "worker_location", 2)):
+        current.merge(*(counted(rows, rows_read) for rows in arrived))
+    assert rows_read.value == len(odd_tables()["sensor_data"]) + len(odd_tables()["worker_location"])
+    assert_matches_sql(current.read(), odd.folder, sql.statement("safety_dataset_incremental"))
+
+
+def test_odd_batches_are_merged_with_gathered_pings_and_lookups_in_scratch_storage(spark, odd, workspace, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", 1)
+    monkeypatch.setattr("hazardline.sources.workspace.APPENDS_TO_GATHER", 2)
+    current = CurrentDataset(SafetyDataset.of(odd), workspace)
+    moments = [{"ts": at(0), "zone_id": "A"}, {"ts": at(0)}, {"zone_id": "A"}]
+    readings = [moment | {"reading_id": number} for number, moment in enumerate(moments)] * 2
+    pings = [moment | {"ping_id": number} for number, moment in enumerate(moments)] * 2
+
+    def merge(readings, pings):
+        current.merge(frame(spark, "sensor_data", readings), frame(spark, "worker_location", pings))
+        return current.read().select("reading_id", "ping_id")
+
+    current.merge(odd.read("sensor_data").limit(0), odd.read("worker_location").limit(0))
+    assert_same_rows(merge(readings, pings), [(0, 0), (1, None), (2, None)])
+    assert_same_rows(merge([], [moments[0] | {"ping_id": 9}]), [(0, 0), (0, 9), (1, None), (2, None)])
+    assert_same_rows(merge(readings, []), [(0, 0), (0, 9), (1, None), (2, None)])
+
+
 def test_permit_register_is_the_same_in_any_order_and_after_a_stop(spark, odd, workspace, monkeypatch):
     register = PermitRegister(workspace)
     batches = random_batches(spark, "permit_updates")
