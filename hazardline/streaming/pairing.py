@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardline.analytics.dataset import MOMENT
-from hazardline.functions.clock import from_unix_micros, slice_start
-from hazardline.operators.joins import SaltedJoin
+from hazardline.functions.clock import from_unix_micros, micros, slice_start
+from hazardline.operators import joins
 from hazardline.operators.lookups import lookup_table
 from hazardline.session import scratch_scope
 from hazardline.sources.workspace import Table
@@ -21,10 +21,10 @@ from hazardline.streaming.jobs import StreamJob
 
 
 def closed_minutes(readings: DataFrame, pings: DataFrame) -> DataFrame:
-    """Each ``minute`` that has on-time rows, once, as soon as the clocks of both feeds have passed it."""
+    """Each ``minute`` with on-time rows and their ``row_count``, once, when both feeds' clocks have passed it."""
     left, right = (on_time(feed.select(feed.columns[0], "ts", "received_at")) for feed in (readings, pings))
-    minutes = left.union(right).groupBy(F.window("event_time", "1 minute")).count()
-    return minutes.select(from_unix_micros("unix_micros(window.start)").alias("minute"))
+    minutes = left.union(right).groupBy(F.window("event_time", "1 minute")).agg(F.expr("count(*) AS row_count"))
+    return minutes.select(from_unix_micros("unix_micros(window.start)").alias("minute"), "row_count")
 
 
 def append_pairs(
@@ -49,6 +49,11 @@ def append_pairs(
     for name, side in sides.items():
         marked = side.withColumns({"minute": slice_start("ts", 1), "kind": F.lit(name)})
         arrivals = arrivals.unionByName(marked, allowMissingColumns=True)
+    # Spark skips Parquet data by the range of a number, but not by that of a time without a zone.
+    arrivals = arrivals.withColumn("minute", micros("minute"))
+
+    def both_sides(rows: DataFrame) -> list[DataFrame]:
+        return [rows.where(F.col("kind") == name).select(side.columns) for name, side in sides.items()]
 
     def handle(batch: DataFrame, number: int) -> None:
         waiting.replace(batch.withColumn("batch", F.lit(number).cast("bigint")), partitions=())
@@ -57,15 +62,17 @@ def append_pairs(
         # The batch's own session has the job's number of partitions.
         rows = Table(batch.sparkSession, waiting.path).read(entry=waiting.latest())
         with scratch_scope(batch.sparkSession):
-            minutes = lookup_table(rows.where(f"kind = 'closed' AND batch = {number}").select("minute"))
-            last = minutes.selectExpr("string(max(minute))").first()[0]
+            minutes = lookup_table(rows.where(f"kind = 'closed' AND batch = {number}").select(closed.columns))
+            first, last = minutes.agg(F.min("minute"), F.max("minute")).first()
             if last is None and results.exists():
                 return
-            due = rows.join(minutes, "minute", "left_semi")
-            left, right = (due.where(F.col("kind") == name).select(side.columns) for name, side in sides.items())
-            moments = SaltedJoin.sample(MOMENT, left, right)
+            # Minutes close in order, and a moment can be hot only if its minute is crowded.
+            due = rows.where(F.col("minute").between(first, last))
+            crowded = due.join(minutes.where(f"row_count > {joins.ROWS_PER_SALT}"), "minute", "left_semi")
+            moments = joins.SaltedJoin.sample(MOMENT, *both_sides(crowded))
+            left, right = both_sides(due)
             results.append(finish(moments.reduced_join(moments.distinct(left), moments.distinct(right))), batch=number)
         if last is not None:
-            waiting.keep_folders_with(f"minute > TIMESTAMP_NTZ '{last}'")
+            waiting.keep_folders_with(f"minute > {last}")
 
     job.for_each_numbered_batch(arrivals, handle)

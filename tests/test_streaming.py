@@ -1,6 +1,7 @@
 """Streaming jobs, stopped and started again between deliveries, end with what a batch over the same rows gives."""
 
 import random
+import re
 from collections import defaultdict
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -377,3 +378,38 @@ def test_a_replayed_batch_neither_loses_nor_doubles_matches(plant, monkeypatch,
     job = plant.finish("match-feeds")
     assert_same_rows(job.read("matches").select("reading_id", "ping_id"), [(1, 1), (2, None), (100, 100)])
     assert job.read("waiting").isEmpty()
+
+
+def test_only_closing_minutes_are_read_and_only_crowded_ones_are_searched_for_hot_moments(plant, monkeypatch, capsys):
+    append, sample, searched = Table.append, joins.SaltedJoin.sample, set()
+
+    def explained(table, rows, **notes):
+        rows.explain("formatted")
+        return append(table, rows, **notes)
+
+    def noted(keys, left, right):
+        searched.update(tuples(left.select("ts")))
+        return sample(keys, left, right)
+
+    monkeypatch.setattr(Table, "append", explained)
+    monkeypatch.setattr(joins.SaltedJoin, "sample", staticmethod(noted))
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    readings = [reading_at(1), *(reading_at(2, number) for number in range(100, 150)), reading_at(3)]
+    deliver(plant, "sensor_data", readings)
+    deliver(plant, "worker_location", [reading_at(2) | {"ping_id": 7}])
+    matches = plant.finish("match-feeds").read("matches").select("reading_id", "ping_id")
+    assert_same_rows(matches, [(row["reading_id"], 7 if row["ts"] == at(2) else None) for row in readings])
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(minute.*LessThanOrEqual\(minute", plan)) == 2
+    assert searched == {(at(2),)} and "_left_salt" in plan
+
+
+def test_odd_rows_are_matched_once_and_a_delayed_file_reopens_no_minute(plant):
+    readings = [reading_at(1), reading_at(1), reading_at(3) | {"zone_id": None}, reading_at(4) | {"ts": None}]
+    readings.append(reading_at(100))
+    pings = [row | {"ping_id": row["reading_id"]} for row in readings]
+    run_in_parts(plant, "match-feeds", parts=1, sensor_data=readings, worker_location=pings)
+    with pytest.raises(LateDeliveryError):
+        run_in_parts(plant, "match-feeds", parts=1, sensor_data=[reading_at(2), reading_at(50)], worker_location=[])
+    matches = plant.finish("match-feeds").read("matches")
+    assert_same_rows(matches.select("reading_id", "ping_id"), [(1, 1), (3, None), (100, 100)])
